@@ -1,0 +1,190 @@
+"""Bootstrap and permutation inference in which a unit, such as a subject, keeps its rows together.
+
+No row is copied once per resample. Spark reduces each unit to a few numbers and deals the units at
+random into blocks, a task draws all the resamples of one block, and Spark adds the blocks up.
+Drawing within random blocks of 50,000 units changes a variance by about one part in 50,000, and a
+smaller group is a single block. Blocks and draws depend only on the data and the seed.
+"""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.ordering import number_rows
+from cellcohort.operators.quantiles import with_centred_ranks
+from cellcohort.operators.reshape import aggregate
+from cellcohort.runtime import checkpoint
+
+UNITS_PER_BLOCK = 50_000
+RESAMPLES_PER_CHUNK = 50
+BLOCKS_PER_SUM = 256
+CELL_GROWTH = 1 / 16
+TIE_TOLERANCE = 1e-12
+
+
+def permutation_test(
+    rows: DataFrame,
+    by: str,
+    value: str,
+    in_first_arm: str,
+    unit: str,
+    shuffles: int = 999,
+    seed: int = 0,
+    units_per_block: int = UNITS_PER_BLOCK,
+) -> DataFrame:
+    """``n_units``, the first arm's ``auc`` and a two-sided ``p_value`` from shuffling units' arms.
+
+    Ranks do not depend on the arms, so a shuffle only has to add up its units' rank sums.
+    """
+    ranked = with_centred_ranks(
+        rows.selectExpr(by, value, f"{unit} AS unit", f"{in_first_arm} AS arm"), [by], value
+    )
+    units = checkpoint(aggregate(ranked, [by, "unit", "arm"], "count(*) AS n", "sum(rank) AS ranks"))
+    observed = aggregate(
+        units,
+        [by],
+        "count(*) AS n_units",
+        "sum(n) AS n_rows",
+        "try_divide(sum(if(arm, ranks, 0)), sum(if(arm, n, 0D)) * sum(if(arm, 0, n))) AS effect",
+    ).where("effect IS NOT NULL")
+
+    def shuffle_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        random = _generator(seed, key)
+        totals = block.sort_values("unit")[["n", "ranks"]].to_numpy(float)
+        size, in_first = len(block), int(block["arm"].sum())
+        draws = (random.choice(size, in_first, replace=False, shuffle=False) for _ in range(shuffles))
+        n, ranks = np.array([np.ones(in_first) @ totals.take(draw, axis=0) for draw in draws]).T
+        return pd.DataFrame({by: key[0], "shuffle": range(shuffles), "n": n, "ranks": ranks})
+
+    parts = (
+        _deal(units, observed, [by], seed, units_per_block)
+        .groupBy(by, "block")
+        .applyInPandas(shuffle_block, f"{by} string, shuffle int, n double, ranks double")
+    )
+    shuffled = aggregate(parts, [by, "shuffle"], "sum(n) AS n", "sum(ranks) AS ranks")
+    is_as_extreme = f"abs(ranks) / n / (n_rows - n) >= abs(effect) * (1 - {TIE_TOLERANCE})"
+    return aggregate(
+        shuffled.join(observed, by),
+        [by, "n_units", "0.5D + effect AS auc"],
+        f"(1 + count_if({is_as_extreme})) / {shuffles + 1} AS p_value",
+    )
+
+
+def bootstrap_median_gap(
+    rows: DataFrame,
+    by: str,
+    value: str,
+    in_first_arm: str,
+    unit: str,
+    row_key: str,
+    resamples: int = 1000,
+    seed: int = 0,
+    units_per_block: int = UNITS_PER_BLOCK,
+) -> DataFrame:
+    """``n_units``, the first arm's median minus the second's (``gap``) and its 95% interval.
+
+    Each arm's sorted rows are cut into cells: single rows around the median, and then growing by a
+    sixteenth each, so that a trillion rows make 800. A resample's median is located exactly to its
+    cell by counting, and interpolated inside it. ``row_key`` tells a group's rows apart.
+    """
+    keys = [by, "arm"]
+    rows = rows.selectExpr(by, f"{in_first_arm} AS arm", f"{unit} AS unit", value, row_key)
+    cell = f"int(rint(asinh((position - (group_size + 1) div 2) * {CELL_GROWTH}D) / {CELL_GROWTH}D))"
+    members = checkpoint(
+        aggregate(
+            number_rows(rows, keys, [value, row_key]),
+            [*keys, "unit", f"{cell} AS cell"],
+            "count(*) AS n",
+            f"min({value}) AS low",
+            f"max({value}) AS high",
+        )
+    )
+    middle, next_up = "max(if(cell = 0, low, NULL))", "max(if(cell = 1, low, NULL))"
+    arms = checkpoint(
+        aggregate(
+            members,
+            keys,
+            "count(DISTINCT unit) AS n_units",
+            "max(cell) AS last_cell",
+            f"if(sum(n) % 2 = 1, {middle}, ({middle} + {next_up}) / 2) AS median",
+        )
+    )
+    most_units, last_cell = arms.selectExpr("nvl(max(n_units), 0)", "nvl(max(last_cell), 0)").first()
+
+    blocks = _deal(members.drop("low", "high"), arms, keys, seed, units_per_block)
+    middles = _resampled_middles(blocks, by, most_units // units_per_block, last_cell, resamples, seed)
+    cells = aggregate(members, [*keys, "cell"], "min(low) AS low", "max(high) AS high")
+    gaps = aggregate(
+        middles.join(cells, [*keys, "cell"]),
+        [by, "resample", "arm"],
+        "avg(low + (high - low) * depth) AS median",
+    )
+    gap = "sum(if(arm, median, -median)) AS gap"
+    intervals = aggregate(
+        aggregate(gaps, [by, "resample"], gap),
+        [by],
+        "percentile(gap, 0.025) AS ci_low",
+        "percentile(gap, 0.975) AS ci_high",
+    )
+    estimates = aggregate(arms, [by], "sum(n_units) AS n_units", gap, "count(*) AS n_arms")
+    return estimates.where("n_arms = 2").drop("n_arms").join(intervals, by)
+
+
+def _resampled_middles(
+    blocks: DataFrame, by: str, n_blocks: int, last_cell: int, resamples: int, seed: int
+) -> DataFrame:
+    """Per arm and resample, the ``cell`` of its two middle rows and how deep in it each lies."""
+    n_cells = 2 * last_cell + 1
+
+    def resample_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        random = _generator(seed, key)
+        unit, names = pd.factorize(block["unit"], sort=True)
+        cell, n = block["cell"].to_numpy(np.intp) + last_cell, block["n"].to_numpy(float)
+        counts = np.empty((resamples, n_cells))
+        for resample in counts:
+            times_drawn = np.bincount(random.integers(0, len(names), len(names)), minlength=len(names))
+            resample[:] = np.bincount(cell, times_drawn[unit] * n, minlength=n_cells)
+        starts = range(0, resamples, RESAMPLES_PER_CHUNK)
+        return pd.DataFrame([(*key, i, counts[i : i + RESAMPLES_PER_CHUNK].ravel()) for i in starts])
+
+    def add_blocks(key: tuple, chunks: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, sum(chunks["counts"]))])
+
+    def locate_middles(key: tuple, chunks: pd.DataFrame) -> pd.DataFrame:
+        group, arm, start = key
+        found = []
+        for resample, counts in enumerate(sum(chunks["counts"]).reshape(-1, n_cells), start):
+            through = counts.cumsum()
+            for position in ((through[-1] + 1) // 2, through[-1] // 2 + 1):
+                cell = np.searchsorted(through, position)
+                depth = 1 - (through[cell] - position + 0.5) / counts[cell]
+                found.append((group, arm, resample, cell - last_cell, depth))
+        return pd.DataFrame(found)
+
+    chunk_schema = f"{by} string, arm boolean, block bigint, start int, counts array<double>"
+    chunks = blocks.groupBy(by, "arm", "block").applyInPandas(resample_block, chunk_schema)
+    while n_blocks > BLOCKS_PER_SUM:
+        coarser = chunks.selectExpr("* EXCEPT (block)", f"block div {BLOCKS_PER_SUM} AS block")
+        chunks = coarser.groupBy(by, "arm", "block", "start").applyInPandas(add_blocks, chunk_schema)
+        n_blocks = (n_blocks - 1) // BLOCKS_PER_SUM + 1
+    return chunks.groupBy(by, "arm", "start").applyInPandas(
+        locate_middles, f"{by} string, arm boolean, resample int, cell int, depth double"
+    )
+
+
+def _deal(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], seed: int, units_per_block: int
+) -> DataFrame:
+    """Give each unit a random ``block``, with as many blocks as its group's ``n_units`` fill."""
+    block = f"pmod(xxhash64({seed:d}L, unit), greatest(1, n_units div {units_per_block}))"
+    return join_skewed(rows, groups, keys).selectExpr(*rows.columns, f"{block} AS block")
+
+
+def _generator(seed: int, key: tuple) -> np.random.Generator:
+    return np.random.default_rng([seed, *(zlib.crc32(str(part).encode()) for part in key)])
