@@ -1,8 +1,13 @@
-"""Interpret and check the text fields of a sheet, and the readings of the count feed."""
+"""Interpret and check the text fields of a sheet, and the readings of the count feed.
+
+The JVM does not compile a generated method beyond 8 KB, and checking fifteen fields one by one is
+more than that. So every row gets the compact ``all_valid``, and only those that fail it are taken
+apart to name the broken rule.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from cellcohort.model import (
     DOMAINS,
@@ -13,29 +18,31 @@ from cellcohort.model import (
     SHEET_FIELDS,
 )
 
-# Spreadsheets export whole numbers as "57.0". Unlike $, \z does not forgive a final line break.
-WHOLE_NUMBER = r"\A-?[0-9]{1,12}(?:\.0+)?\z"
+# Spreadsheets export whole numbers as "57.0". A count may carry a minus sign only if it is zero.
+WHOLE_NUMBER = r"-?[0-9]{1,12}(?:\.0+)?"
+COUNT = r"(?:[0-9]{1,12}|-0{1,12})(?:\.0+)?"
 
 
 def quoted_list(words: Iterable[str]) -> str:
     return ", ".join(f"'{word}'" for word in words)
 
 
-def is_missing(field: str) -> str:
-    return f"({field} IS NULL OR {field} IN ({quoted_list(MISSING_TOKENS)}))"
+def _is_among(text: str, words: Iterable[str]) -> str:
+    return f"array_contains(array({quoted_list(words)}), {text})"
+
+
+def _matches(text: str, pattern: str) -> str:
+    # Unlike $, \z does not forgive a final line break.
+    return rf"({text} RLIKE r'\A{pattern}\z')"
 
 
 def all_present(*fields: str) -> str:
     """A filter that keeps the rows in which none of the fields is missing."""
-    return " AND ".join(f"NOT {is_missing(field)}" for field in fields)
+    return " AND ".join(f"NOT {_is_among(field, MISSING_TOKENS)}" for field in fields)
 
 
 def text_or_null(field: str) -> str:
-    return f"if({field} IN ({quoted_list(MISSING_TOKENS)}), NULL, {field})"
-
-
-def is_number(field: str) -> str:
-    return f"({field} RLIKE r'{WHOLE_NUMBER}')"
+    return f"if({_is_among(field, MISSING_TOKENS)}, NULL, {field})"
 
 
 def checked_number(field: str) -> str:
@@ -44,7 +51,7 @@ def checked_number(field: str) -> str:
 
 
 def number_or_null(field: str) -> str:
-    return f"if({is_number(field)}, {checked_number(field)}, NULL)"
+    return f"if({_matches(field, WHOLE_NUMBER)}, {checked_number(field)}, NULL)"
 
 
 def typed_fields() -> list[str]:
@@ -59,34 +66,52 @@ def typed_valid_fields() -> list[str]:
     """The same as ``typed_fields`` for rows that passed validation, without checking again."""
     converted = {field: checked_number(field) for field in NUMBER_FIELDS}
     converted |= {field: text_or_null(field) for field in OPTIONAL_FIELDS}
-    return [f"{converted.get(field, field)} AS {field}" for field in SHEET_FIELDS]
-
-
-def rules(field: str) -> dict[str, str]:
-    """The rules of a sheet field, most basic first, each with the condition that breaks it."""
-    broken_when = {}
-    if field not in OPTIONAL_FIELDS:
-        broken_when["not_null"] = is_missing(field)
-    if field in NUMBER_FIELDS:
-        broken_when["integer"] = f"NOT {is_number(field)}"
-    if field in DOMAINS:
-        allowed = quoted_list(DOMAINS[field] + MISSING_TOKENS)
-        broken_when["domain"] = f"{field} NOT IN ({allowed})"
-    if field in POPULATIONS:
-        broken_when["non_negative"] = f"startswith({field}, '-') AND {checked_number(field)} < 0"
-    return broken_when
-
-
-def broken_rule(field: str) -> str:
-    """The name of the first rule that a field breaks, or null."""
-    cases = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, broken in rules(field).items())
-    return f"CASE {cases} END"
-
-
-def first_fault(fields: Iterable[str] = SHEET_FIELDS) -> str:
-    """The first broken rule among the fields, as ``age:integer``, or null if all are valid."""
-    faults = (f"concat('{field}:', {broken_rule(field)})" for field in fields)
-    return f"coalesce({', '.join(faults)})"
+    return [f"{converted[f]} AS {f}" if f in converted else f for f in SHEET_FIELDS]
+
+
+def all_valid(fields: Sequence[str] = SHEET_FIELDS) -> str:
+    """Whether none of the fields breaks a rule; never null. One match checks all the numbers."""
+    numbers = [field for field in fields if field in NUMBER_FIELDS]
+    checks = []
+    for field in fields:
+        if field in OPTIONAL_FIELDS:
+            checks.append(_is_among(f"nvl({field}, '')", DOMAINS[field] + MISSING_TOKENS))
+        elif field in DOMAINS:
+            checks.append(_is_among(field, DOMAINS[field]))
+        elif field not in numbers:
+            checks.append(all_present(field))
+    if numbers:
+        pattern = " ".join(COUNT if field in POPULATIONS else WHOLE_NUMBER for field in numbers)
+        joined = ", ' ', ".join(numbers)
+        checks.append(_matches(f"concat({joined})", pattern))
+    return f"(({' AND '.join(checks)}) IS TRUE)"
+
+
+def broken_rule(name: str, value: str) -> str:
+    """The first rule that ``value`` breaks as the sheet field called ``name``, or null."""
+    domains = " OR ".join(
+        f"{name} = '{field}' AND NOT {_is_among(value, allowed)}"
+        for field, allowed in DOMAINS.items()
+    )
+    return f"""CASE
+        WHEN {text_or_null(value)} IS NULL
+            THEN if({_is_among(name, OPTIONAL_FIELDS)}, NULL, 'not_null')
+        WHEN {_is_among(name, NUMBER_FIELDS)} AND NOT {_matches(value, WHOLE_NUMBER)} THEN 'integer'
+        WHEN {domains} THEN 'domain'
+        WHEN {_is_among(name, POPULATIONS)} AND {checked_number(value)} < 0 THEN 'non_negative'
+    END"""
+
+
+def named_fields(fields: Sequence[str] = SHEET_FIELDS) -> str:
+    """An array of each field's ``column_name`` and ``value``."""
+    pairs = f"arrays_zip(array({quoted_list(fields)}), array({', '.join(fields)}))"
+    return f"cast({pairs} AS array<struct<column_name: string, value: string>>)"
+
+
+def first_fault() -> str:
+    """The first broken rule of a sheet row, as ``age:integer``, or null if the row is valid."""
+    fault = f"concat(f.column_name, ':', {broken_rule('f.column_name', 'f.value')})"
+    return f"get(array_compact(transform({named_fields()}, f -> {fault})), 0)"
 
 
 def reading_fault() -> str:

@@ -80,6 +80,7 @@ def running_totals(
     so_far = over(["_slice", *by], [order])
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
         .selectExpr(
             *rows.columns,
             *(f"sum({w}) {so_far} - {w} AS {w}_below" for w in weights),

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.functions.fields import (
-    all_present,
+    all_valid,
+    broken_rule,
     first_fault,
-    quoted_list,
-    rules,
+    named_fields,
     text_or_null,
     typed_valid_fields,
 )
@@ -36,36 +36,45 @@ from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder
 
 EXPORTED_SHEET = "sheet_rows.csv"
-RULE_NAMES = ("not_null", "integer", "domain", "non_negative")
+RULES = "array('not_null', 'integer', 'domain', 'non_negative')"
 
 
 def triage(sheet: DataFrame) -> DataFrame:
-    """Add the ``reason`` for setting a row aside; it is null on each sample's first valid row.
+    """Add ``is_accepted``, which is true on each sample's first valid row.
 
     Only samples that come more than once are joined back, so clean sheets pay little for repeats.
     """
-    checked = sheet.selectExpr("*", f"{first_fault()} AS fault")
     repeated = aggregate(
-        checked.where(all_present("sample")),
+        sheet.where(all_valid()),
         ["sample"],
-        "min(if(fault IS NULL, row_id, NULL)) AS kept_row_id",
+        "min(row_id) AS first_row_id",
         "max(row_id) AS last_row_id",
-    ).where("last_row_id > kept_row_id")
-    return join_skewed(checked, repeated, ["sample"], "left").selectExpr(
-        "row_id",
-        "coalesce(fault, if(row_id > kept_row_id, 'sample:repeated', NULL)) AS reason",
-        *SHEET_FIELDS,
+    ).where("first_row_id < last_row_id")
+    return join_skewed(sheet, repeated, ["sample"], "left").selectExpr(
+        *sheet.columns, f"nvl(row_id = first_row_id, {all_valid()}) AS is_accepted"
     )
 
 
 def accepted(rows: DataFrame) -> DataFrame:
-    """The rows that have no ``reason`` against them, typed."""
-    return rows.where("reason IS NULL").selectExpr("row_id", *typed_valid_fields())
+    """The accepted rows, typed."""
+    return rows.where("is_accepted").selectExpr("row_id", *typed_valid_fields())
 
 
 def rejected(rows: DataFrame) -> DataFrame:
-    """The rows that have a ``reason`` against them, as they were delivered."""
-    return rows.where("reason IS NOT NULL")
+    """The other rows as they were delivered, with the ``reason`` for setting each aside."""
+    reason = f"nvl({first_fault()}, 'sample:repeated') AS reason"
+    return rows.where("NOT is_accepted").selectExpr("row_id", reason, *SHEET_FIELDS)
+
+
+def field_violations(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
+    """``row_id``, ``column_name``, ``rule`` and ``value`` of every field that breaks a rule."""
+    rule = broken_rule("column_name", "value")
+    return (
+        sheet.where(f"NOT {all_valid(fields)}")
+        .selectExpr("row_id", f"inline({named_fields(fields)})")
+        .selectExpr("row_id", "column_name", f"{rule} AS rule", "value")
+        .where("rule IS NOT NULL")
+    )
 
 
 def load_sheet(sheet: DataFrame, store: Store, tag: str = "load") -> None:
@@ -89,7 +98,7 @@ def load_study(
         store.read(SAMPLES)
         .join(store.read(SUBJECTS), "subject_id")
         .join(store.read(PROJECTS), "project_id")
-        .join(store.read(CELL_COUNTS), "sample_id")
+        .join(store.read(CELL_COUNTS).hint("merge"), "sample_id")
         .selectExpr(*CELL_COUNTS.columns, *SAMPLES.columns[1:], *SUBJECTS.columns[1:])
     )
 
@@ -115,41 +124,36 @@ def constraint_violations(sheet: DataFrame) -> DataFrame:
 
     Only a subject's or sample's first row reaches its table, but every row gives cell counts.
     """
-    subject_fields = ("subject", *SUBJECT_ATTRIBUTES)
-    sample_fields = ("sample", "subject", "sample_type", TIME)
-    counts_per_row = len(POPULATIONS)
-
-    def first_rows(fields: tuple[str, ...]) -> DataFrame:
-        codes = (f"min_by({_rule_code(field)}, row_id) AS {field}" for field in fields)
-        return aggregate(sheet, [f"{text_or_null(fields[0])} AS id"], "count(*) AS n_rows", *codes)
-
-    count_rows = sheet.selectExpr(*(f"{_rule_code(field)} AS {field}" for field in POPULATIONS))
-    key_finding = f"""'cell_count', if(id IS NULL, 'not_null', 'primary_key'), 'sample',
-        {counts_per_row} * if(id IS NULL, n_rows, n_rows - 1)"""
-    findings = [
-        (first_rows(subject_fields), [_finding("subject", f, f) for f in subject_fields]),
-        (first_rows(sample_fields), [_finding("sample", f, f) for f in sample_fields] + [key_finding]),
-        (count_rows, [_finding("cell_count", field, "count") for field in POPULATIONS]),
-    ]
-    found = (
-        rows.selectExpr(f"stack({len(each)}, {', '.join(each)}) AS (table_name, rule, column_name, n)")
-        for rows, each in findings
+    count_keys = f"""'cell_count', if(id IS NULL, 'not_null', 'primary_key'), 'sample',
+        {len(POPULATIONS)} * if(id IS NULL, n_rows, n_rows - 1)"""
+    findings = (
+        field_violations(sheet, POPULATIONS)
+        .selectExpr("'cell_count' AS table_name", "rule", "'count' AS column_name", "1L AS n")
+        .union(_first_row_findings(sheet, "subject", SUBJECT_ATTRIBUTES))
+        .union(_first_row_findings(sheet, "sample", ("subject", "sample_type", TIME), count_keys))
     )
     return aggregate(
-        reduce(DataFrame.union, found).where("rule IS NOT NULL AND n > 0"),
+        findings.where("rule IS NOT NULL AND n > 0"),
         ["table_name", "rule", "column_name"],
         "sum(n) AS n_violations",
     )
 
 
-def _rule_code(field: str) -> str:
-    """The broken rule as a number, which lets Spark pick first rows by hashing, not sorting."""
-    cases = (f"WHEN {broken} THEN {RULE_NAMES.index(rule)}" for rule, broken in rules(field).items())
-    return f"CASE {' '.join(cases)} END"
+def _first_row_findings(sheet: DataFrame, key: str, fields: Sequence[str], *more: str) -> DataFrame:
+    """The table, rule, column and count for each field in the first row of each ``key``.
 
-
-def _finding(table: str, code: str, column: str) -> str:
-    return f"'{table}', elt({code} + 1, {quoted_list(RULE_NAMES)}), '{column}', 1L"
+    Rules travel as numbers, which lets Spark find first rows by hashing instead of sorting.
+    """
+    fields = (key, *fields)
+    codes = {field: f"array_position({RULES}, {broken_rule(repr(field), field)})" for field in fields}
+    first_rows = aggregate(
+        sheet,
+        [f"{text_or_null(key)} AS id"],
+        "count(*) AS n_rows",
+        *(f"min_by(int({code}), row_id) AS {field}" for field, code in codes.items()),
+    )
+    findings = [*(f"'{key}', get({RULES}, {field} - 1), '{field}', 1L" for field in fields), *more]
+    return first_rows.selectExpr(f"stack({len(findings)}, {', '.join(findings)})")
 
 
 def export_wide_sheet(

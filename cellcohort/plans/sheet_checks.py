@@ -4,29 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.functions.fields import (
-    all_present,
-    broken_rule,
-    first_fault,
-    number_or_null,
-    text_or_null,
-)
+from cellcohort.functions.fields import all_present, number_or_null, text_or_null
 from cellcohort.model import SHEET_FIELDS, SUBJECT_ATTRIBUTES
 from cellcohort.operators.components import connected_components
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.reshape import aggregate
+from cellcohort.plans.loading import field_violations
 from cellcohort.sources.sheets import read_sheet
 
 
 def sheet_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every missing, malformed, out-of-domain or negative field, with its delivered value."""
-    fields = ", ".join(f"'{field}', {broken_rule(field)}, {field}" for field in SHEET_FIELDS)
-    return (
-        read_sheet(spark, data_dir)
-        .where(f"{first_fault()} IS NOT NULL")
-        .selectExpr("row_id", f"stack({len(SHEET_FIELDS)}, {fields}) AS (column_name, rule, value)")
-        .where("rule IS NOT NULL")
-    )
+    return field_violations(read_sheet(spark, data_dir))
 
 
 def repeated_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:

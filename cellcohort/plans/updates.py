@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.functions.arithmetic import rounded_share
-from cellcohort.functions.fields import first_fault, reading_fault, typed_valid_fields
+from cellcohort.functions.fields import all_valid, reading_fault, typed_valid_fields
 from cellcohort.model import (
     CELL_COUNTS,
     COUNT_READINGS,
@@ -53,7 +53,7 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stored sample values merging the sheet would change, without changing any."""
     study = Store(spark, data_dir)
     samples = read_named(study, SAMPLES)
-    valid = read_sheet(spark, data_dir).where(f"{first_fault()} IS NULL")
+    valid = read_sheet(spark, data_dir).where(all_valid())
     known = valid.join(samples, "sample", "left_semi").selectExpr("row_id", *typed_valid_fields())
     kept = first_per_key(known.selectExpr("row_id", "sample", *SAMPLE_FIELDS), ["sample"], "row_id")
     stored = samples.join(sample_counts(study), "sample", "left").selectExpr(
@@ -145,10 +145,11 @@ def upsert_count_readings(
     source, store = Store(spark, data_dir), Store(spark, output_dir)
     store.seed(source, [CELL_COUNTS])
     readings = triage_readings(source)
+    unusable = readings.where("reason IS NOT NULL").distinct()
     with staged(changed_counts(readings, store.read(CELL_COUNTS))) as changes:
         store.commit(
             upsert={CELL_COUNTS: changes},
-            replace={CHANGED_COUNTS: changes, QUARANTINED_READINGS: rejected(readings).distinct()},
+            replace={CHANGED_COUNTS: changes, QUARANTINED_READINGS: unusable},
             tag="recount",
         )
 

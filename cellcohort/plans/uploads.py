@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.functions.fields import first_fault, typed_fields, typed_valid_fields
+from cellcohort.functions.fields import all_valid, typed_fields, typed_valid_fields
 from cellcohort.model import POPULATIONS, SHEET_FIELDS, STUDY_TABLES, SUBJECT_ATTRIBUTES, Table
 from cellcohort.operators.reshape import aggregate, normalise
 from cellcohort.runtime import staged
@@ -63,8 +63,8 @@ def load_study_files(
     checked = upload_records(uploads).selectExpr(
         "file_id",
         "record_no",
-        f"{first_fault(EVERY_RECORD_FIELDS)} IS NOT NULL AS is_bad",
-        f"{first_fault(FIRST_RECORD_FIELDS)} IS NOT NULL AS is_bad_if_first",
+        f"NOT {all_valid(EVERY_RECORD_FIELDS)} AS is_bad",
+        f"NOT {all_valid(FIRST_RECORD_FIELDS)} AS is_bad_if_first",
         *typed_valid_fields(),
     )
     store = Store(spark, output_dir)

@@ -90,6 +90,16 @@ def staged(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[Dat
         file_system.delete(location, True)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share costly per-row work among all cores when the input is a few small files.
+
+    An input that already gives every core a task is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, key) if is_small else scan
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that one's last tasks overlap another's first."""
     inherit = inheritable_thread_target(spark)

@@ -12,6 +12,11 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is not a folder."""
     file_system, location = resolve(spark, folder)

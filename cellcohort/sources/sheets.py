@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.model import SHEET_FIELDS, SHEET_ROWS
 from cellcohort.operators.ordering import number_rows
+from cellcohort.sources import files
 from cellcohort.sources.reports import CSV_OPTIONS
+from cellcohort.sources.store import MissingTableError
 from cellcohort.sources.versions import VersionedFolder
 
 
@@ -29,7 +31,10 @@ def require_columns(present: Iterable[str], required: Iterable[str] = SHEET_FIEL
 def sheet_path(spark: SparkSession, source: str) -> str:
     """``sheet_rows.parquet`` or ``sheet_rows.csv`` inside ``source``, else ``source`` itself."""
     folder = VersionedFolder(spark, source)
-    return next(folder.history(f"{SHEET_ROWS.name}.parquet", f"{SHEET_ROWS.name}.csv"), folder.root)
+    if not files.exists(spark, folder.root):
+        raise MissingTableError(f"There is no sheet at {source}.")
+    names = (f"{SHEET_ROWS.name}.{kind}" for kind in ("parquet", "csv"))
+    return next(folder.history(*names), folder.root)
 
 
 def sheet_fingerprint(spark: SparkSession, source: str) -> str:
@@ -50,9 +55,9 @@ def read_sheet(spark: SparkSession, source: str, *, multiline: bool = True) -> D
         return _read_csv(spark, path, multiline)
     sheet = spark.read.parquet(path)
     require_columns(sheet.columns, ("row_id", *SHEET_FIELDS))
-    return sheet.selectExpr(
-        "bigint(row_id) AS row_id", *(f"string({field}) AS {field}" for field in SHEET_FIELDS)
-    )
+    types = dict(sheet.dtypes)
+    texts = (f if types[f] == "string" else f"string({f}) AS {f}" for f in SHEET_FIELDS)
+    return sheet.selectExpr("bigint(row_id) AS row_id", *texts)
 
 
 def _read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:

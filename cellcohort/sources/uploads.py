@@ -1,7 +1,7 @@
 """Read many small uploaded CSV files, each with its own header.
 
 Spark's CSV reader binds all files to one column order, so an upload is handled as one text value
-and split with built-in functions. Files are independent, and nothing here shuffles.
+and split with built-in functions. Files are independent, so no step brings two together.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcohort.functions.csv_text import csv_fields, csv_header, csv_records, unquote
 from cellcohort.functions.fields import quoted_list
 from cellcohort.model import SHEET_FIELDS, SHEET_FILES
-from cellcohort.runtime import small_frame
+from cellcohort.runtime import small_frame, spread
 from cellcohort.sources.store import MissingTableError, Store
 
 REQUIRED_COLUMNS = f"array({quoted_list(SHEET_FIELDS)})"
@@ -48,11 +48,12 @@ def header_checks(uploads: DataFrame) -> DataFrame:
 
 def upload_records(uploads: DataFrame) -> DataFrame:
     """``file_id``, ``record_no`` and the sheet fields as text, for files with a full header."""
-    places = f"transform({REQUIRED_COLUMNS}, name -> int(array_position(header, name)) - 1)"
+    places = ", ".join(f"int(array_position(header, '{field}')) - 1" for field in SHEET_FIELDS)
     records = f"if(array_contains(places, -1), NULL, {csv_records('content')})"
     return (
-        uploads.selectExpr("file_id", "content", f"{csv_header('content')} AS header")
-        .selectExpr("file_id", "content", f"{places} AS places")
+        spread(uploads, "file_id")
+        .selectExpr("file_id", "content", f"{csv_header('content')} AS header")
+        .selectExpr("file_id", "content", f"array({places}) AS places")
         .selectExpr("file_id", "places", f"posexplode({records}) AS (record_no, record)")
         .where("record_no > 0")
         .selectExpr("file_id", "record_no", "places", f"{csv_fields('record')} AS fields")

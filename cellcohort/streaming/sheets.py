@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.functions.fields import all_present, first_fault, number_or_null
+from cellcohort.functions.fields import all_present, all_valid, number_or_null
 from cellcohort.model import (
     CELL_COUNTS,
     DEFAULT_COHORT,
@@ -62,7 +62,7 @@ def stream_load_study(
             store.commit(upsert=_changes(winners, store) | {QUARANTINED_ROWS: rejected(rows)}, tag=tag)
 
     deliveries = read_feed(spark, data_dir, SHEET_ROWS, pace)
-    checked = deliveries.selectExpr("row_id", f"{first_fault()} AS reason", *SHEET_FIELDS)
+    checked = deliveries.selectExpr("row_id", f"{all_valid()} AS is_accepted", *SHEET_FIELDS)
     run_feed(checked, "load", store, apply, pace)
 
     totals = aggregate(store.read_or_empty(CELL_COUNTS), ["sample_id"], "sum(count) AS cells")
