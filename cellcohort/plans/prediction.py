@@ -32,8 +32,8 @@ from cellcohort.sources.store import Store
 
 # Shares sum to 100, so the last one is left out and the others are read against it.
 ODDS_TERMS = {p: p for p in POPULATIONS[:-1]} | {"age": "age", "male": "int(sex = 'M')"}
-# Logarithms keep a mistyped count from dominating, and an implausible age counts as unknown.
-PREDICTORS = {f"log_{p}": f"log1p({p})" for p in POPULATIONS} | {
+# Everyone must get a prediction, so an implausible age is taken to be a typical one.
+PREDICTORS = {f"{p}_pct": p for p in POPULATIONS} | {
     "decades_over_60": f"if({HAS_PLAUSIBLE_AGE}, (age - 60) / 10, 0)",
     "male": "int(sex = 'M')",
 }
