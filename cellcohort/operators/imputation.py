@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from cellcohort.functions.arithmetic import double
 from cellcohort.functions.tails import Z_95, normal_two_sided
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.joins import join_skewed, lookup_table
 from cellcohort.operators.reshape import aggregate
 from cellcohort.runtime import checkpoint
 
@@ -42,18 +42,20 @@ def pooled_mean_difference(
     rows = checkpoint(
         rows.selectExpr(*by, unit, f"{in_first_arm} AS arm", f"{value} AS y", f"{predictor} AS x")
     )
-    models = checkpoint(_draw_models(rows, cell, imputations, seed))
+    models, _ = lookup_table(_draw_models(rows, cell, imputations, seed))
 
     drawn = f"level + trend * nvl(x - mean_x, 0) + noise * {_normal(f'stream, {unit}')}"
     within_limits = f"least(greatest({drawn}, {double(limits[0])}), {double(limits[1])})"
     imputed = join_skewed(rows.where("y IS NULL"), models.where("noise IS NOT NULL"), cell)
-    additions = aggregate(
-        imputed.selectExpr(*cell, "imputation", f"{within_limits} - mean_y AS gap"),
+    gaps = imputed.selectExpr(*cell, "imputation", f"{within_limits} - mean_y AS gap")
+    observed = ("n", "n_observed", "mean_y", "syy")
+    completed = aggregate(
+        gaps.unionByName(models, allowMissingColumns=True),
         [*cell, "imputation"],
         "sum(gap) AS gaps",
         "sum(gap * gap) AS squared_gaps",
-    )
-    completed = models.join(additions, [*cell, "imputation"], "left").selectExpr(
+        *(f"max({column}) AS {column}" for column in observed),
+    ).selectExpr(
         "*",
         "if(n = n_observed, 0, gaps) / n AS moved",
         "try_divide(syy + nvl(squared_gaps, 0) - n * moved * moved, n * (n - 1D)) AS variance",

@@ -5,6 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellcohort.runtime import checkpoint
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a narrow table for joining to a large one, and count its rows.
+
+    The planner cannot tell that an aggregate will be small, so it would shuffle the large side
+    before finding out. The table is marked for broadcast only if the count allows.
+    """
+    table = checkpoint(rows)
+    size = table.count()
+    return F.broadcast(table) if size <= MAX_BROADCAST_ROWS else table, size
 
 
 def join_skewed(

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cellcohort.functions.arithmetic import dot, squared_distance
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.joins import join_skewed, lookup_table
 from cellcohort.operators.ordering import over
 from cellcohort.operators.reshape import aggregate
 from cellcohort.runtime import checkpoint
@@ -79,7 +79,7 @@ def _build_tiles(
     points = points.selectExpr("*", "'' AS tile")
     while True:
         points = checkpoint(points)
-        tiles = checkpoint(_describe_tiles(points, axes, capacity))
+        tiles, _ = lookup_table(_describe_tiles(points, axes, capacity))
         levels.append(tiles)
         if tiles.where("cuts IS NOT NULL").isEmpty():
             return levels, points

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.joins import join_skewed, lookup_table
 from cellcohort.operators.ordering import running_totals
 from cellcohort.operators.reshape import aggregate
 from cellcohort.runtime import checkpoint
@@ -106,8 +106,8 @@ def group_medians(
     """
     rows = checkpoint(rows.selectExpr(*by, *values))
     sizes = aggregate(rows, by, "count(*) AS n")
-    large = checkpoint(sizes.where(f"n > {max_rows_in_memory}").drop("n"))
-    if large.isEmpty():
+    large, n_large = lookup_table(sizes.where(f"n > {max_rows_in_memory}").drop("n"))
+    if not n_large:
         return _medians_in_memory(rows, by, values)
     small_rows = join_skewed(rows, large, by, "left_anti")
     large_rows = join_skewed(rows, large, by, "left_semi")

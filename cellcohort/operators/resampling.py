@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.joins import join_skewed, lookup_table
 from cellcohort.operators.ordering import number_rows
 from cellcohort.operators.quantiles import with_centred_ranks
 from cellcohort.operators.reshape import aggregate
@@ -46,13 +46,14 @@ def permutation_test(
         rows.selectExpr(by, value, f"{unit} AS unit", f"{in_first_arm} AS arm"), [by], value
     )
     units = checkpoint(aggregate(ranked, [by, "unit", "arm"], "count(*) AS n", "sum(rank) AS ranks"))
-    observed = aggregate(
+    groups = aggregate(
         units,
         [by],
         "count(*) AS n_units",
         "sum(n) AS n_rows",
         "try_divide(sum(if(arm, ranks, 0)), sum(if(arm, n, 0D)) * sum(if(arm, 0, n))) AS effect",
-    ).where("effect IS NOT NULL")
+    )
+    observed, _ = lookup_table(groups.where("effect IS NOT NULL"))
 
     def shuffle_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         random = _generator(seed, key)
@@ -106,7 +107,7 @@ def bootstrap_median_gap(
         )
     )
     middle, next_up = "max(if(cell = 0, low, NULL))", "max(if(cell = 1, low, NULL))"
-    arms = checkpoint(
+    arms, _ = lookup_table(
         aggregate(
             members,
             keys,

@@ -138,7 +138,7 @@ def baseline_samples(
 
     Subjects who have not been assessed yet are included.
     """
-    baseline = baseline_rows(cohort_samples(Store(spark, data_dir), cohort))
+    baseline = checkpoint(baseline_rows(cohort_samples(Store(spark, data_dir), cohort)))
     VersionedFolder(spark, output_dir).commit(baseline_output(baseline))
     return baseline
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.functions.arithmetic import double
 from cellcohort.functions.populations import SHARE, for_each_population, population_rows
-from cellcohort.model import ASSAY_BATCHES, CONTROL_DONOR, POPULATIONS, SAMPLE_BATCHES
+from cellcohort.model import ASSAY_BATCHES, CONTROL_DONOR, SAMPLE_BATCHES
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.ordering import trailing_aggregates
 from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.cohorts import as_shares, counted_samples, matching, read_named
-from cellcohort.runtime import checkpoint
 from cellcohort.sources.store import Store
 
 MIN_HISTORY = 5
@@ -68,22 +67,15 @@ def batch_adjusted_frequencies(
     """
     study = Store(spark, data_dir)
     samples = counted_samples(study).join(read_named(study, SAMPLE_BATCHES), "sample", "left")
-    controls = checkpoint(
-        aggregate(
-            as_shares(matching(samples, subject=control_donor), "batch_id"),
-            ["batch_id"],
-            *for_each_population("sum({p}) AS sum_{p}", "count({p}) AS n_{p}"),
-        )
+    controls = aggregate(
+        as_shares(matching(samples, subject=control_donor), "batch_id"),
+        ["batch_id"],
+        *for_each_population("sum({p}) AS sum_{p}", "count({p}) AS n_{p}"),
     )
-    overall = controls.selectExpr(
-        *for_each_population("try_divide(sum(sum_{p}), sum(n_{p})) AS {p}")
-    ).first()
-    factors = controls.selectExpr(
-        "batch_id",
-        *(
-            f"try_divide({double(overall[p] or 0)} * n_{p}, sum_{p}) AS factor_{p}"
-            for p in POPULATIONS
-        ),
+    means = ", ".join(for_each_population("try_divide(sum(sum_{p}), sum(n_{p})) AS {p}"))
+    overall = controls.selectExpr(f"struct({means})").scalar()
+    factors = controls.withColumn("overall", overall).selectExpr(
+        "batch_id", *for_each_population("try_divide(overall.{p} * n_{p}, sum_{p}) AS factor_{p}")
     )
 
     factor = "nvl(factor_{p}, 1D)"

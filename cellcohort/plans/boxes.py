@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcohort.functions.populations import for_each_population, population_rows
 from cellcohort.model import DEFAULT_COHORT, EVERYONE, Cohort
 from cellcohort.operators.quantiles import (
     HIGH_FENCE,
@@ -14,9 +15,10 @@ from cellcohort.operators.quantiles import (
     distribution,
     quartiles,
 )
-from cellcohort.operators.reshape import aggregate
-from cellcohort.plans.cohorts import compared_shares
+from cellcohort.operators.reshape import aggregate, unpivot_shares
+from cellcohort.plans.cohorts import as_shares, cohort_samples, compared, compared_shares
 from cellcohort.plans.comparison import response_arms
+from cellcohort.runtime import checkpoint
 from cellcohort.sources.reports import csv_writer, read_saved_csv
 from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder, Writer
@@ -59,7 +61,7 @@ def response_box_outliers(
     spark: SparkSession, data_dir: str, *, cohort: Cohort = DEFAULT_COHORT
 ) -> DataFrame:
     """List the shares that lie beyond their box's whiskers, with the fence that each crossed."""
-    shares = compared_shares(Store(spark, data_dir), cohort)
+    shares = unpivot_shares(checkpoint(compared(cohort_samples(Store(spark, data_dir), cohort))))
     limits = quartiles(distribution(shares, BOX_KEYS, "percentage"), BOX_KEYS)
     return (
         shares.join(F.broadcast(limits), BOX_KEYS)
@@ -81,14 +83,18 @@ def approx_box_summary(spark: SparkSession, data_dir: str, *, accuracy: int = 40
 
     A quartile's rank is off by about ``n / accuracy`` at most. Counts and extremes are exact.
     """
-    by = ["condition", "treatment", "sample_type", *BOX_KEYS]
+    by = ["condition", "treatment", "sample_type"]
+    samples = compared(cohort_samples(Store(spark, data_dir), EVERYONE))
+    sketch = f"percentile_approx({{p}}, array{tuple(QUARTILES.values())}, {accuracy:d})"
+    summary = f"struct(count({{p}}) AS n, min({{p}}) AS low, {sketch} AS cuts, max({{p}}) AS high)"
     sketched = aggregate(
-        compared_shares(Store(spark, data_dir), EVERYONE),
-        by,
-        "count(*) AS n",
-        "min(percentage) AS min_pct",
-        f"percentile_approx(percentage, array{tuple(QUARTILES.values())}, {accuracy:d}) AS cuts",
-        "max(percentage) AS max_pct",
+        as_shares(samples, *by, "response"),
+        [*by, "response"],
+        *for_each_population(summary + " AS {p}"),
+    )
+    cuts = (f"box.cuts[{index}] AS {name}" for index, name in enumerate(QUARTILES))
+    return (
+        sketched.selectExpr(*by, "response", population_rows(box="{p}"))
+        .where("box.n > 0")
+        .selectExpr(*by, *BOX_KEYS, "box.n", "box.low AS min_pct", *cuts, "box.high AS max_pct")
     )
-    cuts = (f"cuts[{index}] AS {name}" for index, name in enumerate(QUARTILES))
-    return sketched.selectExpr(*by, "n", "min_pct", *cuts, "max_pct")

@@ -43,7 +43,7 @@ per_subject AS (
     FROM samples
     JOIN subjects USING (subject_id)
     JOIN totals USING (sample_id)
-    JOIN projects USING (project_id)
+    WHERE project_id IN (SELECT project_id FROM projects)
     GROUP BY ALL
 )
 SELECT condition, treatment, sample_type,

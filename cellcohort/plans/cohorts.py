@@ -14,6 +14,7 @@ from cellcohort.model import (
     BLOOD,
     CELL_COUNTS,
     CONTROL_DONOR,
+    EVERYONE,
     IS_ASSESSED,
     IS_BASELINE,
     PROJECTS,
@@ -43,9 +44,12 @@ def matching(rows: DataFrame, **labels: object) -> DataFrame:
     return rows
 
 
-def enrolled_subjects(study: Store) -> DataFrame:
-    """The subjects whose project exists."""
-    return read_named(study, SUBJECTS).join(read_named(study, PROJECTS), "project")
+def enrolled_subjects(study: Store, cohort: Cohort = EVERYONE) -> DataFrame:
+    """The subjects with the cohort's condition and treatment whose project exists."""
+    subjects = matching(
+        read_named(study, SUBJECTS), condition=cohort.condition, treatment=cohort.treatment
+    )
+    return subjects.join(read_named(study, PROJECTS), "project", "left_semi")
 
 
 def sample_counts(study: Store) -> DataFrame:
@@ -60,14 +64,10 @@ def counted_samples(study: Store) -> DataFrame:
 
 def cohort_samples(study: Store, cohort: Cohort) -> DataFrame:
     """The cohort's samples that have a subject, a project and counts: the sheet's fields again."""
-    subjects = matching(
-        read_named(study, SUBJECTS), condition=cohort.condition, treatment=cohort.treatment
-    )
     return (
         matching(read_named(study, SAMPLES), sample_type=cohort.sample_type)
-        .join(subjects, "subject")
+        .join(enrolled_subjects(study, cohort), "subject")
         .join(sample_counts(study), "sample")
-        .join(read_named(study, PROJECTS), "project")
     )
 
 

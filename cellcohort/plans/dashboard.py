@@ -18,6 +18,7 @@ from cellcohort.plans.boxes import BOX_KEYS
 from cellcohort.plans.cohorts import cohort_samples, compared, compared_shares, matching
 from cellcohort.plans.comparison import read_significance, response_arms, significance_output
 from cellcohort.plans.frequencies import frequency_rows
+from cellcohort.runtime import checkpoint
 from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder
 
@@ -99,7 +100,8 @@ def dashboard_box_points(
     cohort: Cohort = DEFAULT_COHORT,
 ) -> DataFrame:
     """Give the points and boxes of the interactive plot for the populations on display."""
-    return box_points(compared_shares(Store(spark, data_dir), cohort), populations)
+    samples = checkpoint(compared(cohort_samples(Store(spark, data_dir), cohort)))
+    return box_points(unpivot_shares(samples), populations)
 
 
 def plot_point_sample(

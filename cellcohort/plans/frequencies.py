@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcohort.model import DEFAULT_COHORT, IS_ASSESSED, TIME, Cohort, Table
 from cellcohort.operators.reshape import unpivot_shares
 from cellcohort.plans.cohorts import cohort_samples, sample_counts
+from cellcohort.runtime import checkpoint
 from cellcohort.sources.reports import csv_writer
 from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder, Writer
@@ -66,6 +67,6 @@ def cohort_frequencies(
     cohort: Cohort = DEFAULT_COHORT,
 ) -> DataFrame:
     """Give the unrounded shares of a cohort's assessed subjects, and save them as sorted CSV."""
-    rows = cohort_frequency_rows(cohort_samples(Store(spark, data_dir), cohort))
+    rows = cohort_frequency_rows(checkpoint(cohort_samples(Store(spark, data_dir), cohort)))
     VersionedFolder(spark, output_dir).commit(cohort_frequency_output(rows))
     return rows

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ from cellcohort.model import (
     SUBJECTS,
     TIME,
 )
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators import joins
 from cellcohort.operators.reshape import aggregate, normalise
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.runtime import checkpoint, staged
@@ -39,20 +40,19 @@ EXPORTED_SHEET = "sheet_rows.csv"
 RULES = "array('not_null', 'integer', 'domain', 'non_negative')"
 
 
-def triage(sheet: DataFrame) -> DataFrame:
-    """Add ``is_accepted``, which is true on each sample's first valid row.
+@contextmanager
+def triaged(sheet: DataFrame) -> Iterator[DataFrame]:
+    """The sheet with ``is_accepted``, true on each sample's first valid row, cheap to read often.
 
-    Only samples that come more than once are joined back, so clean sheets pay little for repeats.
+    Only ids are shuffled to decide. If few rows are set aside, each reader looks them up in a
+    broadcast while it scans its own columns. Otherwise the sheet is joined to them once and staged.
     """
-    repeated = aggregate(
-        sheet.where(all_valid()),
-        ["sample"],
-        "min(row_id) AS first_row_id",
-        "max(row_id) AS last_row_id",
-    ).where("first_row_id < last_row_id")
-    return join_skewed(sheet, repeated, ["sample"], "left").selectExpr(
-        *sheet.columns, f"nvl(row_id = first_row_id, {all_valid()}) AS is_accepted"
-    )
+    firsts = aggregate(sheet.where(all_valid()), ["sample"], "min(row_id) AS row_id")
+    others = sheet.join(firsts, "row_id", "left_anti").selectExpr("row_id", "false AS is_accepted")
+    set_aside, n_set_aside = joins.lookup_table(others)
+    rows = sheet.join(set_aside, "row_id", "left").fillna({"is_accepted": True})
+    with nullcontext(rows) if n_set_aside <= joins.MAX_BROADCAST_ROWS else staged(rows) as held:
+        yield held
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -79,8 +79,9 @@ def field_violations(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) ->
 
 def load_sheet(sheet: DataFrame, store: Store, tag: str = "load") -> None:
     """Replace the store's four tables and its quarantine with the contents of a sheet."""
-    with staged(triage(sheet)) as rows:
-        store.commit(replace=normalise(accepted(rows)) | {QUARANTINED_ROWS: rejected(rows)}, tag=tag)
+    with triaged(sheet) as rows:
+        tables = normalise(accepted(rows)) | {QUARANTINED_ROWS: rejected(rows)}
+        store.commit(replace=tables, tag=tag)
 
 
 def load_study(
@@ -94,10 +95,11 @@ def load_study(
     """
     store = Store(spark, output_dir)
     load_sheet(read_sheet(spark, data_dir, multiline=multiline), store)
+    subjects = store.read(SUBJECTS).join(store.read(PROJECTS), "project_id", "left_semi")
+    # Counts compress so well that the planner would take the longest table for the smallest.
     return (
         store.read(SAMPLES)
-        .join(store.read(SUBJECTS), "subject_id")
-        .join(store.read(PROJECTS), "project_id")
+        .join(subjects, "subject_id")
         .join(store.read(CELL_COUNTS).hint("merge"), "sample_id")
         .selectExpr(*CELL_COUNTS.columns, *SAMPLES.columns[1:], *SUBJECTS.columns[1:])
     )

@@ -20,7 +20,7 @@ from cellcohort.model import (
     Cohort,
     Table,
 )
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.joins import join_skewed, lookup_table
 from cellcohort.operators.logistic import fit_logistic, log_odds, probability
 from cellcohort.operators.neighbours import nearest_neighbours
 from cellcohort.operators.ordering import number_rows
@@ -103,7 +103,8 @@ def predict_response(
     profiles = checkpoint(baseline_profiles(Store(spark, data_dir), cohort))
     sizes = aggregate(profiles, ["project"], f"-count_if({IS_ASSESSED}) AS largest_first")
     deal = number_rows(sizes, [], ["largest_first", "project"])
-    fold_of = deal.selectExpr("project", f"int((position - 1) % {folds:d}) AS fold")
+    fold = f"int((position - 1) % {folds:d}) AS fold"
+    fold_of, _ = lookup_table(deal.selectExpr("project", fold))
     subjects = checkpoint(
         join_skewed(profiles, fold_of, ["project"]).selectExpr(
             "subject", "project", "response", "fold", *_predictor_columns()

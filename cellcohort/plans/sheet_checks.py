@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcohort.functions.fields import all_present, number_or_null, text_or_null
 from cellcohort.model import SHEET_FIELDS, SUBJECT_ATTRIBUTES
 from cellcohort.operators.components import connected_components
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.joins import join_skewed, lookup_table
 from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.loading import field_violations
+from cellcohort.runtime import checkpoint
 from cellcohort.sources.sheets import read_sheet
 
 
@@ -25,13 +26,14 @@ def repeated_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     it was filed under several people.
     """
     sheet = read_sheet(spark, data_dir).where(all_present("sample"))
-    repeated = aggregate(
+    samples = aggregate(
         sheet,
         ["sample"],
         "count(*) AS n_rows",
         "min(row_id) AS first_row_id",
         "max(row_id) AS last_row_id",
-    ).where("n_rows > 1")
+    )
+    repeated, _ = lookup_table(samples.where("n_rows > 1"))
     contents = (f"{text_or_null(field)} AS {field}" for field in SHEET_FIELDS if field != "sample")
     versions = join_skewed(sheet, repeated, ["sample"]).selectExpr(*repeated.columns, *contents)
     return aggregate(
@@ -81,9 +83,13 @@ def linked_subject_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     to that sample's smallest subject only, which connects them without forming pairs.
     """
     filings = read_sheet(spark, data_dir).where(all_present("subject", "sample"))
-    filings = filings.selectExpr("sample", "subject")
-    shared = aggregate(filings, ["sample"], "min(subject) AS anchor", "max(subject) AS other")
-    links = join_skewed(filings, shared.where("anchor < other"), ["sample"])
+    repeated, _ = lookup_table(aggregate(filings, ["sample"], "count(*) AS n").where("n > 1"))
+    filings = checkpoint(
+        join_skewed(filings.selectExpr("sample", "subject"), repeated, ["sample"], "left_semi")
+        .distinct()
+    )
+    anchors = aggregate(filings, ["sample"], "min(subject) AS anchor")
+    links = join_skewed(filings, anchors, ["sample"])
     members = connected_components(links, "subject", "anchor").toDF("subject", "group_id")
     sizes = aggregate(members, ["group_id"], "count(*) AS group_size")
     return join_skewed(members, sizes, ["group_id"]).selectExpr("subject", "group_id", "group_size")

@@ -1,4 +1,4 @@
-"""Audit a stored study for faults that its keys and value rules do not catch."""
+"""Audit a stored study: its constraints, and the faults that no constraint catches."""
 
 from __future__ import annotations
 
@@ -6,8 +6,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellcohort.functions.fields import quoted_list
 from cellcohort.functions.populations import for_each_population, population_rows
-from cellcohort.model import CELL_COUNTS, POPULATIONS, PROJECTS, SAMPLES, SUBJECTS, TIME, Table
+from cellcohort.model import (
+    CELL_COUNTS,
+    DOMAINS,
+    OPTIONAL_FIELDS,
+    POPULATIONS,
+    PROJECTS,
+    SAMPLES,
+    STUDY_TABLES,
+    SUBJECTS,
+    TIME,
+    Table,
+)
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.cohorts import (
@@ -21,26 +33,65 @@ from cellcohort.runtime import checkpoint
 from cellcohort.sources.store import Store
 
 PARENTS = {SUBJECTS: PROJECTS, SAMPLES: SUBJECTS, CELL_COUNTS: SAMPLES}
+STORED_DOMAINS = DOMAINS | {"population": POPULATIONS}
 PADDING = " \N{NO-BREAK SPACE}"
 
 
+def _orphans(study: Store, child: Table) -> DataFrame:
+    parent = PARENTS[child]
+    return study.read(child).join(study.read(parent), list(parent.key), "left_anti")
+
+
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the subjects, samples and counts whose direct parent is gone."""
     study = Store(spark, data_dir)
-
-    def orphans(child: Table, parent: Table) -> DataFrame:
-        (link,) = parent.key
-        return (
-            study.read(child)
-            .join(study.read(parent), link, "left_anti")
-            .selectExpr(
-                f"'{child.name}' AS table_name",
-                f"concat_ws(':', {', '.join(child.key)}) AS row_key",
-                f"{link} AS parent_id",
-            )
+    listed = (
+        _orphans(study, child).selectExpr(
+            f"'{child.name}' AS table_name",
+            f"concat_ws(':', {', '.join(child.key)}) AS row_key",
+            f"{parent.key[0]} AS parent_id",
         )
+        for child, parent in PARENTS.items()
+    )
+    return reduce(DataFrame.union, listed)
+
 
-    return reduce(DataFrame.union, (orphans(child, parent) for child, parent in PARENTS.items()))
+def stored_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that break each constraint of the four stored tables, zero counts included.
+
+    Parquet enforces no keys or value rules, so run this on tables that another tool wrote before
+    analysing them. A repeated key counts once for each row beyond the first.
+    """
+    study = Store(spark, data_dir)
+    findings = [_table_findings(study.read(table), table) for table in STUDY_TABLES]
+    findings += [
+        _orphans(study, child).selectExpr(
+            f"'{child.name}'", "'foreign_key'", f"'{parent.key[0]}'", "count(*)"
+        )
+        for child, parent in PARENTS.items()
+    ]
+    return reduce(DataFrame.union, findings)
+
+
+def _table_findings(rows: DataFrame, table: Table) -> DataFrame:
+    broken_when = {}
+    for column in table.columns:
+        if column not in OPTIONAL_FIELDS:
+            broken_when["not_null", column] = f"{column} IS NULL"
+        if allowed := STORED_DOMAINS.get(column):
+            broken_when["domain", column] = f"{column} NOT IN ({quoted_list(allowed)})"
+        if column == "count":
+            broken_when["non_negative", column] = "count < 0"
+    counters = {check: f"count_if({broken})" for check, broken in broken_when.items()}
+    counters["primary_key", ",".join(table.key)] = "count(*) - 1"
+
+    per_key = aggregate(rows, table.key, *(f"{n} AS n{i}" for i, n in enumerate(counters.values())))
+    checks = (
+        f"struct('{rule}' AS rule, '{column}' AS column_name, nvl(sum(n{i}), 0) AS n_violations)"
+        for i, (rule, column) in enumerate(counters)
+    )
+    totals = per_key.selectExpr(f"array({', '.join(checks)}) AS checks")
+    return totals.selectExpr(f"'{table.name}' AS table_name", "inline(checks)")
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cellcohort.plans.cohorts_sql import STUDY
+from cellcohort.plans.cohorts_sql import FIVE, STUDY
 
 ORPHAN_ROWS_SQL = """
 SELECT 'subjects' AS table_name, subject_id AS row_key, project_id AS parent_id
@@ -14,6 +14,35 @@ UNION ALL
 SELECT 'cell_counts', sample_id || ':' || population, sample_id
 FROM cell_counts WHERE sample_id NOT IN (SELECT sample_id FROM samples)"""
 
+NULL_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, 'not_null' AS rule, column_name, n_violations
+    FROM (SELECT count(*) - count(COLUMNS(*)) FROM {table})
+    UNPIVOT (n_violations FOR column_name IN (COLUMNS(*))) WHERE column_name <> 'response'"""
+    for table in ("projects", "subjects", "samples", "cell_counts")
+)
+
+STORED_CONSTRAINTS_SQL = f"""{NULL_COUNTS}
+UNION ALL SELECT 'subjects', 'domain', 'sex', count(*) FROM subjects WHERE sex NOT IN ('M', 'F')
+UNION ALL SELECT 'subjects', 'domain', 'response', count(*)
+    FROM subjects WHERE response NOT IN ('yes', 'no')
+UNION ALL SELECT 'cell_counts', 'domain', 'population', count(*)
+    FROM cell_counts WHERE population NOT IN ({FIVE})
+UNION ALL SELECT 'cell_counts', 'non_negative', 'count', count(*) FROM cell_counts WHERE count < 0
+UNION ALL SELECT 'projects', 'primary_key', 'project_id', count(*) - count(DISTINCT [project_id])
+    FROM projects
+UNION ALL SELECT 'subjects', 'primary_key', 'subject_id', count(*) - count(DISTINCT [subject_id])
+    FROM subjects
+UNION ALL SELECT 'samples', 'primary_key', 'sample_id', count(*) - count(DISTINCT [sample_id])
+    FROM samples
+UNION ALL SELECT 'cell_counts', 'primary_key', 'sample_id,population',
+    count(*) - count(DISTINCT [sample_id, population]) FROM cell_counts
+UNION ALL SELECT 'subjects', 'foreign_key', 'project_id', count(*)
+    FROM subjects ANTI JOIN projects USING (project_id)
+UNION ALL SELECT 'samples', 'foreign_key', 'subject_id', count(*)
+    FROM samples ANTI JOIN subjects USING (subject_id)
+UNION ALL SELECT 'cell_counts', 'foreign_key', 'sample_id', count(*)
+    FROM cell_counts ANTI JOIN samples USING (sample_id)"""
+
 LABEL_VARIANTS_SQL = """
 WITH spellings AS (
     SELECT 'condition' AS column_name, condition AS spelling, count(*) AS n_rows

@@ -28,7 +28,7 @@ from cellcohort.operators.ordering import over
 from cellcohort.operators.reshape import aggregate, first_per_key, normalise
 from cellcohort.plans.cohorts import read_named, sample_counts
 from cellcohort.plans.frequencies import FREQUENCIES, frequency_rows
-from cellcohort.plans.loading import accepted, rejected, triage
+from cellcohort.plans.loading import accepted, rejected, triaged
 from cellcohort.runtime import staged
 from cellcohort.sources.sheets import read_sheet
 from cellcohort.sources.store import Store
@@ -54,7 +54,8 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Store(spark, data_dir)
     samples = read_named(study, SAMPLES)
     valid = read_sheet(spark, data_dir).where(all_valid())
-    known = valid.join(samples, "sample", "left_semi").selectExpr("row_id", *typed_valid_fields())
+    typed = valid.selectExpr("row_id", *typed_valid_fields())
+    known = join_skewed(typed, samples, ["sample"], "left_semi")
     kept = first_per_key(known.selectExpr("row_id", "sample", *SAMPLE_FIELDS), ["sample"], "row_id")
     stored = samples.join(sample_counts(study), "sample", "left").selectExpr(
         "sample", *(f"{field} AS stored_{field}" for field in SAMPLE_FIELDS)
@@ -71,7 +72,7 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sheet(sheet: DataFrame, store: Store) -> None:
     """Upsert a sheet's samples and counts, and add the subjects and projects that are new."""
-    with staged(triage(sheet)) as rows:
+    with triaged(sheet) as rows:
         tables = normalise(accepted(rows))
         for table in (PROJECTS, SUBJECTS):
             tables[table] = tables[table].join(store.read(table), list(table.key), "left_anti")
@@ -111,13 +112,9 @@ def merge_sheet_into_store(
 def triage_readings(source: Store) -> DataFrame:
     """The count feed with the ``reason`` why a reading cannot be applied, null if it can."""
     known = source.read(SAMPLES).selectExpr("sample_id", "true AS is_known")
-    return (
-        source.read(COUNT_READINGS)
-        .join(known, "sample_id", "left")
-        .selectExpr(
-            *COUNT_READINGS.columns,
-            f"coalesce({reading_fault()}, if(is_known, NULL, 'unknown_sample')) AS reason",
-        )
+    return join_skewed(source.read(COUNT_READINGS), known, ["sample_id"], "left").selectExpr(
+        *COUNT_READINGS.columns,
+        f"coalesce({reading_fault()}, if(is_known, NULL, 'unknown_sample')) AS reason",
     )
 
 

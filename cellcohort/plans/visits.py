@@ -114,7 +114,7 @@ def impute_missed_visits(
     )
     attended = visit_shares(shares.where(f"{TIME} > 0"), windows).drop("response")
     expected = (
-        matching(enrolled_subjects(study), condition=cohort.condition, treatment=cohort.treatment)
+        enrolled_subjects(study, cohort)
         .where(IS_ASSESSED)
         .join(before, "subject", "left")
         .join(windows, "project")

@@ -53,7 +53,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 def add_to_totals(store: Store, table: Table, increments: DataFrame, tag: str) -> None:
     """Add ``increments`` to the counters of a small summary table."""
     counters = [column for column in table.columns if column not in table.key]
-    both = store.read_or_empty(table).unionByName(increments)
+    both = store.read_or_empty(table).union(increments.selectExpr(*table.columns))
     totals = aggregate(both, table.key, *(f"sum({n}) AS {n}" for n in counters))
     store.commit(replace={table: totals}, tag=tag)
 

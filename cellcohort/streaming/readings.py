@@ -94,27 +94,24 @@ def stream_reading_intake(
 
     def apply(batch: DataFrame, tag: str) -> None:
         study = Store(spark, data_dir)
-        with staged(batch, spark) as arrivals:
+        per_sample = aggregate(
+            batch,
+            ["sample_id", "day"],
+            "count(*) AS n_readings",
+            "count_if(is_late) AS n_late",
+            "count_if(NOT is_usable) AS n_unusable",
+        )
+        with staged(per_sample, spark) as arrivals:
             # Narrowing first lets a small micro-batch be broadcast instead of shuffling the table.
-            batches = study.read(SAMPLE_BATCHES).join(_samples_of(arrivals), "sample_id", "left_semi")
+            batches = study.read(SAMPLE_BATCHES).join(arrivals, "sample_id", "left_semi")
             sites = batches.join(study.read(ASSAY_BATCHES), "batch_id")
-            increments = arrivals.join(sites, "sample_id", "left").selectExpr(
-                "nvl(site, 'unknown') AS site",
-                "day",
-                "1L AS n_readings",
-                "bigint(is_late) AS n_late",
-                "bigint(NOT is_usable) AS n_unusable",
-            )
+            increments = arrivals.join(sites, "sample_id", "left").fillna({"site": "unknown"})
             add_to_totals(store, READING_INTAKE, increments, tag)
 
     run_feed(first_arrivals(readings), READING_INTAKE.name, store, apply, pace)
     return store.read_or_empty(READING_INTAKE)
 
 
-def _samples_of(readings: DataFrame) -> DataFrame:
-    return readings.select("sample_id").distinct()
-
-
 def stream_recount_alerts(
     spark: SparkSession,
     data_dir: str,

@@ -55,11 +55,10 @@ def stream_load_study(
     store = Store(spark, output_dir)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        with (
-            staged(batch, spark) as rows,
-            staged(_winners(first_per_key(accepted(rows), ["sample"], "row_id"), store)) as winners,
-        ):
-            store.commit(upsert=_changes(winners, store) | {QUARANTINED_ROWS: rejected(rows)}, tag=tag)
+        candidates = first_per_key(accepted(batch), ["sample"], "row_id")
+        with staged(_winners(candidates, store), spark) as winners:
+            changes = _changes(winners, store) | {QUARANTINED_ROWS: rejected(batch)}
+            store.commit(upsert=changes, tag=tag)
 
     deliveries = read_feed(spark, data_dir, SHEET_ROWS, pace)
     checked = deliveries.selectExpr("row_id", f"{all_valid()} AS is_accepted", *SHEET_FIELDS)

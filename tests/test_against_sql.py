@@ -81,6 +81,7 @@ STATEMENTS = {
     sheet_checks.subject_conflicts: sheet_checks_sql.SUBJECT_CONFLICTS_SQL,
     sheet_checks.linked_subject_ids: sheet_checks_sql.LINKED_SUBJECTS_SQL,
     store_checks.orphan_rows: store_checks_sql.ORPHAN_ROWS_SQL,
+    store_checks.stored_constraint_report: store_checks_sql.STORED_CONSTRAINTS_SQL,
     store_checks.label_variants: store_checks_sql.LABEL_VARIANTS_SQL,
     store_checks.sample_quality_flags: store_checks_sql.SAMPLE_QUALITY_SQL,
     store_checks.copied_count_profiles: store_checks_sql.COPIED_PROFILES_SQL,

@@ -6,7 +6,8 @@ import io
 import pytest
 
 from cellcohort import MissingTableError, Store, model
-from cellcohort.plans import loading, loading_sql, updates, uploads
+from cellcohort.operators import joins
+from cellcohort.plans import loading, loading_sql, store_checks, updates, uploads
 from cellcohort.plans.frequencies import FREQUENCIES, sample_frequencies
 from cellcohort.runtime import small_frame
 from cellcohort.sources.sheets import MissingColumnsError, read_sheet
@@ -20,6 +21,7 @@ from tests.support import (
     query,
     sheet_row,
     tuples,
+    write_tables,
 )
 
 
@@ -27,7 +29,11 @@ def snapshot(spark, folder, tables=model.STUDY_TABLES) -> list[list[tuple]]:
     return [sorted(tuples(Store(spark, folder).read(table)), key=repr) for table in tables]
 
 
-def test_load_keeps_first_valid_rows_and_gives_the_rest_a_reason(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_load_keeps_first_valid_rows_and_gives_the_rest_a_reason(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     rows = [
         sheet_row(5, sample="s2", age="51", project="p2"),
         sheet_row(4, b_cell="99"),
@@ -105,6 +111,31 @@ def test_a_strict_reload_replaces_the_tables_only_when_nothing_is_wrong(spark, t
     assert snapshot(spark, tmp_path / "out", [model.SAMPLES]) == [[("s9", "u1", "PBMC", 0)]]
 
 
+def test_tables_from_elsewhere_are_checked_against_every_constraint(spark, tmp_path):
+    tables = {
+        model.PROJECTS: [("p",), ("p",), ("p",)],
+        model.SUBJECTS: [("u", "p", None, 50, "X", "t", None), ("v", "q", "c", 50, "F", "t", "?")],
+        model.SAMPLES: [("s", "u", "PBMC", None)],
+        model.CELL_COUNTS: [("s", "b_cell", -1), ("s", "b_cell", 0), ("t", "treg", 1)],
+    }
+    report = store_checks.stored_constraint_report(spark, write_tables(tmp_path, tables))
+    assert_same_rows(
+        report.where("n_violations > 0"),
+        [
+            ("projects", "primary_key", "project_id", 2),
+            ("subjects", "not_null", "condition", 1),
+            ("subjects", "domain", "sex", 1),
+            ("subjects", "domain", "response", 1),
+            ("subjects", "foreign_key", "project_id", 1),
+            ("samples", "not_null", model.TIME, 1),
+            ("cell_counts", "non_negative", "count", 1),
+            ("cell_counts", "domain", "population", 1),
+            ("cell_counts", "primary_key", "sample_id,population", 1),
+            ("cell_counts", "foreign_key", "sample_id", 1),
+        ],
+    )
+
+
 def test_an_exported_study_loads_back_unchanged(spark, awkward, tmp_path):
     loading.load_study(spark, awkward, tmp_path / "study")
     loading.export_wide_sheet(spark, tmp_path / "study", tmp_path / "export")
