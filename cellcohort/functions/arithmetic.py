@@ -40,6 +40,15 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def array_of(template: str, items: Iterable[str]) -> str:
+    """An array with the template filled in once per item."""
+    return f"array({', '.join(template.format(item) for item in items)})"
+
+
+def double_array(values: Iterable[float]) -> str:
+    return array_of("{}", map(double, values))
+
+
 def dot(left: Iterable[str], right: Iterable[str]) -> str:
     return "(" + " + ".join(f"{a} * {b}" for a, b in zip(left, right, strict=True)) + ")"
 

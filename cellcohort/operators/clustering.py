@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cellcohort.functions.arithmetic import double, squared_distance
-from cellcohort.operators.reshape import aggregate
+from cellcohort.functions.arithmetic import array_of, double, squared_distance
+from cellcohort.operators.grouping import aggregate
 from cellcohort.runtime import small_frame
 
 STARTING_POINTS = 2000
@@ -31,59 +31,68 @@ def k_means(
     There are fewer than ``k`` clusters only if there are fewer distinct points. Passes stop when at
     most 1% of the points are nearer to another cluster's mean. ``points`` is read once per pass.
     """
-    schema = "cluster int, size bigint, " + ", ".join(f"{axis} double" for axis in axes)
     draw = points.orderBy(F.expr(f"xxhash64({seed:d}L, {key})"), key).limit(STARTING_POINTS)
     sample = np.array(draw.selectExpr(*axes).collect() or [[0.0] * len(axes)])
     random = np.random.default_rng(seed)
     _, centres = min((_try_start(sample, k, random) for _ in range(STARTS)), key=lambda run: run[0])
 
-    before, summary = None, []
+    clusters = _measure(points, axes, centres, centres)
     for _ in range(MAX_PASSES):
-        has_moved = "true" if before is None else f"cluster <> {_nearest(axes, before)}"
-        clusters = aggregate(
-            _assign(points, axes, centres, centres),
-            ["cluster"],
-            "count(*) AS size",
-            f"array({', '.join(f'avg({axis})' for axis in axes)}) AS mean",
-            f"array({', '.join(f'min({axis})' for axis in axes)}) AS lows",
-            f"array({', '.join(f'max({axis})' for axis in axes)}) AS highs",
-            f"count_if({has_moved}) AS n_moved",
-        ).collect()
-        if sum(c.n_moved for c in clusters) <= SETTLED_FRACTION * sum(c.size for c in clusters):
-            assigned = _assign(points, axes, centres if before is None else before, centres)
-            return assigned, small_frame(points.sparkSession, summary, schema)
-
-        clusters.sort()
-        summary = [(c.cluster, c.size, *c.mean) for c in clusters]
-        # Rounding hides the last digits, which depend on the order in which tasks were added up.
-        means = np.array([c.mean for c in clusters]).round(11)
-        extents = np.array([np.subtract(c.highs, c.lows) for c in clusters])
-        if len(clusters) < k and extents.any():
-            widest, axis = np.unravel_index(extents.argmax(), extents.shape)
-            means = np.vstack([means, means[widest]])
-            means[[widest, -1], axis] = clusters[widest].lows[axis], clusters[widest].highs[axis]
-        before = centres if len(centres) == len(clusters) == len(means) else None
-        centres = means
-    raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes.")
+        means = _next_centres(clusters, k) if clusters else centres
+        refined = _measure(points, axes, means, centres)
+        n_moved, n_points = sum(c.n_moved for c in refined), sum(c.size for c in refined)
+        is_comparable = len(centres) == len(clusters) == len(means)
+        if not n_points or (is_comparable and n_moved <= SETTLED_FRACTION * n_points):
+            break
+        centres, clusters = means, refined
+    else:
+        raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes.")
+
+    assigned = points.selectExpr(
+        "*",
+        f"{_nearest(axes, centres)} AS cluster",
+        f"sqrt({_squared_distances(axes, means)}[cluster]) AS distance",
+    )
+    schema = "cluster int, size bigint, " + ", ".join(f"{axis} double" for axis in axes)
+    summary = [(c.cluster, c.size, *c.mean) for c in clusters]
+    return assigned, small_frame(points.sparkSession, summary, schema)
+
+
+def _measure(
+    points: DataFrame, axes: Sequence[str], centres: np.ndarray, previous: np.ndarray
+) -> list[Row]:
+    """A row per non-empty cluster, with how many points the previous centres put elsewhere."""
+    clusters = aggregate(
+        points.selectExpr("*", f"{_nearest(axes, centres)} AS cluster"),
+        ["cluster"],
+        "count(*) AS size",
+        array_of("avg({})", axes) + " AS mean",
+        array_of("min({})", axes) + " AS lows",
+        array_of("max({})", axes) + " AS highs",
+        f"count_if(cluster <> {_nearest(axes, previous)}) AS n_moved",
+    )
+    return sorted(clusters.collect())
 
 
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
-    distances = _distances(axes, centres)
-    return f"int(array_position({distances}, array_min({distances}))) - 1"
+def _next_centres(clusters: list[Row], k: int) -> np.ndarray:
+    """The clusters' means. If there are too few, the widest cluster is split in two."""
+    # The last digits depend on the order in which tasks were added up, so they are dropped.
+    centres = np.array([c.mean for c in clusters]).round(11)
+    extents = np.array([np.subtract(c.highs, c.lows) for c in clusters])
+    if len(clusters) < k and extents.any():
+        widest, axis = np.unravel_index(extents.argmax(), extents.shape)
+        centres = np.vstack([centres, centres[widest]])
+        centres[[widest, -1], axis] = clusters[widest].lows[axis], clusters[widest].highs[axis]
+    return centres
 
 
-def _distances(axes: Sequence[str], centres: np.ndarray) -> str:
-    return f"array({', '.join(squared_distance(axes, [*map(double, c)]) for c in centres)})"
+def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> str:
+    return array_of("{}", (squared_distance(axes, [*map(double, c)]) for c in centres))
 
 
-def _assign(
-    points: DataFrame, axes: Sequence[str], centres: np.ndarray, means: np.ndarray
-) -> DataFrame:
-    return points.selectExpr(
-        "*",
-        f"{_nearest(axes, centres)} AS cluster",
-        f"sqrt({_distances(axes, means)}[cluster]) AS distance",
-    )
+def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
+    distances = _squared_distances(axes, centres)
+    return f"int(array_position({distances}, array_min({distances}))) - 1"
 
 
 def _try_start(sample: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:

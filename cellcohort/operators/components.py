@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed
-from cellcohort.operators.reshape import aggregate
 from cellcohort.runtime import checkpoint
 
 EDGES_PER_BATCH = 250_000

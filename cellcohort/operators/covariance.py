@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cellcohort.functions.arithmetic import dot, double
+from cellcohort.functions.arithmetic import array_of, dot, double
 
 # Variances this small, alone or next to the largest, are rounding noise.
 NOISE_VARIANCE = 1e-24
@@ -34,19 +34,19 @@ class Spread:
         """An expression for a row's squared distance from the mean; null if the spread is flat."""
         if self.rank < len(self.columns):
             return "double(NULL)"
-        centred = [f"({x} - {double(mean)})" for x, mean in zip(self.columns, self.mean, strict=True)]
+        centred = [f"({x} - {double(m)})" for x, m in zip(self.columns, self.mean, strict=True)]
         whitening = self.axes / np.sqrt(self.variances)[:, None]
         scores = [dot(centred, map(double, weights)) for weights in whitening]
         return dot(scores, scores)
 
 
 def measure_spread(rows: DataFrame, columns: Sequence[str]) -> Spread:
-    """Decompose the sample covariance. Each axis is signed so that its largest entry is positive."""
-    products = (f"nvl(covar_samp({a}, {b}), 0)" for i, a in enumerate(columns) for b in columns[i:])
+    """Decompose the sample covariance. Each axis has its largest entry positive."""
+    pairs = (f"{a}, {b}" for i, a in enumerate(columns) for b in columns[i:])
     n, mean, upper = rows.selectExpr(
         "count(*)",
-        f"array({', '.join(f'nvl(avg({column}), 0)' for column in columns)})",
-        f"array({', '.join(products)})",
+        array_of("nvl(avg({}), 0)", columns),
+        array_of("nvl(covar_samp({}), 0)", pairs),
     ).first()
     covariance = np.zeros((len(columns), len(columns)))
     covariance[np.triu_indices(len(columns))] = upper

@@ -1,6 +1,6 @@
 """Maximum-likelihood Dirichlet-multinomial fits, from a single pass over the counts.
 
-The likelihood is a sum of one smooth function over each category's counts and over the totals. Spark
+The likelihood sums one smooth function over each category's counts and over the totals. Spark
 groups those into bins under 1% wide, so that counts below 128 stand alone, and two points with a
 bin's mean, variance and skewness then reproduce its sum to about twelve digits. All of bigint makes
 fewer than 5,600 bins, which bounds what the fitting task receives.
@@ -14,8 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.maxima import local_maxima
-from cellcohort.operators.reshape import aggregate
 
 BINS_PER_E_FOLD = 128
 CONCENTRATIONS = np.logspace(-8, 12, 41)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from cellcohort.functions.arithmetic import double
 from cellcohort.functions.tails import Z_95, normal_two_sided
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed, lookup_table
-from cellcohort.operators.reshape import aggregate
 from cellcohort.runtime import checkpoint
 
 MIN_OBSERVED = 5
@@ -42,7 +42,7 @@ def pooled_mean_difference(
     rows = checkpoint(
         rows.selectExpr(*by, unit, f"{in_first_arm} AS arm", f"{value} AS y", f"{predictor} AS x")
     )
-    models, _ = lookup_table(_draw_models(rows, cell, imputations, seed))
+    models = lookup_table(_draw_models(rows, cell, imputations, seed))
 
     drawn = f"level + trend * nvl(x - mean_x, 0) + noise * {_normal(f'stream, {unit}')}"
     within_limits = f"least(greatest({drawn}, {double(limits[0])}), {double(limits[1])})"
@@ -79,7 +79,8 @@ def _draw_models(rows: DataFrame, cell: Sequence[str], imputations: int, seed: i
     )
     unexplained = "greatest(syy - nvl(sxy * sxy / sxx, 0), 0)"
     # Wilson and Hilferty (1931): the cube root of a chi-square variable is close to normal.
-    root = f"greatest(1 - 2 / (9 * freedom) + sqrt(2 / (9 * freedom)) * {_normal('stream, 1')}, 0.1)"
+    spread = "2 / (9 * freedom)"
+    root = f"greatest(1 - {spread} + sqrt({spread}) * {_normal('stream, 1')}, 0.1)"
     return fits.selectExpr("*", f"explode(sequence(1, {imputations:d})) AS imputation").selectExpr(
         "*",
         f"xxhash64({seed:d}L, {', '.join(cell)}, imputation) AS stream",
@@ -121,5 +122,5 @@ def _pool(completed: DataFrame, by: Sequence[str], imputations: int) -> DataFram
 
 def _normal(keys: str) -> str:
     """A standard normal draw fixed by the hash of ``keys``, by the Box-Muller transform."""
-    first, second = (f"(shiftrightunsigned(xxhash64({keys}, {i}), 11) + 1) / {2**53}" for i in (0, 1))
-    return f"(sqrt(-2 * ln({first})) * cos(2 * pi() * {second}))"
+    u, v = (f"(shiftrightunsigned(xxhash64({keys}, {i}), 11) + 1) / {2**53}" for i in (0, 1))
+    return f"(sqrt(-2 * ln({u})) * cos(2 * pi() * {v}))"

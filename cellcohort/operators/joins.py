@@ -12,15 +12,18 @@ from cellcohort.runtime import checkpoint
 MAX_BROADCAST_ROWS = 200_000
 
 
-def lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a narrow table for joining to a large one, and count its rows.
+def fits_broadcast(n_rows: int) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute a narrow table for joining to a large one, and broadcast it if its count allows.
 
     The planner cannot tell that an aggregate will be small, so it would shuffle the large side
-    before finding out. The table is marked for broadcast only if the count allows.
+    before finding out.
     """
     table = checkpoint(rows)
-    size = table.count()
-    return F.broadcast(table) if size <= MAX_BROADCAST_ROWS else table, size
+    return F.broadcast(table) if fits_broadcast(table.count()) else table
 
 
 def join_skewed(

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from cellcohort.functions.arithmetic import dot, double
-from cellcohort.operators.reshape import aggregate
+from cellcohort.functions.arithmetic import array_of, dot, double_array
+from cellcohort.operators.grouping import aggregate
 
 MAX_PASSES = 100
 TOLERANCE = 1e-12
@@ -81,10 +81,10 @@ def fit_logistic(
     raise RuntimeError(f"The logistic regression did not converge in {MAX_PASSES} passes.")
 
 
-def _evaluate(examples: DataFrame, names: Sequence[str], trials: dict[int, np.ndarray]) -> list[Row]:
+def _evaluate(examples: DataFrame, names: list[str], trials: dict[int, np.ndarray]) -> list[Row]:
     """One row of sums per model on trial; without trials, for every model at zero."""
     if trials:
-        entries = (f"{model}, array({', '.join(map(double, at))})" for model, at in trials.items())
+        entries = (f"{model}, {double_array(at)}" for model, at in trials.items())
         examples = examples.where(examples["model"].isin(list(trials)))
         coefficients = f"map({', '.join(entries)})[model]"
     else:
@@ -96,15 +96,14 @@ def _evaluate(examples: DataFrame, names: Sequence[str], trials: dict[int, np.nd
         f"{probability('margin')} AS p",
     )
     terms = ["1", *names]
-    gradient = (f"sum((p - y) * {term})" for term in terms)
-    curvature = (f"sum(p * (1 - p) * {a} * {b})" for i, a in enumerate(terms) for b in terms[i:])
+    products = (f"{a} * {b}" for i, a in enumerate(terms) for b in terms[i:])
     sums = aggregate(
         scored,
         ["model"],
         "count(*) AS n",
         "min(y) < max(y) AS has_both_labels",
         "sum(greatest(margin, 0) + log1p(exp(-abs(margin))) - y * margin) AS loss",
-        f"array({', '.join(gradient)}) AS gradient",
-        f"array({', '.join(curvature)}) AS curvature",
+        array_of("sum((p - y) * {})", terms) + " AS gradient",
+        array_of("sum(p * (1 - p) * {})", products) + " AS curvature",
     )
     return sums.where("has_both_labels").collect()

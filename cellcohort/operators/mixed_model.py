@@ -13,8 +13,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.maxima import local_maxima
-from cellcohort.operators.reshape import aggregate
 
 ESTIMATES = (
     "intercept",
@@ -100,7 +100,7 @@ def _profile(m: np.recarray, ratio: float) -> _Profile:
 
     precision = m.n / (1 + m.n * ratio)
     weight = m.n_units * precision
-    mean_t, mean_y = per_arm(weight * m.t) / per_arm(weight), per_arm(weight * m.y) / per_arm(weight)
+    mean_t, mean_y = (per_arm(weight * means) / per_arm(weight) for means in (m.t, m.y))
     dt, dy = m.t - mean_t[m.arm], m.y - mean_y[m.arm]
     tt = m.between_tt + m.n_units * dt * dt
     ty = m.between_ty + m.n_units * dt * dy
@@ -113,8 +113,9 @@ def _profile(m: np.recarray, ratio: float) -> _Profile:
     within = (m.within_yy - 2 * b * m.within_ty + b * b * m.within_tt).sum()
     n_rows = m.n_units @ m.n
     variance = (within + precision @ between) / n_rows
+    effects = (level[0], level[1] - level[0], trend[0], trend[1] - trend[0])
     return _Profile(
         likelihood=-n_rows * np.log(variance) - m.n_units @ np.log1p(m.n * ratio),
         slope=precision**2 @ between / variance - weight.sum(),
-        estimates=(level[0], *np.diff(level), trend[0], *np.diff(trend), ratio * variance, variance),
+        estimates=(*effects, ratio * variance, variance),
     )

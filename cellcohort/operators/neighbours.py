@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cellcohort.functions.arithmetic import dot, squared_distance
+from cellcohort.functions.arithmetic import array_of, dot, squared_distance
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed, lookup_table
 from cellcohort.operators.ordering import over
-from cellcohort.operators.reshape import aggregate
 from cellcohort.runtime import checkpoint
 
 POINTS_PER_TILE = 512
@@ -79,7 +79,7 @@ def _build_tiles(
     points = points.selectExpr("*", "'' AS tile")
     while True:
         points = checkpoint(points)
-        tiles, _ = lookup_table(_describe_tiles(points, axes, capacity))
+        tiles = lookup_table(_describe_tiles(points, axes, capacity))
         levels.append(tiles)
         if tiles.where("cuts IS NOT NULL").isEmpty():
             return levels, points
@@ -88,10 +88,6 @@ def _build_tiles(
 
 def _describe_tiles(points: DataFrame, axes: Sequence[str], capacity: int) -> DataFrame:
     """Each tile's bounds and, if it is too full, ``cuts`` along the ``axis`` that varies most."""
-
-    def per_axis(template: str) -> str:
-        return f"array({', '.join(template.format(x=axis) for axis in axes)})"
-
     # Cuts are values of points and below the greatest, so no part is empty. When nearly all points
     # share the greatest value, the mean separates them from the rest.
     inner = "filter(array_distinct(quantiles[axis]), cut -> cut < highs[axis])"
@@ -100,11 +96,11 @@ def _describe_tiles(points: DataFrame, axes: Sequence[str], capacity: int) -> Da
         points,
         ["tile"],
         "count(*) AS n",
-        per_axis("min({x})") + " AS lows",
-        per_axis("max({x})") + " AS highs",
-        per_axis("avg({x})") + " AS means",
-        per_axis("if(min({x}) < max({x}), var_pop({x}), -1)") + " AS spreads",
-        per_axis(f"percentile_approx({{x}}, array{CUT_QUANTILES}, 100)") + " AS quantiles",
+        array_of("min({})", axes) + " AS lows",
+        array_of("max({})", axes) + " AS highs",
+        array_of("avg({})", axes) + " AS means",
+        array_of("if(min({0}) < max({0}), var_pop({0}), -1)", axes) + " AS spreads",
+        array_of(f"percentile_approx({{}}, array{CUT_QUANTILES}, 100)", axes) + " AS quantiles",
     ).selectExpr(
         "tile",
         "lows",

@@ -105,7 +105,8 @@ def trailing_aggregates(
     block_rows = max(block_rows, length)
     home = f"(position - 1) div {block_rows}"
     last_reader = f"(position - 1 + {length}) div {block_rows}"
-    history = over([*by, "_block"], ["position"], f"ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING")
+    frame = f"ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
+    history = over([*by, "_block"], ["position"], frame)
     return (
         number_rows(rows, by, order)
         .selectExpr("*", f"explode(sequence({home}, {last_reader})) AS _block")

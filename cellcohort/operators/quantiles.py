@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed, lookup_table
 from cellcohort.operators.ordering import running_totals
-from cellcohort.operators.reshape import aggregate
 from cellcohort.runtime import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -64,9 +64,8 @@ def quartiles(values: DataFrame, by: Sequence[str], method: str = "linear") -> D
         lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
         return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
 
-    return aggregate(
-        values, by, "sum(n) AS n", *(f"{interpolated(p)} AS {name}" for name, p in QUARTILES.items())
-    )
+    cuts = (f"{interpolated(p)} AS {name}" for name, p in QUARTILES.items())
+    return aggregate(values, by, "sum(n) AS n", *cuts)
 
 
 def boxes(values: DataFrame, by: Sequence[str], method: str = "linear") -> DataFrame:
@@ -106,13 +105,13 @@ def group_medians(
     """
     rows = checkpoint(rows.selectExpr(*by, *values))
     sizes = aggregate(rows, by, "count(*) AS n")
-    large, n_large = lookup_table(sizes.where(f"n > {max_rows_in_memory}").drop("n"))
-    if not n_large:
+    large = lookup_table(sizes.where(f"n > {max_rows_in_memory}").drop("n"))
+    if large.isEmpty():
         return _medians_in_memory(rows, by, values)
     small_rows = join_skewed(rows, large, by, "left_anti")
     large_rows = join_skewed(rows, large, by, "left_semi")
     return _medians_in_memory(small_rows, by, values).unionByName(
-        _medians_by_distribution(large_rows, by, values)
+        _medians_in_slices(large_rows, by, values)
     )
 
 
@@ -122,7 +121,7 @@ def _medians_in_memory(rows: DataFrame, by: Sequence[str], values: Sequence[str]
     return lists.selectExpr(*by, *(middle.format(v=v) for v in values))
 
 
-def _medians_by_distribution(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
+def _medians_in_slices(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
     keys = [*by, "_column"]
     cells = rows.unpivot(list(by), list(values), "_column", "_cell")
     medians = aggregate(distribution(cells, keys, "_cell"), keys, f"{median()} AS _median")

@@ -16,9 +16,9 @@ from cellcohort.functions.tails import (
     exact_rank_sum_two_sided,
     normal_two_sided,
 )
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.ordering import over
 from cellcohort.operators.quantiles import distribution, median, value_at, with_centred_ranks
-from cellcohort.operators.reshape import aggregate
 
 LARGEST_EXACT_ARM = 8
 
@@ -52,7 +52,7 @@ def rank_sums(arms: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
 
 
 def mann_whitney(arms: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The two-sided Mann-Whitney test: ``n1``, ``n2``, ``median1``, ``median2``, ``u``, ``p_value``.
+    """Two-sided Mann-Whitney: ``n1``, ``n2``, ``median1``, ``median2``, ``u``, ``p_value``.
 
     The p-value is exact when an arm has at most eight values and nothing ties. Otherwise it is the
     normal approximation with tie and continuity corrections, and 1 if all values are equal.
@@ -120,7 +120,8 @@ def signed_rank(rows: DataFrame, by: Sequence[str], change: str) -> DataFrame:
 
     Zero changes are left out. The p-value is the tie-corrected normal approximation.
     """
-    sizes = two_arm_distribution(rows.where(f"{change} <> 0"), by, f"abs({change})", f"{change} > 0")
+    changed = rows.where(f"{change} <> 0")
+    sizes = two_arm_distribution(changed, by, f"abs({change})", f"{change} > 0")
 
     def signed_at(position: str) -> str:
         # In signed order the negative changes come first, largest size first.
@@ -188,7 +189,9 @@ def roc_area(arms: DataFrame, by: Sequence[str]) -> DataFrame:
         "sum(n1 * (n2_below + n2 / 2)) / sum(n1) / sum(n2) AS auc",
         f"sqrt({variance_of_mean('n1', 'place1')} + {variance_of_mean('n2', 'place2')}) AS se",
     ).selectExpr(
-        "*", f"greatest(auc - {Z_95}D * se, 0) AS ci_low", f"least(auc + {Z_95}D * se, 1) AS ci_high"
+        "*",
+        f"greatest(auc - {Z_95}D * se, 0) AS ci_low",
+        f"least(auc + {Z_95}D * se, 1) AS ci_high",
     )
 
 

@@ -5,35 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cellcohort.functions.arithmetic import rounded_share, share
 from cellcohort.functions.populations import for_each_population, population_rows
-from cellcohort.model import (
-    CELL_COUNTS,
-    POPULATIONS,
-    PROJECTS,
-    SAMPLES,
-    SUBJECTS,
-    Table,
-)
+from cellcohort.model import CELL_COUNTS, POPULATIONS, PROJECTS, SAMPLES, SUBJECTS, Table
+from cellcohort.operators.grouping import aggregate, first_per_key
 
 STORED_NAMES = {"project": "project_id", "subject": "subject_id", "sample": "sample_id"}
 SHEET_NAMES = {stored: sheet for sheet, stored in STORED_NAMES.items()}
 
 
-def aggregate(rows: DataFrame, by: Sequence[str], *expressions: str) -> DataFrame:
-    """``groupBy`` and ``agg`` for SQL expressions, as ``selectExpr`` is to ``select``."""
-    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, expressions))
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's row with the lowest ``order``. A hot key is reduced before the shuffle."""
-    others = ", ".join(column for column in rows.columns if column not in keys)
-    first = aggregate(rows, keys, f"min_by(struct({others}), {order}) AS first")
-    return first.selectExpr(*keys, "first.*")
-
-
 def pivot_counts(cell_counts: DataFrame) -> DataFrame:
     """One row per ``sample`` with ``total_count`` and a count per population, null if absent."""
     return aggregate(

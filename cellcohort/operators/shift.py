@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cellcohort.functions.tails import Z_95
-from cellcohort.operators.reshape import aggregate
+from cellcohort.operators.grouping import aggregate
 
 STEPS_PER_POINT = 2000
 

@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.functions.arithmetic import rounded_mean
-from cellcohort.model import DEFAULT_COHORT, EVERYONE, IS_BASELINE, IS_RESPONDER, TIME, Cohort, Table
-from cellcohort.operators.reshape import aggregate
+from cellcohort.model import (
+    DEFAULT_COHORT,
+    EVERYONE,
+    IS_BASELINE,
+    IS_RESPONDER,
+    TIME,
+    Cohort,
+    Table,
+)
+from cellcohort.operators.grouping import aggregate
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.runtime import checkpoint
 from cellcohort.sources.reports import csv_writer, json_writer, read_saved_json

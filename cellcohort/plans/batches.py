@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcohort.functions.arithmetic import double
 from cellcohort.functions.populations import SHARE, for_each_population, population_rows
 from cellcohort.model import ASSAY_BATCHES, CONTROL_DONOR, SAMPLE_BATCHES
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.ordering import trailing_aggregates
-from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.cohorts import as_shares, counted_samples, matching, read_named
 from cellcohort.sources.store import Store
 

@@ -29,7 +29,8 @@ BATCH_ADJUSTED_FREQUENCIES_SQL = f"""WITH {STUDY}, {BATCHED},
 overall AS (SELECT population, avg(percentage) AS overall_pct FROM controls GROUP BY ALL),
 weighted AS (
     SELECT *, if(overall_pct > 0 AND control_pct > 0, overall_pct / control_pct, 1) AS factor
-    FROM batched LEFT JOIN overall USING (population) LEFT JOIN per_batch USING (batch_id, population)
+    FROM batched LEFT JOIN overall USING (population)
+    LEFT JOIN per_batch USING (batch_id, population)
 )
 SELECT w.sample, population, percentage, factor,
     100 * (count * factor) / sum(count * factor) OVER (PARTITION BY w.sample) AS adjusted_pct

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellcohort.functions.populations import for_each_population, population_rows
 from cellcohort.model import DEFAULT_COHORT, EVERYONE, Cohort
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.quantiles import (
     HIGH_FENCE,
     LOW_FENCE,
@@ -15,7 +16,7 @@ from cellcohort.operators.quantiles import (
     distribution,
     quartiles,
 )
-from cellcohort.operators.reshape import aggregate, unpivot_shares
+from cellcohort.operators.reshape import unpivot_shares
 from cellcohort.plans.cohorts import as_shares, cohort_samples, compared, compared_shares
 from cellcohort.plans.comparison import response_arms
 from cellcohort.runtime import checkpoint

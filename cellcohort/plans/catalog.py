@@ -22,8 +22,8 @@ from cellcohort.model import (
     STUDY_TABLES,
     Cohort,
 )
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.ordering import over
-from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.cohorts import enrolled_subjects, matching, read_named
 from cellcohort.sources.store import Store
 
@@ -80,7 +80,7 @@ def cohort_attrition(
     Each sample is scored once by how many criteria in a row it meets, so one pass gives all steps.
     """
     study = Store(spark, data_dir)
-    counted = study.read(CELL_COUNTS).selectExpr("sample_id AS sample", "true AS counted").distinct()
+    counted = study.read(CELL_COUNTS).selectExpr("sample_id AS sample", "true AS counted")
     label_matches = {
         f"{column}_matches": F.lit(True) if label is None else F.col(column) == label
         for column, label in asdict(cohort).items()
@@ -88,7 +88,7 @@ def cohort_attrition(
     samples = (
         read_named(study, SAMPLES)
         .join(enrolled_subjects(study), "subject", "left")
-        .join(counted, "sample", "left")
+        .join(counted.distinct(), "sample", "left")
         .withColumns(label_matches)
     )
     criteria = {
@@ -100,7 +100,8 @@ def cohort_attrition(
         "baseline": IS_BASELINE,
     }
     failures = (f"WHEN ({test}) IS NOT TRUE THEN {i}" for i, test in enumerate(criteria.values()))
-    scored = samples.selectExpr("subject", f"CASE {' '.join(failures)} ELSE {len(criteria)} END AS met")
+    met = f"CASE {' '.join(failures)} ELSE {len(criteria)} END"
+    scored = samples.selectExpr("subject", f"{met} AS met")
 
     steps = dict(enumerate(criteria, 1))
     subjects = aggregate(scored, ["subject"], *(f"count_if(met >= {i}) AS n{i}" for i in steps))

@@ -31,7 +31,8 @@ steps AS (
     SELECT unnest(range(1, 9))::INT AS step, unnest(['all', 'linked', 'counted', 'condition',
         'treatment', 'sample_type', 'response', 'baseline']) AS criterion
 )
-SELECT steps.step, criterion, count(subject_id) AS n_samples, count(DISTINCT subject_id) AS n_subjects
+SELECT steps.step, criterion, count(subject_id) AS n_samples,
+    count(DISTINCT subject_id) AS n_subjects
 FROM steps LEFT JOIN reached ON reached.step = steps.step GROUP BY ALL"""
 
 BASELINE_CHARACTERISTICS_SQL = """

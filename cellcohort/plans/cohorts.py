@@ -24,7 +24,8 @@ from cellcohort.model import (
     Cohort,
     Table,
 )
-from cellcohort.operators.reshape import SHEET_NAMES, first_per_key, pivot_counts, unpivot_shares
+from cellcohort.operators.grouping import first_per_key
+from cellcohort.operators.reshape import SHEET_NAMES, pivot_counts, unpivot_shares
 from cellcohort.sources.store import Store
 
 HAS_SHARES = "total_count > 0"

@@ -52,7 +52,9 @@ ARM_SIZES = ("n1 AS n_responders", "n2 AS n_nonresponders")
 MEDIANS = ("responders_median_pct", "nonresponders_median_pct")
 
 
-def response_arms(shares: DataFrame, by: Sequence[str] = (), value: str = "percentage") -> DataFrame:
+def response_arms(
+    shares: DataFrame, by: Sequence[str] = (), value: str = "percentage"
+) -> DataFrame:
     """The distribution of ``value`` per group and population, with responders as the first arm."""
     return two_arm_distribution(shares, [*by, "population"], value, IS_RESPONDER)
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cellcohort.functions.populations import for_each_population
 from cellcohort.model import ARMS, CELL_COUNTS, DEFAULT_COHORT, IS_ASSESSED, POPULATIONS, Cohort
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.ordering import number_rows
 from cellcohort.operators.quantiles import QUARTILES, boxes, distribution
-from cellcohort.operators.reshape import aggregate, pivot_counts, unpivot_shares
+from cellcohort.operators.reshape import pivot_counts, unpivot_shares
 from cellcohort.plans.baseline import BREAKDOWNS, FORMATTED_MEAN, read_summary, save_summary
 from cellcohort.plans.boxes import BOX_KEYS
 from cellcohort.plans.cohorts import cohort_samples, compared, compared_shares, matching

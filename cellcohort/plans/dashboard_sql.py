@@ -21,7 +21,8 @@ def _hazen(p: float) -> str:
 FILTER_OPTIONS_SQL = f"""WITH {STUDY}
 SELECT 'sample' AS picker, 0::BIGINT AS position, 'All' AS choice
 UNION ALL
-SELECT 'sample', row_number() OVER (ORDER BY sample_id), sample_id FROM cell_counts GROUP BY sample_id
+SELECT 'sample', row_number() OVER (ORDER BY sample_id), sample_id
+FROM cell_counts GROUP BY sample_id
 UNION ALL
 SELECT 'population', row_number() OVER (ORDER BY population), population
 FROM linked WHERE {IN_COHORT} AND response IS NOT NULL GROUP BY population"""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcohort.functions.fields import quoted_list
 from cellcohort.functions.populations import HAS_ALL_POPULATIONS
 from cellcohort.model import DEFAULT_COHORT, IS_BASELINE, IS_RESPONDER, POPULATIONS, Cohort
+from cellcohort.operators.bootstrap import bootstrap_median_gap
 from cellcohort.operators.dirichlet import fit_dirichlet_multinomial
-from cellcohort.operators.resampling import bootstrap_median_gap, permutation_test
+from cellcohort.operators.permutation import permutation_test
 from cellcohort.operators.shift import hodges_lehmann
 from cellcohort.plans.cohorts import cohort_samples, compared, compared_shares
 from cellcohort.sources.store import Store

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellcohort.functions.fields import (
     all_valid,
@@ -27,8 +28,9 @@ from cellcohort.model import (
     SUBJECTS,
     TIME,
 )
-from cellcohort.operators import joins
-from cellcohort.operators.reshape import aggregate, normalise
+from cellcohort.operators.grouping import aggregate
+from cellcohort.operators.joins import fits_broadcast
+from cellcohort.operators.reshape import normalise
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.runtime import checkpoint, staged
 from cellcohort.sources.reports import csv_writer
@@ -48,11 +50,14 @@ def triaged(sheet: DataFrame) -> Iterator[DataFrame]:
     broadcast while it scans its own columns. Otherwise the sheet is joined to them once and staged.
     """
     firsts = aggregate(sheet.where(all_valid()), ["sample"], "min(row_id) AS row_id")
-    others = sheet.join(firsts, "row_id", "left_anti").selectExpr("row_id", "false AS is_accepted")
-    set_aside, n_set_aside = joins.lookup_table(others)
-    rows = sheet.join(set_aside, "row_id", "left").fillna({"is_accepted": True})
-    with nullcontext(rows) if n_set_aside <= joins.MAX_BROADCAST_ROWS else staged(rows) as held:
-        yield held
+    set_aside = checkpoint(
+        sheet.join(firsts, "row_id", "left_anti").selectExpr("row_id", "false AS is_accepted")
+    )
+    are_few = fits_broadcast(set_aside.count())
+    rows = sheet.join(F.broadcast(set_aside) if are_few else set_aside, "row_id", "left")
+    rows = rows.fillna({"is_accepted": True})
+    with nullcontext(rows) if are_few else staged(rows) as readable:
+        yield readable
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def _first_row_findings(sheet: DataFrame, key: str, fields: Sequence[str], *more
     Rules travel as numbers, which lets Spark find first rows by hashing instead of sorting.
     """
     fields = (key, *fields)
-    codes = {field: f"array_position({RULES}, {broken_rule(repr(field), field)})" for field in fields}
+    codes = {f: f"array_position({RULES}, {broken_rule(repr(f), f)})" for f in fields}
     first_rows = aggregate(
         sheet,
         [f"{text_or_null(key)} AS id"],

@@ -27,11 +27,10 @@ RULE = f"""CASE
     WHEN column_name IN ({FIVE}) AND {number("value")} < 0 THEN 'non_negative'
 END"""
 
+PRESENT_FIELDS = ", ".join(f'{present("r." + field)} AS "{field}"' for field in SHEET_FIELDS)
+
 SHEET = f"""
-    sheet AS (
-        SELECT row_id, received_at, {", ".join(f'{present("r." + f)} AS "{f}"' for f in SHEET_FIELDS)}
-        FROM sheet_rows r
-    ),
+    sheet AS (SELECT row_id, received_at, {PRESENT_FIELDS} FROM sheet_rows r),
     fields AS (
         SELECT row_id, column_name, {RULE} AS rule, value
         FROM sheet_rows UNPIVOT INCLUDE NULLS (value FOR column_name IN ({FIELDS}))
@@ -70,7 +69,8 @@ found AS (
     UNION ALL
     SELECT 'cell_count', rule, 'count' FROM fields WHERE column_name IN ({FIVE})
     UNION ALL
-    SELECT 'cell_count', unnest(repeat([rule], 5)), 'sample' FROM fields WHERE column_name = 'sample'
+    SELECT 'cell_count', unnest(repeat([rule], 5)), 'sample' FROM fields
+    WHERE column_name = 'sample'
     UNION ALL
     SELECT 'cell_count', unnest(repeat(['primary_key'], 5)), 'sample' FROM sheet s
     WHERE s.sample IS NOT NULL AND row_id NOT IN (SELECT min(row_id) FROM sheet f GROUP BY f.sample)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.functions.populations import for_each_population, population_rows
 from cellcohort.model import DEFAULT_COHORT, IS_BASELINE, IS_RESPONDER, POPULATIONS, TIME, Cohort
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.mixed_model import fit_random_intercept
 from cellcohort.operators.quantiles import group_medians
 from cellcohort.operators.rank_tests import signed_rank
-from cellcohort.operators.reshape import aggregate, unpivot_shares
+from cellcohort.operators.reshape import unpivot_shares
 from cellcohort.plans.cohorts import (
     as_shares,
     cohort_samples,

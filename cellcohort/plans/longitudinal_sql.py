@@ -49,5 +49,6 @@ sums AS (
     FROM ranked GROUP BY ALL
 )
 SELECT * EXCLUDE (ties, x), {zero_if_tiny(erfc("x"))} AS p_value
-FROM (SELECT *, abs(w_plus - n * (n + 1) / 4) / sqrt(n * (n + 1) * (2 * n + 1) / 12 - ties / 24) AS x
+FROM (SELECT *, abs(w_plus - n * (n + 1) / 4)
+        / sqrt(n * (n + 1) * (2 * n + 1) / 12 - ties / 24) AS x
     FROM sums)"""

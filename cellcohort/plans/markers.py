@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.functions.populations import HAS_ALL_POPULATIONS, for_each_population
 from cellcohort.model import DEFAULT_COHORT, IS_BASELINE, POPULATIONS, Cohort
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.quantiles import distribution, with_centred_ranks
 from cellcohort.operators.rank_tests import best_cutoff, roc_area
-from cellcohort.operators.reshape import aggregate, unpivot_shares
+from cellcohort.operators.reshape import unpivot_shares
 from cellcohort.plans.cohorts import HAS_SHARES, cohort_samples, compared, compared_shares
 from cellcohort.plans.comparison import response_arms, subject_medians
 from cellcohort.runtime import checkpoint, run_together

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.functions.arithmetic import double
+from cellcohort.functions.arithmetic import double_array
 from cellcohort.model import (
     DEFAULT_COHORT,
     HAS_PLAUSIBLE_AGE,
@@ -20,12 +20,12 @@ from cellcohort.model import (
     Cohort,
     Table,
 )
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed, lookup_table
 from cellcohort.operators.logistic import fit_logistic, log_odds, probability
 from cellcohort.operators.neighbours import nearest_neighbours
 from cellcohort.operators.ordering import number_rows
 from cellcohort.operators.rank_tests import rank_sums, two_arm_distribution
-from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.cohorts import baseline_profiles
 from cellcohort.runtime import checkpoint, small_frame
 from cellcohort.sources.store import Store
@@ -51,10 +51,9 @@ FOLD_SCORES = Table(
 def similar_subjects(
     spark: SparkSession, data_dir: str, *, neighbours: int = 5, cohort: Cohort = DEFAULT_COHORT
 ) -> DataFrame:
-    """Find, for each subject awaiting assessment, the assessed subjects with the nearest profile."""
-    profiles = checkpoint(
-        baseline_profiles(Store(spark, data_dir), cohort).select("subject", "response", *POPULATIONS)
-    )
+    """Find, for each subject awaiting assessment, the assessed ones with the nearest profiles."""
+    subjects = baseline_profiles(Store(spark, data_dir), cohort)
+    profiles = checkpoint(subjects.selectExpr("subject", "response", *POPULATIONS))
     waiting, assessed = profiles.where("response IS NULL"), profiles.where(IS_ASSESSED)
     return nearest_neighbours(waiting, assessed, "subject", POPULATIONS, neighbours).selectExpr(
         "subject",
@@ -104,7 +103,7 @@ def predict_response(
     sizes = aggregate(profiles, ["project"], f"-count_if({IS_ASSESSED}) AS largest_first")
     deal = number_rows(sizes, [], ["largest_first", "project"])
     fold = f"int((position - 1) % {folds:d}) AS fold"
-    fold_of, _ = lookup_table(deal.selectExpr("project", fold))
+    fold_of = lookup_table(deal.selectExpr("project", fold))
     subjects = checkpoint(
         join_skewed(profiles, fold_of, ["project"]).selectExpr(
             "subject", "project", "response", "fold", *_predictor_columns()
@@ -158,11 +157,8 @@ def score_new_subjects(
     """
     models = Store(spark, model_dir).read(RESPONSE_MODELS).collect()
     if not models:
-        raise ValueError(f"No model in {model_dir} could be trained, so there is none to score with.")
-    votes = (
-        probability(log_odds(f"array({', '.join(map(double, m.coefficients))})", m.terms[1:]))
-        for m in sorted(models)
-    )
+        raise ValueError(f"The table of models in {model_dir} is empty.")
+    votes = (probability(log_odds(double_array(m.coefficients), m.terms[1:])) for m in models)
     return (
         baseline_profiles(Store(spark, data_dir), cohort)
         .where("response IS NULL")

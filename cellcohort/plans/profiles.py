@@ -36,7 +36,8 @@ def immune_profile_clusters(
     seed: int = 0,
 ) -> DataFrame:
     """Group blood samples by their shares with k-means, and save each group's size and means."""
-    points = checkpoint(as_shares(patient_blood_samples(Store(spark, data_dir)), "sample", "subject"))
+    samples = patient_blood_samples(Store(spark, data_dir))
+    points = checkpoint(as_shares(samples, "sample", "subject"))
     assigned, means = k_means(points, "sample", POPULATIONS, clusters, seed)
     Store(spark, output_dir).commit(
         replace={PROFILE_CLUSTERS: means.withColumnRenamed("size", "n_samples")}

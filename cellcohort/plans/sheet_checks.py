@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellcohort.functions.fields import all_present, number_or_null, text_or_null
 from cellcohort.model import SHEET_FIELDS, SUBJECT_ATTRIBUTES
 from cellcohort.operators.components import connected_components
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed, lookup_table
-from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.loading import field_violations
 from cellcohort.runtime import checkpoint
 from cellcohort.sources.sheets import read_sheet
@@ -33,7 +33,7 @@ def repeated_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "min(row_id) AS first_row_id",
         "max(row_id) AS last_row_id",
     )
-    repeated, _ = lookup_table(samples.where("n_rows > 1"))
+    repeated = lookup_table(samples.where("n_rows > 1"))
     contents = (f"{text_or_null(field)} AS {field}" for field in SHEET_FIELDS if field != "sample")
     versions = join_skewed(sheet, repeated, ["sample"]).selectExpr(*repeated.columns, *contents)
     return aggregate(
@@ -83,7 +83,7 @@ def linked_subject_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     to that sample's smallest subject only, which connects them without forming pairs.
     """
     filings = read_sheet(spark, data_dir).where(all_present("subject", "sample"))
-    repeated, _ = lookup_table(aggregate(filings, ["sample"], "count(*) AS n").where("n > 1"))
+    repeated = lookup_table(aggregate(filings, ["sample"], "count(*) AS n").where("n > 1"))
     filings = checkpoint(
         join_skewed(filings.selectExpr("sample", "subject"), repeated, ["sample"], "left_semi")
         .distinct()

@@ -16,7 +16,8 @@ claims AS (
     SELECT subject, attribute, value,
         first_value(value) OVER (PARTITION BY subject, attribute ORDER BY row_id) AS kept_value
     FROM (SELECT * REPLACE (coalesce({number("age")}::VARCHAR, age) AS age) FROM sheet)
-    UNPIVOT INCLUDE NULLS (value FOR attribute IN (project, condition, age, sex, treatment, response))
+    UNPIVOT INCLUDE NULLS (
+        value FOR attribute IN (project, condition, age, sex, treatment, response))
     WHERE subject IS NOT NULL
 )
 SELECT subject, attribute, kept_value, count(DISTINCT [value]) AS n_values, count(*) AS n_rows,

@@ -20,8 +20,8 @@ from cellcohort.model import (
     TIME,
     Table,
 )
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed
-from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.cohorts import (
     HAS_FULL_PROFILE,
     as_shares,
@@ -172,7 +172,9 @@ def replicate_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         as_shares(counted_samples(Store(spark, data_dir)), *by),
         by,
         "count(*) AS n_samples",
-        *for_each_population("count({p}) AS n_{p}", "avg({p}) AS mean_{p}", "stddev({p}) AS sd_{p}"),
+        *for_each_population(
+            "count({p}) AS n_{p}", "avg({p}) AS mean_{p}", "stddev({p}) AS sd_{p}"
+        ),
     )
     return (
         replicates.where("n_samples > 1")

@@ -69,7 +69,8 @@ WITH profiles AS (
     FROM cell_counts GROUP BY ALL HAVING count(*) = 5 AND total_count > 0
 )
 SELECT sample_id AS sample, min(sample_id) OVER alike AS first_sample,
-    count(*) OVER alike AS n_samples, count(DISTINCT subject_id) OVER alike AS n_subjects, total_count
+    count(*) OVER alike AS n_samples, count(DISTINCT subject_id) OVER alike AS n_subjects,
+    total_count
 FROM profiles LEFT JOIN samples USING (sample_id)
 WINDOW alike AS (PARTITION BY counts) QUALIFY n_samples > 1"""
 

@@ -10,8 +10,8 @@ from cellcohort.functions.arithmetic import double, squared_distance
 from cellcohort.functions.populations import for_each_population
 from cellcohort.functions.tails import Z_95, fair_coin_two_sided
 from cellcohort.model import BLOOD, DEFAULT_COHORT, HAS_PLAUSIBLE_AGE, IS_ASSESSED, Cohort
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.matching import match_pairs
-from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.cohorts import baseline_profiles
 from cellcohort.runtime import checkpoint
 from cellcohort.sources.store import Store

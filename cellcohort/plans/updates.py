@@ -23,9 +23,10 @@ from cellcohort.model import (
     TIME,
     Table,
 )
+from cellcohort.operators.grouping import aggregate, first_per_key
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.ordering import over
-from cellcohort.operators.reshape import aggregate, first_per_key, normalise
+from cellcohort.operators.reshape import normalise
 from cellcohort.plans.cohorts import read_named, sample_counts
 from cellcohort.plans.frequencies import FREQUENCIES, frequency_rows
 from cellcohort.plans.loading import accepted, rejected, triaged

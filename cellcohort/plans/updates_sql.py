@@ -15,7 +15,8 @@ READINGS = f"""
             PARTITION BY sample_id, population ORDER BY measured_at DESC, reading_id DESC) = 1
     ),
     upserted AS (
-        SELECT sample_id, population, coalesce(w.count, c.count) AS count, c.count AS previous_count,
+        SELECT sample_id, population, coalesce(w.count, c.count) AS count,
+            c.count AS previous_count,
             CASE WHEN c.count IS NULL THEN 'inserted' WHEN w.count <> c.count THEN 'updated'
                 ELSE 'unchanged' END AS action
         FROM cell_counts c

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.functions.fields import all_valid, typed_fields, typed_valid_fields
 from cellcohort.model import POPULATIONS, SHEET_FIELDS, STUDY_TABLES, SUBJECT_ATTRIBUTES, Table
-from cellcohort.operators.reshape import aggregate, normalise
+from cellcohort.operators.grouping import aggregate
+from cellcohort.operators.reshape import normalise
 from cellcohort.runtime import staged
 from cellcohort.sources.store import Store
 from cellcohort.sources.uploads import header_checks, read_uploads, upload_records

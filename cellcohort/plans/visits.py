@@ -17,9 +17,9 @@ from cellcohort.model import (
     VISIT_WINDOWS,
     Cohort,
 )
+from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.imputation import pooled_mean_difference
 from cellcohort.operators.quantiles import distribution, quartiles
-from cellcohort.operators.reshape import aggregate
 from cellcohort.plans.cohorts import (
     as_shares,
     cohort_samples,

@@ -17,7 +17,8 @@ FROM chosen GROUP BY ALL"""
 
 MISSED_VISITS_SQL = """
 WITH blood AS (
-    SELECT subject_id AS donor, time_from_treatment_start AS t FROM samples WHERE sample_type = 'PBMC'
+    SELECT subject_id AS donor, time_from_treatment_start AS t
+    FROM samples WHERE sample_type = 'PBMC'
 )
 SELECT subject_id AS subject, visit_name, project_id AS project, target_day,
     CASE WHEN NOT EXISTS (FROM blood WHERE donor = subject_id) THEN 'never_sampled'

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.model import Table
-from cellcohort.operators.reshape import aggregate
+from cellcohort.operators.grouping import aggregate
 from cellcohort.sources.store import WHOLE_SUFFIX, Store
 
 BATCH_TAG = "batch"

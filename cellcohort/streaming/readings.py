@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellcohort.functions.arithmetic import share
 from cellcohort.functions.fields import reading_fault
 from cellcohort.functions.populations import HAS_ALL_POPULATIONS, for_each_population
 from cellcohort.model import (
@@ -14,7 +15,7 @@ from cellcohort.model import (
     SAMPLE_BATCHES,
     Table,
 )
-from cellcohort.operators.reshape import aggregate
+from cellcohort.operators.grouping import aggregate
 from cellcohort.plans.frequencies import FREQUENCIES, frequency_rows
 from cellcohort.runtime import staged
 from cellcohort.sources.store import Store
@@ -138,10 +139,10 @@ def stream_recount_alerts(
                 readings.join(stored, list(CELL_COUNTS.key))
                 .where(is_far_off)
                 .join(store.read_or_empty(RECOUNT_ALERTS), "reading_id", "left_anti")
-                .selectExpr("*", "try_divide((count - stored_count) * 100D, stored_count) AS change_pct")
+                .selectExpr("*", f"{share('(count - stored_count)', 'stored_count')} AS change_pct")
             )
             store.commit(upsert={RECOUNT_ALERTS: alerts}, tag=tag)
 
     usable = read_feed(spark, data_dir, COUNT_READINGS, pace).where(IS_USABLE)
-    run_feed(usable.select("reading_id", *CELL_COUNTS.columns), RECOUNT_ALERTS.name, store, apply, pace)
+    run_feed(usable.drop("measured_at", "received_at"), RECOUNT_ALERTS.name, store, apply, pace)
     return store.read_or_empty(RECOUNT_ALERTS)

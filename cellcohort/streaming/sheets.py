@@ -18,8 +18,9 @@ from cellcohort.model import (
     Cohort,
     Table,
 )
+from cellcohort.operators.grouping import aggregate, first_per_key
 from cellcohort.operators.joins import join_skewed
-from cellcohort.operators.reshape import STORED_NAMES, aggregate, first_per_key, normalise
+from cellcohort.operators.reshape import STORED_NAMES, normalise
 from cellcohort.plans.cohorts import matching
 from cellcohort.plans.loading import accepted, rejected
 from cellcohort.runtime import staged
@@ -34,7 +35,9 @@ from cellcohort.streaming.feeds import (
 )
 
 # The sheet row that each sample comes from, and what that row says about its subject.
-KEPT_ROWS = Table("kept_rows", f"sample_id string, row_id bigint, {SUBJECTS.schema}", ("sample_id",))
+KEPT_ROWS = Table(
+    "kept_rows", f"sample_id string, row_id bigint, {SUBJECTS.schema}", ("sample_id",)
+)
 BASELINE_COUNTS = Table(
     "baseline_counts",
     "project string, n_samples bigint, n_subjects bigint, n_responders bigint,"
@@ -95,7 +98,8 @@ def _changes(winners: DataFrame, store: Store) -> dict[Table, DataFrame]:
     kept = standing.unionByName(winners.selectExpr(*KEPT_ROWS.columns))
     for table in (SUBJECTS, PROJECTS):
         (key,) = table.key
-        touched = winners.selectExpr(f"explode(array({key}, old_{key})) AS {key}").dropna().distinct()
+        named = winners.selectExpr(f"explode(array({key}, old_{key})) AS {key}")
+        touched = named.dropna().distinct()
         rows = join_skewed(kept.selectExpr("row_id", *table.columns), touched, [key], "left_semi")
         current = touched.join(first_per_key(rows, [key], "row_id"), key, "left")
         changes[table] = current.selectExpr("*", f"row_id IS NULL AS {REMOVED}")

@@ -158,7 +158,8 @@ def simulated_study() -> dict[Table, list[tuple]]:
         for visit, day in enumerate([-7, 0, 0, 7, 14]):
             if random.random() < (0.95 if visit == 1 else 0.5):
                 name = f"s{i:03d}-{visit}"
-                cells = random.multinomial(random.integers(50, 5000), random.dirichlet(typical * 300))
+                size, mix = random.integers(50, 5000), random.dirichlet(typical * 300)
+                cells = random.multinomial(size, mix)
                 is_odd = random.random() < 0.02
                 samples.append((name, f"u{i:03d}", "PBMC" if i % 97 else "tumor", day))
                 counts += count_rows(name, ODD_COUNTS[i % len(ODD_COUNTS)] if is_odd else cells)

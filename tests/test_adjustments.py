@@ -40,7 +40,8 @@ def test_matching_removes_the_advantage_of_treating_the_young(spark, tmp_path):
         young = i % 2 == 0
         treatment = "miraclib" if random.random() < (0.8 if young else 0.2) else "placebo"
         age, response = (31 + i % 7, "yes") if young else (71 + i % 7, "no")
-        subjects.append((f"u{i}", f"p{i % 3}", "melanoma", age, "MF"[i % 3 == 0], treatment, response))
+        sex = "F" if i % 3 == 0 else "M"
+        subjects.append((f"u{i}", f"p{i % 3}", "melanoma", age, sex, treatment, response))
     subjects.append(("unmatched", "p0", "rare", 50, "F", "placebo", "no"))
     subjects.append(("ageless", "p0", "melanoma", 999, "F", "placebo", "no"))
     subjects.append(("waiting", "p0", "melanoma", 33, "F", "placebo", None))

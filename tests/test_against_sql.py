@@ -112,13 +112,13 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward):
-    """Start the selected comparisons a few at a time, since one small job leaves most cores idle."""
+    """Start the selected comparisons a few at a time, as one small job leaves most cores idle."""
     folders = {"awkward": awkward, "sf0.01": shared_data("sf0.01")}
 
     def compare(job, study) -> None:
         assert_matches_sql(job(spark, folders[study]), STATEMENTS[job], folders[study])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["job"], case["study"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -10,15 +10,18 @@ import pandas as pd
 import pytest
 
 from cellcohort.model import IS_RESPONDER
-from cellcohort.operators import resampling
+from cellcohort.operators import bootstrap
 from cellcohort.operators.dirichlet import fit_dirichlet_multinomial
 from cellcohort.operators.mixed_model import fit_random_intercept
+from cellcohort.operators.permutation import permutation_test
 from cellcohort.plans import effects
 from cellcohort.plans.longitudinal import repeated_measures_model
 from cellcohort.runtime import small_frame
 from tests.support import assert_same_rows, tuples
 
-SHARE_SCHEMA = "population string, percentage double, response string, subject string, sample string"
+SHARE_SCHEMA = (
+    "population string, percentage double, response string, subject string, sample string"
+)
 
 
 def by_population(result) -> dict:
@@ -32,7 +35,7 @@ def split_arms(shares: pd.DataFrame) -> list[pd.DataFrame]:
 def assert_is_peak(likelihood, estimates: np.ndarray, nudge: float) -> None:
     """Moving any one estimate, or all together, either way lowers the likelihood."""
     directions = np.vstack([np.eye(len(estimates)), np.ones(len(estimates))])
-    nudged = [likelihood(estimates * (1 + step * d)) for d in directions for step in (nudge, -nudge)]
+    nudged = [likelihood(estimates * (1 + by * d)) for d in directions for by in (nudge, -nudge)]
     assert likelihood(estimates) > max(nudged)
 
 
@@ -76,8 +79,8 @@ def test_bootstrap_adds_up_blocks_when_one_subject_has_a_third_of_the_rows(
     shares.loc[(shares.response == "yes") & (shares.index % 3 > 0), "subject"] = "dominant"
     columns = shares[["population", "percentage", "response", "subject", "sample"]]
     rows = small_frame(spark, [*columns.to_numpy(), ("one arm", 1.0, "no", "u", "s")], SHARE_SCHEMA)
-    monkeypatch.setattr(resampling, "BLOCKS_PER_SUM", 2)
-    (row,) = resampling.bootstrap_median_gap(
+    monkeypatch.setattr(bootstrap, "BLOCKS_PER_SUM", 2)
+    (row,) = bootstrap.bootstrap_median_gap(
         rows, "population", "percentage", IS_RESPONDER, "subject", "sample", units_per_block=50
     ).collect()
     assert_matches_plain_bootstrap(row, shares)
@@ -93,17 +96,19 @@ def test_permutation_test_matches_plain_shuffling_whole_or_in_blocks(
 ):
     columns = simulated_shares[["population", "percentage", "response", "subject", "sample"]]
     rows = small_frame(spark, columns.to_numpy(), SHARE_SCHEMA)
-    in_blocks = resampling.permutation_test(
+    in_blocks = permutation_test(
         rows, "population", "percentage", IS_RESPONDER, "subject", units_per_block=150
     )
-    results = by_population(effects.subject_permutation_test(spark, simulated)), by_population(in_blocks)
+    whole = effects.subject_permutation_test(spark, simulated)
+    results = by_population(whole), by_population(in_blocks)
     random = np.random.default_rng(1)
     for population, shares in simulated_shares.groupby("population"):
         subject = pd.factorize(shares.subject, sort=True)[0]
         responds = (shares.groupby("subject").response.first() == "yes").to_numpy()
         ranks = shares.percentage.rank().to_numpy()
         seen = distance_from_half(ranks, responds[subject])
-        shuffled = [distance_from_half(ranks, random.permutation(responds)[subject]) for _ in range(5000)]
+        shuffles = (random.permutation(responds) for _ in range(5000))
+        shuffled = [distance_from_half(ranks, labels[subject]) for labels in shuffles]
         q = np.mean(np.abs(shuffled) >= abs(seen))
         for found in results:
             assert found[population][1:3] == (len(responds), pytest.approx(0.5 + seen))
@@ -118,7 +123,7 @@ def test_permutation_test_counts_shuffles_that_tie_with_the_observed_one(spark):
     ]
     ranks = pd.Series(values).rank().to_numpy()
     splits = [abs(distance_from_half(ranks, np.isin(owners, c))) for c in combinations(range(4), 2)]
-    (row,) = resampling.permutation_test(
+    (row,) = permutation_test(
         small_frame(spark, rows, SHARE_SCHEMA), "population", "percentage", IS_RESPONDER, "subject"
     ).collect()
     assert row.p_value == pytest.approx(np.mean(np.array(splits) >= splits[0]), abs=0.06)
@@ -179,13 +184,14 @@ def dirichlet_likelihood(counts: np.ndarray):
 
 def test_composition_model_maximises_the_unbinned_likelihood(spark, simulated, simulated_shares):
     found = effects.composition_model(spark, simulated).toPandas().sort_values("population")
-    for response, shares in simulated_shares.query("t == 0 and n_populations == 5").groupby("response"):
+    complete = simulated_shares.query("t == 0 and n_populations == 5")
+    for response, shares in complete.groupby("response"):
         counts = shares.pivot(index="sample", columns="population", values="count")
         fit = found[found.response == response]
         assert fit.population.tolist() == counts.columns.tolist()
         assert set(fit.n_samples) == {len(counts)}
         assert fit.concentration.tolist() == pytest.approx([fit.alpha.sum()] * 5)
-        assert fit.expected_pct.tolist() == pytest.approx((100 * fit.alpha / fit.alpha.sum()).tolist())
+        assert list(fit.expected_pct) == pytest.approx(list(100 * fit.alpha / fit.alpha.sum()))
         assert_is_peak(dirichlet_likelihood(counts.to_numpy()), fit.alpha.to_numpy(), nudge=1e-5)
 
 

@@ -62,7 +62,8 @@ def test_means_round_half_even_on_the_exact_quotient(spark):
 
 def test_normal_tail_is_accurate_until_it_is_reported_as_zero(spark):
     points = [0.0, -0.3, 1.96, 8.0, -25.0, 37.0]
-    found = evaluate(spark, normal_two_sided("z"), "z double", [(z,) for z in [*points, 37.2, None]])
+    rows = [(z,) for z in [*points, 37.2, None]]
+    found = evaluate(spark, normal_two_sided("z"), "z double", rows)
     assert found[:-2] == pytest.approx([math.erfc(abs(z) / 2**0.5) for z in points], 1e-12, abs=0)
     assert found[-2:] == [0.0, None]
 

@@ -45,7 +45,8 @@ def measure_everything(queries: np.ndarray, points: np.ndarray) -> list[tuple]:
 def test_neighbours_are_exact_among_copies_ties_and_outliers(spark):
     random = np.random.default_rng(4)
     on_a_line = np.column_stack([np.full(60, 3.0), random.random(60) / 100])
-    points = np.vstack([random.normal(size=(200, 2)).round(1), np.ones((130, 2)), on_a_line, [[9, 9]]])
+    cloud = random.normal(size=(200, 2)).round(1)
+    points = np.vstack([cloud, np.ones((130, 2)), on_a_line, [[9, 9]]])
     queries = np.vstack([random.normal(size=(60, 2)).round(1), [[1, 1], [3, 0], [9, 8], [-70, 50]]])
     found = find_neighbours(spark, queries, points, points_per_tile=20)
     assert_same_rows(found, measure_everything(queries, points))

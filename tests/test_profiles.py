@@ -132,7 +132,8 @@ def test_logistic_fit_zeroes_the_penalised_gradient(spark, simulated, subjects):
     fit = prediction.response_logistic_fit(spark, simulated).toPandas()
     used = subjects.dropna(subset="response").query("1 <= age <= 120")
     design = used.assign(intercept=1, male=used.sex == "M")[fit.term].to_numpy(float)
-    gradient = penalised_gradient(design, (used.response == "yes").to_numpy(), fit.coefficient.to_numpy())
+    labels = (used.response == "yes").to_numpy()
+    gradient = penalised_gradient(design, labels, fit.coefficient.to_numpy())
     assert fit.term.tolist() == ["intercept", *FIVE[:4], "age", "male"]
     assert gradient == pytest.approx(np.zeros(7), abs=1e-6)
     assert fit.odds_ratio.tolist() == pytest.approx(np.exp(fit.coefficient).tolist())
@@ -141,10 +142,12 @@ def test_logistic_fit_zeroes_the_penalised_gradient(spark, simulated, subjects):
 
 def test_logistic_fit_survives_separation_and_skips_a_model_with_one_label(spark):
     x, y = np.array([-900.0, -2, -1, 1, 3, 50]), np.array([0, 0, 0, 1, 1, 1])
-    rows = [(0, *row) for row in zip(x.tolist(), y.tolist(), strict=True)] + [(1, 1.0, 1), (1, 2.0, 1)]
+    rows = [(0, *row) for row in zip(x.tolist(), y.tolist(), strict=True)]
+    rows += [(1, 1.0, 1), (1, 2.0, 1)]
     fits = fit_logistic(small_frame(spark, rows, "m int, x double, y int"), ["x"], "y = 1", "m")
     assert list(fits) == [0]
-    gradient = penalised_gradient(np.column_stack([np.ones(6), x]), y, np.array(fits[0].coefficients))
+    design = np.column_stack([np.ones(6), x])
+    gradient = penalised_gradient(design, y, np.array(fits[0].coefficients))
     assert gradient == pytest.approx([0, 0], abs=1e-8)
 
 
@@ -163,9 +166,10 @@ def test_predictions_are_held_out_accurate_and_reusable(spark, simulated, subjec
         store.read(prediction.RESPONSE_MODELS).select("fold", "n_subjects"),
         [(fold, int((assessed.fold != fold).sum())) for fold in range(5)],
     )
+    errors = (assessed.probability - assessed.response.eq("yes")) ** 2
     scores = [
-        (int(i), len(f), area(f.probability, f.response), ((f.probability - f.response.eq("yes")) ** 2).mean())
-        for i, f in assessed.groupby("fold")
+        (int(fold), len(held), area(held.probability, held.response), errors[held.index].mean())
+        for fold, held in assessed.groupby("fold")
     ]
     assert_same_rows(store.read(prediction.FOLD_SCORES), scores)
 

@@ -34,11 +34,12 @@ def read_document(outputs: VersionedFolder) -> dict:
 def test_the_report_writes_every_output_whole_and_in_order(spark, awkward, tmp_path, many_tasks):
     report.analysis_report(spark, awkward, tmp_path)
     outputs = VersionedFolder(spark, tmp_path)
-    statements = {
-        "sample_frequencies": f'FROM ({SAMPLE_FREQUENCIES_SQL}) ORDER BY "sample", population',
-        "cohort_frequencies": f'FROM ({COHORT_FREQUENCIES_SQL}) ORDER BY population, response, "sample"',
-        "baseline_samples": f'FROM ({BASELINE_SAMPLES_SQL}) ORDER BY project, subject, "sample"',
+    orders = {
+        "sample_frequencies": (SAMPLE_FREQUENCIES_SQL, '"sample", population'),
+        "cohort_frequencies": (COHORT_FREQUENCIES_SQL, 'population, response, "sample"'),
+        "baseline_samples": (BASELINE_SAMPLES_SQL, 'project, subject, "sample"'),
     }
+    statements = {name: f"FROM ({sql}) ORDER BY {by}" for name, (sql, by) in orders.items()}
     for section, (label, n) in baseline.BREAKDOWNS.items():
         statements[section] = f"""SELECT label AS {label}, n AS {n} FROM ({BASELINE_SUMMARY_SQL})
             WHERE section = '{section}' ORDER BY label"""
@@ -90,7 +91,8 @@ def test_a_stopped_run_resumes_after_the_load_and_a_rerun_replaces_it(spark, tmp
     }
 
     sheet.write_text(NINE_SAMPLES.replace("yes", "no"))
-    assert {row[1:] for row in tuples(report.load_and_analyse(spark, sheet, out))} == {(0, 5, None, None)}
+    one_armed = report.load_and_analyse(spark, sheet, out)
+    assert {row[1:] for row in tuples(one_armed)} == {(0, 5, None, None)}
     assert read_document(VersionedFolder(spark, out))[baseline.MEAN_KEY] is None
 
 
@@ -116,7 +118,9 @@ def test_the_dashboard_reads_files_that_other_tools_wrote(spark, tmp_path):
     (tmp_path / "population_significance.csv").write_text(
         "population,n_responders,n_nonresponders,responders_median_pct,nonresponders_median_pct,"
         "mannwhitney_u,p_value,p_value_fdr_bh,significant_at_0_05_fdr\n"
-        "b_cell,0,9,,1,,,,False\nmonocyte,9,9,2,1,70,0.01,0.01,True\nnk_cell,9,9,2,1,80,1e-4,2e-4,True\n"
+        "b_cell,0,9,,1,,,,False\n"
+        "monocyte,9,9,2,1,70,0.01,0.01,True\n"
+        "nk_cell,9,9,2,1,80,1e-4,2e-4,True\n"
     )
     outputs = VersionedFolder(spark, tmp_path)
     assert tuples(dashboard.summary_panel(outputs)) == [
@@ -168,7 +172,8 @@ def test_the_command_line_runs_a_job_with_options_and_saves_its_result(
     cli.main(["cohort_attrition", awkward, *options])
     assert "sample_type" in capsys.readouterr().out
     saved = spark.read.parquet(VersionedFolder(spark, tmp_path).find("cohort_attrition.parquet"))
-    assert_same_rows(saved, catalog.cohort_attrition(spark, awkward, cohort=Cohort("healthy", None)))
+    direct = catalog.cohort_attrition(spark, awkward, cohort=Cohort("healthy", None))
+    assert_same_rows(saved, direct)
 
 
 def test_the_command_line_explains_every_job_and_reports_missing_input(spark, tmp_path, capsys):

@@ -64,8 +64,8 @@ def test_cohort_filters_and_column_choices_reach_the_scans(spark, awkward, setti
     settings({"spark.sql.maxMetadataStringLength": 1000})
     samples = cohort_samples(Store(spark, awkward), model.DEFAULT_COHORT)
     plan = final_plan(samples.where(model.IS_BASELINE).select("sample", "b_cell"))
-    for pushed in ("condition,melanoma", "treatment,miraclib", "sample_type,PBMC", f"{model.TIME},0"):
-        assert f"EqualTo({pushed})" in plan
+    for column, label in (vars(model.DEFAULT_COHORT) | {model.TIME: 0}).items():
+        assert f"EqualTo({column},{label})" in plan
     assert not re.search(r"\bage:|\bsex:", plan)
     lookup = dashboard.dashboard_sample_view(spark, awkward, sample="s001")
     assert "EqualTo(sample_id,s001)" in final_plan(lookup)

@@ -26,7 +26,8 @@ def prices(spark, **items: int | None):
 def test_upserts_replace_add_and_remove_keys_and_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
     expected = {}
-    for change in [{"a": 1, "z": None}, {"a": 2, "b": 5}, {"a": None}, {"a": 3, "b": None}, {"c": 7}]:
+    changes = [{"a": 1, "z": None}, {"a": 2, "b": 5}, {"a": None}, {"a": 3, "b": None}, {"c": 7}]
+    for change in changes:
         Store(spark, tmp_path).commit(upsert={PRICES: prices(spark, **change)})
         expected = {item: price for item, price in (expected | change).items() if price}
         assert sorted(tuples(Store(spark, tmp_path).read(PRICES))) == sorted(expected.items())

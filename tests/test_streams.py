@@ -68,9 +68,10 @@ def test_late_rows_displace_samples_subjects_and_projects(spark, tmp_path):
             sheet_row(2, sample=""),
         ],
     ]
+    one_file_at_a_time = Pace(max_files_per_batch=1)
     for rows in deliveries:
         data_dir = deliver(tmp_path / "in", model.SHEET_ROWS, rows)
-        sheets.stream_load_study(spark, data_dir, tmp_path / "live", pace=Pace(max_files_per_batch=1))
+        sheets.stream_load_study(spark, data_dir, tmp_path / "live", pace=one_file_at_a_time)
     load_study(spark, data_dir, tmp_path / "batch")
 
     live, batch = Store(spark, tmp_path / "live"), Store(spark, tmp_path / "batch")
