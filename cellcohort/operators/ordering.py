@@ -57,11 +57,12 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: str, weights: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: str, weights: Sequence[str], *, ties: bool = False
 ) -> DataFrame:
     """Add, for each weight ``w``, ``w_below`` (its sum over earlier rows) and ``w_total``.
 
-    ``order`` must not be null, nor repeat within a group.
+    ``order`` must not be null. It may repeat within a group only with ``ties``, which also adds
+    ``w_tied``, the sum over equal rows. Equal rows share a slice, so they should be few.
     """
     sliced = checkpoint(
         rows.repartitionByRange(*by, order).selectExpr("*", "spark_partition_id() AS _slice")
@@ -77,15 +78,22 @@ def running_totals(
             *(f"sum({w}_here) {over(by)} AS {w}_in_group" for w in weights),
         )
     )
-    so_far = over(["_slice", *by], [order])
+    so_far, through_peers, peers = (
+        over(["_slice", *by], [order], frame)
+        for frame in ("ROWS UNBOUNDED PRECEDING", "RANGE UNBOUNDED PRECEDING", "RANGE CURRENT ROW")
+    )
+    totals = []
+    for w in weights:
+        if ties:
+            totals.append(f"sum({w}) {through_peers} - sum({w}) {peers} AS {w}_below")
+            totals.append(f"sum({w}) {peers} AS {w}_tied")
+        else:
+            totals.append(f"sum({w}) {so_far} - {w} AS {w}_below")
+        totals.append(f"max({w}_in_group) {so_far} AS {w}_total")
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
         .repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
-        .selectExpr(
-            *rows.columns,
-            *(f"sum({w}) {so_far} - {w} AS {w}_below" for w in weights),
-            *(f"max({w}_in_group) {so_far} AS {w}_total" for w in weights),
-        )
+        .selectExpr(*rows.columns, *totals)
         .where(f"{order} IS NOT NULL")
     )
 

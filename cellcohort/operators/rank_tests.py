@@ -18,7 +18,7 @@ from cellcohort.functions.tails import (
 )
 from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.ordering import over
-from cellcohort.operators.quantiles import distribution, median, value_at, with_centred_ranks
+from cellcohort.operators.quantiles import distribution, median, value_at
 
 LARGEST_EXACT_ARM = 8
 
@@ -147,12 +147,14 @@ def kruskal_wallis(rows: DataFrame, by: Sequence[str], value: str, arm: str) ->
 
     Groups with a single arm get no row.
     """
+    counts = aggregate(rows.where(f"{value} IS NOT NULL"), [*by, value, arm], "count(*) AS n")
+    centred_rank = "(n_below + (n_tied - n_total) / 2)"
     per_arm = aggregate(
-        with_centred_ranks(rows.selectExpr(*by, arm, value), by, value),
+        running_totals(counts, by, value, ["n"], ties=True),
         [*by, arm],
-        "count(*) AS size",
-        "pow(sum(rank), 2) / count(*) AS between_arms",
-        "sum(rank * rank) AS overall",
+        "sum(n) AS size",
+        f"pow(sum(n * {centred_rank}), 2) / sum(n) AS between_arms",
+        f"sum(n * {centred_rank} * {centred_rank}) AS overall",
     )
     tests = aggregate(
         per_arm,

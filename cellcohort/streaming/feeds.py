@@ -28,6 +28,7 @@ CATCH_UP = Pace()
 
 def read_feed(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
     """The Parquet files of ``table`` as a stream with its declared schema."""
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)

@@ -114,9 +114,13 @@ STATEMENTS = {
 def comparisons(request, spark, awkward):
     """Start the selected comparisons a few at a time, as one small job leaves most cores idle."""
     folders = {"awkward": awkward, "sf0.01": shared_data("sf0.01")}
+    # The sample study runs through generated code, as jobs do outside the tests.
+    sessions = {"awkward": spark, "sf0.01": spark.newSession()}
+    sessions["sf0.01"].conf.set("spark.sql.codegen.wholeStage", True)
+    sessions["sf0.01"].conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
 
     def compare(job, study) -> None:
-        assert_matches_sql(job(spark, folders[study]), STATEMENTS[job], folders[study])
+        assert_matches_sql(job(sessions[study], folders[study]), STATEMENTS[job], folders[study])
 
     cases = [t.callspec.params for t in request.session.items if t.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
