@@ -17,7 +17,7 @@ from cellcohort.functions.tails import (
     normal_two_sided,
 )
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.ordering import over
+from cellcohort.operators.ordering import over, running_totals
 from cellcohort.operators.quantiles import distribution, median, value_at
 
 LARGEST_EXACT_ARM = 8

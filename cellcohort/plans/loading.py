@@ -67,7 +67,7 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The other rows as they were delivered, with the ``reason`` for setting each aside."""
-    reason = f"nvl({first_fault()}, 'sample:repeated') AS reason"
+    reason = f"if({all_valid()}, 'sample:repeated', {first_fault()}) AS reason"
     return rows.where("NOT is_accepted").selectExpr("row_id", reason, *SHEET_FIELDS)
 
 

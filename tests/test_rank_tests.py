@@ -49,6 +49,23 @@ def test_mann_whitney_known_answers(spark):
     assert_same_rows(tests.select("g", "u", "p_value"), expected, tolerance=1e-14)
 
 
+def test_a_trial_sized_comparison_gives_the_usual_p_values_to_twelve_digits(spark):
+    # U, p and adjusted p for untied arms of 993 and 975, as SciPy and statsmodels give them.
+    expected = [
+        (515276.0, 0.013344218813937624, 0.06672109406968811),
+        (459971.0, 0.055702309738266245, 0.1392557743456656),
+        (464546.0, 0.1210507982042857, 0.20175133034047618),
+        (466510.0, 0.16315013268752876, 0.20393766585941095),
+        (478176.0, 0.6390858847346418, 0.6390858847346418),
+    ]
+    groups = {
+        str(u): ([(u + i) // 993 - (i + 1) / 1000 for i in range(993)], range(975))
+        for u, _, _ in expected
+    }
+    tests = adjust_fdr(mann_whitney(arms(spark, groups), ["g"]))
+    assert_same_rows(tests.select("u", "p_value", "p_value_fdr_bh"), expected, tolerance=1e-13)
+
+
 def test_u_and_the_roc_area_match_a_count_of_all_pairs(spark):
     random = np.random.default_rng(0)
     first, second = random.integers(0, 40, 150), random.integers(5, 50, 201)

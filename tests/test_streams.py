@@ -52,6 +52,14 @@ def test_a_stream_that_dies_just_after_writing_resumes_without_loss_or_doubling(
     assert len(list((tmp_path / "out").glob("v*"))) == 2
 
 
+def test_repeats_in_later_micro_batches_of_one_run_count_once(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": 2})
+    for sample, sex in [("s1", "M"), ("s1", "F"), ("s2", "M")]:
+        data_dir = deliver(tmp_path, model.SHEET_ROWS, [sheet_row(1, sample=sample, sex=sex)] * 2)
+    counts = sheets.stream_baseline_counts(spark, data_dir, pace=Pace(max_files_per_batch=1))
+    assert tuples(counts) == [("p1", 2, 1, 1, 0, 1, 1)]
+
+
 def test_late_rows_displace_samples_subjects_and_projects(spark, tmp_path):
     deliveries = [
         [
@@ -68,10 +76,9 @@ def test_late_rows_displace_samples_subjects_and_projects(spark, tmp_path):
             sheet_row(2, sample=""),
         ],
     ]
-    one_file_at_a_time = Pace(max_files_per_batch=1)
     for rows in deliveries:
         data_dir = deliver(tmp_path / "in", model.SHEET_ROWS, rows)
-        sheets.stream_load_study(spark, data_dir, tmp_path / "live", pace=one_file_at_a_time)
+        sheets.stream_load_study(spark, data_dir, tmp_path / "live")
     load_study(spark, data_dir, tmp_path / "batch")
 
     live, batch = Store(spark, tmp_path / "live"), Store(spark, tmp_path / "batch")
