@@ -94,8 +94,6 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif kind is Pace:
             command.add_argument("--interval", help="keep running, for example every '5 minutes'")
             command.add_argument("--max-files-per-batch", type=int)
-        elif kind is bool:
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif name == "populations":
             command.add_argument(flag, nargs="*", choices=POPULATIONS, default=default)
         elif default is parameter.empty:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, GroupedData
 
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.joins import broadcast_if_small, join_skewed
 
 UNITS_PER_BLOCK = 50_000
 
@@ -24,8 +24,8 @@ def deal_into_blocks(
 ) -> GroupedData:
     """Group rows by ``keys`` and their ``unit``'s block, given each group's ``n_units``."""
     block = f"pmod(xxhash64({seed:d}L, unit), greatest(1, n_units div {units_per_block}))"
-    dealt = join_skewed(rows, groups, keys).selectExpr(*rows.columns, f"{block} AS block")
-    return dealt.groupBy(*keys, "block")
+    dealt = join_skewed(rows, broadcast_if_small(groups), keys)
+    return dealt.selectExpr(*rows.columns, f"{block} AS block").groupBy(*keys, "block")
 
 
 def block_generator(seed: int, key: tuple) -> np.random.Generator:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, GroupedData
 
 from cellcohort.operators.blocks import UNITS_PER_BLOCK, block_generator, deal_into_blocks
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.joins import lookup_table
 from cellcohort.operators.ordering import number_rows
 from cellcohort.runtime import checkpoint
 
@@ -45,7 +44,7 @@ def bootstrap_median_gap(
     )
     members = checkpoint(_cut_into_cells(number_rows(labelled, keys, [value, row_key]), value))
     middle, next_up = "max(if(cell = 0, low, NULL))", "max(if(cell = 1, low, NULL))"
-    arms = lookup_table(
+    arms = checkpoint(
         aggregate(
             members,
             keys,

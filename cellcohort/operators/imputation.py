@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from cellcohort.functions.arithmetic import double
 from cellcohort.functions.tails import Z_95, normal_two_sided
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.joins import join_skewed, lookup_table
+from cellcohort.operators.joins import broadcast_if_small, join_skewed
 from cellcohort.runtime import checkpoint
 
 MIN_OBSERVED = 5
@@ -42,11 +42,12 @@ def pooled_mean_difference(
     rows = checkpoint(
         rows.selectExpr(*by, unit, f"{in_first_arm} AS arm", f"{value} AS y", f"{predictor} AS x")
     )
-    models = lookup_table(_draw_models(rows, cell, imputations, seed))
+    models = checkpoint(_draw_models(rows, cell, imputations, seed))
 
     drawn = f"level + trend * nvl(x - mean_x, 0) + noise * {_normal(f'stream, {unit}')}"
     within_limits = f"least(greatest({drawn}, {double(limits[0])}), {double(limits[1])})"
-    imputed = join_skewed(rows.where("y IS NULL"), models.where("noise IS NOT NULL"), cell)
+    usable = broadcast_if_small(models.where("noise IS NOT NULL"))
+    imputed = join_skewed(rows.where("y IS NULL"), usable, cell)
     gaps = imputed.selectExpr(*cell, "imputation", f"{within_limits} - mean_y AS gap")
     observed = ("n", "n_observed", "mean_y", "syy")
     completed = aggregate(

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.runtime import checkpoint
-
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -16,13 +14,12 @@ def fits_broadcast(n_rows: int) -> bool:
     return n_rows <= MAX_BROADCAST_ROWS
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a narrow table for joining to a large one, and broadcast it if its count allows.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a narrow, checkpointed table and mark it for broadcast only if the count allows.
 
-    The planner cannot tell that an aggregate will be small, so it would shuffle the large side
-    before finding out.
+    The planner cannot tell that an aggregate will be small, so it would shuffle the other side of
+    the join before finding out.
     """
-    table = checkpoint(rows)
     return F.broadcast(table) if fits_broadcast(table.count()) else table
 
 

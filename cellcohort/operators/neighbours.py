@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from cellcohort.functions.arithmetic import array_of, dot, squared_distance
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.joins import join_skewed, lookup_table
+from cellcohort.operators.joins import broadcast_if_small, join_skewed
 from cellcohort.operators.ordering import over
 from cellcohort.runtime import checkpoint
 
@@ -79,8 +79,8 @@ def _build_tiles(
     points = points.selectExpr("*", "'' AS tile")
     while True:
         points = checkpoint(points)
-        tiles = lookup_table(_describe_tiles(points, axes, capacity))
-        levels.append(tiles)
+        tiles = checkpoint(_describe_tiles(points, axes, capacity))
+        levels.append(broadcast_if_small(tiles))
         if tiles.where("cuts IS NOT NULL").isEmpty():
             return levels, points
         points = _step_down(join_skewed(points, tiles, ["tile"]), axes, reach="0")

@@ -11,18 +11,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cellcohort.functions.arithmetic import array_of
+from cellcohort.operators.grouping import aggregate
 from cellcohort.runtime import checkpoint
 
 TRAILING_BLOCK_ROWS = 100_000
 
+# Window frames. Peers are the rows that tie with the current one.
+SO_FAR = "ROWS UNBOUNDED PRECEDING"
+THROUGH_PEERS = "RANGE UNBOUNDED PRECEDING"
+PEERS = "RANGE CURRENT ROW"
 
-def over(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-    """An ``OVER`` clause. With an order, the frame defaults to the rows up to the current one."""
-    clause = f"PARTITION BY {', '.join(by)}" if by else ""
+
+def over(by: Sequence[str], order: Sequence[str] = (), frame: str = SO_FAR) -> str:
+    """An ``OVER`` clause. Without an order, the frame is the whole partition."""
+    clause = f"PARTITION BY {', '.join(by)}"
     if order:
-        clause += f" ORDER BY {', '.join(order)} {frame or 'ROWS UNBOUNDED PRECEDING'}"
+        clause += f" ORDER BY {', '.join(order)} {frame}"
     return f"OVER ({clause})"
 
 
@@ -37,22 +43,30 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
         .sortWithinPartitions(*keys)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _line")
     )
-    part = f"struct({', '.join(['_slice', *by])}) AS _part"
-    shifts = (
-        sliced.groupBy("_slice", *by)
-        .agg(F.expr("count(*) AS n"), F.expr("max(_line) AS last_line"))
-        .selectExpr(
-            part,
-            f"sum(n) {over(by, ['_slice'])} - last_line AS _shift",
-            f"sum(n) {over(by)} AS group_size",
-        )
+    parts = aggregate(sliced, ["_slice", *by], "count(*) AS n", "max(_line) AS last_line")
+    placed = _join_shifts(sliced, parts, by) if by else _inline_shifts(sliced, parts)
+    return placed.selectExpr(*rows.columns, "_line + _shift AS position", "group_size")
+
+
+def _join_shifts(sliced: DataFrame, parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    part = f"struct(_slice, {', '.join(by)}) AS _part"
+    shifts = parts.selectExpr(
+        part,
+        f"sum(n) {over(by, ['_slice'])} - last_line AS _shift",
+        f"sum(n) {over(by)} AS group_size",
     )
-    if not by:
-        shifts = F.broadcast(shifts)  # One row per shuffle partition.
-    return (
-        sliced.selectExpr("*", part)
-        .join(shifts, "_part")
-        .selectExpr(*rows.columns, "_line + _shift AS position", "group_size")
+    return sliced.selectExpr("*", part).join(shifts, "_part")
+
+
+def _inline_shifts(sliced: DataFrame, parts: DataFrame) -> DataFrame:
+    """A single group has one part per shuffle partition, few enough to become a literal."""
+    summary = sorted(parts.collect())
+    shifts, n_rows = [0] * (summary[-1]["_slice"] + 1 if summary else 1), 0
+    for index, n, last_line in summary:
+        n_rows += n
+        shifts[index] = n_rows - last_line
+    return sliced.selectExpr(
+        "*", f"{array_of('{}L', map(str, shifts))}[_slice] AS _shift", f"{n_rows}L AS group_size"
     )
 
 
@@ -67,20 +81,16 @@ def running_totals(
     sliced = checkpoint(
         rows.repartitionByRange(*by, order).selectExpr("*", "spark_partition_id() AS _slice")
     )
+    parts = aggregate(sliced, ["_slice", *by], *(f"sum({w}) AS {w}_here" for w in weights))
     # Each slice gets an opening row with what earlier slices hold. Its null order sorts first.
-    openings = (
-        sliced.groupBy("_slice", *by)
-        .agg(*(F.expr(f"sum({w}) AS {w}_here") for w in weights))
-        .selectExpr(
-            "_slice",
-            *by,
-            *(f"sum({w}_here) {over(by, ['_slice'])} - {w}_here AS {w}" for w in weights),
-            *(f"sum({w}_here) {over(by)} AS {w}_in_group" for w in weights),
-        )
+    openings = parts.selectExpr(
+        "_slice",
+        *by,
+        *(f"sum({w}_here) {over(by, ['_slice'])} - {w}_here AS {w}" for w in weights),
+        *(f"sum({w}_here) {over(by)} AS {w}_in_group" for w in weights),
     )
     so_far, through_peers, peers = (
-        over(["_slice", *by], [order], frame)
-        for frame in ("ROWS UNBOUNDED PRECEDING", "RANGE UNBOUNDED PRECEDING", "RANGE CURRENT ROW")
+        over(["_slice", *by], [order], frame) for frame in (SO_FAR, THROUGH_PEERS, PEERS)
     )
     totals = []
     for w in weights:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from cellcohort.operators.blocks import UNITS_PER_BLOCK, block_generator, deal_into_blocks
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.joins import lookup_table
 from cellcohort.operators.quantiles import with_centred_ranks
 from cellcohort.runtime import checkpoint
 
@@ -41,7 +40,7 @@ def permutation_test(
         "sum(n) AS n_rows",
         "try_divide(sum(if(arm, ranks, 0)), sum(if(arm, n, 0D)) * sum(if(arm, 0, n))) AS effect",
     )
-    observed = lookup_table(groups.where("effect IS NOT NULL"))
+    observed = checkpoint(groups.where("effect IS NOT NULL"))
 
     def shuffle_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         random = block_generator(seed, key)

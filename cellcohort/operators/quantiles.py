@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.joins import join_skewed, lookup_table
+from cellcohort.operators.joins import broadcast_if_small, join_skewed
 from cellcohort.operators.ordering import running_totals
 from cellcohort.runtime import checkpoint
 
@@ -105,9 +105,10 @@ def group_medians(
     """
     rows = checkpoint(rows.selectExpr(*by, *values))
     sizes = aggregate(rows, by, "count(*) AS n")
-    large = lookup_table(sizes.where(f"n > {max_rows_in_memory}").drop("n"))
+    large = checkpoint(sizes.where(f"n > {max_rows_in_memory}").drop("n"))
     if large.isEmpty():
         return _medians_in_memory(rows, by, values)
+    large = broadcast_if_small(large)
     small_rows = join_skewed(rows, large, by, "left_anti")
     large_rows = join_skewed(rows, large, by, "left_semi")
     return _medians_in_memory(small_rows, by, values).unionByName(

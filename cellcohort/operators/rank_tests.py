@@ -17,7 +17,7 @@ from cellcohort.functions.tails import (
     normal_two_sided,
 )
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.ordering import over, running_totals
+from cellcohort.operators.ordering import THROUGH_PEERS, over, running_totals
 from cellcohort.operators.quantiles import distribution, median, value_at
 
 LARGEST_EXACT_ARM = 8
@@ -84,17 +84,16 @@ def mann_whitney(arms: DataFrame, by: Sequence[str]) -> DataFrame:
 def adjust_fdr(tests: DataFrame, family: Sequence[str] = ()) -> DataFrame:
     """Add ``p_value_fdr_bh``, the Benjamini-Hochberg adjustment of ``p_value`` within a family.
 
-    Null p-values stay null and do not count. The window holds tests, not observations.
+    Null p-values stay null and do not count. A family is sorted in one task, which is safe because
+    it holds a row per test and not per observation.
     """
-    largest_first = over(family, ["p_value DESC NULLS LAST"])
-    ranked = tests.selectExpr(
-        "*",
-        f"count(p_value) {over(family)} AS n_tests",
-        f"count(p_value) {over(family, ['p_value'], 'RANGE UNBOUNDED PRECEDING')} AS p_rank",
+    members = [*family, "p_value IS NULL"]
+    # A test's rank over the number of tests is its cumulative distribution.
+    scaled = tests.selectExpr(
+        "*", f"p_value / cume_dist() {over(members, ['p_value'], THROUGH_PEERS)} AS scaled"
     )
-    lowest = f"min(p_value * n_tests / nullif(p_rank, 0)) {largest_first}"
-    return ranked.selectExpr(
-        *tests.columns, f"if(p_value IS NULL, NULL, {lowest}) AS p_value_fdr_bh"
+    return scaled.selectExpr(
+        *tests.columns, f"min(scaled) {over(members, ['p_value DESC'])} AS p_value_fdr_bh"
     )
 
 

@@ -89,9 +89,7 @@ def load_sheet(sheet: DataFrame, store: Store, tag: str = "load") -> None:
         store.commit(replace=tables, tag=tag)
 
 
-def load_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, multiline: bool = True
-) -> DataFrame:
+def load_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a wide sheet into project, subject, sample and cell-count tables.
 
     Each sample's first valid row is kept, and a subject's attributes come from their first kept
@@ -99,7 +97,7 @@ def load_study(
     load. Returns the written tables joined, one row per sample and population.
     """
     store = Store(spark, output_dir)
-    load_sheet(read_sheet(spark, data_dir, multiline=multiline), store)
+    load_sheet(read_sheet(spark, data_dir), store)
     subjects = store.read(SUBJECTS).join(store.read(PROJECTS), "project_id", "left_semi")
     # Counts compress so well that the planner would take the longest table for the smallest.
     return (

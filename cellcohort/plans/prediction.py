@@ -8,7 +8,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellcohort.functions.arithmetic import double_array
 from cellcohort.model import (
@@ -21,7 +20,7 @@ from cellcohort.model import (
     Table,
 )
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.joins import join_skewed, lookup_table
+from cellcohort.operators.joins import broadcast_if_small, join_skewed
 from cellcohort.operators.logistic import fit_logistic, log_odds, probability
 from cellcohort.operators.neighbours import nearest_neighbours
 from cellcohort.operators.ordering import number_rows
@@ -102,10 +101,9 @@ def predict_response(
     profiles = checkpoint(baseline_profiles(Store(spark, data_dir), cohort))
     sizes = aggregate(profiles, ["project"], f"-count_if({IS_ASSESSED}) AS largest_first")
     deal = number_rows(sizes, [], ["largest_first", "project"])
-    fold = f"int((position - 1) % {folds:d}) AS fold"
-    fold_of = lookup_table(deal.selectExpr("project", fold))
+    fold_of = deal.selectExpr("project", f"int((position - 1) % {folds:d}) AS fold")
     subjects = checkpoint(
-        join_skewed(profiles, fold_of, ["project"]).selectExpr(
+        join_skewed(profiles, broadcast_if_small(fold_of), ["project"]).selectExpr(
             "subject", "project", "response", "fold", *_predictor_columns()
         )
     )
@@ -120,7 +118,7 @@ def predict_response(
         [(fold, fit.n_rows, terms, fit.coefficients) for fold, fit in fits.items()],
         RESPONSE_MODELS.schema,
     )
-    scored = subjects.join(F.broadcast(models), "fold", "left").selectExpr(
+    scored = subjects.join(models, "fold", "left").selectExpr(
         "subject",
         "project",
         "response",

@@ -8,7 +8,7 @@ from cellcohort.functions.fields import all_present, number_or_null, text_or_nul
 from cellcohort.model import SHEET_FIELDS, SUBJECT_ATTRIBUTES
 from cellcohort.operators.components import connected_components
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.joins import join_skewed, lookup_table
+from cellcohort.operators.joins import broadcast_if_small, join_skewed
 from cellcohort.plans.loading import field_violations
 from cellcohort.runtime import checkpoint
 from cellcohort.sources.sheets import read_sheet
@@ -19,13 +19,8 @@ def sheet_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_violations(read_sheet(spark, data_dir))
 
 
-def repeated_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the samples that come more than once, telling plain copies from conflicts.
-
-    ``n_versions`` is 1 when all of a sample's rows say the same, and ``n_subjects`` is above 1 when
-    it was filed under several people.
-    """
-    sheet = read_sheet(spark, data_dir).where(all_present("sample"))
+def _repeated_samples(sheet: DataFrame) -> DataFrame:
+    """The samples with several rows. They are usually few, so the rest need never be shuffled."""
     samples = aggregate(
         sheet,
         ["sample"],
@@ -33,7 +28,17 @@ def repeated_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "min(row_id) AS first_row_id",
         "max(row_id) AS last_row_id",
     )
-    repeated = lookup_table(samples.where("n_rows > 1"))
+    return broadcast_if_small(checkpoint(samples.where("n_rows > 1")))
+
+
+def repeated_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the samples that come more than once, telling plain copies from conflicts.
+
+    ``n_versions`` is 1 when all of a sample's rows say the same, and ``n_subjects`` is above 1 when
+    it was filed under several people.
+    """
+    sheet = read_sheet(spark, data_dir).where(all_present("sample"))
+    repeated = _repeated_samples(sheet)
     contents = (f"{text_or_null(field)} AS {field}" for field in SHEET_FIELDS if field != "sample")
     versions = join_skewed(sheet, repeated, ["sample"]).selectExpr(*repeated.columns, *contents)
     return aggregate(
@@ -82,12 +87,9 @@ def linked_subject_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     Such groups point to re-enrolled or mislabelled people. Each subject of a shared sample is tied
     to that sample's smallest subject only, which connects them without forming pairs.
     """
-    filings = read_sheet(spark, data_dir).where(all_present("subject", "sample"))
-    repeated = lookup_table(aggregate(filings, ["sample"], "count(*) AS n").where("n > 1"))
-    filings = checkpoint(
-        join_skewed(filings.selectExpr("sample", "subject"), repeated, ["sample"], "left_semi")
-        .distinct()
-    )
+    sheet = read_sheet(spark, data_dir).where(all_present("subject", "sample"))
+    repeats = join_skewed(sheet, _repeated_samples(sheet), ["sample"], "left_semi")
+    filings = checkpoint(repeats.selectExpr("sample", "subject").distinct())
     anchors = aggregate(filings, ["sample"], "min(subject) AS anchor")
     links = join_skewed(filings, anchors, ["sample"])
     members = connected_components(links, "subject", "anchor").toDF("subject", "group_id")

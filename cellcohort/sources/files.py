@@ -12,9 +12,9 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
-    return file_system.exists(location)
+    return file_system.isFile(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -31,10 +31,14 @@ def require_columns(present: Iterable[str], required: Iterable[str] = SHEET_FIEL
 def sheet_path(spark: SparkSession, source: str) -> str:
     """``sheet_rows.parquet`` or ``sheet_rows.csv`` inside ``source``, else ``source`` itself."""
     folder = VersionedFolder(spark, source)
-    if not files.exists(spark, folder.root):
-        raise MissingTableError(f"There is no sheet at {source}.")
     names = (f"{SHEET_ROWS.name}.{kind}" for kind in ("parquet", "csv"))
-    return next(folder.history(*names), folder.root)
+    if named := next(folder.history(*names), None):
+        return named
+    kind = ".parquet" if folder.root.endswith(".parquet") else ".csv"
+    has_parts = any(kind in name.lower() for name in files.names_in(spark, folder.root))
+    if not (has_parts or files.is_file(spark, folder.root)):
+        raise MissingTableError(f"There is no sheet at {source}.")
+    return folder.root
 
 
 def sheet_fingerprint(spark: SparkSession, source: str) -> str:
@@ -43,16 +47,15 @@ def sheet_fingerprint(spark: SparkSession, source: str) -> str:
     return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
-def read_sheet(spark: SparkSession, source: str, *, multiline: bool = True) -> DataFrame:
+def read_sheet(spark: SparkSession, source: str) -> DataFrame:
     """``row_id`` and the sheet fields as text. Columns bind by name and extra ones are ignored.
 
-    ``source`` is a data folder, a ``.parquet`` path, a CSV file or a folder of CSV parts. A CSV
-    file whose fields may hold line breaks cannot be split between tasks, so deliver a large sheet
-    in parts, or pass ``multiline=False`` if it has none.
+    ``source`` is a data folder, a ``.parquet`` path, a CSV file or a folder of CSV parts. CSV files
+    are split between tasks unless a field holds a line break; deliver such a sheet in parts.
     """
     path = sheet_path(spark, source)
     if not path.endswith(".parquet"):
-        return _read_csv(spark, path, multiline)
+        return _read_csv(spark, path)
     sheet = spark.read.parquet(path)
     require_columns(sheet.columns, ("row_id", *SHEET_FIELDS))
     types = dict(sheet.dtypes)
@@ -60,9 +63,11 @@ def read_sheet(spark: SparkSession, source: str, *, multiline: bool = True) -> D
     return sheet.selectExpr("bigint(row_id) AS row_id", *texts)
 
 
-def _read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Number the records by file name and then by line. All parts must share one header."""
-    options = {"multiLine": multiline, **CSV_OPTIONS}
+    has_open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    spans_lines = not spark.read.text(path).where(has_open_quote).isEmpty()
+    options = {"multiLine": spans_lines, **CSV_OPTIONS}
     # Spark renames headings that differ only in case, so the header is read as a plain record.
     first_record = spark.read.csv(path, **options).first() or ()
     header = [(name or "").removeprefix("\N{BYTE ORDER MARK}").strip('"') for name in first_record]

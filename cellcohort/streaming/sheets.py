@@ -116,7 +116,7 @@ def stream_baseline_counts(
 ) -> DataFrame:
     """Follow each project's baseline enrolment live, before the rows are validated.
 
-    Samples and subjects count once however often they are delivered. Each row is judged by its own
+    Samples and subjects count once however often they are delivered. Each row is read by its own
     fields, so a subject whose rows conflict counts under both responses or sexes.
     """
     store = Store(spark, output_dir)

@@ -66,12 +66,20 @@ def test_a_csv_sheet_binds_by_name_and_numbers_its_records(spark, tmp_path):
     assert_same_rows(read_sheet(spark, tmp_path / "sheet.csv"), [(r[0], *r[2:]) for r in expected])
 
 
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+def test_a_quoted_header_may_follow_a_byte_order_mark(spark, tmp_path, note):
+    with (tmp_path / "sheet.csv").open("w", encoding="utf-8-sig", newline="") as text:
+        records = [[*model.SHEET_FIELDS, "notes"], [*VALID_RECORD.split(","), note]]
+        csv.writer(text, quoting=csv.QUOTE_ALL).writerows(records)
+    assert tuples(read_sheet(spark, tmp_path)) == [(1, *VALID_RECORD.split(","))]
+
+
 def test_line_order_survives_splitting_files_between_tasks(spark, tmp_path, settings, many_tasks):
     settings({"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 0})
     for name, lines in {"a.csv": range(1, 31), "b.csv": range(31, 301)}.items():
         records = (VALID_RECORD.replace("s1", f"s{line}") for line in lines)
         (tmp_path / name).write_text("\n".join([HEADER, *records]))
-    sheet = read_sheet(spark, tmp_path, multiline=False)
+    sheet = read_sheet(spark, tmp_path)
     assert_same_rows(sheet.select("row_id", "sample"), [(i, f"s{i}") for i in range(1, 301)])
 
 

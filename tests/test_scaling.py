@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from cellcohort import Store, model
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.quantiles import distribution
-from cellcohort.plans import comparison, dashboard, longitudinal
+from cellcohort.plans import catalog, comparison, dashboard, longitudinal
 from cellcohort.plans.cohorts import cohort_samples
-from tests.support import write_tables
+from tests.support import deliver, write_tables
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -49,8 +49,17 @@ def test_a_subject_with_a_third_of_the_samples_is_split(spark, tmp_path, small_s
     names = [f"{i * 7919 % 10007:x}" for i in range(3000)]
     samples = [(s, s if i % 3 else "dominant", "PBMC", i % 7) for i, s in enumerate(names)]
     counts = [(s, "b_cell", i + 1) for i, s in enumerate(names)]
-    data_dir = write_tables(tmp_path, {model.SAMPLES: samples, model.CELL_COUNTS: counts})
-    assert "skew=true" in final_plan(longitudinal.change_from_baseline(spark, data_dir))
+    subjects = [(s, "p", "melanoma", 50, "F", "miraclib", "no") for s in [*names, "dominant"]]
+    tables = dict(zip(model.STUDY_TABLES, ([("p",)], subjects, samples, counts), strict=True))
+    data_dir = write_tables(tmp_path, tables | {model.SAMPLES: samples[:1500]})
+    deliver(tmp_path, model.SAMPLES, samples[1500:])
+    assert "skew=true" in final_plan(cohort_samples(Store(spark, data_dir), model.DEFAULT_COHORT))
+    for job in (
+        longitudinal.change_from_baseline,
+        catalog.cohort_attrition,
+        catalog.sql_cohort_catalog,
+    ):
+        assert "skew=true" in final_plan(job(spark, data_dir))
 
 
 def test_one_large_group_is_ranked_evenly_by_all_tasks(spark, many_tasks):
