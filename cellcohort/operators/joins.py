@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that avoid needless shuffles and stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -23,6 +23,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table.count()) else table
 
 
+def look_up(delta: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a delta, whose keys hardly repeat, to a stored table that may be far larger.
+
+    Spark cannot broadcast the left side of a left join, and would shuffle the whole table. It can
+    broadcast a small delta to narrow the table first. For a large delta, both joins share shuffles.
+    """
+    return delta.join(table.join(delta, list(keys), "left_semi"), list(keys), "left")
+
+
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from cellcohort.functions.arithmetic import array_of
 from cellcohort.operators.grouping import aggregate
+from cellcohort.operators.joins import broadcast_if_small
 from cellcohort.runtime import checkpoint
 
 TRAILING_BLOCK_ROWS = 100_000
@@ -55,7 +56,7 @@ def _join_shifts(sliced: DataFrame, parts: DataFrame, by: Sequence[str]) -> Data
         f"sum(n) {over(by, ['_slice'])} - last_line AS _shift",
         f"sum(n) {over(by)} AS group_size",
     )
-    return sliced.selectExpr("*", part).join(shifts, "_part")
+    return sliced.selectExpr("*", part).join(broadcast_if_small(checkpoint(shifts)), "_part")
 
 
 def _inline_shifts(sliced: DataFrame, parts: DataFrame) -> DataFrame:

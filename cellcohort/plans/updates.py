@@ -1,8 +1,8 @@
 """Apply new sheets and recounts to a stored study, writing only what changes.
 
 Each job works on the store in its output folder. A table that is not there yet is first copied from
-the data folder, which is never written to. A job's changes become visible together, so one that
-stops midway can simply be run again.
+the data folder; name the same folder twice to update a study in place. A job's changes become
+visible together, so one that stops midway can simply be run again.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from cellcohort.model import (
     Table,
 )
 from cellcohort.operators.grouping import aggregate, first_per_key
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.joins import join_skewed, look_up
 from cellcohort.operators.ordering import over
 from cellcohort.operators.reshape import normalise
 from cellcohort.plans.cohorts import read_named, sample_counts
@@ -110,25 +110,28 @@ def merge_sheet_into_store(
     )
 
 
-def triage_readings(source: Store) -> DataFrame:
-    """The count feed with the ``reason`` why a reading cannot be applied, null if it can."""
+def unusable_readings(source: Store) -> DataFrame:
+    """The distinct readings of the count feed that cannot be applied, each with its ``reason``."""
     known = source.read(SAMPLES).selectExpr("sample_id", "true AS is_known")
-    return join_skewed(source.read(COUNT_READINGS), known, ["sample_id"], "left").selectExpr(
+    readings = join_skewed(source.read(COUNT_READINGS), known, ["sample_id"], "left").selectExpr(
         *COUNT_READINGS.columns,
         f"coalesce({reading_fault()}, if(is_known, NULL, 'unknown_sample')) AS reason",
     )
+    return readings.where("reason IS NOT NULL").distinct()
 
 
-def changed_counts(readings: DataFrame, cell_counts: DataFrame) -> DataFrame:
-    """Per sample and population, the last usable measurement if it differs from what is stored."""
+def changed_counts(source: Store, cell_counts: DataFrame) -> DataFrame:
+    """Per sample and population, the feed's last usable measurement if it is not what is stored."""
     winners = aggregate(
-        readings.where("reason IS NULL"),
+        source.read(COUNT_READINGS).where(f"{reading_fault()} IS NULL"),
         CELL_COUNTS.key,
         "max_by(count, struct(measured_at, reading_id)) AS count",
     )
     stored = cell_counts.selectExpr(*CELL_COUNTS.key, "count AS previous_count")
-    return winners.join(stored, list(CELL_COUNTS.key), "left").where(
-        "count IS DISTINCT FROM previous_count"
+    return (
+        look_up(winners, stored, CELL_COUNTS.key)
+        .where("count IS DISTINCT FROM previous_count")
+        .join(source.read(SAMPLES).select("sample_id"), "sample_id")
     )
 
 
@@ -142,12 +145,10 @@ def upsert_count_readings(
     """
     source, store = Store(spark, data_dir), Store(spark, output_dir)
     store.seed(source, [CELL_COUNTS])
-    readings = triage_readings(source)
-    unusable = readings.where("reason IS NOT NULL").distinct()
-    with staged(changed_counts(readings, store.read(CELL_COUNTS))) as changes:
+    with staged(changed_counts(source, store.read(CELL_COUNTS))) as changes:
         store.commit(
             upsert={CELL_COUNTS: changes},
-            replace={CHANGED_COUNTS: changes, QUARANTINED_READINGS: unusable},
+            replace={CHANGED_COUNTS: changes, QUARANTINED_READINGS: unusable_readings(source)},
             tag="recount",
         )
 
@@ -179,7 +180,7 @@ def refresh_frequencies(
 
     saved = store.read(FREQUENCIES).withColumnRenamed("sample", "sample_id")
     with (
-        staged(changed_counts(triage_readings(source), saved)) as changes,
+        staged(changed_counts(source, saved)) as changes,
         staged(_recomputed(saved, changes)) as touched,
     ):
         store.commit(

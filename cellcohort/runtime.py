@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows are narrow, so by default a hot key would grow to some ten million before it is split.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Late rows always count, so streaming state never expires and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -16,6 +16,7 @@ from cellcohort.model import (
     Table,
 )
 from cellcohort.operators.grouping import aggregate
+from cellcohort.operators.joins import look_up
 from cellcohort.plans.frequencies import FREQUENCIES, frequency_rows
 from cellcohort.runtime import staged
 from cellcohort.sources.store import Store
@@ -103,10 +104,11 @@ def stream_reading_intake(
             "count_if(NOT is_usable) AS n_unusable",
         )
         with staged(per_sample, spark) as arrivals:
-            # Narrowing first lets a small micro-batch be broadcast instead of shuffling the table.
-            batches = study.read(SAMPLE_BATCHES).join(arrivals, "sample_id", "left_semi")
-            sites = batches.join(study.read(ASSAY_BATCHES), "batch_id")
-            increments = arrivals.join(sites, "sample_id", "left").fillna({"site": "unknown"})
+            increments = (
+                look_up(arrivals, study.read(SAMPLE_BATCHES), ["sample_id"])
+                .join(study.read(ASSAY_BATCHES), "batch_id", "left")
+                .fillna({"site": "unknown"})
+            )
             add_to_totals(store, READING_INTAKE, increments, tag)
 
     run_feed(first_arrivals(readings), READING_INTAKE.name, store, apply, pace)

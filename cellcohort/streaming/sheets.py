@@ -19,7 +19,7 @@ from cellcohort.model import (
     Table,
 )
 from cellcohort.operators.grouping import aggregate, first_per_key
-from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.joins import join_skewed, look_up
 from cellcohort.operators.reshape import STORED_NAMES, normalise
 from cellcohort.plans.cohorts import matching
 from cellcohort.plans.loading import accepted, rejected
@@ -79,12 +79,11 @@ def stream_load_study(
 
 def _winners(candidates: DataFrame, store: Store) -> DataFrame:
     """The rows that bring a new sample or precede its stored row, with the ids they displace."""
-    candidates = candidates.withColumnsRenamed(STORED_NAMES)
-    rivals = store.read_or_empty(KEPT_ROWS).join(candidates, "sample_id", "left_semi")
-    displaced = rivals.selectExpr(
+    rivals = store.read_or_empty(KEPT_ROWS).selectExpr(
         "sample_id", *(f"{c} AS old_{c}" for c in ("row_id", "subject_id", "project_id"))
     )
-    return candidates.join(displaced, "sample_id", "left").where("nvl(row_id < old_row_id, true)")
+    contests = look_up(candidates.withColumnsRenamed(STORED_NAMES), rivals, ["sample_id"])
+    return contests.where("nvl(row_id < old_row_id, true)")
 
 
 def _changes(winners: DataFrame, store: Store) -> dict[Table, DataFrame]:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from cellcohort import Store, model
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.quantiles import distribution
-from cellcohort.plans import catalog, comparison, dashboard, longitudinal
+from cellcohort.plans import catalog, comparison, dashboard, longitudinal, updates
 from cellcohort.plans.cohorts import cohort_samples
-from tests.support import deliver, write_tables
+from tests.support import NOON, deliver, write_tables
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -62,6 +62,18 @@ def test_a_subject_with_a_third_of_the_samples_is_split(spark, tmp_path, small_s
         assert "skew=true" in final_plan(job(spark, data_dir))
 
 
+def test_a_small_feed_is_applied_without_shuffling_the_stored_counts(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": 10_000})
+    tables = {
+        model.SAMPLES: [("s1", "u", "PBMC", 0)],
+        model.CELL_COUNTS: [(f"s{i}", "b_cell", i) for i in range(20_000)],
+        model.COUNT_READINGS: [(1, "s1", "b_cell", 5, NOON, NOON)],
+    }
+    study = Store(spark, write_tables(tmp_path, tables))
+    plan = final_plan(updates.changed_counts(study, study.read(model.CELL_COUNTS)))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?!.*Shuffle)", plan)
+
+
 def test_one_large_group_is_ranked_evenly_by_all_tasks(spark, many_tasks):
     rows = spark.range(0, 8000, 1, 4).selectExpr("'only' AS g", "pow(1.01, -id / 8) AS x")
     tasks = distribution(rows, ["g"], "x").selectExpr("spark_partition_id() AS task", "n_below")
