@@ -63,6 +63,7 @@ def jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog=__package__, description=__doc__.replace("``", ""))
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -104,6 +105,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the chosen job and print the first rows of its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     name, rows_to_show = options.pop("job"), options.pop("show")

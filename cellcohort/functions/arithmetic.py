@@ -46,13 +46,16 @@ def array_of(template: str, items: Iterable[str]) -> str:
 
 
 def double_array(values: Iterable[float]) -> str:
+    """An array literal of exactly these doubles."""
     return array_of("{}", map(double, values))
 
 
 def dot(left: Iterable[str], right: Iterable[str]) -> str:
+    """The sum of the products of two equally long lists of expressions."""
     return "(" + " + ".join(f"{a} * {b}" for a, b in zip(left, right, strict=True)) + ")"
 
 
 def squared_distance(left: Sequence[str], right: Sequence[str]) -> str:
+    """The squared Euclidean distance between two points given coordinate by coordinate."""
     gaps = [f"({a} - {b})" for a, b in zip(left, right, strict=True)]
     return dot(gaps, gaps)

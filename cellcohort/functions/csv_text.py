@@ -22,6 +22,7 @@ def csv_fields(record: str) -> str:
 
 
 def unquote(field: str) -> str:
+    """A field's text, without its enclosing quotes and with doubled quotes made single."""
     inner = f"substring({field}, 2, length({field}) - 2)"
     return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 

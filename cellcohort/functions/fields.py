@@ -24,6 +24,7 @@ COUNT = r"(?:[0-9]{1,12}|-0{1,12})(?:\.0+)?"
 
 
 def quoted_list(words: Iterable[str]) -> str:
+    """The library's own fixed words as comma-separated SQL strings."""
     return ", ".join(f"'{word}'" for word in words)
 
 
@@ -42,6 +43,7 @@ def all_present(*fields: str) -> str:
 
 
 def text_or_null(field: str) -> str:
+    """The field as it is, or null if it holds one of the ways of writing no value."""
     return f"if({_is_among(field, MISSING_TOKENS)}, NULL, {field})"
 
 
@@ -51,6 +53,7 @@ def checked_number(field: str) -> str:
 
 
 def number_or_null(field: str) -> str:
+    """The field's value if it is a whole number, and null otherwise."""
     return f"if({_matches(field, WHOLE_NUMBER)}, {checked_number(field)}, NULL)"
 
 

@@ -67,6 +67,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _combine_batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Turn each run of ``limit`` edges into stars, so that a task never holds many more."""
     held = None
     for batch in batches:
         held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])

@@ -63,12 +63,14 @@ class _Counts:
         self.total = n @ centre
 
     def value(self, a: float) -> float:
+        """The sum itself, arranged so that no two huge terms cancel."""
         below, a = self._step_up(a)
         remainder = _odd_powers(STIRLING, a + self.x) - _odd_powers(STIRLING, a)
         terms = (a - 0.5) * np.log1p(self.x / a) + self.x * (np.log(a + self.x) - 1) + remainder
         return self.weights @ (terms - np.log1p(self.x / below).sum(axis=0))
 
     def slope(self, a: float) -> float:
+        """The first derivative, a difference of digamma functions."""
         below, a = self._step_up(a)
         series, b = STIRLING * np.arange(1, 2 * len(STIRLING), 2), a + self.x
         remainder = _odd_powers(series, a) / a - _odd_powers(series, b) / b
@@ -86,6 +88,7 @@ class _Counts:
 
     @staticmethod
     def _step_up(a: float) -> tuple[np.ndarray, float]:
+        """Raise ``a`` by ones until Stirling's series holds: the values passed, and the new a."""
         below = a + np.arange(max(0, STIRLING_FROM - int(a)))
         return below[:, None], a + len(below)
 
@@ -116,6 +119,7 @@ def _maximise(parts: list[_Counts], totals: _Counts) -> np.ndarray | None:
         return concentration * shares
 
     def slope(concentration: float) -> float:
+        """The first derivative, a difference of digamma functions."""
         alphas = best_alphas(concentration)
         return alphas @ each(_Counts.slope, alphas) / concentration - totals.slope(concentration)
 

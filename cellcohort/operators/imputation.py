@@ -92,6 +92,8 @@ def _draw_models(rows: DataFrame, cell: Sequence[str], imputations: int, seed: i
 
 
 def _pool(completed: DataFrame, by: Sequence[str], imputations: int) -> DataFrame:
+    """Rubin's rules: the mean estimate, with the variance within and across imputations."""
+
     def both_arms(column: str, operator: str) -> str:
         return f"max(if(arm, {column}, NULL)) {operator} max(if(arm, NULL, {column}))"
 

@@ -11,6 +11,7 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def fits_broadcast(n_rows: int) -> bool:
+    """Whether a table of this many narrow rows is small enough for every executor to hold."""
     return n_rows <= MAX_BROADCAST_ROWS
 
 

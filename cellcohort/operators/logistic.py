@@ -33,6 +33,7 @@ def log_odds(coefficients: str, features: Sequence[str]) -> str:
 
 
 def probability(log_odds: str) -> str:
+    """The probability that goes with these log odds."""
     return f"1 / (1 + exp(-{log_odds}))"
 
 

@@ -75,6 +75,7 @@ class _Profile(NamedTuple):
 
 
 def _fit(key: tuple, sizes: pd.DataFrame) -> pd.DataFrame:
+    """Take the likeliest of the peaks over the variance ratio and the boundary at zero."""
     moments = sizes.to_records()
     estimates = (None,) * len(ESTIMATES)
     if _has_maximum(sizes):
@@ -84,6 +85,7 @@ def _fit(key: tuple, sizes: pd.DataFrame) -> pd.DataFrame:
 
 
 def _has_maximum(sizes: pd.DataFrame) -> bool:
+    """Whether both lines are determined and some variation within units is left over."""
     arms = sizes.groupby("arm")
     tt, ty, yy = (arms[f"within_{pair}"].sum() for pair in ("tt", "ty", "yy"))
     unexplained = yy.sum() - (ty**2 / tt.where(tt > 1e-9)).sum()

@@ -121,10 +121,12 @@ def _step_down(rows: DataFrame, axes: Sequence[str], reach: str) -> DataFrame:
 
 
 def _to_near_side(axes: Sequence[str]) -> str:
+    """No point of the tile can be nearer than this."""
     gaps = [f"greatest(lows[{i}] - {x}, {x} - highs[{i}], 0)" for i, x in enumerate(axes)]
     return f"sqrt({dot(gaps, gaps)})"
 
 
 def _to_far_corner(axes: Sequence[str]) -> str:
+    """No point of the tile can be further than this."""
     gaps = [f"greatest({x} - lows[{i}], highs[{i}] - {x})" for i, x in enumerate(axes)]
     return f"sqrt({dot(gaps, gaps)})"

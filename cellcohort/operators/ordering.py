@@ -50,6 +50,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def _join_shifts(sliced: DataFrame, parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row what must be added to its line in the slice to get its place in the group."""
     part = f"struct(_slice, {', '.join(by)}) AS _part"
     shifts = parts.selectExpr(
         part,

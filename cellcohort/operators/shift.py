@@ -32,6 +32,7 @@ def hodges_lehmann(rows: DataFrame, by: str, percentage: str, in_first_arm: str)
 
 
 def _estimate(key: tuple, grid: pd.DataFrame) -> pd.DataFrame:
+    """Find the k-th smallest difference by bisection, counting pairs through running totals."""
     n1, n2 = int(grid["n1"].sum()), int(grid["n2"].sum())
     pairs = n1 * n2
     if not pairs:

@@ -53,6 +53,7 @@ BASELINE_CUBE = Table(
 
 
 def baseline_rows(samples: DataFrame) -> DataFrame:
+    """The day-0 samples, with the columns of the saved baseline table."""
     return samples.where(IS_BASELINE).selectExpr(
         "project",
         "subject",
@@ -102,6 +103,7 @@ def _cells(baseline: DataFrame, by: list[str]) -> DataFrame:
 
 
 def baseline_output(baseline: DataFrame) -> dict[str, Writer]:
+    """The baseline table as CSV, sorted by project, subject and sample."""
     return {"baseline_samples.csv": csv_writer(baseline.orderBy("project", "subject", "sample"))}
 
 
@@ -130,6 +132,7 @@ def read_summary(outputs: VersionedFolder) -> DataFrame:
 
 
 def save_summary(study: Store, cohort: Cohort, outputs: VersionedFolder) -> DataFrame:
+    """Summarise the cohort's baseline, publish the files and return the summary's rows."""
     summary = checkpoint(summarise(baseline_rows(cohort_samples(study, cohort))))
     outputs.commit(summary_outputs(summary, cohort))
     return summary

@@ -84,6 +84,7 @@ def subject_medians(samples: DataFrame, *by: str) -> DataFrame:
 
 
 def significance_output(arms: DataFrame) -> dict[str, Writer]:
+    """The significance table as CSV, smallest p-value first, with medians to four places."""
     table = compare_arms(arms).selectExpr(
         "population",
         "n_responders",

@@ -25,6 +25,7 @@ def frequency_rows(counts: DataFrame, *, rounded: bool = True) -> DataFrame:
 
 
 def cohort_frequency_rows(samples: DataFrame) -> DataFrame:
+    """The shares of the samples whose response is known. A zero total gives null shares."""
     return unpivot_shares(samples.where(IS_ASSESSED)).selectExpr(
         "project",
         "subject",
@@ -39,11 +40,13 @@ def cohort_frequency_rows(samples: DataFrame) -> DataFrame:
 
 
 def sample_frequency_output(counts: DataFrame) -> dict[str, Writer]:
+    """The frequency table as CSV, sorted by sample and population."""
     # Unpivoting emits populations in name order, so it is enough to sort the samples.
     return {"sample_frequencies.csv": csv_writer(frequency_rows(counts.orderBy("sample")))}
 
 
 def cohort_frequency_output(rows: DataFrame) -> dict[str, Writer]:
+    """The cohort's shares as CSV, sorted by population, response and sample."""
     return {"cohort_frequencies.csv": csv_writer(rows.orderBy("population", "response", "sample"))}
 
 

@@ -136,6 +136,7 @@ def _predictor_columns() -> list[str]:
 
 
 def _fold_scores(scored: DataFrame) -> DataFrame:
+    """Each fold's area under the ROC curve and Brier score, over its assessed subjects."""
     arms = two_arm_distribution(scored.where(IS_ASSESSED), ["fold"], "probability", IS_RESPONDER)
     errors = "sum(n1 * pow(1 - value, 2) + n2 * pow(value, 2)) AS errors"
     return rank_sums(arms, ["fold"], errors).selectExpr(

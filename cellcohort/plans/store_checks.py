@@ -74,6 +74,7 @@ def stored_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_findings(rows: DataFrame, table: Table) -> DataFrame:
+    """Check all the constraints that a table has on its own, in one pass grouped by its key."""
     broken_when = {}
     for column in table.columns:
         if column not in OPTIONAL_FIELDS:

@@ -63,6 +63,7 @@ def matched_treatment_comparison(
 
 
 def compare_pairs(pairs: DataFrame) -> DataFrame:
+    """Balance, response rates and their paired test, per condition and comparator."""
     gap = squared_distance(for_each_population("treated.{p}"), for_each_population("other.{p}"))
     tallies = aggregate(
         pairs,

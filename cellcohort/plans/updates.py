@@ -190,6 +190,7 @@ def refresh_frequencies(
 
 
 def _recomputed(saved: DataFrame, changes: DataFrame) -> DataFrame:
+    """All the rows of the samples that have a changed count. A window holds one sample's five."""
     before = saved.join(changes, "sample_id", "left_semi").selectExpr(
         *CELL_COUNTS.key, "count AS saved_count", "percentage AS previous_percentage"
     )

@@ -78,6 +78,7 @@ def load_study_files(
 
 
 def _statuses(uploads: DataFrame, records: DataFrame) -> DataFrame:
+    """Each file's verdict and totals. Fewer samples than records means that one repeats."""
     cells = " + ".join(f"cast({population} AS decimal(20))" for population in POPULATIONS)
     subjects = aggregate(
         records,

@@ -13,6 +13,7 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
     file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 

@@ -23,6 +23,7 @@ class MissingColumnsError(ValueError):
 
 
 def require_columns(present: Iterable[str], required: Iterable[str] = SHEET_FIELDS) -> None:
+    """Raise ``MissingColumnsError`` unless every required name is present, exactly as written."""
     absent = set(required) - set(present)
     if absent:
         raise MissingColumnsError(absent)

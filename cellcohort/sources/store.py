@@ -33,6 +33,7 @@ class Store:
         self.folder = VersionedFolder(spark, root)
 
     def has(self, table: Table) -> bool:
+        """Whether ``table`` can be read from here."""
         return self.folder.find(table.name + WHOLE_SUFFIX) is not None
 
     def last_tag(self, table: Table) -> str | None:
@@ -53,6 +54,7 @@ class Store:
         return _apply(table, rows, changes)
 
     def read_or_empty(self, table: Table) -> DataFrame:
+        """The current rows of ``table``, or none if it has not been written yet."""
         return self.read(table) if self.has(table) else small_frame(self.spark, [], table.schema)
 
     def commit(
@@ -76,6 +78,7 @@ class Store:
             self.commit(replace=absent, tag="seed")
 
     def _paths(self, table: Table) -> tuple[str, list[str]]:
+        """The table's last whole copy, and the change sets that were committed after it."""
         change_sets = []
         for path in self.folder.history(table.name + WHOLE_SUFFIX, table.name + CHANGES_SUFFIX):
             if path.endswith(WHOLE_SUFFIX):
