@@ -1,3 +1,6 @@
+"""The entry point of ``python -m cellcohort``."""
+
 from cellcohort.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -95,8 +95,8 @@ def significance_output(arms: DataFrame) -> dict[str, Writer]:
         "p_value_fdr_bh",
         f"nvl(p_value_fdr_bh <= {FALSE_DISCOVERY_RATE}D, false) AS significant_at_0_05_fdr",
     )
-    ordered = table.orderBy(table["p_value"].asc_nulls_last(), "population")
-    return {SIGNIFICANCE_FILE: csv_writer(ordered)}
+    order = (table["p_value"].asc_nulls_last(), "population")
+    return {SIGNIFICANCE_FILE: csv_writer(table.coalesce(1).sortWithinPartitions(*order))}
 
 
 def read_significance(outputs: VersionedFolder) -> DataFrame:
