@@ -43,9 +43,28 @@ from cellcohort.streaming.feeds import Pace
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(loading, uploads, sheet_checks, store_checks, updates, sheets, readings),
-    *(report, frequencies, comparison, boxes, baseline, dashboard, catalog),
-    *(longitudinal, visits, markers, batches, effects, profiles, prediction, treatments),
+    report,
+    loading,
+    uploads,
+    sheet_checks,
+    store_checks,
+    updates,
+    frequencies,
+    comparison,
+    boxes,
+    baseline,
+    dashboard,
+    catalog,
+    longitudinal,
+    visits,
+    markers,
+    effects,
+    batches,
+    profiles,
+    prediction,
+    treatments,
+    sheets,
+    readings,
 )
 ANY_LABEL = "*"
 

@@ -56,6 +56,12 @@ def stream_load_study(
     their number of samples and total count.
     """
     store = Store(spark, output_dir)
+    is_own = store.has(KEPT_ROWS) and store.last_tag(KEPT_ROWS) == store.last_tag(SAMPLES)
+    if store.has(SAMPLES) and not is_own:
+        raise ValueError(
+            f"Another job wrote the samples in {store.folder.root}, so the stream cannot tell"
+            " which sheet rows they came from. Give it a folder of its own."
+        )
 
     def apply(batch: DataFrame, tag: str) -> None:
         candidates = first_per_key(accepted(batch), ["sample"], "row_id")

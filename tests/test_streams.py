@@ -92,3 +92,9 @@ def test_late_rows_displace_samples_subjects_and_projects(spark, tmp_path):
     )
     rewritten = spark.read.parquet(live.folder.find("samples.changes"))
     assert {row.sample_id for row in rewritten.collect()} == {"s1", "s2"}
+
+
+def test_a_stream_refuses_to_load_over_samples_that_it_did_not_write(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {model.SHEET_ROWS: [sheet_row(1)]})
+    with pytest.raises(ValueError, match="a folder of its own"):
+        sheets.stream_load_study(spark, data_dir, data_dir)
