@@ -50,9 +50,9 @@ def triaged(sheet: DataFrame) -> Iterator[DataFrame]:
     broadcast while it scans its own columns. Otherwise the sheet is joined to them once and staged.
     """
     firsts = aggregate(sheet.where(all_valid()), ["sample"], "min(row_id) AS row_id")
-    set_aside = checkpoint(
-        sheet.join(firsts, "row_id", "left_anti").selectExpr("row_id", "false AS is_accepted")
-    )
+    others = sheet.join(firsts, "row_id", "left_anti")
+    # The alias makes the id a new column, which Spark can tell from the sheet's in the join below.
+    set_aside = checkpoint(others.selectExpr("row_id AS row_id", "false AS is_accepted"))
     are_few = fits_broadcast(set_aside.count())
     rows = sheet.join(F.broadcast(set_aside) if are_few else set_aside, "row_id", "left")
     rows = rows.fillna({"is_accepted": True})

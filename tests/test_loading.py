@@ -57,6 +57,12 @@ def test_load_keeps_first_valid_rows_and_gives_the_rest_a_reason(
     ]
 
 
+def test_load_works_without_adaptive_execution_or_automatic_broadcasts(spark, awkward, settings):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    loaded = loading.load_study(spark, awkward)
+    assert_same_rows(loaded, query(loading_sql.LOADED_STUDY_SQL, awkward))
+
+
 def test_a_csv_sheet_binds_by_name_and_numbers_its_records(spark, tmp_path):
     names, values = (",".join(reversed(line.split(","))) for line in (HEADER, VALID_RECORD))
     text = f'\N{BYTE ORDER MARK}{names},Age,notes\r\n{values},x,"a ""b"",\r\nc\\"\r\n\r\n'
