@@ -33,7 +33,7 @@ def connected_components(
         .distinct()
     )
     n_tasks = edges.count() // edges_per_batch + 1
-    combine = partial(_combine_batches, limit=edges_per_batch)
+    combine = partial(combine_batches, limit=edges_per_batch)
     edges = checkpoint(edges.coalesce(n_tasks).mapInArrow(combine, edges.schema))
     while not _are_stars(edges):
         stepped = _small_star(_large_star(edges))
@@ -66,7 +66,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("is_unsettled").isEmpty()
 
 
-def _combine_batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def combine_batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Turn each run of ``limit`` edges into stars, so that a task never holds many more."""
     held = None
     for batch in batches:
