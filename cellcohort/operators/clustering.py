@@ -1,26 +1,37 @@
 """k-means whose result depends on the data and the seed alone, not on how rows are partitioned.
 
-Several starts are tried on a small draw of points, because a bad start is the usual cause of a poor
-clustering. The best is then refined on all the points, one aggregation per pass.
+A bad start is the usual cause of a poor clustering, so several k-means++ starts (Arthur and
+Vassilvitskii, 2007) run side by side. Each pass over the points is one aggregation that serves them
+all, and the start with the lowest cost over all the points wins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from cellcohort.functions.arithmetic import array_of, double, squared_distance
+from cellcohort.functions.arithmetic import array_of, double_array, squared_distance
 from cellcohort.operators.grouping import aggregate
 from cellcohort.runtime import small_frame
 
-STARTING_POINTS = 2000
 STARTS = 10
-STEPS_PER_START = 25
 MAX_PASSES = 100
 SETTLED_FRACTION = 0.01
+COST_TOLERANCE = 1e-9
+
+
+class _Run(NamedTuple):
+    """A start's current centres, and the clusters of the points nearest to them."""
+
+    centres: np.ndarray
+    clusters: list[Row]
+
+    @property
+    def cost(self) -> float:
+        return sum(cluster.cost for cluster in self.clusters)
 
 
 def k_means(
@@ -28,50 +39,94 @@ def k_means(
 ) -> tuple[DataFrame, DataFrame]:
     """The points with ``cluster`` and ``distance`` to its mean, and the clusters' sizes and means.
 
-    There are fewer than ``k`` clusters only if there are fewer distinct points. Passes stop when at
-    most 1% of the points are nearer to another cluster's mean. ``points`` is read once per pass.
+    There are fewer than ``k`` clusters only if there are fewer distinct points. A start stops when
+    at most 1% of the points are nearer to another cluster's mean. ``points`` is read once per pass.
     """
-    draw = points.orderBy(F.expr(f"xxhash64({seed:d}L, {key})"), key).limit(STARTING_POINTS)
-    sample = np.array(draw.selectExpr(*axes).collect() or [[0.0] * len(axes)])
-    random = np.random.default_rng(seed)
-    _, centres = min((_try_start(sample, k, random) for _ in range(STARTS)), key=lambda run: run[0])
-
-    clusters = _measure(points, axes, centres, centres)
-    for _ in range(MAX_PASSES):
-        means = _next_centres(clusters, k) if clusters else centres
-        refined = _measure(points, axes, means, centres)
-        n_moved, n_points = sum(c.n_moved for c in refined), sum(c.size for c in refined)
-        is_comparable = len(centres) == len(clusters) == len(means)
-        if not n_points or (is_comparable and n_moved <= SETTLED_FRACTION * n_points):
-            break
-        centres, clusters = means, refined
-    else:
-        raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes.")
-
-    assigned = points.selectExpr(
-        "*",
-        f"{_nearest(axes, centres)} AS cluster",
-        f"sqrt({_squared_distances(axes, means)}[cluster]) AS distance",
+    runs = _settle(points, axes, k, _draw_starts(points, key, axes, k, seed))
+    # Starts that found the same clusters differ only by rounding, so the first of them is taken.
+    good_enough = min((run.cost for run in runs), default=0) * (1 + COST_TOLERANCE)
+    nothing = _Run(np.zeros((1, len(axes))), [])
+    centres, clusters = next((run for run in runs if run.cost <= good_enough), nothing)
+    means = np.array([cluster.mean for cluster in clusters]) if clusters else centres
+
+    assigned = _per_start(points, k, centres={0: centres}, means={0: means}).selectExpr(
+        *points.columns,
+        f"{_nearest(axes, 'centres', k)} AS cluster",
+        f"sqrt({_squared_distances(axes, 'means', k)}[cluster]) AS distance",
     )
     schema = "cluster int, size bigint, " + ", ".join(f"{axis} double" for axis in axes)
     summary = [(c.cluster, c.size, *c.mean) for c in clusters]
     return assigned, small_frame(points.sparkSession, summary, schema)
 
 
+def _draw_starts(
+    points: DataFrame, key: str, axes: Sequence[str], k: int, seed: int
+) -> dict[int, np.ndarray]:
+    """Draw each centre from all points, by their squared distance to the start's earlier centres.
+
+    A point waits an exponential time whose rate is its weight, and the first to finish is drawn.
+    """
+    uniform = f"(shiftrightunsigned(xxhash64({seed:d}L, start, step, {key}), 11) + 1) / pow(2, 53)"
+    starts = {start: np.zeros((1, len(axes))) for start in range(STARTS)}
+    for step in range(k):
+        weight = f"array_min({_squared_distances(axes, 'centres', k)})" if step else "1"
+        weighted = _per_start(points, k, centres=starts).selectExpr(
+            "*", f"{weight} AS weight", f"{step} AS step"
+        )
+        draw = f"min_by({array_of('{}', axes)}, try_divide(-ln({uniform}), weight)) AS centre"
+        drawn = aggregate(weighted, ["start"], draw).dropna().collect()
+        if not drawn:
+            return starts if step else {}
+        starts |= {start: np.vstack([starts[start][:step], centre]) for start, centre in drawn}
+    return starts
+
+
+def _settle(
+    points: DataFrame, axes: Sequence[str], k: int, starts: Mapping[int, np.ndarray]
+) -> list[_Run]:
+    """Run Lloyd's iteration for all starts together. A start leaves the passes once it settles."""
+    moving, settled = _measure(points, axes, k, starts, starts) if starts else {}, {}
+    for _ in range(MAX_PASSES):
+        if not moving:
+            return [settled[start] for start in sorted(settled)]
+        means = {start: _next_centres(run.clusters, k) for start, run in moving.items()}
+        previous = {start: run.centres for start, run in moving.items()}
+        for start, refined in _measure(points, axes, k, means, previous).items():
+            run = moving.pop(start)
+            moved = sum(c.n_moved for c in refined.clusters) / sum(c.size for c in run.clusters)
+            is_comparable = len(run.centres) == len(run.clusters) == len(refined.centres)
+            if is_comparable and moved <= SETTLED_FRACTION:
+                settled[start] = run
+            else:
+                moving[start] = refined
+    raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes.")
+
+
 def _measure(
-    points: DataFrame, axes: Sequence[str], centres: np.ndarray, previous: np.ndarray
-) -> list[Row]:
-    """A row per non-empty cluster, with how many points the previous centres put elsewhere."""
+    points: DataFrame,
+    axes: Sequence[str],
+    k: int,
+    centres: Mapping[int, np.ndarray],
+    previous: Mapping[int, np.ndarray],
+) -> dict[int, _Run]:
+    """Each start's non-empty clusters, with how many points its previous centres put elsewhere."""
+    assigned = _per_start(points, k, centres=centres, previous=previous).selectExpr(
+        "*",
+        f"{_nearest(axes, 'centres', k)} AS cluster",
+        f"{_nearest(axes, 'previous', k)} AS previous_cluster",
+    )
     clusters = aggregate(
-        points.selectExpr("*", f"{_nearest(axes, centres)} AS cluster"),
-        ["cluster"],
+        assigned,
+        ["start", "cluster"],
         "count(*) AS size",
         array_of("avg({})", axes) + " AS mean",
         array_of("min({})", axes) + " AS lows",
         array_of("max({})", axes) + " AS highs",
-        f"count_if(cluster <> {_nearest(axes, previous)}) AS n_moved",
+        f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in axes)}) AS cost",
+        "count_if(cluster <> previous_cluster) AS n_moved",
     )
-    return sorted(clusters.collect())
+    rows = sorted(clusters.collect())
+    return {s: _Run(centres[s], [row for row in rows if row.start == s]) for s in centres}
 
 
 def _next_centres(clusters: list[Row], k: int) -> np.ndarray:
@@ -86,26 +141,25 @@ def _next_centres(clusters: list[Row], k: int) -> np.ndarray:
     return centres
 
 
-def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> str:
-    return array_of("{}", (squared_distance(axes, [*map(double, c)]) for c in centres))
+def _per_start(points: DataFrame, k: int, **sets: Mapping[int, np.ndarray]) -> DataFrame:
+    """Each point once per ``start``, beside that start's sets of ``k`` centres as flat arrays.
 
+    A set that is too short repeats itself, which changes nothing as ties go to the first centre.
+    """
 
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
-    distances = _squared_distances(axes, centres)
-    return f"int(array_position({distances}, array_min({distances}))) - 1"
+    def row(start: int) -> str:
+        padded = (np.resize(each[start], k * each[start].shape[1]) for each in sets.values())
+        return f"struct({start}, {', '.join(map(double_array, padded))})"
 
+    rows = array_of("{}", map(row, sets["centres"]))
+    return points.selectExpr("*", f"inline({rows}) AS (start, {', '.join(sets)})")
 
-def _try_start(sample: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start (Arthur and Vassilvitskii, 2007)."""
 
-    def squared_gaps(centres: np.ndarray) -> np.ndarray:
-        gaps = sample - centres[:, None]
-        return np.einsum("cpa,cpa->cp", gaps, gaps)
+def _squared_distances(axes: Sequence[str], centres: str, k: int) -> str:
+    coordinates = np.array([f"{centres}[{place}]" for place in range(k * len(axes))])
+    return array_of("{}", (squared_distance(axes, centre) for centre in coordinates.reshape(k, -1)))
 
-    centres = random.choice(sample, 1)
-    while len(centres) < k and (gaps := squared_gaps(centres).min(axis=0)).any():
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    for _ in range(STEPS_PER_START):
-        nearest = squared_gaps(centres).argmin(axis=0)
-        centres = np.array([sample[nearest == c].mean(axis=0) for c in np.unique(nearest)])
-    return squared_gaps(centres).min(axis=0).sum(), centres
+
+def _nearest(axes: Sequence[str], centres: str, k: int) -> str:
+    distances = _squared_distances(axes, centres, k)
+    return f"int(array_position({distances}, array_min({distances}))) - 1"
