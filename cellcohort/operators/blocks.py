@@ -1,33 +1,97 @@
-"""Random blocks of units, such as subjects, for resampling that keeps a unit's rows together.
+"""Blocks of units, such as subjects, for resampling that keeps a unit's rows together.
 
-No row is copied once per resample. Spark reduces each unit to a few numbers and deals the units at
-random into blocks, a task draws all the resamples of one block, and Spark adds the blocks up.
-Drawing within random blocks of 50,000 units changes a variance by about one part in 50,000, and a
-smaller group is a single block. Blocks and draws depend only on the data and the seed.
+No row is copied once per resample: a task draws all the resamples of one block, and Spark adds the
+blocks up. A resample's draws are first shared out among the blocks by halving them again and again.
+Each halving has its own seed, so every task finds its share alone and the shares fit together. The
+draws have the distribution of plain resampling from the whole group, whatever the size of a block.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
-from cellcohort.operators.joins import broadcast_if_small, join_skewed
+from cellcohort.operators.ordering import number_rows
 
 UNITS_PER_BLOCK = 50_000
 
+Split = Callable[[np.random.Generator, np.ndarray, int, int], np.ndarray]
 
-def deal_into_blocks(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], seed: int, units_per_block: int
-) -> GroupedData:
-    """Group rows by ``keys`` and their ``unit``'s block, given each group's ``n_units``."""
-    block = f"pmod(xxhash64({seed:d}L, unit), greatest(1, n_units div {units_per_block}))"
-    dealt = join_skewed(rows, broadcast_if_small(groups), keys)
-    return dealt.selectExpr(*rows.columns, f"{block} AS block").groupBy(*keys, "block")
 
+def deal_into_blocks(units: DataFrame, keys: Sequence[str], units_per_block: int) -> DataFrame:
+    """Give each ``unit`` its ``block``, its number ``member`` in it and the group's ``n_units``."""
+    return number_rows(units, keys, ["unit"]).selectExpr(
+        *units.columns,
+        f"(position - 1) div {units_per_block} AS block",
+        f"int((position - 1) % {units_per_block}) AS member",
+        "group_size AS n_units",
+    )
 
-def block_generator(seed: int, key: tuple) -> np.random.Generator:
-    """A block's own random numbers, the same whichever task draws them."""
-    return np.random.default_rng([seed, *(zlib.crc32(str(part).encode()) for part in key)])
+
+@dataclass(frozen=True)
+class Block:
+    """One block of a group. Its random numbers are the same whichever task draws them."""
+
+    seed: int
+    group: tuple
+    number: int
+    n_units: int
+    units_per_block: int
+
+    @property
+    def size(self) -> int:
+        """The number of units in this block."""
+        return self._units_in(self.number, self.number + 1)
+
+    def generator(self) -> np.random.Generator:
+        """The random numbers for draws within this block."""
+        return self._generator(self.number, self.number + 1)
+
+    def share(self, draws: np.ndarray, split: Split) -> np.ndarray:
+        """How many of each resample's ``draws`` from the whole group fall in this block."""
+        first, end = 0, -(-self.n_units // self.units_per_block)
+        while end - first > 1:
+            middle = (first + end) // 2
+            sizes = self._units_in(first, middle), self._units_in(middle, end)
+            lower = split(self._generator(first, end), draws, *sizes)
+            if self.number < middle:
+                draws, end = lower, middle
+            else:
+                draws, first = draws - lower, middle
+        return draws
+
+    def _units_in(self, first: int, end: int) -> int:
+        return min(end * self.units_per_block, self.n_units) - first * self.units_per_block
+
+    def _generator(self, first: int, end: int) -> np.random.Generator:
+        group = (zlib.crc32(str(part).encode()) for part in self.group)
+        return np.random.default_rng([self.seed, *group, first, end])
+
+
+def with_replacement(
+    random: np.random.Generator, draws: np.ndarray, lower: int, upper: int
+) -> np.ndarray:
+    """How many draws with replacement hit the ``lower`` units rather than the ``upper`` ones."""
+    return random.binomial(draws, lower / (lower + upper))
+
+
+def without_replacement(
+    random: np.random.Generator, draws: np.ndarray, lower: int, upper: int
+) -> np.ndarray:
+    """The same without replacement. NumPy's hypergeometric stops at a billion units; this does not.
+
+    Each unit tosses a coin. If the heads are few enough they are all drawn and the tails toss again
+    for the remaining places. Otherwise only the heads stay in the running.
+    """
+    pool, wanted, hits = np.tile([[lower], [upper]], len(draws)), draws.copy(), np.zeros_like(draws)
+    while wanted.any():
+        heads = random.binomial(pool, 0.5)
+        fit = heads.sum(axis=0) <= wanted
+        hits += heads[0] * fit
+        wanted -= heads.sum(axis=0) * fit
+        pool = np.where(fit, pool - heads, heads)
+    return hits

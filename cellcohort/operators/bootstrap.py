@@ -1,25 +1,30 @@
 """A bootstrap interval for the difference of two medians, resampling whole units.
 
-Each arm's sorted rows are cut into cells: single rows around the median, and then growing by a
-sixteenth each, so that a trillion rows make 800 cells. A resample is then just a count per cell.
-Counting locates its median's cell exactly, and the value is interpolated inside that cell.
+Each arm's rows are numbered in sorted order, and a resample gives every row a weight. Its two
+middle rows are found by narrowing down: a pass counts the weight below 128 cuts in the range still
+in question and keeps the part with the middle. Six passes find the exact row among a trillion.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
-from cellcohort.operators.blocks import UNITS_PER_BLOCK, block_generator, deal_into_blocks
+from cellcohort.operators.blocks import UNITS_PER_BLOCK, Block, deal_into_blocks, with_replacement
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.ordering import number_rows
+from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.ordering import number_rows, over
 from cellcohort.runtime import checkpoint
 
-CELLS_PER_E_FOLD = 16
-RESAMPLES_PER_CHUNK = 50
-BLOCKS_PER_SUM = 256
-CHUNK_SCHEMA = "grp string, arm boolean, block bigint, start int, counts array<double>"
+CUTS = 128
+ROWS_PER_PART = 500_000
+PARTS_PER_SUM = 32
+KEYS = ["grp", "arm"]
+TALLY_SCHEMA = "grp string, arm boolean, lot bigint, passed array<bigint>, counts array<bigint>"
 GAP = "sum(if(arm, median, -median)) AS gap"
 
 
@@ -38,40 +43,24 @@ def bootstrap_median_gap(
 
     ``row_key`` tells a group's rows apart. Groups that lack an arm get no row.
     """
-    keys = ["grp", "arm"]
     labelled = rows.selectExpr(
-        f"{by} AS grp", f"{in_first_arm} AS arm", f"{unit} AS unit", value, row_key
-    )
-    members = checkpoint(_cut_into_cells(number_rows(labelled, keys, [value, row_key]), value))
-    middle, next_up = "max(if(cell = 0, low, NULL))", "max(if(cell = 1, low, NULL))"
-    arms = checkpoint(
-        aggregate(
-            members,
-            keys,
-            "count(DISTINCT unit) AS n_units",
-            "max(cell) AS last_cell",
-            f"if(sum(n) % 2 = 1, {middle}, ({middle} + {next_up}) / 2) AS median",
-        )
-    )
-    n_blocks, last_cell = arms.selectExpr(
-        f"nvl(max(n_units) div {units_per_block}, 0)", "nvl(max(last_cell), 0)"
-    ).first()
-
-    blocks = deal_into_blocks(members.drop("low", "high"), arms, keys, seed, units_per_block)
-    chunks = _draw_counts(blocks, last_cell, resamples, seed)
-    middles = _locate_middles(_merge_blocks(chunks, n_blocks), last_cell)
-    cells = aggregate(members, [*keys, "cell"], "min(low) AS low", "max(high) AS high")
-    medians = aggregate(
-        middles.join(cells, [*keys, "cell"]),
-        [*keys, "resample"],
-        "avg(low + (high - low) * depth) AS median",
+        f"{by} AS grp", f"{in_first_arm} AS arm", f"{unit} AS unit", f"{value} AS value", row_key
     )
+    numbered = number_rows(labelled, KEYS, ["value", row_key])
+    medians = resampled_medians(numbered, resamples, seed, units_per_block)
     intervals = aggregate(
         aggregate(medians, ["grp", "resample"], GAP),
         ["grp"],
         "percentile(gap, 0.025) AS ci_low",
         "percentile(gap, 0.975) AS ci_high",
     )
+    is_middle = "position IN ((group_size + 1) div 2, group_size div 2 + 1)"
+    arms = aggregate(
+        numbered,
+        KEYS,
+        "count(DISTINCT unit) AS n_units",
+        f"avg(if({is_middle}, value, NULL)) AS median",
+    )
     estimates = aggregate(arms, ["grp"], "sum(n_units) AS n_units", GAP, "count(*) AS n_arms")
     return (
         estimates.where("n_arms = 2")
@@ -80,66 +69,83 @@ def bootstrap_median_gap(
     )
 
 
-def _cut_into_cells(numbered: DataFrame, value: str) -> DataFrame:
-    """Each unit's number of rows, and their extremes, per cell. Cell 0 is the lower middle row."""
-    offset = "(position - (group_size + 1) div 2)"
-    cell = f"int(rint(asinh({offset} / {CELLS_PER_E_FOLD}) * {CELLS_PER_E_FOLD}))"
-    return aggregate(
-        numbered,
-        ["grp", "arm", "unit", f"{cell} AS cell"],
-        "count(*) AS n",
-        f"min({value}) AS low",
-        f"max({value}) AS high",
+def resampled_medians(
+    numbered: DataFrame, resamples: int, seed: int, units_per_block: int
+) -> DataFrame:
+    """Each ``resample``'s exact ``median``, from rows with their ``position`` by ``value``."""
+    parts = checkpoint(_parts(numbered, units_per_block))
+    sizes = aggregate(parts, KEYS, "count(*) AS n_parts", "sum(size(position)) AS n_rows")
+    n_parts, n_rows = sizes.selectExpr("nvl(max(n_parts), 0)", "nvl(max(n_rows), 0)").first()
+    step = 1
+    while step * CUTS < n_rows:
+        step *= CUTS
+
+    # For the lower and the upper middle of each resample, how many rows are known to precede it.
+    progress = sizes.selectExpr(*KEYS, f"array_repeat(0L, {2 * resamples}) AS passed")
+    while step:
+        count = partial(_count_below_cuts, step=step, seed=seed, units_per_block=units_per_block)
+        tallies = join_skewed(parts, progress, KEYS).mapInPandas(count, TALLY_SCHEMA)
+        progress = checkpoint(_narrow(_merge_parts(tallies, n_parts), step))
+        step //= CUTS
+
+    middles = progress.selectExpr(*KEYS, "posexplode(passed) AS (place, passed)").selectExpr(
+        *KEYS, "place div 2 AS resample", "passed + 1 AS position"
     )
+    found = middles.join(numbered, [*KEYS, "position"])
+    return aggregate(found, [*KEYS, "resample"], "avg(value) AS median")
 
 
-def _draw_counts(blocks: GroupedData, last_cell: int, resamples: int, seed: int) -> DataFrame:
-    """Each block's rows per resample and cell, in chunks of resamples that begin at ``start``."""
+def _parts(numbered: DataFrame, units_per_block: int) -> DataFrame:
+    """The ``position`` and ``member`` of a block's rows as arrays, in parts of bounded size."""
+    units = aggregate(numbered, [*KEYS, "unit"], "count(*) AS n")
+    dealt = deal_into_blocks(units, KEYS, units_per_block).selectExpr(
+        "*", f"ceil(sum(n) {over([*KEYS, 'block'])} / {ROWS_PER_PART}) AS n_parts"
+    )
+    return aggregate(
+        join_skewed(numbered, dealt, [*KEYS, "unit"]),
+        [*KEYS, "n_units", "block", "pmod(hash(position), n_parts) AS part"],
+        "sort_array(collect_list(struct(position, member))) AS held",
+    ).selectExpr("* EXCEPT (held)", "xxhash64(block, part) AS lot", "held.position", "held.member")
+
+
+def _count_below_cuts(
+    batches: Iterator[pd.DataFrame], step: int, seed: int, units_per_block: int
+) -> Iterator[pd.DataFrame]:
+    """For each resample and middle, a part's weight up to each cut, and last its whole weight."""
+    for part in (row for batch in batches for row in batch.itertuples()):
+        block = Block(seed, (part.grp, part.arm), part.block, part.n_units, units_per_block)
+        cuts = part.passed.reshape(-1, 2, 1) + step * np.arange(1, CUTS + 1)
+        rows_below = part.position.searchsorted(cuts, "right")
+        rows_below[..., -1] = len(part.position)
+        random, counts = block.generator(), []
+        shares = block.share(np.full(len(cuts), part.n_units), with_replacement)
+        for draws, below in zip(shares, rows_below, strict=True):
+            times_drawn = np.bincount(random.integers(block.size, size=draws), minlength=block.size)
+            counts.append(np.append(0, times_drawn[part.member].cumsum())[below])
+        yield pd.DataFrame([(part.grp, part.arm, part.lot, part.passed, np.ravel(counts))])
+
+
+def _merge_parts(tallies: DataFrame, n_parts: int) -> DataFrame:
+    """Add parts together in a tree until one task can hold what is left of an arm."""
 
-    def draw(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        random = block_generator(seed, key)
-        unit = pd.factorize(block["unit"], sort=True)[0]
-        n_units = unit.max() + 1
-        cell, n = block["cell"].to_numpy(np.intp) + last_cell, block["n"].to_numpy(float)
-        counts = np.empty((resamples, 2 * last_cell + 1))
-        for resample in counts:
-            times_drawn = np.bincount(random.integers(n_units, size=n_units), minlength=n_units)
-            resample[:] = np.bincount(cell, times_drawn[unit] * n, minlength=len(resample))
-        return pd.DataFrame(
-            (*key, start, counts[start : start + RESAMPLES_PER_CHUNK].ravel())
-            for start in range(0, resamples, RESAMPLES_PER_CHUNK)
-        )
+    def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, parts["passed"][0], sum(parts["counts"]))])
 
-    return blocks.applyInPandas(draw, CHUNK_SCHEMA)
+    while n_parts > PARTS_PER_SUM:
+        n_parts = -(-n_parts // PARTS_PER_SUM)
+        lots = tallies.selectExpr("* EXCEPT (lot)", f"pmod(lot, {n_parts}) AS lot")
+        tallies = lots.groupBy(*KEYS, "lot").applyInPandas(add, TALLY_SCHEMA)
+    return tallies
 
 
-def _merge_blocks(chunks: DataFrame, n_blocks: int) -> DataFrame:
-    """Add blocks together in a tree until one task can hold what is left of a chunk."""
+def _narrow(tallies: DataFrame, step: int) -> DataFrame:
+    """Move each search past the cuts that still have less than half the weight below them."""
 
-    def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*key, sum(parts["counts"]))])
-
-    while n_blocks > BLOCKS_PER_SUM:
-        coarser = chunks.selectExpr("* EXCEPT (block)", f"block div {BLOCKS_PER_SUM} AS block")
-        chunks = coarser.groupBy("grp", "arm", "block", "start").applyInPandas(add, CHUNK_SCHEMA)
-        n_blocks = (n_blocks - 1) // BLOCKS_PER_SUM + 1
-    return chunks
-
-
-def _locate_middles(chunks: DataFrame, last_cell: int) -> DataFrame:
-    """Per arm and resample, the ``cell`` of its two middle rows and how deep in it each lies."""
-
-    def locate(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        group, arm, start = key
-        found = []
-        for index, counts in enumerate(sum(parts["counts"]).reshape(-1, 2 * last_cell + 1)):
-            through = counts.cumsum()
-            for position in ((through[-1] + 1) // 2, through[-1] // 2 + 1):
-                cell = np.searchsorted(through, position)
-                depth = 1 - (through[cell] - position + 0.5) / counts[cell]
-                found.append((group, arm, start + index, cell - last_cell, depth))
-        return pd.DataFrame(found)
-
-    return chunks.groupBy("grp", "arm", "start").applyInPandas(
-        locate, "grp string, arm boolean, resample int, cell int, depth double"
-    )
+    def advance(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        counts = sum(parts["counts"]).reshape(-1, 2, CUTS)
+        wanted = (counts[..., -1:] + [[1], [2]]) // 2
+        moves = step * (counts < wanted).sum(axis=2).ravel()
+        return pd.DataFrame([(*key, parts["passed"][0] + moves)])
+
+    schema = "grp string, arm boolean, passed array<bigint>"
+    return tallies.groupBy(*KEYS).applyInPandas(advance, schema)

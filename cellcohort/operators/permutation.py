@@ -6,8 +6,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from cellcohort.operators.blocks import UNITS_PER_BLOCK, block_generator, deal_into_blocks
+from cellcohort.operators.blocks import (
+    UNITS_PER_BLOCK,
+    Block,
+    deal_into_blocks,
+    without_replacement,
+)
 from cellcohort.operators.grouping import aggregate
+from cellcohort.operators.joins import broadcast_if_small, join_skewed
 from cellcohort.operators.quantiles import with_centred_ranks
 from cellcohort.runtime import checkpoint
 
@@ -37,23 +43,28 @@ def permutation_test(
         units,
         [by],
         "count(*) AS n_units",
+        "count_if(arm) AS in_first",
         "sum(n) AS n_rows",
         "try_divide(sum(if(arm, ranks, 0)), sum(if(arm, n, 0D)) * sum(if(arm, 0, n))) AS effect",
     )
     observed = checkpoint(groups.where("effect IS NOT NULL"))
 
-    def shuffle_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        random = block_generator(seed, key)
-        totals = block.sort_values("unit")[["n", "ranks"]].to_numpy(float).T.copy()
-        in_first = int(block["arm"].sum())
+    def shuffle_block(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        group, number, n_units, in_first = key
+        block = Block(seed, (group,), number, n_units, units_per_block)
+        shares = block.share(np.full(shuffles, in_first), without_replacement)
+        random = block.generator()
+        totals = members.sort_values("member")[["n", "ranks"]].to_numpy(float).T.copy()
         sums = np.empty((shuffles, 2))
-        for first_arm in sums:
-            chosen = random.choice(len(block), in_first, replace=False, shuffle=False)
+        for first_arm, share in zip(sums, shares, strict=True):
+            chosen = random.choice(block.size, share, replace=False, shuffle=False)
             first_arm[:] = totals.take(chosen, axis=1).sum(axis=1)
         n, ranks = sums.T
-        return pd.DataFrame({by: key[0], "shuffle": range(shuffles), "n": n, "ranks": ranks})
+        return pd.DataFrame({by: group, "shuffle": range(shuffles), "n": n, "ranks": ranks})
 
-    parts = deal_into_blocks(units, observed, [by], seed, units_per_block).applyInPandas(
+    arm_sizes = broadcast_if_small(observed.select(by, "in_first"))
+    dealt = join_skewed(deal_into_blocks(units, [by], units_per_block), arm_sizes, [by])
+    parts = dealt.groupBy(by, "block", "n_units", "in_first").applyInPandas(
         shuffle_block, f"{by} string, shuffle int, n double, ranks double"
     )
     shuffled = aggregate(parts, [by, "shuffle"], "sum(n) AS n", "sum(ranks) AS ranks")

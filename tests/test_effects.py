@@ -79,7 +79,8 @@ def test_bootstrap_adds_up_blocks_when_one_subject_has_a_third_of_the_rows(
     shares.loc[(shares.response == "yes") & (shares.index % 3 > 0), "subject"] = "dominant"
     columns = shares[["population", "percentage", "response", "subject", "sample"]]
     rows = small_frame(spark, [*columns.to_numpy(), ("one arm", 1.0, "no", "u", "s")], SHARE_SCHEMA)
-    monkeypatch.setattr(bootstrap, "BLOCKS_PER_SUM", 2)
+    monkeypatch.setattr(bootstrap, "PARTS_PER_SUM", 2)
+    monkeypatch.setattr(bootstrap, "ROWS_PER_PART", 200)
     (row,) = bootstrap.bootstrap_median_gap(
         rows, "population", "percentage", IS_RESPONDER, "subject", "sample", units_per_block=50
     ).collect()
