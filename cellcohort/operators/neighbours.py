@@ -83,7 +83,7 @@ def _build_tiles(
         levels.append(broadcast_if_small(tiles))
         if tiles.where("cuts IS NOT NULL").isEmpty():
             return levels, points
-        points = _step_down(join_skewed(points, tiles, ["tile"]), axes, reach="0")
+        points = _step_down(join_skewed(points, levels[-1], ["tile"]), axes, reach="0")
 
 
 def _describe_tiles(points: DataFrame, axes: Sequence[str], capacity: int) -> DataFrame:

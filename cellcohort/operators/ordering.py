@@ -1,9 +1,9 @@
 """Positions, running totals and trailing windows within groups of any size.
 
-A window partitioned by group sorts each group in one task. These operators range-partition the
-rows on group and order instead, so a large group spreads over many slices of similar size. Each
-slice is handled alone, and a summary with one row per slice and group connects them. The slices
-are checkpointed because their bounds come from a sample and must not change between reads.
+A window partitioned by group sorts each group in one task. These operators cut the rows into
+ranges of the order instead, so a large group spreads over many slices of similar size. Each slice
+is handled alone, and a summary with one row per slice and group connects them. The bounds of the
+slices are estimates, so they are fixed once and affect only the balance.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cellcohort.functions.arithmetic import array_of
+from cellcohort.functions.arithmetic import array_of, double_array
 from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import broadcast_if_small
 from cellcohort.runtime import checkpoint
 
 TRAILING_BLOCK_ROWS = 100_000
+SLICE_IMBALANCE = 0.1
 
 # Window frames. Peers are the rows that tie with the current one.
 SO_FAR = "ROWS UNBOUNDED PRECEDING"
@@ -77,12 +78,13 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each weight ``w``, ``w_below`` (its sum over earlier rows) and ``w_total``.
 
-    ``order`` must not be null. It may repeat within a group only with ``ties``, which also adds
-    ``w_tied``, the sum over equal rows. Equal rows share a slice, so they should be few.
+    ``order`` is a number and not null. It may repeat within a group only with ``ties``, which also
+    adds ``w_tied``, the sum over equal rows. Equal rows share a slice, so they should be few. The
+    rows are shuffled once, straight to their slice.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, order).selectExpr("*", "spark_partition_id() AS _slice")
-    )
+    rows = checkpoint(rows)
+    n_slices = max(1, rows.rdd.getNumPartitions())
+    sliced = _slice_by_value(rows, order, n_slices)
     parts = aggregate(sliced, ["_slice", *by], *(f"sum({w}) AS {w}_here" for w in weights))
     # Each slice gets an opening row with what earlier slices hold. Its null order sorts first.
     openings = parts.selectExpr(
@@ -104,12 +106,29 @@ def running_totals(
         totals.append(f"max({w}_in_group) {so_far} AS {w}_total")
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+        .repartitionById(n_slices, "_slice")
         .selectExpr(*rows.columns, *totals)
         .where(f"{order} IS NOT NULL")
     )
 
 
+def _slice_by_value(rows: DataFrame, order: str, n_slices: int) -> DataFrame:
+    """Add ``_slice``, the place of each row's ``order`` among its quantiles, by binary search.
+
+    Unlike a range partition it is known before the shuffle, so slices can be summed up beforehand.
+    """
+    sliced = rows.selectExpr("*", "0 AS _slice")
+    if n_slices == 1:
+        return sliced
+    shares = [cut / n_slices for cut in range(1, n_slices)]
+    cuts = rows.approxQuantile(order, shares, SLICE_IMBALANCE / n_slices)
+    sliced = sliced.selectExpr("*", f"{double_array(cuts)} AS _cuts")
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        further = f"if({order} > get(_cuts, _slice + {step - 1}), _slice + {step}, _slice)"
+        sliced = sliced.selectExpr("* EXCEPT (_slice)", f"{further} AS _slice")
+    return sliced.drop("_cuts")
+
+
 def trailing_aggregates(
     rows: DataFrame,
     by: Sequence[str],
