@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
-from cellcohort.model import POPULATIONS, Cohort
+from cellcohort.model import AnalysisPlan, Cohort, Subgroup
 from cellcohort.plans import (
     baseline,
     batches,
@@ -20,8 +21,10 @@ from cellcohort.plans import (
     dashboard,
     effects,
     frequencies,
+    history,
     loading,
     longitudinal,
+    maintenance,
     markers,
     prediction,
     profiles,
@@ -34,6 +37,7 @@ from cellcohort.plans import (
     visits,
 )
 from cellcohort.runtime import create_session
+from cellcohort.sources.csv_ranges import MalformedSheetError
 from cellcohort.sources.sheets import MissingColumnsError
 from cellcohort.sources.store import MissingTableError
 from cellcohort.sources.versions import VersionedFolder
@@ -49,6 +53,8 @@ JOB_MODULES = (
     sheet_checks,
     store_checks,
     updates,
+    maintenance,
+    history,
     frequencies,
     comparison,
     boxes,
@@ -114,8 +120,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif kind is Pace:
             command.add_argument("--interval", help="keep running, for example every '5 minutes'")
             command.add_argument("--max-files-per-batch", type=int)
-        elif name == "populations":
-            command.add_argument(flag, nargs="*", choices=POPULATIONS, default=default)
+        elif kind is Subgroup:
+            for label, value in asdict(default).items():
+                command.add_argument(f"--{label}", default=value, help="of the subgroup")
+        elif name == "plans":
+            command.add_argument(flag, nargs="+", type=_plan, default=default, metavar="JSON")
+        elif kind in (Sequence[str], Sequence[str] | None):
+            command.add_argument(flag, nargs="*", default=default)
         elif default is parameter.empty:
             command.add_argument(flag, type=kind, required=True)
         elif kind in (int, float, str, str | None):
@@ -123,6 +134,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, type=parse, default=default)
 
 
+def _plan(text: str) -> AnalysisPlan:
+    return AnalysisPlan.from_dict(json.loads(text))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job and print the first rows of its result."""
     parser = build_parser()
@@ -130,7 +145,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, rows_to_show = options.pop("job"), options.pop("show")
     job = jobs()[name]
     parameters = inspect.signature(job).parameters
-    for parameter, group in {"cohort": Cohort, "pace": Pace}.items():
+    for parameter, group in {"cohort": Cohort, "subgroup": Subgroup, "pace": Pace}.items():
         if parameter in parameters:
             options[parameter] = group(**{field: options.pop(field) for field in asdict(group())})
     # A job that publishes nothing itself has its result saved as a table named after it.
@@ -139,7 +154,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = create_session()
     try:
         result = job(spark, **options)
-    except (MissingTableError, MissingColumnsError) as error:
+    except (MissingTableError, MissingColumnsError, MalformedSheetError) as error:
         parser.exit(1, f"{name}: {error}\n")
     if result_dir:
         outputs = VersionedFolder(spark, result_dir)

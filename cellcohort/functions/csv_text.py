@@ -9,6 +9,13 @@ from __future__ import annotations
 FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 RECORD = rf"(?:\A\uFEFF)?+(?=[^\r\n])({FIELD}(?:,{FIELD})*+)"
 
+# A quote opens a field only at its start; anywhere else, as in 5" tube, it is a plain character.
+ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
+# Text after a closing quote is tolerated within one line. After several lines it means that a stray
+# quote was closed by a later field's opening one, and the records in between were swallowed.
+CLOSED_FIELD = r'(?>(?:"[^"]*+")++(?=,|\r?\z)|(?:"[^"\n]*+")*+(?!")[^,\n]*+)'
+WELL_CLOSED = rf"\A{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\r?\z"
+
 
 def csv_records(text: str) -> str:
     """The array of records in a file, without a leading byte-order mark or empty lines."""

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from cellcohort.functions.quoting import identifier, quoted_list
 from cellcohort.model import (
+    DESCRIPTIVE_FIELDS,
     DOMAINS,
     MISSING_TOKENS,
-    NUMBER_FIELDS,
     OPTIONAL_FIELDS,
     POPULATIONS,
     SHEET_FIELDS,
+    TEXT_FIELDS,
 )
 
 # Spreadsheets export whole numbers as "57.0". A count may carry a minus sign only if it is zero.
@@ -23,9 +25,12 @@ WHOLE_NUMBER = r"-?[0-9]{1,12}(?:\.0+)?"
 COUNT = r"(?:[0-9]{1,12}|-0{1,12})(?:\.0+)?"
 
 
-def quoted_list(words: Iterable[str]) -> str:
-    """The library's own fixed words as comma-separated SQL strings."""
-    return ", ".join(f"'{word}'" for word in words)
+def sheet_fields(populations: Sequence[str]) -> tuple[str, ...]:
+    """The fields of a sheet that counts these populations."""
+    fields = (*DESCRIPTIVE_FIELDS, *populations)
+    if not populations or len({field.lower() for field in ("row_id", *fields)}) <= len(fields):
+        raise ValueError(f"A sheet needs populations whose names are its own, not {populations}.")
+    return fields
 
 
 def _is_among(text: str, words: Iterable[str]) -> str:
@@ -60,21 +65,26 @@ def number_or_null(field: str) -> str:
 def typed_fields() -> list[str]:
     """The sheet fields with their proper types, null where missing or not a whole number."""
     return [
-        f"{number_or_null(field) if field in NUMBER_FIELDS else text_or_null(field)} AS {field}"
+        f"{text_or_null(field) if field in TEXT_FIELDS else number_or_null(field)} AS {field}"
         for field in SHEET_FIELDS
     ]
 
 
-def typed_valid_fields() -> list[str]:
+def number_columns(fields: Sequence[str] = SHEET_FIELDS) -> list[str]:
+    """The fields that hold numbers, quoted for SQL."""
+    return [identifier(field) for field in fields if field not in TEXT_FIELDS]
+
+
+def typed_valid_fields(fields: Sequence[str] = SHEET_FIELDS) -> list[str]:
     """The same as ``typed_fields`` for rows that passed validation, without checking again."""
-    converted = {field: checked_number(field) for field in NUMBER_FIELDS}
-    converted |= {field: text_or_null(field) for field in OPTIONAL_FIELDS}
-    return [f"{converted[f]} AS {f}" if f in converted else f for f in SHEET_FIELDS]
+    converted = {column: checked_number(column) for column in number_columns(fields)}
+    converted |= {identifier(field): text_or_null(field) for field in OPTIONAL_FIELDS}
+    return [f"{converted.get(column, column)} AS {column}" for column in map(identifier, fields)]
 
 
 def all_valid(fields: Sequence[str] = SHEET_FIELDS) -> str:
     """Whether none of the fields breaks a rule; never null. One match checks all the numbers."""
-    numbers = [field for field in fields if field in NUMBER_FIELDS]
+    numbers = [field for field in fields if field not in TEXT_FIELDS]
     checks = []
     for field in fields:
         if field in OPTIONAL_FIELDS:
@@ -84,8 +94,8 @@ def all_valid(fields: Sequence[str] = SHEET_FIELDS) -> str:
         elif field not in numbers:
             checks.append(all_present(field))
     if numbers:
-        pattern = " ".join(COUNT if field in POPULATIONS else WHOLE_NUMBER for field in numbers)
-        joined = ", ' ', ".join(numbers)
+        pattern = " ".join(WHOLE_NUMBER if f in DESCRIPTIVE_FIELDS else COUNT for f in numbers)
+        joined = ", ' ', ".join(map(identifier, numbers))
         checks.append(_matches(f"concat({joined})", pattern))
     return f"(({' AND '.join(checks)}) IS TRUE)"
 
@@ -99,31 +109,33 @@ def broken_rule(name: str, value: str) -> str:
     return f"""CASE
         WHEN {text_or_null(value)} IS NULL
             THEN if({_is_among(name, OPTIONAL_FIELDS)}, NULL, 'not_null')
-        WHEN {_is_among(name, NUMBER_FIELDS)} AND NOT {_matches(value, WHOLE_NUMBER)} THEN 'integer'
+        WHEN NOT ({_is_among(name, TEXT_FIELDS)} OR {_matches(value, WHOLE_NUMBER)}) THEN 'integer'
         WHEN {domains} THEN 'domain'
-        WHEN {_is_among(name, POPULATIONS)} AND {checked_number(value)} < 0 THEN 'non_negative'
+        WHEN NOT {_is_among(name, DESCRIPTIVE_FIELDS)} AND {checked_number(value)} < 0
+            THEN 'non_negative'
     END"""
 
 
 def named_fields(fields: Sequence[str] = SHEET_FIELDS) -> str:
     """An array of each field's ``column_name`` and ``value``."""
-    pairs = f"arrays_zip(array({quoted_list(fields)}), array({', '.join(fields)}))"
+    values = ", ".join(map(identifier, fields))
+    pairs = f"arrays_zip(array({quoted_list(fields)}), array({values}))"
     return f"cast({pairs} AS array<struct<column_name: string, value: string>>)"
 
 
-def first_fault() -> str:
+def first_fault(fields: Sequence[str] = SHEET_FIELDS) -> str:
     """The first broken rule of a sheet row, as ``age:integer``, or null if the row is valid."""
     fault = f"concat(f.column_name, ':', {broken_rule('f.column_name', 'f.value')})"
-    return f"get(array_compact(transform({named_fields()}, f -> {fault})), 0)"
+    return f"get(array_compact(transform({named_fields(fields)}, f -> {fault})), 0)"
 
 
-def reading_fault() -> str:
+def reading_fault(populations: Sequence[str] = POPULATIONS) -> str:
     """Why a row of the count feed cannot be used, or null if it can."""
     return f"""CASE
         WHEN sample_id IS NULL THEN 'missing_sample'
         WHEN measured_at IS NULL THEN 'missing_time'
         WHEN population IS NULL THEN 'missing_population'
-        WHEN population NOT IN ({quoted_list(POPULATIONS)}) THEN 'unknown_population'
+        WHEN NOT {_is_among('population', populations)} THEN 'unknown_population'
         WHEN count IS NULL THEN 'missing_count'
         WHEN count < 0 THEN 'negative_count'
     END"""

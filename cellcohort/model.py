@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 # The counted cell populations and the fields of a lab sheet, in the order labs write them.
 POPULATIONS = ("b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte")
 TIME = "time_from_treatment_start"
-SHEET_FIELDS = (
+DESCRIPTIVE_FIELDS = (
     "project",
     "subject",
     "condition",
@@ -18,9 +19,10 @@ SHEET_FIELDS = (
     "sample",
     "sample_type",
     TIME,
-    *POPULATIONS,
 )
+SHEET_FIELDS = (*DESCRIPTIVE_FIELDS, *POPULATIONS)
 NUMBER_FIELDS = ("age", TIME, *POPULATIONS)
+TEXT_FIELDS = tuple(field for field in SHEET_FIELDS if field not in NUMBER_FIELDS)
 SUBJECT_ATTRIBUTES = ("project", "condition", "age", "sex", "treatment", "response")
 
 # The ways in which labs write "no value", and the values that coded fields may take.
@@ -51,20 +53,55 @@ DEFAULT_COHORT = Cohort()
 EVERYONE = Cohort(condition=None, treatment=None, sample_type=None)
 
 
+@dataclass(frozen=True)
+class Subgroup:
+    """The subjects of a cohort whose mean baseline count is reported."""
+
+    sex: str = "M"
+    response: str = "yes"
+
+
+MALE_RESPONDERS = Subgroup()
+FALSE_DISCOVERY_RATE = 0.05
+BASELINE_DAY = 0
+
+
+@dataclass(frozen=True)
+class AnalysisPlan:
+    """Everything that a report depends on. Settings left out are those of the primary analysis."""
+
+    name: str = "primary"
+    cohort: Cohort = DEFAULT_COHORT
+    alpha: float = FALSE_DISCOVERY_RATE
+    baseline_day: int = BASELINE_DAY
+    subgroup: Subgroup = MALE_RESPONDERS
+
+    @classmethod
+    def from_dict(cls, settings: dict) -> AnalysisPlan:
+        """A plan from nested settings, as a report's ``plan.json`` holds them."""
+        cohort, subgroup = settings.get("cohort", {}), settings.get("subgroup", {})
+        return cls(**settings | {"cohort": Cohort(**cohort), "subgroup": Subgroup(**subgroup)})
+
+
+PRIMARY_PLAN = AnalysisPlan()
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns as a DDL string, and the columns that identify a row.
 
-    A table without a key is a log: rows are only ever added to it.
+    A table without a key is a log: rows are only ever added to it. ``also_found_by`` names other
+    columns by which single rows are looked up, and which get Parquet's Bloom filters.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    also_found_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
-        return [column.split()[0] for column in self.schema.split(",")]
+        return re.findall(r"((?:`[^`]*`)+|\w+) [^,]+", self.schema)
 
 
 SHEET_TEXT_SCHEMA = ", ".join(f"{field} string" for field in SHEET_FIELDS)
@@ -87,6 +124,8 @@ CELL_COUNTS = Table(
     ("sample_id", "population"),
 )
 STUDY_TABLES = (PROJECTS, SUBJECTS, SAMPLES, CELL_COUNTS)
+# One row, present only in a study that counts other populations than the usual five.
+PANEL = Table("panel", "populations array<string>")
 
 SHEET_ROWS = Table("sheet_rows", f"row_id bigint, received_at timestamp_ntz, {SHEET_TEXT_SCHEMA}")
 SHEET_FILES = Table("sheet_files", "file_id bigint, file_name string, content string")

@@ -15,6 +15,11 @@ def fits_broadcast(n_rows: int) -> bool:
     return n_rows <= MAX_BROADCAST_ROWS
 
 
+def has_few_rows(rows: DataFrame) -> bool:
+    """Whether narrow rows fit a broadcast. Counting stops as soon as they do not."""
+    return fits_broadcast(rows.limit(MAX_BROADCAST_ROWS + 1).count())
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a narrow, checkpointed table and mark it for broadcast only if the count allows.
 

@@ -6,29 +6,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cellcohort.functions.arithmetic import rounded_share, share
+from cellcohort.functions.arithmetic import array_of, rounded_share, share
 from cellcohort.functions.populations import for_each_population, population_rows
+from cellcohort.functions.quoting import identifier, literal
 from cellcohort.model import CELL_COUNTS, POPULATIONS, PROJECTS, SAMPLES, SUBJECTS, Table
 from cellcohort.operators.grouping import aggregate, first_per_key
 
 STORED_NAMES = {"project": "project_id", "subject": "subject_id", "sample": "sample_id"}
 SHEET_NAMES = {stored: sheet for sheet, stored in STORED_NAMES.items()}
+OTHER_COUNTS = "other_counts"
 
 
-def pivot_counts(cell_counts: DataFrame) -> DataFrame:
-    """One row per ``sample`` with ``total_count`` and a count per population, null if absent."""
+def pivot_counts(cell_counts: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+    """One row per ``sample`` with ``total_count`` and a count per population, null if absent.
+
+    The usual five get a column each. Further ``populations`` share the array ``other_counts``.
+    """
+    count = "sum(if(population = {0}, count, NULL))"
+    others = [literal(name) for name in populations if name not in POPULATIONS]
+    entries = array_of(f"struct({{0}} AS population, {count} AS count)", others)
     return aggregate(
         cell_counts,
         ["sample_id AS sample"],
         "sum(count) AS total_count",
-        *for_each_population("sum(if(population = '{p}', count, NULL)) AS {p}"),
+        *for_each_population(count.format("'{p}'") + " AS {p}"),
+        *([f"{entries} AS {OTHER_COUNTS}"] if others else []),
     )
 
 
 def unpivot_counts(samples: DataFrame) -> DataFrame:
     """Replace the population columns by one row of ``population`` and ``count`` per count."""
-    kept = [column for column in samples.columns if column not in POPULATIONS]
-    return samples.selectExpr(*kept, population_rows(count="{p}")).where("count IS NOT NULL")
+    kept = [column for column in samples.columns if column not in (*POPULATIONS, OTHER_COUNTS)]
+    counts = population_rows(count="{p}")
+    if OTHER_COUNTS in samples.columns:
+        usual = array_of("struct('{0}' AS population, {0} AS count)", POPULATIONS)
+        counts = f"inline(concat({usual}, {OTHER_COUNTS}))"
+    return samples.selectExpr(*kept, counts).where("count IS NOT NULL")
 
 
 def unpivot_shares(samples: DataFrame, *, rounded: bool = False) -> DataFrame:
@@ -38,7 +51,10 @@ def unpivot_shares(samples: DataFrame, *, rounded: bool = False) -> DataFrame:
 
 
 def normalise(
-    rows: DataFrame, order: str = "row_id", scope: Sequence[str] = ()
+    rows: DataFrame,
+    order: str = "row_id",
+    scope: Sequence[str] = (),
+    populations: Sequence[str] = POPULATIONS,
 ) -> dict[Table, DataFrame]:
     """Split valid typed sheet rows, one per sample, into the four tables of a study.
 
@@ -47,9 +63,11 @@ def normalise(
     """
     rows = rows.withColumnsRenamed(STORED_NAMES)
     subjects = rows.selectExpr(*scope, *SUBJECTS.columns, order)
+    cells = ", ".join(f"{literal(name)}, {identifier(name)}" for name in sorted(populations))
+    counts = f"stack({len(populations)}, {cells}) AS (population, count)"
     return {
         PROJECTS: rows.selectExpr(*scope, "project_id").distinct(),
         SUBJECTS: first_per_key(subjects, [*scope, "subject_id"], order).drop(order),
         SAMPLES: rows.selectExpr(*scope, *SAMPLES.columns),
-        CELL_COUNTS: rows.selectExpr(*scope, "sample_id", population_rows(count="{p}")),
+        CELL_COUNTS: rows.selectExpr(*scope, "sample_id", counts),
     }

@@ -1,4 +1,4 @@
-"""A cohort at baseline, which is day 0 of treatment and not a subject's earliest visit."""
+"""A cohort at baseline: one fixed day, by default day 0, and not a subject's earliest visit."""
 
 from __future__ import annotations
 
@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.functions.arithmetic import rounded_mean
+from cellcohort.functions.quoting import literal
 from cellcohort.model import (
+    BASELINE_DAY,
     DEFAULT_COHORT,
     EVERYONE,
-    IS_BASELINE,
-    IS_RESPONDER,
+    MALE_RESPONDERS,
     TIME,
+    AnalysisPlan,
     Cohort,
+    Subgroup,
     Table,
 )
 from cellcohort.operators.grouping import aggregate
-from cellcohort.plans.cohorts import cohort_samples
+from cellcohort.plans.cohorts import cohort_samples, matching
 from cellcohort.runtime import checkpoint
 from cellcohort.sources.reports import csv_writer, json_writer, read_saved_json
 from cellcohort.sources.store import Store
@@ -31,6 +34,8 @@ BREAKDOWNS = {
     "subjects_by_sex": ("sex", "n_subjects"),
 }
 MEAN_KEY = "melanoma_male_responder_avg_b_cell_time0"
+# The key of the mean for any other cohort, day or subgroup. The document then names all three.
+OTHER_MEAN_KEY = "subgroup_avg_b_cell"
 SUMMARY_FILE = "baseline_summary.json"
 SUMMARY_SCHEMA = ", ".join(
     [
@@ -40,10 +45,10 @@ SUMMARY_SCHEMA = ", ".join(
             f"{section} array<struct<{label}: string, {n}: bigint>>"
             for section, (label, n) in BREAKDOWNS.items()
         ),
-        f"{MEAN_KEY} decimal(21, 2)",
+        *(f"{key} decimal(21, 2)" for key in (MEAN_KEY, OTHER_MEAN_KEY)),
     ]
 )
-FORMATTED_MEAN = f"coalesce(string({MEAN_KEY}), 'N/A')"
+FORMATTED_MEAN = f"coalesce(string({MEAN_KEY}), string({OTHER_MEAN_KEY}), 'N/A')"
 
 BASELINE_CUBE = Table(
     "baseline_cube",
@@ -52,9 +57,9 @@ BASELINE_CUBE = Table(
 )
 
 
-def baseline_rows(samples: DataFrame) -> DataFrame:
-    """The day-0 samples, with the columns of the saved baseline table."""
-    return samples.where(IS_BASELINE).selectExpr(
+def baseline_rows(samples: DataFrame, day: int = BASELINE_DAY) -> DataFrame:
+    """The samples of the baseline day, with the columns of the saved baseline table."""
+    return matching(samples, **{TIME: day}).selectExpr(
         "project",
         "subject",
         "response",
@@ -68,19 +73,21 @@ def baseline_rows(samples: DataFrame) -> DataFrame:
     )
 
 
-def summarise(baseline: DataFrame) -> DataFrame:
+def summarise(baseline: DataFrame, subgroup: Subgroup = MALE_RESPONDERS) -> DataFrame:
     """The three breakdowns and the mean as rows of ``section``, ``label``, ``n``, ``mean_b_cell``.
 
     Every cell of project, sex and response adds to each section, so one pass gives them all.
     """
+    section = "male_responders" if subgroup == MALE_RESPONDERS else "subgroup"
+    belongs = f"sex = {literal(subgroup.sex)} AND response = {literal(subgroup.response)}"
     entries = _cells(baseline, ["project", "sex", "response"]).selectExpr(
         f"""stack(4,
-            'male_responders', if(sex = 'M' AND {IS_RESPONDER}, 'b_cell', NULL), n_b_cell, b_cells,
+            '{section}', if({belongs}, 'b_cell', NULL), n_b_cell, b_cells,
             'samples_per_project', project, n_samples, NULL,
             'subjects_by_response', response, n_subjects, NULL,
             'subjects_by_sex', sex, n_subjects, NULL) AS (section, label, n, b_cells)"""
     )
-    mean_without_samples = baseline.sparkSession.sql("SELECT 'male_responders', 'b_cell', 0, NULL")
+    mean_without_samples = baseline.sparkSession.sql(f"SELECT '{section}', 'b_cell', 0, NULL")
     return aggregate(
         entries.where("label IS NOT NULL").union(mean_without_samples),
         ["section", "label"],
@@ -107,7 +114,7 @@ def baseline_output(baseline: DataFrame) -> dict[str, Writer]:
     return {"baseline_samples.csv": csv_writer(baseline.orderBy("project", "subject", "sample"))}
 
 
-def summary_outputs(summary: DataFrame, cohort: Cohort) -> dict[str, Writer]:
+def summary_outputs(summary: DataFrame, plan: AnalysisPlan) -> dict[str, Writer]:
     """One CSV file per breakdown and the JSON document. The summary has a row per project."""
     summary = summary.coalesce(1)
     outputs, lists = {}, []
@@ -118,11 +125,14 @@ def summary_outputs(summary: DataFrame, cohort: Cohort) -> dict[str, Writer]:
         record = f"if(section = '{section}', struct({', '.join(columns)}), NULL)"
         lists.append(F.expr(f"sort_array(collect_list({record})) AS {section}"))
 
-    labels = asdict(cohort) | {TIME: 0}
-    subset = F.struct(*(F.lit(label).alias(name) for name, label in labels.items()))
-    document = summary.agg(
-        subset.alias("subset_filter"), *lists, F.expr(f"max(mean_b_cell) AS {MEAN_KEY}")
+    filters, mean_key = {"subset_filter": asdict(plan.cohort) | {TIME: plan.baseline_day}}, MEAN_KEY
+    if plan != AnalysisPlan(plan.name, alpha=plan.alpha):
+        filters["subgroup"], mean_key = asdict(plan.subgroup), OTHER_MEAN_KEY
+    records = (
+        F.struct(*(F.lit(label).alias(field) for field, label in labels.items())).alias(name)
+        for name, labels in filters.items()
     )
+    document = summary.agg(*records, *lists, F.expr(f"max(mean_b_cell) AS {mean_key}"))
     return outputs | {SUMMARY_FILE: json_writer(document)}
 
 
@@ -131,10 +141,11 @@ def read_summary(outputs: VersionedFolder) -> DataFrame:
     return read_saved_json(outputs, SUMMARY_FILE, SUMMARY_SCHEMA)
 
 
-def save_summary(study: Store, cohort: Cohort, outputs: VersionedFolder) -> DataFrame:
+def save_summary(study: Store, plan: AnalysisPlan, outputs: VersionedFolder) -> DataFrame:
     """Summarise the cohort's baseline, publish the files and return the summary's rows."""
-    summary = checkpoint(summarise(baseline_rows(cohort_samples(study, cohort))))
-    outputs.commit(summary_outputs(summary, cohort))
+    baseline = cohort_samples(study, plan.cohort, plan.baseline_day)
+    summary = checkpoint(summarise(baseline, plan.subgroup))
+    outputs.commit(summary_outputs(summary, plan))
     return summary
 
 
@@ -144,12 +155,14 @@ def baseline_samples(
     output_dir: str | None = None,
     *,
     cohort: Cohort = DEFAULT_COHORT,
+    baseline_day: int = BASELINE_DAY,
 ) -> DataFrame:
     """List the cohort's baseline samples with their B-cell count, and save them as sorted CSV.
 
     Subjects who have not been assessed yet are included.
     """
-    baseline = checkpoint(baseline_rows(cohort_samples(Store(spark, data_dir), cohort)))
+    samples = cohort_samples(Store(spark, data_dir), cohort, baseline_day)
+    baseline = checkpoint(baseline_rows(samples, baseline_day))
     VersionedFolder(spark, output_dir).commit(baseline_output(baseline))
     return baseline
 
@@ -160,13 +173,16 @@ def baseline_summary(
     output_dir: str | None = None,
     *,
     cohort: Cohort = DEFAULT_COHORT,
+    baseline_day: int = BASELINE_DAY,
+    subgroup: Subgroup = MALE_RESPONDERS,
 ) -> DataFrame:
     """Count baseline samples per project and subjects by response and sex, and save the summary.
 
-    A last row gives the mean B-cell count over the samples of male responders. Subjects without a
+    A last row gives the mean B-cell count over the samples of the subgroup. Subjects without a
     response count by sex only. The breakdowns are saved as CSV and everything as one JSON document.
     """
-    summary = save_summary(Store(spark, data_dir), cohort, VersionedFolder(spark, output_dir))
+    plan = AnalysisPlan(cohort=cohort, baseline_day=baseline_day, subgroup=subgroup)
+    summary = save_summary(Store(spark, data_dir), plan, VersionedFolder(spark, output_dir))
     return summary.selectExpr("section", "label", "n", "double(mean_b_cell) AS mean_b_cell")
 
 

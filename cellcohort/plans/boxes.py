@@ -24,7 +24,7 @@ from cellcohort.sources.reports import csv_writer, read_saved_csv
 from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder, Writer
 
-# Five populations and two arms give at most ten boxes, so a table of them is safe to broadcast.
+# There are two boxes for each population of the panel, so a table of them is safe to broadcast.
 BOX_KEYS = ["population", "response"]
 BOX_FILE = "response_boxes.csv"
 BOX_SCHEMA = (

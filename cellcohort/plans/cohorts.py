@@ -1,13 +1,14 @@
 """The joins that the analyses share, from the four stored tables to a cohort's samples.
 
 Frames use the sheet's names for ids (``project``, ``subject``, ``sample``) and hold one row per
-sample, so counts are combined before they are shuffled. No join is hinted: Spark broadcasts a side
-only when its size allows, and otherwise splits a subject who holds a large part of the samples.
+sample, so counts are combined before they are shuffled. A side is broadcast only when its size
+allows, and otherwise Spark splits a subject who holds a large part of the samples.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellcohort.functions.populations import HAS_ALL_POPULATIONS, SHARE, for_each_population
 from cellcohort.model import (
@@ -21,15 +22,19 @@ from cellcohort.model import (
     SAMPLES,
     SUBJECT_ATTRIBUTES,
     SUBJECTS,
+    TIME,
     Cohort,
     Table,
 )
 from cellcohort.operators.grouping import first_per_key
+from cellcohort.operators.joins import has_few_rows
 from cellcohort.operators.reshape import SHEET_NAMES, pivot_counts, unpivot_shares
 from cellcohort.sources.store import Store
 
 HAS_SHARES = "total_count > 0"
 HAS_FULL_PROFILE = f"{HAS_SHARES} AND {HAS_ALL_POPULATIONS}"
+# Any part of a Parquet table of this size can be broadcast without counting it first.
+SMALL_TABLE_BYTES = 1 << 20
 
 
 def read_named(study: Store, table: Table) -> DataFrame:
@@ -63,13 +68,19 @@ def counted_samples(study: Store) -> DataFrame:
     return read_named(study, SAMPLES).join(sample_counts(study), "sample").where(HAS_SHARES)
 
 
-def cohort_samples(study: Store, cohort: Cohort) -> DataFrame:
-    """The cohort's samples that have a subject, a project and counts: the sheet's fields again."""
-    return (
-        matching(read_named(study, SAMPLES), sample_type=cohort.sample_type)
-        .join(enrolled_subjects(study, cohort), "subject")
-        .join(sample_counts(study), "sample")
-    )
+def cohort_samples(study: Store, cohort: Cohort, day: int | None = None) -> DataFrame:
+    """The cohort's samples that have a subject, a project and counts: the sheet's fields again.
+
+    If the cohort's ids can be broadcast, only its own counts are pivoted. Otherwise all are, which
+    shuffles a fifth of the rows that narrowing them by a join would.
+    """
+    samples = matching(read_named(study, SAMPLES), sample_type=cohort.sample_type, **{TIME: day})
+    members = samples.join(enrolled_subjects(study, cohort), "subject")
+    ids, counts = members.selectExpr("sample AS sample_id"), study.read(CELL_COUNTS)
+    is_selective = cohort.condition is not None or cohort.treatment is not None
+    if is_selective and (study.size(SAMPLES) <= SMALL_TABLE_BYTES or has_few_rows(ids)):
+        counts = counts.join(F.broadcast(ids), "sample_id", "left_semi")
+    return members.join(pivot_counts(counts, study.populations()), "sample")
 
 
 def compared(samples: DataFrame) -> DataFrame:

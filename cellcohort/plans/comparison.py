@@ -7,14 +7,17 @@ arm leaves its median, U and p-values null.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellcohort.functions.arithmetic import double
 from cellcohort.functions.populations import population_rows
 from cellcohort.model import (
     BLOOD,
     DEFAULT_COHORT,
     EVERYONE,
+    FALSE_DISCOVERY_RATE,
     HAS_PLAUSIBLE_AGE,
     IS_RESPONDER,
     POPULATIONS,
@@ -41,12 +44,11 @@ from cellcohort.sources.reports import csv_writer, read_saved_csv
 from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder, Writer
 
-FALSE_DISCOVERY_RATE = 0.05
 SIGNIFICANCE_FILE = "population_significance.csv"
 SIGNIFICANCE_SCHEMA = (
     "population string, n_responders bigint, n_nonresponders bigint, responders_median_pct double,"
     " nonresponders_median_pct double, mannwhitney_u double, p_value double,"
-    " p_value_fdr_bh double, significant_at_0_05_fdr boolean"
+    " p_value_fdr_bh double, {flag} boolean"
 )
 ARM_SIZES = ("n1 AS n_responders", "n2 AS n_nonresponders")
 MEDIANS = ("responders_median_pct", "nonresponders_median_pct")
@@ -83,7 +85,12 @@ def subject_medians(samples: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def significance_output(arms: DataFrame) -> dict[str, Writer]:
+def significance_flag(alpha: float = FALSE_DISCOVERY_RATE) -> str:
+    """The name of the column that marks significant tests, which states their level."""
+    return f"significant_at_{Decimal(str(alpha)):f}_fdr".replace(".", "_")
+
+
+def significance_output(arms: DataFrame, alpha: float = FALSE_DISCOVERY_RATE) -> dict[str, Writer]:
     """The significance table as CSV, smallest p-value first, with medians to four places."""
     table = compare_arms(arms).selectExpr(
         "population",
@@ -93,15 +100,16 @@ def significance_output(arms: DataFrame) -> dict[str, Writer]:
         "mannwhitney_u",
         "p_value",
         "p_value_fdr_bh",
-        f"nvl(p_value_fdr_bh <= {FALSE_DISCOVERY_RATE}D, false) AS significant_at_0_05_fdr",
+        f"nvl(p_value_fdr_bh <= {double(alpha)}, false) AS {significance_flag(alpha)}",
     )
     order = (table["p_value"].asc_nulls_last(), "population")
     return {SIGNIFICANCE_FILE: csv_writer(table.coalesce(1).sortWithinPartitions(*order))}
 
 
-def read_significance(outputs: VersionedFolder) -> DataFrame:
+def read_significance(outputs: VersionedFolder, alpha: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """The saved significance table, or no rows if none has been saved."""
-    return read_saved_csv(outputs, SIGNIFICANCE_FILE, SIGNIFICANCE_SCHEMA)
+    schema = SIGNIFICANCE_SCHEMA.format(flag=significance_flag(alpha))
+    return read_saved_csv(outputs, SIGNIFICANCE_FILE, schema)
 
 
 def population_significance(
@@ -110,16 +118,17 @@ def population_significance(
     output_dir: str | None = None,
     *,
     cohort: Cohort = DEFAULT_COHORT,
+    alpha: float = FALSE_DISCOVERY_RATE,
 ) -> DataFrame:
     """Test each population's shares for a difference by response, and save the table as CSV.
 
     The test is a two-sided Mann-Whitney over all time points, and a population is significant when
-    its Benjamini-Hochberg adjusted p-value is at most 0.05.
+    its Benjamini-Hochberg adjusted p-value is at most ``alpha``.
     """
     outputs = VersionedFolder(spark, output_dir)
     arms = response_arms(compared_shares(Store(spark, data_dir), cohort))
-    outputs.commit(significance_output(arms))
-    return read_significance(outputs)
+    outputs.commit(significance_output(arms, alpha))
+    return read_significance(outputs, alpha)
 
 
 def significance_all_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.functions.populations import for_each_population
-from cellcohort.model import ARMS, CELL_COUNTS, DEFAULT_COHORT, IS_ASSESSED, POPULATIONS, Cohort
+from cellcohort.model import (
+    ARMS,
+    CELL_COUNTS,
+    DEFAULT_COHORT,
+    FALSE_DISCOVERY_RATE,
+    IS_ASSESSED,
+    POPULATIONS,
+    AnalysisPlan,
+    Cohort,
+)
 from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.ordering import number_rows
 from cellcohort.operators.quantiles import QUARTILES, boxes, distribution
-from cellcohort.operators.reshape import pivot_counts, unpivot_shares
+from cellcohort.operators.reshape import unpivot_shares
 from cellcohort.plans.baseline import BREAKDOWNS, FORMATTED_MEAN, read_summary, save_summary
 from cellcohort.plans.boxes import BOX_KEYS
 from cellcohort.plans.cohorts import cohort_samples, compared, compared_shares, matching
-from cellcohort.plans.comparison import read_significance, response_arms, significance_output
-from cellcohort.plans.frequencies import frequency_rows
+from cellcohort.plans.comparison import (
+    read_significance,
+    response_arms,
+    significance_flag,
+    significance_output,
+)
+from cellcohort.plans.frequencies import frequency_table
 from cellcohort.runtime import checkpoint
 from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder
@@ -26,9 +40,9 @@ from cellcohort.sources.versions import VersionedFolder
 ALL_SAMPLES = "All"
 FEATURED_POPULATIONS = ("b_cell", "cd8_t_cell", "monocyte")
 
-# Aggregates over a significance table, which has one row per population.
+# Aggregates over the saved tests, which have one row per population.
 TESTS_IN_ORDER = """sort_array(collect_list(
-    struct(p_value IS NULL, p_value, population, significant_at_0_05_fdr AS significant)))"""
+    struct(p_value IS NULL, p_value, population, significant)))"""
 HEADLINE = f"""coalesce(
     nullif(array_join(filter({TESTS_IN_ORDER}, test -> test.significant).population, ', '), ''),
     'None')"""
@@ -68,11 +82,11 @@ def dashboard_sample_view(
         sample = counts.selectExpr("min(sample_id)").first()[0]
     if sample != ALL_SAMPLES:
         counts = matching(counts, sample_id=sample)
-    return frequency_rows(pivot_counts(counts), rounded=False)
+    return frequency_table(counts, rounded=False)
 
 
-def box_points(shares: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
-    """Every share of the chosen populations, all by default, next to its box.
+def box_points(shares: DataFrame, populations: Sequence[str]) -> DataFrame:
+    """Every share of the chosen populations next to its box.
 
     Quartiles follow Hazen's rule, as interactive charts draw them. Shares are taken before the
     choice, so choosing never changes a value.
@@ -97,12 +111,20 @@ def dashboard_box_points(
     spark: SparkSession,
     data_dir: str,
     *,
-    populations: Sequence[str] = FEATURED_POPULATIONS,
+    populations: Sequence[str] | None = None,
     cohort: Cohort = DEFAULT_COHORT,
 ) -> DataFrame:
-    """Give the points and boxes of the interactive plot for the populations on display."""
-    samples = checkpoint(compared(cohort_samples(Store(spark, data_dir), cohort)))
-    return box_points(unpivot_shares(samples), populations)
+    """Give the points and boxes of the interactive plot for the chosen populations, or for all."""
+    study = Store(spark, data_dir)
+    shares = unpivot_shares(checkpoint(compared(cohort_samples(study, cohort))))
+    return box_points(shares, study.populations() if populations is None else populations)
+
+
+def featured_box_points(
+    spark: SparkSession, data_dir: str, *, cohort: Cohort = DEFAULT_COHORT
+) -> DataFrame:
+    """Give the interactive plot's points and boxes for B cells, CD8 T cells and monocytes."""
+    return dashboard_box_points(spark, data_dir, populations=FEATURED_POPULATIONS, cohort=cohort)
 
 
 def plot_point_sample(
@@ -131,10 +153,16 @@ def plot_point_sample(
     )
 
 
-def significance_panel(outputs: VersionedFolder) -> DataFrame:
+def saved_tests(outputs: VersionedFolder, alpha: float) -> DataFrame:
+    """The table that was saved for this significance level, with its flag named ``significant``."""
+    tests = read_significance(outputs, alpha)
+    return tests.withColumnRenamed(significance_flag(alpha), "significant")
+
+
+def significance_panel(outputs: VersionedFolder, alpha: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """The saved tests in order of p-value, with the headline; no rows if none were saved."""
     listed = aggregate(
-        read_significance(outputs), [], f"{TESTS_IN_ORDER} AS tests", f"{HEADLINE} AS headline"
+        saved_tests(outputs, alpha), [], f"{TESTS_IN_ORDER} AS tests", f"{HEADLINE} AS headline"
     )
     return listed.selectExpr("posexplode(tests) AS (index, test)", "headline").selectExpr(
         "test.population", "index + 1 AS position", "test.p_value", "test.significant", "headline"
@@ -176,5 +204,5 @@ def dashboard_saved_summary(
 ) -> DataFrame:
     """Save the baseline summary and show it as the dashboard reads it back."""
     outputs = VersionedFolder(spark, output_dir)
-    save_summary(Store(spark, data_dir), cohort, outputs)
+    save_summary(Store(spark, data_dir), AnalysisPlan(cohort=cohort), outputs)
     return summary_panel(outputs)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.functions.fields import quoted_list
+from cellcohort.functions.quoting import quoted_list
 from cellcohort.functions.populations import HAS_ALL_POPULATIONS
 from cellcohort.model import DEFAULT_COHORT, IS_BASELINE, IS_RESPONDER, POPULATIONS, Cohort
 from cellcohort.operators.bootstrap import bootstrap_median_gap

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.model import DEFAULT_COHORT, IS_ASSESSED, TIME, Cohort, Table
+from cellcohort.functions.arithmetic import rounded_share, share
+from cellcohort.model import CELL_COUNTS, DEFAULT_COHORT, IS_ASSESSED, TIME, Cohort, Table
+from cellcohort.operators.ordering import over
 from cellcohort.operators.reshape import unpivot_shares
-from cellcohort.plans.cohorts import cohort_samples, sample_counts
+from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.runtime import checkpoint
-from cellcohort.sources.reports import csv_writer
+from cellcohort.sources.reports import csv_writer, read_saved_csv
 from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder, Writer
 
+FREQUENCY_FILE = "sample_frequencies.csv"
 FREQUENCIES = Table(
     "frequencies",
     "sample string, total_count bigint, population string, count bigint, percentage double",
@@ -19,9 +22,17 @@ FREQUENCIES = Table(
 )
 
 
-def frequency_rows(counts: DataFrame, *, rounded: bool = True) -> DataFrame:
+def frequency_rows(counts: DataFrame) -> DataFrame:
     """The rows of the frequency table for a frame with one row of counts per sample."""
-    return unpivot_shares(counts, rounded=rounded).selectExpr(*FREQUENCIES.columns)
+    return unpivot_shares(counts, rounded=True).selectExpr(*FREQUENCIES.columns)
+
+
+def frequency_table(cell_counts: DataFrame, *, rounded: bool = True) -> DataFrame:
+    """The same for one row per count, whichever populations occur. A window holds one sample."""
+    percentage = rounded_share("count") if rounded else share("count")
+    total = f"sum(count) {over(['sample_id'])} AS total_count"
+    totals = cell_counts.selectExpr("sample_id AS sample", total, "population", "count")
+    return totals.selectExpr("*", f"{percentage} AS percentage")
 
 
 def cohort_frequency_rows(samples: DataFrame) -> DataFrame:
@@ -39,10 +50,11 @@ def cohort_frequency_rows(samples: DataFrame) -> DataFrame:
     )
 
 
-def sample_frequency_output(counts: DataFrame) -> dict[str, Writer]:
-    """The frequency table as CSV, sorted by sample and population."""
-    # Unpivoting emits populations in name order, so it is enough to sort the samples.
-    return {"sample_frequencies.csv": csv_writer(frequency_rows(counts.orderBy("sample")))}
+def sample_frequency_output(study: Store) -> dict[str, Writer]:
+    """The frequency table as CSV, sorted by sample and population. It takes one shuffle."""
+    ranges = study.read(CELL_COUNTS).repartitionByRange("sample_id")
+    table = frequency_table(ranges).sortWithinPartitions(*FREQUENCIES.key)
+    return {FREQUENCY_FILE: csv_writer(table)}
 
 
 def cohort_frequency_output(rows: DataFrame) -> dict[str, Writer]:
@@ -57,9 +69,9 @@ def sample_frequencies(
 
     Percentages are rounded half up to four places and are null when the total is zero.
     """
-    counts = sample_counts(Store(spark, data_dir))
-    VersionedFolder(spark, output_dir).commit(sample_frequency_output(counts))
-    return frequency_rows(counts)
+    outputs = VersionedFolder(spark, output_dir)
+    outputs.commit(sample_frequency_output(Store(spark, data_dir)))
+    return read_saved_csv(outputs, FREQUENCY_FILE, FREQUENCIES.schema)
 
 
 def cohort_frequencies(

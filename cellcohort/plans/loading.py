@@ -13,9 +13,12 @@ from cellcohort.functions.fields import (
     broken_rule,
     first_fault,
     named_fields,
+    number_columns,
+    sheet_fields,
     text_or_null,
     typed_valid_fields,
 )
+from cellcohort.functions.quoting import identifier
 from cellcohort.model import (
     CELL_COUNTS,
     EVERYONE,
@@ -27,48 +30,84 @@ from cellcohort.model import (
     SUBJECT_ATTRIBUTES,
     SUBJECTS,
     TIME,
+    Table,
 )
 from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import fits_broadcast
-from cellcohort.operators.reshape import normalise
+from cellcohort.operators.reshape import OTHER_COUNTS, normalise
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.runtime import checkpoint, staged
 from cellcohort.sources.reports import csv_writer
-from cellcohort.sources.sheets import read_sheet
+from cellcohort.sources.sheets import EXPORTED_SHEET, read_sheet
 from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder
 
-EXPORTED_SHEET = "sheet_rows.csv"
+Tables = dict[Table, DataFrame]
+
 RULES = "array('not_null', 'integer', 'domain', 'non_negative')"
+# A number with a point, a leading zero or a needless sign does not read back as it was typed.
+UNUSUAL_SPELLING = r"\.|-0|(?<![0-9])0[0-9]"
+
+
+def checked(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
+    """Validate and type each row: ``row_id``, ``is_valid``, the fields and their ``spelling``.
+
+    ``spelling`` keeps the delivered text of the converted fields, where converting loses it.
+    """
+    numbers = ", ".join(number_columns(fields))
+    is_plain = f"is_valid AND concat_ws(' ', {numbers}) NOT RLIKE r'{UNUSUAL_SPELLING}'"
+    spelling = f"struct(response, if({is_plain}, NULL, array({numbers})) AS numbers) AS spelling"
+    return sheet.selectExpr("*", f"{all_valid(fields)} AS is_valid").selectExpr(
+        "row_id", "is_valid", spelling, *typed_valid_fields(fields)
+    )
 
 
 @contextmanager
-def triaged(sheet: DataFrame) -> Iterator[DataFrame]:
-    """The sheet with ``is_accepted``, true on each sample's first valid row, cheap to read often.
+def triaged(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> Iterator[DataFrame]:
+    """The checked sheet with ``is_accepted``, true on each sample's first valid row.
 
-    Only ids are shuffled to decide. If few rows are set aside, each reader looks them up in a
-    broadcast while it scans its own columns. Otherwise the sheet is joined to them once and staged.
+    The sheet is read once and staged, sorted by sample. If few samples repeat, each reader looks
+    them up in a broadcast. Otherwise the rows are joined to them in one shuffle and staged again.
     """
-    firsts = aggregate(sheet.where(all_valid()), ["sample"], "min(row_id) AS row_id")
-    others = sheet.join(firsts, "row_id", "left_anti")
-    # The alias makes the id a new column, which Spark can tell from the sheet's in the join below.
-    set_aside = checkpoint(others.selectExpr("row_id AS row_id", "false AS is_accepted"))
-    are_few = fits_broadcast(set_aside.count())
-    rows = sheet.join(F.broadcast(set_aside) if are_few else set_aside, "row_id", "left")
-    rows = rows.fillna({"is_accepted": True})
-    with nullcontext(rows) if are_few else staged(rows) as readable:
-        yield readable
-
-
-def accepted(rows: DataFrame) -> DataFrame:
+    with staged(checked(sheet, fields).sortWithinPartitions("sample")) as rows:
+        samples = aggregate(
+            rows.where("is_valid"), ["sample"], "min(row_id) AS first_row", "count(*) AS n"
+        )
+        # The alias makes the id a new column, which Spark can tell from the sheet's in the join.
+        repeated = checkpoint(samples.where("n > 1").selectExpr("sample AS sample", "first_row"))
+        are_few = fits_broadcast(repeated.count())
+        decided = rows.join(F.broadcast(repeated) if are_few else repeated, "sample", "left")
+        decided = decided.selectExpr(
+            "* EXCEPT (first_row)", "is_valid AND nvl(row_id = first_row, true) AS is_accepted"
+        )
+        with nullcontext(decided) if are_few else staged(decided) as readable:
+            yield readable
+
+
+def accepted(rows: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
     """The accepted rows, typed."""
-    return rows.where("is_accepted").selectExpr("row_id", *typed_valid_fields())
+    return rows.where("is_accepted").selectExpr("row_id", *map(identifier, fields))
 
 
-def rejected(rows: DataFrame) -> DataFrame:
+def rejected(rows: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
     """The other rows as they were delivered, with the ``reason`` for setting each aside."""
-    reason = f"if({all_valid()}, 'sample:repeated', {first_fault()}) AS reason"
-    return rows.where("NOT is_accepted").selectExpr("row_id", reason, *SHEET_FIELDS)
+    restored = {identifier("response"): "spelling.response"} | {
+        column: f"nvl2(spelling.numbers, spelling.numbers[{place}], string({column}))"
+        for place, column in enumerate(number_columns(fields))
+    }
+    texts = (f"{restored.get(column, column)} AS {column}" for column in map(identifier, fields))
+    reason = f"if(is_valid, 'sample:repeated', {first_fault(fields)}) AS reason"
+    delivered = rows.where("NOT is_accepted").selectExpr("row_id", "is_valid", *texts)
+    return delivered.selectExpr("row_id", reason, *map(identifier, fields))
+
+
+def sheet_tables(rows: DataFrame, populations: Sequence[str]) -> tuple[Tables, Tables]:
+    """The four tables of a study that triaged rows give, and apart from them the quarantine."""
+    fields = sheet_fields(populations)
+    texts = ", ".join(f"{identifier(field)} string" for field in fields)
+    quarantine = Table(QUARANTINED_ROWS.name, f"row_id bigint, reason string, {texts}")
+    tables = normalise(accepted(rows, fields), populations=populations)
+    return tables, {quarantine: rejected(rows, fields)}
 
 
 def field_violations(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
@@ -82,22 +121,33 @@ def field_violations(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) ->
     )
 
 
-def load_sheet(sheet: DataFrame, store: Store, tag: str = "load") -> None:
+def load_sheet(
+    sheet: DataFrame, store: Store, tag: str = "load", populations: Sequence[str] = POPULATIONS
+) -> None:
     """Replace the store's four tables and its quarantine with the contents of a sheet."""
-    with triaged(sheet) as rows:
-        tables = normalise(accepted(rows)) | {QUARANTINED_ROWS: rejected(rows)}
-        store.commit(replace=tables, tag=tag)
-
-
-def load_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    with triaged(sheet, sheet_fields(populations)) as rows:
+        tables, quarantine = sheet_tables(rows, populations)
+        outputs = tables | quarantine | store.panel_change(populations)
+        store.commit(replace=outputs, tag=tag, presorted=[SAMPLES, CELL_COUNTS])
+
+
+def load_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    populations: Sequence[str] = POPULATIONS,
+) -> DataFrame:
     """Load a wide sheet into project, subject, sample and cell-count tables.
 
     Each sample's first valid row is kept, and a subject's attributes come from their first kept
     row. Invalid and repeated rows go to ``quarantined_rows`` with a reason instead of stopping the
-    load. Returns the written tables joined, one row per sample and population.
+    load. The sheet needs a column for each of the ``populations``. Returns the written tables
+    joined, one row per sample and population.
     """
     store = Store(spark, output_dir)
-    load_sheet(read_sheet(spark, data_dir), store)
+    sheet = read_sheet(spark, data_dir, sheet_fields(populations))
+    load_sheet(sheet, store, populations=populations)
     subjects = store.read(SUBJECTS).join(store.read(PROJECTS), "project_id", "left_semi")
     # Counts compress so well that the planner would take the longest table for the smallest.
     return (
@@ -120,7 +170,8 @@ def validate_before_reload(
     violations = checkpoint(constraint_violations(sheet))
     if violations.isEmpty():
         tables = normalise(sheet.selectExpr("row_id", *typed_valid_fields()))
-        Store(spark, output_dir).commit(replace=tables, tag="load")
+        store = Store(spark, output_dir)
+        store.commit(replace=tables | store.panel_change(POPULATIONS), tag="load")
     return violations
 
 
@@ -167,7 +218,11 @@ def export_wide_sheet(
     """Write the stored study as a CSV sheet that ``load_study`` and other tools can read.
 
     There is one row per sample that has counts. A population that was not counted stays empty.
+    The file is ``exported_sheet.csv``, so it never takes the place of a delivered sheet.
     """
-    sheet = cohort_samples(Store(spark, data_dir), EVERYONE).selectExpr(*SHEET_FIELDS)
+    study = Store(spark, data_dir)
+    others = [name for name in study.populations() if name not in POPULATIONS]
+    counts = (f"{OTHER_COUNTS}[{i}].count AS {identifier(name)}" for i, name in enumerate(others))
+    sheet = checkpoint(cohort_samples(study, EVERYONE).selectExpr(*SHEET_FIELDS, *counts))
     VersionedFolder(spark, output_dir).commit({EXPORTED_SHEET: csv_writer(sheet)})
     return sheet

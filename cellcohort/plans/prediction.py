@@ -26,7 +26,7 @@ from cellcohort.operators.neighbours import nearest_neighbours
 from cellcohort.operators.ordering import number_rows
 from cellcohort.operators.rank_tests import rank_sums, two_arm_distribution
 from cellcohort.plans.cohorts import baseline_profiles
-from cellcohort.runtime import checkpoint, small_frame
+from cellcohort.runtime import checkpoint, fresh_folder, small_frame
 from cellcohort.sources.store import Store
 
 # Shares sum to 100, so the last one is left out and the others are read against it.
@@ -148,19 +148,27 @@ def _fold_scores(scored: DataFrame) -> DataFrame:
 
 
 def score_new_subjects(
-    spark: SparkSession, data_dir: str, *, model_dir: str, cohort: Cohort = DEFAULT_COHORT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    cohort: Cohort = DEFAULT_COHORT,
 ) -> DataFrame:
     """Score the subjects awaiting assessment with the models that ``predict_response`` saved.
 
-    The probability is the mean over the folds' models.
+    Without ``model_dir``, models are first trained and saved in the shared folder. The probability
+    is the mean over the folds' models, so it also serves projects that came later. It is null if
+    no model could be trained because one of the responses never occurred.
     """
-    models = Store(spark, model_dir).read(RESPONSE_MODELS).collect()
-    if not models:
-        raise ValueError(f"The table of models in {model_dir} is empty.")
+    if model_dir is None:
+        model_dir = fresh_folder(spark, "models")
+        predict_response(spark, data_dir, model_dir, cohort=cohort)
+    models = sorted(Store(spark, model_dir).read(RESPONSE_MODELS).collect())
     votes = (probability(log_odds(double_array(m.coefficients), m.terms[1:])) for m in models)
+    mean = f"({' + '.join(votes)}) / {len(models)}" if models else "double(NULL)"
     return (
         baseline_profiles(Store(spark, data_dir), cohort)
         .where("response IS NULL")
         .selectExpr("subject", "project", *_predictor_columns())
-        .selectExpr("subject", "project", f"({' + '.join(votes)}) / {len(models)} AS probability")
+        .selectExpr("subject", "project", f"{mean} AS probability")
     )

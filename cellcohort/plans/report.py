@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Sequence
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.model import DEFAULT_COHORT, STUDY_TABLES, Cohort
-from cellcohort.operators.reshape import unpivot_shares
+from cellcohort.functions.arithmetic import double
+from cellcohort.functions.fields import sheet_fields
+from cellcohort.functions.quoting import literal
+from cellcohort.model import (
+    BASELINE_DAY,
+    DEFAULT_COHORT,
+    FALSE_DISCOVERY_RATE,
+    MALE_RESPONDERS,
+    POPULATIONS,
+    PRIMARY_PLAN,
+    STUDY_TABLES,
+    TIME,
+    AnalysisPlan,
+    Cohort,
+    Subgroup,
+)
+from cellcohort.operators.grouping import aggregate
+from cellcohort.operators.reshape import unpivot_counts, unpivot_shares
 from cellcohort.plans.baseline import (
     FORMATTED_MEAN,
     baseline_output,
@@ -15,41 +36,61 @@ from cellcohort.plans.baseline import (
     summary_outputs,
 )
 from cellcohort.plans.boxes import box_output
-from cellcohort.plans.cohorts import cohort_samples, compared, sample_counts
-from cellcohort.plans.comparison import read_significance, response_arms, significance_output
-from cellcohort.plans.dashboard import HEADLINE
+from cellcohort.plans.cohorts import cohort_samples, compared
+from cellcohort.plans.comparison import (
+    compare_arms,
+    read_significance,
+    response_arms,
+    significance_output,
+)
+from cellcohort.plans.dashboard import HEADLINE, saved_tests
 from cellcohort.plans.frequencies import (
     cohort_frequency_output,
     cohort_frequency_rows,
     sample_frequency_output,
 )
 from cellcohort.plans.loading import load_sheet
-from cellcohort.runtime import checkpoint, run_together, staged
+from cellcohort.runtime import checkpoint, run_together, small_frame, staged
+from cellcohort.sources.reports import csv_writer, read_saved_csv
 from cellcohort.sources.sheets import read_sheet, sheet_fingerprint
 from cellcohort.sources.store import Store
-from cellcohort.sources.versions import VersionedFolder
+from cellcohort.sources.versions import VersionedFolder, Writer
+
+STANDARD_PLANS = (
+    PRIMARY_PLAN,
+    AnalysisPlan("secondary", Cohort("renal cancer"), 0.001, 7, Subgroup("F", "no")),
+)
+FINDINGS_FILE = "plan_findings.csv"
+FINDINGS_SCHEMA = (
+    "plan string, population string, p_value_fdr_bh double, significant boolean,"
+    " n_subgroup bigint, mean_count double"
+)
 
 
-def write_report(study: Store, outputs: VersionedFolder, cohort: Cohort = DEFAULT_COHORT) -> None:
+def write_report(study: Store, outputs: VersionedFolder, plan: AnalysisPlan = PRIMARY_PLAN) -> None:
     """Publish all nine outputs together. The cohort is joined once and its shares sorted once."""
-    with staged(cohort_samples(study, cohort)) as samples:
-        baseline = baseline_rows(samples)
-        arms, summary = run_together(
-            study.spark,
-            [
-                lambda: response_arms(unpivot_shares(compared(samples))),
-                lambda: checkpoint(summarise(baseline)),
-            ],
-        )
-        outputs.commit(
-            sample_frequency_output(sample_counts(study))
-            | cohort_frequency_output(cohort_frequency_rows(samples))
-            | significance_output(arms)
-            | box_output(arms)
-            | baseline_output(baseline)
-            | summary_outputs(summary, cohort),
-            tag="report",
-        )
+    with staged(cohort_samples(study, plan.cohort)) as samples:
+        _, writers = _cohort_outputs(samples, plan)
+        outputs.commit(sample_frequency_output(study) | writers, tag="report")
+
+
+def _cohort_outputs(samples: DataFrame, plan: AnalysisPlan) -> tuple[DataFrame, dict[str, Writer]]:
+    """The two arms' distribution of shares, and the outputs that depend on the plan."""
+    baseline = baseline_rows(samples, plan.baseline_day)
+    arms, summary = run_together(
+        samples.sparkSession,
+        [
+            lambda: response_arms(unpivot_shares(compared(samples))),
+            lambda: checkpoint(summarise(baseline, plan.subgroup)),
+        ],
+    )
+    return arms, (
+        cohort_frequency_output(cohort_frequency_rows(samples))
+        | significance_output(arms, plan.alpha)
+        | box_output(arms)
+        | baseline_output(baseline)
+        | summary_outputs(summary, plan)
+    )
 
 
 def analysis_report(
@@ -58,25 +99,80 @@ def analysis_report(
     output_dir: str | None = None,
     *,
     cohort: Cohort = DEFAULT_COHORT,
+    alpha: float = FALSE_DISCOVERY_RATE,
+    baseline_day: int = BASELINE_DAY,
+    subgroup: Subgroup = MALE_RESPONDERS,
 ) -> DataFrame:
     """Write every result of the analysis from the stored study, and report the two headlines.
 
-    They are the populations that differ significantly by response, and male responders' mean
-    B-cell count at baseline.
+    They are the populations that differ significantly by response, and the subgroup's mean B-cell
+    count at baseline.
     """
     outputs = VersionedFolder(spark, output_dir)
-    write_report(Store(spark, data_dir), outputs, cohort)
-    headline = read_significance(outputs).selectExpr(f"{HEADLINE} AS significant_populations")
+    plan = AnalysisPlan(cohort=cohort, alpha=alpha, baseline_day=baseline_day, subgroup=subgroup)
+    write_report(Store(spark, data_dir), outputs, plan)
+    headline = saved_tests(outputs, alpha).selectExpr(f"{HEADLINE} AS significant_populations")
     mean = read_summary(outputs).selectExpr(FORMATTED_MEAN)
     return headline.withColumn("avg_b_cell", mean.scalar())
 
 
+def run_analysis_plans(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    plans: Sequence[AnalysisPlan] = STANDARD_PLANS,
+) -> DataFrame:
+    """Write the cohort's report for each analysis plan, in a subfolder with the plan's name.
+
+    Each report holds its settings as ``plan.json``. Returns, per plan and population, the adjusted
+    p-value, whether it reaches the plan's level, and the subgroup's mean count at baseline.
+    """
+    names = [plan.name for plan in plans]
+    if len(set(names)) < len(names) or not all(re.fullmatch(r"\w[\w .-]*", n) for n in names):
+        raise ValueError(f"Plans need distinct names that can name folders, not {names}.")
+    study, root = Store(spark, data_dir), VersionedFolder(spark, output_dir).root
+    findings = small_frame(spark, [], FINDINGS_SCHEMA)
+    for plan in plans:
+        outputs = VersionedFolder(spark, f"{root}/{plan.name}")
+        settings = small_frame(spark, [(json.dumps(asdict(plan)),)], "value string")
+        with staged(cohort_samples(study, plan.cohort)) as samples:
+            arms, writers = _cohort_outputs(samples, plan)
+            writers[FINDINGS_FILE] = csv_writer(_findings(samples, arms, plan))
+            outputs.commit(writers | {"plan.json": settings.coalesce(1).write.text}, tag="report")
+        findings = findings.union(read_saved_csv(outputs, FINDINGS_FILE, FINDINGS_SCHEMA))
+    return findings
+
+
+def _findings(samples: DataFrame, arms: DataFrame, plan: AnalysisPlan) -> DataFrame:
+    labels = asdict(plan.subgroup) | {TIME: plan.baseline_day}
+    belongs = " AND ".join(f"{column} = {literal(label)}" for column, label in labels.items())
+    means = aggregate(
+        unpivot_counts(samples),
+        ["population"],
+        f"count_if({belongs}) AS n_subgroup",
+        f"avg(count) FILTER (WHERE {belongs}) AS mean_count",
+    )
+    return means.join(compare_arms(arms), "population", "left").selectExpr(
+        f"{literal(plan.name)} AS plan",
+        "population",
+        "p_value_fdr_bh",
+        f"nvl(p_value_fdr_bh <= {double(plan.alpha)}, false) AS significant",
+        "n_subgroup",
+        "mean_count",
+    )
+
+
 def load_and_analyse(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
+    populations: Sequence[str] = POPULATIONS,
     cohort: Cohort = DEFAULT_COHORT,
+    alpha: float = FALSE_DISCOVERY_RATE,
+    baseline_day: int = BASELINE_DAY,
+    subgroup: Subgroup = MALE_RESPONDERS,
 ) -> DataFrame:
     """Load the raw sheet, then write the whole report from the loaded tables.
 
@@ -86,9 +182,10 @@ def load_and_analyse(
     """
     study = Store(spark, output_dir)
     tag = f"load_{sheet_fingerprint(spark, data_dir)}"
-    if any(study.last_tag(table) != tag for table in STUDY_TABLES):
-        load_sheet(read_sheet(spark, data_dir), study, tag)
-    write_report(study, study.folder, cohort)
-    return read_significance(study.folder).selectExpr(
+    if any(study.last_tag(t) != tag for t in STUDY_TABLES) or study.panel_change(populations):
+        load_sheet(read_sheet(spark, data_dir, sheet_fields(populations)), study, tag, populations)
+    plan = AnalysisPlan(cohort=cohort, alpha=alpha, baseline_day=baseline_day, subgroup=subgroup)
+    write_report(study, study.folder, plan)
+    return read_significance(study.folder, alpha).selectExpr(
         "population", "n_responders", "n_nonresponders", "mannwhitney_u", "p_value"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cellcohort.operators.rank_tests_sql import mann_whitney
 from cellcohort.plans.baseline_sql import BASELINE
 from cellcohort.plans.cohorts_sql import STUDY
 from cellcohort.plans.comparison_sql import POOLED_TESTS
@@ -18,3 +19,18 @@ samples AS (FROM new_samples),
 cell_counts AS (FROM new_counts),
 {STUDY}, {POOLED_TESTS}
 SELECT population, n_responders, n_nonresponders, mannwhitney_u, p_value FROM tests"""
+
+PLAN_FINDINGS_SQL = f"""WITH {STUDY},
+plans(plan, condition, treatment, sample_type, alpha, baseline_day, its_sex, its_response) AS (
+    VALUES ('primary', 'melanoma', 'miraclib', 'PBMC', 0.05, 0, 'M', 'yes'),
+        ('secondary', 'renal cancer', 'miraclib', 'PBMC', 0.001, 7, 'F', 'no')
+),
+planned AS (
+    SELECT *, t = baseline_day AND sex = its_sex AND response = its_response AS in_subgroup
+    FROM linked JOIN plans USING (condition, treatment, sample_type)
+),
+arms AS (FROM planned WHERE response IS NOT NULL AND total_count > 0),
+{mann_whitney("arms", "plan, population", family="plan")}
+SELECT plan, population, p_value_fdr_bh, coalesce(p_value_fdr_bh <= alpha, false) AS significant,
+    count(*) FILTER (in_subgroup) AS n_subgroup, avg(count) FILTER (in_subgroup) AS mean_count
+FROM planned LEFT JOIN tests USING (plan, population) GROUP BY ALL"""

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.functions.fields import quoted_list
+from cellcohort.functions.quoting import quoted_list
 from cellcohort.functions.populations import for_each_population, population_rows
 from cellcohort.model import (
     CELL_COUNTS,
@@ -33,7 +33,6 @@ from cellcohort.runtime import checkpoint
 from cellcohort.sources.store import Store
 
 PARENTS = {SUBJECTS: PROJECTS, SAMPLES: SUBJECTS, CELL_COUNTS: SAMPLES}
-STORED_DOMAINS = DOMAINS | {"population": POPULATIONS}
 PADDING = " \N{NO-BREAK SPACE}"
 
 
@@ -63,7 +62,8 @@ def stored_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     analysing them. A repeated key counts once for each row beyond the first.
     """
     study = Store(spark, data_dir)
-    findings = [_table_findings(study.read(table), table) for table in STUDY_TABLES]
+    domains = DOMAINS | {"population": study.populations()}
+    findings = [_table_findings(study.read(table), table, domains) for table in STUDY_TABLES]
     findings += [
         _orphans(study, child).selectExpr(
             f"'{child.name}'", "'foreign_key'", f"'{parent.key[0]}'", "count(*)"
@@ -73,13 +73,13 @@ def stored_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, findings)
 
 
-def _table_findings(rows: DataFrame, table: Table) -> DataFrame:
+def _table_findings(rows: DataFrame, table: Table, domains: dict) -> DataFrame:
     """Check all the constraints that a table has on its own, in one pass grouped by its key."""
     broken_when = {}
     for column in table.columns:
         if column not in OPTIONAL_FIELDS:
             broken_when["not_null", column] = f"{column} IS NULL"
-        if allowed := STORED_DOMAINS.get(column):
+        if allowed := domains.get(column):
             broken_when["domain", column] = f"{column} NOT IN ({quoted_list(allowed)})"
         if column == "count":
             broken_when["non_negative", column] = "count < 0"

@@ -7,16 +7,17 @@ visible together, so one that stops midway can simply be run again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellcohort.functions.arithmetic import rounded_share
-from cellcohort.functions.fields import all_valid, reading_fault, typed_valid_fields
+from cellcohort.functions.fields import all_valid, reading_fault, sheet_fields, typed_valid_fields
 from cellcohort.model import (
     CELL_COUNTS,
     COUNT_READINGS,
     POPULATIONS,
     PROJECTS,
-    QUARANTINED_ROWS,
     SAMPLES,
     STUDY_TABLES,
     SUBJECTS,
@@ -25,14 +26,12 @@ from cellcohort.model import (
 )
 from cellcohort.operators.grouping import aggregate, first_per_key
 from cellcohort.operators.joins import join_skewed, look_up
-from cellcohort.operators.ordering import over
-from cellcohort.operators.reshape import normalise
 from cellcohort.plans.cohorts import read_named, sample_counts
-from cellcohort.plans.frequencies import FREQUENCIES, frequency_rows
-from cellcohort.plans.loading import accepted, rejected, triaged
+from cellcohort.plans.frequencies import FREQUENCIES, frequency_table
+from cellcohort.plans.loading import sheet_tables, triaged
 from cellcohort.runtime import staged
 from cellcohort.sources.sheets import read_sheet
-from cellcohort.sources.store import Store
+from cellcohort.sources.store import REMOVED, Store
 
 # What the latest run of each job did.
 MERGED_SAMPLES = Table("merged_samples", "sample_id string, action string", ("sample_id",))
@@ -48,6 +47,7 @@ REFRESHED_FREQUENCIES = Table(
 QUARANTINED_READINGS = Table("quarantined_readings", f"{COUNT_READINGS.schema}, reason string")
 
 SAMPLE_FIELDS = ("subject", "sample_type", TIME, *POPULATIONS)
+REFRESH_TAG = "refresh_"
 
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +73,14 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sheet(sheet: DataFrame, store: Store) -> None:
     """Upsert a sheet's samples and counts, and add the subjects and projects that are new."""
-    with triaged(sheet) as rows:
-        tables = normalise(accepted(rows))
+    populations = store.populations()
+    with triaged(sheet, sheet_fields(populations)) as rows:
+        tables, quarantine = sheet_tables(rows, populations)
         for table in (PROJECTS, SUBJECTS):
             tables[table] = tables[table].join(store.read(table), list(table.key), "left_anti")
         stored = store.read(SAMPLES).selectExpr("sample_id", "'replaced' AS action")
         merged = tables[SAMPLES].join(stored, "sample_id", "left").fillna({"action": "inserted"})
-        store.commit(
-            upsert=tables,
-            replace={MERGED_SAMPLES: merged, QUARANTINED_ROWS: rejected(rows)},
-            tag="merge",
-        )
+        store.commit(upsert=tables, replace=quarantine | {MERGED_SAMPLES: merged}, tag="merge")
 
 
 def merge_sheet_into_store(
@@ -94,9 +91,10 @@ def merge_sheet_into_store(
     A sample's first valid row inserts or replaces it and its counts. Stored subjects never change.
     Returns every sample of the merged study with what the merge did to it.
     """
-    sheet = read_sheet(spark, data_dir)
-    store = Store(spark, output_dir)
-    store.seed(Store(spark, data_dir), STUDY_TABLES)
+    source, store = Store(spark, data_dir), Store(spark, output_dir)
+    populations = _holder(CELL_COUNTS, store, source).populations()
+    sheet = read_sheet(spark, data_dir, sheet_fields(populations))
+    store.seed(source, STUDY_TABLES)
     merge_sheet(sheet, store)
 
     totals = aggregate(store.read(CELL_COUNTS), ["sample_id"], "sum(count) AS total_count")
@@ -110,28 +108,39 @@ def merge_sheet_into_store(
     )
 
 
-def unusable_readings(source: Store) -> DataFrame:
+def _holder(table: Table, store: Store, source: Store) -> Store:
+    """Where the current rows of ``table`` are: in the output folder, once it has any."""
+    return store if store.has(table) else source
+
+
+def unusable_readings(source: Store, study: Store) -> DataFrame:
     """The distinct readings of the count feed that cannot be applied, each with its ``reason``."""
-    known = source.read(SAMPLES).selectExpr("sample_id", "true AS is_known")
+    known = study.read(SAMPLES).selectExpr("sample_id", "true AS is_known")
+    fault = reading_fault(study.populations())
     readings = join_skewed(source.read(COUNT_READINGS), known, ["sample_id"], "left").selectExpr(
         *COUNT_READINGS.columns,
-        f"coalesce({reading_fault()}, if(is_known, NULL, 'unknown_sample')) AS reason",
+        f"coalesce({fault}, if(is_known, NULL, 'unknown_sample')) AS reason",
     )
     return readings.where("reason IS NOT NULL").distinct()
 
 
-def changed_counts(source: Store, cell_counts: DataFrame) -> DataFrame:
-    """Per sample and population, the feed's last usable measurement if it is not what is stored."""
-    winners = aggregate(
-        source.read(COUNT_READINGS).where(f"{reading_fault()} IS NULL"),
+def latest_readings(source: Store, populations: Sequence[str]) -> DataFrame:
+    """Per sample and population, the count of the feed's last usable measurement."""
+    return aggregate(
+        source.read(COUNT_READINGS).where(f"{reading_fault(populations)} IS NULL"),
         CELL_COUNTS.key,
         "max_by(count, struct(measured_at, reading_id)) AS count",
     )
+
+
+def changed_counts(source: Store, cell_counts: DataFrame, study: Store | None = None) -> DataFrame:
+    """The latest readings that differ from ``cell_counts``, for the samples of ``study``."""
+    study = study or source
     stored = cell_counts.selectExpr(*CELL_COUNTS.key, "count AS previous_count")
     return (
-        look_up(winners, stored, CELL_COUNTS.key)
+        look_up(latest_readings(source, study.populations()), stored, CELL_COUNTS.key)
         .where("count IS DISTINCT FROM previous_count")
-        .join(source.read(SAMPLES).select("sample_id"), "sample_id")
+        .join(study.read(SAMPLES).select("sample_id"), "sample_id")
     )
 
 
@@ -145,12 +154,10 @@ def upsert_count_readings(
     """
     source, store = Store(spark, data_dir), Store(spark, output_dir)
     store.seed(source, [CELL_COUNTS])
-    with staged(changed_counts(source, store.read(CELL_COUNTS))) as changes:
-        store.commit(
-            upsert={CELL_COUNTS: changes},
-            replace={CHANGED_COUNTS: changes, QUARANTINED_READINGS: unusable_readings(source)},
-            tag="recount",
-        )
+    study = _holder(SAMPLES, store, source)
+    with staged(changed_counts(source, store.read(CELL_COUNTS), study)) as changes:
+        records = {CHANGED_COUNTS: changes, QUARANTINED_READINGS: unusable_readings(source, study)}
+        store.commit(upsert={CELL_COUNTS: changes}, replace=records, tag="recount")
 
     log = store.read(CHANGED_COUNTS).selectExpr(
         *CELL_COUNTS.key, "previous_count", "nvl2(previous_count, 'updated', 'inserted') AS action"
@@ -169,40 +176,44 @@ def upsert_count_readings(
 def refresh_frequencies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a saved frequency table current by recomputing only the samples that were recounted.
+    """Keep a saved frequency table equal to that of the stored counts with the feed applied.
 
-    One changed count moves all of its sample's shares. Returns those samples' rows with their
-    shares before and after.
+    The table remembers which version of the counts it reflects, and only the samples that were
+    recounted or have changed since then are recomputed. One changed count moves all of its sample's
+    shares. Returns the recounted samples' rows, with their shares before and after the feed.
     """
     source, store = Store(spark, data_dir), Store(spark, output_dir)
-    if not store.has(FREQUENCIES):
-        store.commit(replace={FREQUENCIES: frequency_rows(sample_counts(source))}, tag="seed")
-
-    saved = store.read(FREQUENCIES).withColumnRenamed("sample", "sample_id")
-    with (
-        staged(changed_counts(source, saved)) as changes,
-        staged(_recomputed(saved, changes)) as touched,
-    ):
-        store.commit(
-            upsert={FREQUENCIES: touched}, replace={REFRESHED_FREQUENCIES: touched}, tag="refresh"
-        )
+    study = _holder(CELL_COUNTS, store, source)
+    counts, tag = study.read(CELL_COUNTS), REFRESH_TAG + study.version(CELL_COUNTS)
+    outdated = _outdated_samples(store, study)
+    if outdated is None:
+        store.commit(replace={FREQUENCIES: frequency_table(counts)}, tag=tag)
+        outdated = counts.select("sample_id").limit(0)
+
+    with staged(changed_counts(source, counts, _holder(SAMPLES, store, source))) as changes:
+        due = outdated.union(changes.select("sample_id"))
+        with staged(counts.join(due, "sample_id", "left_semi")) as before:
+            unchanged = before.join(changes, list(CELL_COUNTS.key), "left_anti")
+            after = frequency_table(unchanged.unionByName(changes.select(*CELL_COUNTS.columns)))
+            saved = store.read(FREQUENCIES).join(due.toDF("sample"), "sample", "left_semi")
+            gone = saved.join(after, list(FREQUENCIES.key), "left_anti")
+            upserts = after.withColumn(REMOVED, F.lit(False)).unionByName(
+                gone.withColumn(REMOVED, F.lit(True))
+            )
+            previous = frequency_table(before).selectExpr(
+                *FREQUENCIES.key, "percentage AS previous_percentage"
+            )
+            recounted = after.join(changes.selectExpr("sample_id AS sample"), "sample", "left_semi")
+            report = recounted.join(previous, list(FREQUENCIES.key), "left")
+            store.commit({REFRESHED_FREQUENCIES: report}, upsert={FREQUENCIES: upserts}, tag=tag)
     return store.read(REFRESHED_FREQUENCIES)
 
 
-def _recomputed(saved: DataFrame, changes: DataFrame) -> DataFrame:
-    """All the rows of the samples that have a changed count. A window holds one sample's five."""
-    before = saved.join(changes, "sample_id", "left_semi").selectExpr(
-        *CELL_COUNTS.key, "count AS saved_count", "percentage AS previous_percentage"
-    )
-    count = "nvl(count, saved_count)"
-    return (
-        before.join(changes, list(CELL_COUNTS.key), "full")
-        .selectExpr(
-            "sample_id AS sample",
-            "population",
-            f"sum({count}) {over(['sample_id'])} AS total_count",
-            f"{count} AS count",
-            "previous_percentage",
-        )
-        .selectExpr("*", f"{rounded_share('count')} AS percentage")
-    )
+def _outdated_samples(store: Store, study: Store) -> DataFrame | None:
+    """The samples whose saved frequencies may differ from their stored counts; ``None`` for any."""
+    reflected = (store.last_tag(FREQUENCIES) or "").removeprefix(REFRESH_TAG)
+    changed = study.changed_since(CELL_COUNTS, reflected)
+    if changed is None:
+        return None
+    recounted = store.read_or_empty(REFRESHED_FREQUENCIES)
+    return changed.select("sample_id").union(recounted.select("sample"))

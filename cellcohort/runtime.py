@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -29,7 +29,9 @@ SESSION_SETTINGS = {
     # Rows are narrow, so by default a hot key would grow to some ten million before it is split.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Late rows always count, so streaming state never expires and belongs on disk.
+}
+# Late rows always count, so streaming state never expires and belongs on disk.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -43,7 +45,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(__package__)
-    return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
+    return builder.config(map=SESSION_SETTINGS | STATE_SETTINGS | (settings or {})).getOrCreate()
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
+    """Apply those of the settings for which the session has no choice of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

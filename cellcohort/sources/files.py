@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,6 +27,26 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for ``scan``. They never enter Python."""
+    spark = scan.sparkSession
+    paths = Column(spark._jvm.org.apache.spark.sql.functions.lit(scan._jdf.inputFiles()))
+    return spark.range(0, 1, 1, 1).select(F.explode(paths).alias("path"))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder at ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at ``path``. It reads no data."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return listing.selectExpr(f"hex(nvl({digest}, 0))").first()[0]
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it already exists."""
     file_system, location = resolve(spark, path)

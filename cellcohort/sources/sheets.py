@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import csv
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellcohort.functions.quoting import identifier
 from cellcohort.model import SHEET_FIELDS, SHEET_ROWS
-from cellcohort.operators.ordering import number_rows
 from cellcohort.sources import files
+from cellcohort.sources.csv_ranges import MalformedSheetError, read_records
 from cellcohort.sources.reports import CSV_OPTIONS
 from cellcohort.sources.store import MissingTableError
 from cellcohort.sources.versions import VersionedFolder
 
+EXPORTED_SHEET = "exported_sheet.csv"
+
 
 class MissingColumnsError(ValueError):
     """A sheet lacks required columns, which ``columns`` lists in sorted order."""
@@ -30,10 +35,10 @@ def require_columns(present: Iterable[str], required: Iterable[str] = SHEET_FIEL
 
 
 def sheet_path(spark: SparkSession, source: str) -> str:
-    """``sheet_rows.parquet`` or ``sheet_rows.csv`` inside ``source``, else ``source`` itself."""
+    """``sheet_rows.parquet`` or ``.csv`` in ``source``, else an export there, else ``source``."""
     folder = VersionedFolder(spark, source)
     names = (f"{SHEET_ROWS.name}.{kind}" for kind in ("parquet", "csv"))
-    if named := next(folder.history(*names), None):
+    if named := next(folder.history(*names), None) or folder.find(EXPORTED_SHEET):
         return named
     kind = ".parquet" if folder.root.endswith(".parquet") else ".csv"
     has_parts = any(kind in name.lower() for name in files.names_in(spark, folder.root))
@@ -44,44 +49,33 @@ def sheet_path(spark: SparkSession, source: str) -> str:
 
 def sheet_fingerprint(spark: SparkSession, source: str) -> str:
     """A digest of the names, sizes and times of the sheet's files. It reads none of their data."""
-    listing = spark.read.load(sheet_path(spark, source), "binaryFile", recursiveFileLookup=True)
-    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+    return files.fingerprint(spark, sheet_path(spark, source))
 
 
-def read_sheet(spark: SparkSession, source: str) -> DataFrame:
+def read_sheet(spark: SparkSession, source: str, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
     """``row_id`` and the sheet fields as text. Columns bind by name and extra ones are ignored.
 
-    ``source`` is a data folder, a ``.parquet`` path, a CSV file or a folder of CSV parts. CSV files
-    are split between tasks unless a field holds a line break; deliver such a sheet in parts.
+    ``source`` is a data folder, a ``.parquet`` path, a CSV file or a folder of CSV parts.
     """
     path = sheet_path(spark, source)
     if not path.endswith(".parquet"):
-        return _read_csv(spark, path)
+        return _read_csv(spark, path, fields)
     sheet = spark.read.parquet(path)
-    require_columns(sheet.columns, ("row_id", *SHEET_FIELDS))
-    types = dict(sheet.dtypes)
-    texts = (f if types[f] == "string" else f"string({f}) AS {f}" for f in SHEET_FIELDS)
+    require_columns(sheet.columns, ("row_id", *fields))
+    texts = (f"string({column}) AS {column}" for column in map(identifier, fields))
     return sheet.selectExpr("bigint(row_id) AS row_id", *texts)
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """Number the records by file name and then by line. All parts must share one header."""
-    has_open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    spans_lines = not spark.read.text(path).where(has_open_quote).isEmpty()
-    options = {"multiLine": spans_lines, **CSV_OPTIONS}
-    # Spark renames headings that differ only in case, so the header is read as a plain record.
-    first_record = spark.read.csv(path, **options).first() or ()
-    header = [(name or "").removeprefix("\N{BYTE ORDER MARK}").strip('"') for name in first_record]
-    require_columns(header)
-
-    records = spark.read.csv(path, header=True, **options)
-    if len(records.inputFiles()) > 1:
-        records = spark.read.csv(path, records.schema, header=True, enforceSchema=False, **options)
-    located = records.selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS line",
-        *(f"`{records.columns[header.index(field)]}` AS {field}" for field in SHEET_FIELDS),
-    )
-    numbered = number_rows(located, [], ["file_path", "file_block_start", "line"])
-    return numbered.selectExpr("position AS row_id", *SHEET_FIELDS)
+    headers, rows = read_records(spark, path)
+    texts = (text for (text,) in headers.distinct().collect())
+    header, *others = {tuple(names) for names in csv.reader(texts)} or [()]
+    if others:
+        raise MalformedSheetError(f"A CSV header does not conform to the others in {path}.")
+    require_columns(header, fields)
+
+    schema = ", ".join(f"c{place} string" for place in range(len(header)))
+    # Through a generator a record is parsed once, however many filters read its fields.
+    parsed = rows.select("row_id", F.inline(F.array(F.from_csv("record", schema, CSV_OPTIONS))))
+    return parsed.selectExpr("row_id", *(f"c{header.index(f)} AS {identifier(f)}" for f in fields))

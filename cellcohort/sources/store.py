@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.model import Table
+from cellcohort.functions.quoting import literal
+from cellcohort.model import PANEL, POPULATIONS, Table
 from cellcohort.runtime import small_frame
-from cellcohort.sources.versions import VersionedFolder, Writer
+from cellcohort.sources import files
+from cellcohort.sources.versions import VersionedFolder, Writer, version_number
 
 REMOVED = "is_removed"
 WHOLE_SUFFIX = ".parquet"
-CHANGES_SUFFIX = ".changes"
+# A change set of one tier replaces the sets of lower tiers that came before it.
+TIER_SUFFIXES = (".changes", *(f".changes{tier}" for tier in range(1, 12)))
 MAX_CHANGE_SETS = 16
+MAX_KEYS_IN_FILTER = 256
 
 
 class MissingTableError(FileNotFoundError):
@@ -24,84 +28,166 @@ class MissingTableError(FileNotFoundError):
 class Store:
     """The tables under ``root``: plain ``<name>.parquet`` paths, or what jobs committed there.
 
-    An upsert writes only the changed rows, and reading applies them to the last whole copy. After
-    ``MAX_CHANGE_SETS`` upserts a table is written whole again, which keeps reads cheap.
+    Files are sorted by key, so that Parquet can skip pages. An upsert writes only the changed rows,
+    and reading applies them to the last whole copy. Every ``MAX_CHANGE_SETS`` change sets are
+    combined into one. A table is written whole again only when the sets being combined are half
+    its size, so the cost of upserts follows their own size. A log is never rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
 
+    def populations(self) -> tuple[str, ...]:
+        """The populations that the study here counts: its saved panel, or else the usual five."""
+        if not self.has(PANEL):
+            return POPULATIONS
+        return tuple(self.read(PANEL).first().populations)
+
+    def panel_change(self, populations: Sequence[str]) -> dict[Table, DataFrame]:
+        """What a commit must replace so that the study here counts these populations."""
+        if tuple(populations) == self.populations():
+            return {}
+        return {PANEL: small_frame(self.spark, [(list(populations),)], PANEL.schema)}
+
     def has(self, table: Table) -> bool:
         """Whether ``table`` can be read from here."""
         return self.folder.find(table.name + WHOLE_SUFFIX) is not None
 
     def last_tag(self, table: Table) -> str | None:
         """The tag of the commit that last changed ``table``, if any did."""
-        return next(self.folder.tags(table.name + WHOLE_SUFFIX, table.name + CHANGES_SUFFIX), None)
+        return next(self.folder.tags(*_file_names(table)), None)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of ``table``."""
         whole, change_sets = self._paths(table)
         rows = self.spark.read.schema(table.schema).parquet(whole)
-        if not change_sets:
-            return rows
-        changes = self.spark.read.schema(f"{table.schema}, {REMOVED} boolean").parquet(*change_sets)
-        if table.key and len(change_sets) > 1:
-            # Version folders sort by number, so the greatest path holds a key's latest change.
-            latest = F.max_by(F.struct(*changes.columns), "_metadata.file_path")
-            changes = changes.groupBy(*table.key).agg(latest.alias("row")).select("row.*")
-        return _apply(table, rows, changes)
+        return _apply(table, rows, self._changes(table, change_sets)) if change_sets else rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The current rows of ``table``, or none if it has not been written yet."""
         return self.read(table) if self.has(table) else small_frame(self.spark, [], table.schema)
 
+    def find(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of ``table`` whose value in the one column of ``wanted`` occurs there.
+
+        A few values become a filter, so that only the pages that may hold them are read. More are
+        joined to the pages between the least and the greatest of them.
+        """
+        (column,) = wanted.columns
+        rows = self.read_or_empty(table)
+        if not self.has(table):
+            return rows
+        values = wanted.dropna().distinct().take(MAX_KEYS_IN_FILTER + 1)
+        if len(values) <= MAX_KEYS_IN_FILTER:
+            # Parquet tests each equality against a page, but only the ends of a long IN list.
+            return rows.where(" OR ".join(f"{column} = {literal(v)}" for (v,) in values) or "false")
+        least, greatest = wanted.selectExpr(f"min({column})", f"max({column})").first()
+        within = rows.where(rows[column].between(least, greatest))
+        return within.join(wanted, column, "left_semi").select(*table.columns)
+
+    def size(self, table: Table) -> int:
+        """The bytes of the files that make up ``table``."""
+        whole, change_sets = self._paths(table)
+        return sum(files.size(self.spark, path) for path in (whole, *change_sets))
+
+    def version(self, table: Table) -> str:
+        """A word that changes whenever ``table`` does. It reads no data."""
+        whole, change_sets = self._paths(table)
+        newest = max(map(version_number, change_sets), default=0)
+        return f"{files.fingerprint(self.spark, whole)}_{newest}"
+
+    def changed_since(self, table: Table, version: str) -> DataFrame | None:
+        """At least the keys that changed after ``version``; ``None`` if the table was replaced."""
+        whole, change_sets = self._paths(table)
+        fingerprint, _, seen = version.partition("_")
+        if fingerprint != files.fingerprint(self.spark, whole):
+            return None
+        later = [path for path in change_sets if version_number(path) > int(seen)]
+        return self.spark.read.schema(table.schema).parquet(*later).select(*table.key)
+
     def commit(
         self,
         replace: Mapping[Table, DataFrame] | None = None,
         upsert: Mapping[Table, DataFrame] | None = None,
         tag: str = "run",
+        presorted: Iterable[Table] = (),
     ) -> None:
         """Replace some tables and upsert into others, all or nothing.
 
         An upserted frame holds each key once. Its rows may set ``is_removed`` to delete their key.
+        Replaced tables that are named in ``presorted`` are written in the order they have.
         """
-        writers = dict(_whole(table, rows) for table, rows in (replace or {}).items())
+        writers = {
+            table.name + WHOLE_SUFFIX: _writer(table, rows, is_sorted=table in presorted)
+            for table, rows in (replace or {}).items()
+        }
         writers.update(self._upsert(table, rows) for table, rows in (upsert or {}).items())
         self.folder.commit(writers, tag)
 
     def seed(self, source: Store, tables: Iterable[Table]) -> None:
-        """Copy from ``source`` those of the tables that this store does not hold yet."""
-        absent = {table: source.read(table) for table in tables if not self.has(table)}
+        """Copy from ``source`` its panel and those of the tables that this store lacks."""
+        wanted = [*tables, *filter(source.has, [PANEL])]
+        absent = {table: source.read(table) for table in wanted if not self.has(table)}
         if absent:
             self.commit(replace=absent, tag="seed")
 
     def _paths(self, table: Table) -> tuple[str, list[str]]:
-        """The table's last whole copy, and the change sets that were committed after it."""
+        """The table's last whole copy, and the change sets in force since, newest first."""
         change_sets = []
-        for path in self.folder.history(table.name + WHOLE_SUFFIX, table.name + CHANGES_SUFFIX):
+        for path in self.folder.history(*_file_names(table)):
             if path.endswith(WHOLE_SUFFIX):
                 return path, change_sets
-            change_sets.append(path)
+            if not change_sets or _tier(path) >= _tier(change_sets[-1]):
+                change_sets.append(path)
         raise MissingTableError(
             f"There is no table '{table.name}' in {self.folder.root}. Load it there first."
         )
 
+    def _changes(self, table: Table, paths: list[str]) -> DataFrame:
+        changes = self.spark.read.schema(f"{table.schema}, {REMOVED} boolean").parquet(*paths)
+        if not table.key or len(paths) == 1:
+            return changes
+        # Version folders sort by number, so the greatest path holds a key's latest change.
+        latest = F.max_by(F.struct(*changes.drop(*table.key).columns), "_metadata.file_path")
+        return changes.groupBy(*table.key).agg(latest.alias("row")).select(*table.key, "row.*")
+
     def _upsert(self, table: Table, rows: DataFrame) -> tuple[str, Writer]:
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
         changes = rows.selectExpr(*table.columns, removed)
         if not self.has(table):
-            return _whole(table, changes.where(f"NOT {REMOVED}"))
-        if len(self._paths(table)[1]) >= MAX_CHANGE_SETS:
-            return _whole(table, _apply(table, self.read(table), changes))
-        return table.name + CHANGES_SUFFIX, changes.write.parquet
+            return table.name + WHOLE_SUFFIX, _writer(table, changes.where(f"NOT {REMOVED}"))
+
+        whole, change_sets = self._paths(table)
+        tier, tiers = 0, list(map(_tier, change_sets))
+        while table.key and tiers.count(tier) >= MAX_CHANGE_SETS:
+            tier += 1
+        if absorbed := [path for path in change_sets if _tier(path) < tier]:
+            sizes = {path: files.size(self.spark, path) for path in (whole, *change_sets)}
+            if 2 * sum(sizes[path] for path in absorbed) >= sum(sizes.values()):
+                current = _apply(table, self.read(table), changes)
+                return table.name + WHOLE_SUFFIX, _writer(table, current)
+            older = self._changes(table, absorbed).join(changes, list(table.key), "left_anti")
+            changes = changes.unionByName(older)
+        return table.name + TIER_SUFFIXES[tier], _writer(table, changes, REMOVED)
+
+
+def _file_names(table: Table) -> list[str]:
+    return [table.name + suffix for suffix in (WHOLE_SUFFIX, *TIER_SUFFIXES)]
+
+
+def _tier(path: str) -> int:
+    return TIER_SUFFIXES.index(path[path.rindex(".") :])
 
 
-def _whole(table: Table, rows: DataFrame) -> tuple[str, Writer]:
-    return table.name + WHOLE_SUFFIX, rows.selectExpr(*table.columns).write.parquet
+def _writer(table: Table, rows: DataFrame, *more: str, is_sorted: bool = False) -> Writer:
+    rows = rows.selectExpr(*table.columns, *more)
+    if table.key and not is_sorted:
+        rows = rows.sortWithinPartitions(*table.key)
+    filters = {f"parquet.bloom.filter.enabled#{column}": True for column in table.also_found_by}
+    return rows.write.options(**filters, **{"parquet.bloom.filter.adaptive.enabled": True}).parquet
 
 
 def _apply(table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
     untouched = rows.join(changes, list(table.key), "left_anti") if table.key else rows
-    return changes.where(f"NOT {REMOVED}").drop(REMOVED).unionByName(untouched)
+    return changes.where(f"NOT {REMOVED}").select(*table.columns).unionByName(untouched)

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.functions.csv_text import csv_fields, csv_header, csv_records, unquote
-from cellcohort.functions.fields import quoted_list
+from cellcohort.functions.quoting import quoted_list
 from cellcohort.model import SHEET_FIELDS, SHEET_FILES
-from cellcohort.runtime import small_frame, spread
+from cellcohort.operators.ordering import number_rows
+from cellcohort.runtime import spread
+from cellcohort.sources import files
 from cellcohort.sources.store import MissingTableError, Store
 
+MAX_UPLOAD_BYTES = 64 << 20
 REQUIRED_COLUMNS = f"array({quoted_list(SHEET_FIELDS)})"
 
 
@@ -27,12 +30,16 @@ def read_uploads(spark: SparkSession, source: str) -> DataFrame:
     if store.has(SHEET_FILES):
         return store.read(SHEET_FILES)
 
-    texts = spark.read.text(str(source), wholetext=True, pathGlobFilter="*.[cC][sS][vV]")
+    reader = spark.read.option("pathGlobFilter", "*.[cC][sS][vV]")
+    sizes = reader.load(str(source), "binaryFile")
+    if oversized := sizes.where(f"length > {MAX_UPLOAD_BYTES}").select("path").first():
+        raise ValueError(f"{oversized.path} is too large for an upload. Load it with load_study.")
+    texts = reader.text(str(source), wholetext=True)
     # Spark lists empty files but reads no row from them, so the listing leads the join.
-    names = sorted(path.rpartition("/")[2] for path in texts.inputFiles())
-    if not names:
+    names = files.listed_paths(texts).selectExpr("substring_index(path, '/', -1) AS file_name")
+    if names.isEmpty():
         raise MissingTableError(f"There is no table '{SHEET_FILES.name}' or CSV file in {source}.")
-    listing = small_frame(spark, list(enumerate(names, 1)), "file_id bigint, file_name string")
+    listing = number_rows(names, [], ["file_name"]).withColumnRenamed("position", "file_id")
     contents = texts.selectExpr("_metadata.file_name", "value AS content")
     return listing.join(contents, "file_name", "left").select(*SHEET_FILES.columns)
 

@@ -25,6 +25,11 @@ MARKER = "_COMMITTED"
 VERSION_NAME = re.compile(r"v(?P<number>\d{8})-(?P<tag>\w+)-[0-9a-f]{8}")
 
 
+def version_number(path: str) -> int:
+    """The number of the run that wrote the output at ``path``."""
+    return int(VERSION_NAME.fullmatch(path.split("/")[-2])["number"])
+
+
 class VersionedFolder:
     """The committed outputs under ``root``; without a root, a new folder in the shared one."""
 

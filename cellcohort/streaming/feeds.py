@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellcohort.model import Table
 from cellcohort.operators.grouping import aggregate
+from cellcohort.runtime import STATE_SETTINGS, set_defaults
 from cellcohort.sources.store import WHOLE_SUFFIX, Store
 
 BATCH_TAG = "batch"
@@ -77,6 +78,7 @@ def run_feed(
         else:
             apply(batch, f"{prefix}{batch_id}")
 
+    set_defaults(stream.sparkSession, STATE_SETTINGS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")

@@ -16,9 +16,8 @@ from cellcohort.model import (
     Table,
 )
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.joins import look_up
 from cellcohort.plans.frequencies import FREQUENCIES, frequency_rows
-from cellcohort.runtime import staged
+from cellcohort.runtime import checkpoint, staged
 from cellcohort.sources.store import Store
 from cellcohort.streaming.feeds import (
     CATCH_UP,
@@ -40,6 +39,7 @@ READING_INTAKE = Table(
 RECOUNT_ALERTS = Table(
     "recount_alerts",
     f"reading_id bigint, {CELL_COUNTS.schema}, stored_count bigint, change_pct double",
+    ("reading_id",),
 )
 
 
@@ -104,11 +104,10 @@ def stream_reading_intake(
             "count_if(NOT is_usable) AS n_unusable",
         )
         with staged(per_sample, spark) as arrivals:
-            increments = (
-                look_up(arrivals, study.read(SAMPLE_BATCHES), ["sample_id"])
-                .join(study.read(ASSAY_BATCHES), "batch_id", "left")
-                .fillna({"site": "unknown"})
-            )
+            links = study.find(SAMPLE_BATCHES, arrivals.select("sample_id"))
+            traced = checkpoint(arrivals.join(links, "sample_id", "left"))
+            labs = study.find(ASSAY_BATCHES, traced.select("batch_id"))
+            increments = traced.join(labs, "batch_id", "left").fillna({"site": "unknown"})
             add_to_totals(store, READING_INTAKE, increments, tag)
 
     run_feed(first_arrivals(readings), READING_INTAKE.name, store, apply, pace)
@@ -135,13 +134,13 @@ def stream_recount_alerts(
     )
 
     def apply(batch: DataFrame, tag: str) -> None:
-        stored = Store(spark, data_dir).read(CELL_COUNTS).withColumnRenamed("count", "stored_count")
         with staged(batch.distinct(), spark) as readings:
-            alerts = (
-                readings.join(stored, list(CELL_COUNTS.key))
-                .where(is_far_off)
-                .join(store.read_or_empty(RECOUNT_ALERTS), "reading_id", "left_anti")
-                .selectExpr("*", f"{share('(count - stored_count)', 'stored_count')} AS change_pct")
+            stored = Store(spark, data_dir).find(CELL_COUNTS, readings.select("sample_id"))
+            stored = stored.withColumnRenamed("count", "stored_count")
+            far_off = checkpoint(readings.join(stored, list(CELL_COUNTS.key)).where(is_far_off))
+            reported = store.find(RECOUNT_ALERTS, far_off.select("reading_id"))
+            alerts = far_off.join(reported, "reading_id", "left_anti").selectExpr(
+                "*", f"{share('(count - stored_count)', 'stored_count')} AS change_pct"
             )
             store.commit(upsert={RECOUNT_ALERTS: alerts}, tag=tag)
 

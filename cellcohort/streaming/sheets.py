@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.functions.fields import all_present, all_valid, number_or_null
+from cellcohort.functions.fields import all_present, number_or_null
 from cellcohort.model import (
     CELL_COUNTS,
     DEFAULT_COHORT,
     PROJECTS,
     QUARANTINED_ROWS,
     SAMPLES,
-    SHEET_FIELDS,
     SHEET_ROWS,
     SUBJECTS,
     TIME,
@@ -19,11 +18,10 @@ from cellcohort.model import (
     Table,
 )
 from cellcohort.operators.grouping import aggregate, first_per_key
-from cellcohort.operators.joins import join_skewed, look_up
 from cellcohort.operators.reshape import STORED_NAMES, normalise
 from cellcohort.plans.cohorts import matching
-from cellcohort.plans.loading import accepted, rejected
-from cellcohort.runtime import staged
+from cellcohort.plans.loading import accepted, checked, rejected
+from cellcohort.runtime import checkpoint, staged
 from cellcohort.sources.store import REMOVED, Store
 from cellcohort.streaming.feeds import (
     CATCH_UP,
@@ -36,8 +34,14 @@ from cellcohort.streaming.feeds import (
 
 # The sheet row that each sample comes from, and what that row says about its subject.
 KEPT_ROWS = Table(
-    "kept_rows", f"sample_id string, row_id bigint, {SUBJECTS.schema}", ("sample_id",)
+    "kept_rows",
+    f"sample_id string, row_id bigint, {SUBJECTS.schema}",
+    SAMPLES.key,
+    also_found_by=SUBJECTS.key,
 )
+# With these two, a delivery needs none of the other rows of its subjects and projects.
+FIRST_ROWS = Table("subject_first_rows", "subject_id string, row_id bigint", SUBJECTS.key)
+PROJECT_SIZES = Table("project_sizes", "project_id string, n_rows bigint", PROJECTS.key)
 BASELINE_COUNTS = Table(
     "baseline_counts",
     "project string, n_samples bigint, n_subjects bigint, n_responders bigint,"
@@ -56,7 +60,7 @@ def stream_load_study(
     their number of samples and total count.
     """
     store = Store(spark, output_dir)
-    is_own = store.has(KEPT_ROWS) and store.last_tag(KEPT_ROWS) == store.last_tag(SAMPLES)
+    is_own = store.has(FIRST_ROWS) and store.last_tag(FIRST_ROWS) == store.last_tag(SAMPLES)
     if store.has(SAMPLES) and not is_own:
         raise ValueError(
             f"Another job wrote the samples in {store.folder.root}, so the stream cannot tell"
@@ -64,14 +68,19 @@ def stream_load_study(
         )
 
     def apply(batch: DataFrame, tag: str) -> None:
-        candidates = first_per_key(accepted(batch), ["sample"], "row_id")
-        with staged(_winners(candidates, store), spark) as winners:
-            changes = _changes(winners, store) | {QUARANTINED_ROWS: rejected(batch)}
-            store.commit(upsert=changes, tag=tag)
-
-    deliveries = read_feed(spark, data_dir, SHEET_ROWS, pace)
-    checked = deliveries.selectExpr("row_id", f"{all_valid()} AS is_accepted", *SHEET_FIELDS)
-    run_feed(checked, "load", store, apply, pace)
+        firsts = first_per_key(accepted(batch), ["sample"], "row_id")
+        with (
+            staged(firsts.withColumnsRenamed(STORED_NAMES), spark) as candidates,
+            staged(_winners(candidates, store)) as winners,
+        ):
+            subjects = checkpoint(_subject_changes(winners, store))
+            projects = checkpoint(_project_changes(winners, store))
+            changes = normalise(winners) | {KEPT_ROWS: winners, QUARANTINED_ROWS: rejected(batch)}
+            changes |= {SUBJECTS: subjects, FIRST_ROWS: subjects}
+            store.commit(upsert=changes | {PROJECTS: projects, PROJECT_SIZES: projects}, tag=tag)
+
+    deliveries = checked(read_feed(spark, data_dir, SHEET_ROWS, pace))
+    run_feed(deliveries.selectExpr("*", "is_valid AS is_accepted"), "load", store, apply, pace)
 
     totals = aggregate(store.read_or_empty(CELL_COUNTS), ["sample_id"], "sum(count) AS cells")
     per_subject = aggregate(
@@ -85,30 +94,40 @@ def stream_load_study(
 
 def _winners(candidates: DataFrame, store: Store) -> DataFrame:
     """The rows that bring a new sample or precede its stored row, with the ids they displace."""
-    rivals = store.read_or_empty(KEPT_ROWS).selectExpr(
+    rivals = store.find(KEPT_ROWS, candidates.select("sample_id")).selectExpr(
         "sample_id", *(f"{c} AS old_{c}" for c in ("row_id", "subject_id", "project_id"))
     )
-    contests = look_up(candidates.withColumnsRenamed(STORED_NAMES), rivals, ["sample_id"])
-    return contests.where("nvl(row_id < old_row_id, true)")
-
-
-def _changes(winners: DataFrame, store: Store) -> dict[Table, DataFrame]:
-    """What to upsert into each table. Only the keys that the winners touch are written."""
-    changes = normalise(winners) | {KEPT_ROWS: winners}
-    if not store.has(KEPT_ROWS):
-        return changes
-
-    # A displaced row may have been its subject's first, or the last of its subject or project.
-    standing = store.read(KEPT_ROWS).join(winners, "sample_id", "left_anti")
-    kept = standing.unionByName(winners.selectExpr(*KEPT_ROWS.columns))
-    for table in (SUBJECTS, PROJECTS):
-        (key,) = table.key
-        named = winners.selectExpr(f"explode(array({key}, old_{key})) AS {key}")
-        touched = named.dropna().distinct()
-        rows = join_skewed(kept.selectExpr("row_id", *table.columns), touched, [key], "left_semi")
-        current = touched.join(first_per_key(rows, [key], "row_id"), key, "left")
-        changes[table] = current.selectExpr("*", f"row_id IS NULL AS {REMOVED}")
-    return changes
+    return candidates.join(rivals, "sample_id", "left").where("nvl(row_id < old_row_id, true)")
+
+
+def _subject_changes(winners: DataFrame, store: Store) -> DataFrame:
+    """The subjects that have a new first row, or have lost their last."""
+    columns = ["row_id", *SUBJECTS.columns]
+    named = winners.selectExpr("explode(array(subject_id, old_subject_id)) AS subject_id")
+    firsts = store.find(FIRST_ROWS, named)
+    displaced = winners.selectExpr("old_row_id AS row_id").dropna()
+
+    # Only a subject whose first row was displaced needs their other rows looked at.
+    unseated = checkpoint(firsts.join(displaced, "row_id", "left_semi").select("subject_id"))
+    standing = store.find(KEPT_ROWS, unseated).join(displaced, "row_id", "left_anti")
+    contenders = winners.select(*columns).union(standing.select(*columns))
+    best = first_per_key(contenders, ["subject_id"], "row_id").join(unseated, "subject_id", "full")
+    incumbents = firsts.join(displaced, "row_id", "left_anti")
+    return (
+        best.join(incumbents.withColumnRenamed("row_id", "to_beat"), "subject_id", "left")
+        .where("nvl(row_id < to_beat, true)")
+        .selectExpr(*columns, f"row_id IS NULL AS {REMOVED}")
+    )
+
+
+def _project_changes(winners: DataFrame, store: Store) -> DataFrame:
+    """The new number of kept rows of each project that gains or loses one."""
+    moves = winners.selectExpr(
+        "stack(2, project_id, 1L, old_project_id, -1L) AS (project_id, n_rows)"
+    ).dropna()
+    before = store.find(PROJECT_SIZES, moves.select("project_id"))
+    sizes = aggregate(moves.union(before), ["project_id"], "sum(n_rows) AS n_rows")
+    return sizes.selectExpr("*", f"n_rows = 0 AS {REMOVED}")
 
 
 def stream_baseline_counts(

@@ -25,6 +25,8 @@ from cellcohort.plans import (
     loading_sql,
     longitudinal,
     longitudinal_sql,
+    maintenance,
+    maintenance_sql,
     markers,
     markers_sql,
     report,
@@ -69,7 +71,7 @@ STATEMENTS = {
     report.load_and_analyse: report_sql.SHEET_SIGNIFICANCE_SQL,
     dashboard.dashboard_filter_options: dashboard_sql.FILTER_OPTIONS_SQL,
     dashboard.dashboard_sample_view: dashboard_sql.SAMPLE_VIEW_SQL,
-    dashboard.dashboard_box_points: dashboard_sql.BOX_POINTS_SQL,
+    dashboard.featured_box_points: dashboard_sql.BOX_POINTS_SQL,
     dashboard.dashboard_saved_significance: dashboard_sql.SAVED_SIGNIFICANCE_SQL,
     dashboard.dashboard_saved_summary: dashboard_sql.SAVED_SUMMARY_SQL,
     catalog.sql_cohort_catalog: catalog_sql.COHORT_CATALOG_SQL,
@@ -90,6 +92,10 @@ STATEMENTS = {
     updates.merge_sheet_into_store: updates_sql.MERGED_STUDY_SQL,
     updates.upsert_count_readings: updates_sql.UPSERTED_COUNTS_SQL,
     updates.refresh_frequencies: updates_sql.REFRESHED_FREQUENCIES_SQL,
+    maintenance.arrange_store: maintenance_sql.LOOKUP_CONTENTS_SQL,
+    maintenance.cascade_removals: maintenance_sql.REMOVED_ORPHANS_SQL,
+    maintenance.extend_population_panel: maintenance_sql.EXTENDED_FREQUENCIES_SQL,
+    report.run_analysis_plans: report_sql.PLAN_FINDINGS_SQL,
     longitudinal.change_from_baseline: longitudinal_sql.CHANGE_FROM_BASELINE_SQL,
     longitudinal.subject_trends: longitudinal_sql.SUBJECT_TRENDS_SQL,
     longitudinal.change_significance: longitudinal_sql.CHANGE_SIGNIFICANCE_SQL,

@@ -15,8 +15,10 @@ from cellcohort.sources.uploads import upload_records
 from tests.studies import awkward_study
 from tests.support import (
     HEADER,
+    NOON,
     VALID_RECORD,
     assert_same_rows,
+    count_rows,
     deliver,
     query,
     sheet_row,
@@ -157,6 +159,22 @@ def test_an_exported_study_loads_back_unchanged(spark, awkward, tmp_path):
     assert_same_rows(reloaded, query(loading_sql.LOADED_STUDY_SQL, awkward))
 
 
+def test_an_export_into_the_study_does_not_displace_its_sheet(spark, tmp_path):
+    data_dir = write_tables(tmp_path, awkward_study())
+    before = tuples(updates.reload_diff(spark, data_dir))
+    loading.export_wide_sheet(spark, data_dir, data_dir)
+    assert before
+    assert_same_rows(updates.reload_diff(spark, data_dir), before)
+
+
+def test_quarantined_rows_are_kept_exactly_as_delivered(spark, awkward, tmp_path):
+    loading.load_study(spark, awkward, tmp_path)
+    quarantine = tuples(Store(spark, tmp_path).read(model.QUARANTINED_ROWS))
+    delivered = {row[0]: row[2:] for row in awkward_study()[model.SHEET_ROWS]}
+    assert {"57", "57.0"} <= {row[5] for row in quarantine if row[1] == "sample:repeated"}
+    assert all(row[2:] == delivered[row[0]] for row in quarantine)
+
+
 def test_uploads_split_as_the_standard_csv_reader_splits_them(spark):
     long_note = f'{HEADER},notes\n{VALID_RECORD},"' + 'a ""b"",\n' * 9000 + f'"\n{VALID_RECORD}'
     files = [*awkward_study()[model.SHEET_FILES], (-1, "long.csv", long_note)]
@@ -220,3 +238,38 @@ def test_recounts_apply_once_and_refreshing_equals_recomputing(spark, awkward, t
 
     updates.refresh_frequencies(spark, awkward, tmp_path)
     assert_same_rows(Store(spark, tmp_path).read(FREQUENCIES), sample_frequencies(spark, tmp_path))
+
+
+def test_refreshing_catches_up_with_every_change_and_can_be_repeated(spark, tmp_path):
+    tables = {
+        model.SAMPLES: [(sample, "u1", "PBMC", 0) for sample in ("s1", "s2", "s3")],
+        model.CELL_COUNTS: [row for s in ("s1", "s2", "s3") for row in count_rows(s, [1] * 5)],
+        model.COUNT_READINGS: [(1, "s1", "b_cell", 4, NOON, NOON)],
+        model.SHEET_ROWS: [sheet_row(1, sample="s2"), sheet_row(2, sample="s4")],
+    }
+    study = write_tables(tmp_path, tables)
+    counts = {"s1": [4, 1, 1, 1, 1], "s2": [1] * 5, "s3": [1] * 5}
+
+    def refresh() -> list[tuple]:
+        touched = tuples(updates.refresh_frequencies(spark, study, study))
+        expected = [
+            (sample, sum(five), population, count, 100 * count / sum(five))
+            for sample, five in counts.items()
+            for _, population, count in count_rows(sample, five)
+        ]
+        assert_same_rows(Store(spark, study).read(FREQUENCIES), expected)
+        return sorted(touched)
+
+    first = refresh()
+    assert len(first) == 5 and first[0] == ("s1", "b_cell", 4, 8, 50.0, 20.0)
+    assert refresh() == first
+
+    updates.merge_sheet_into_store(spark, study, study)
+    deliver(tmp_path, model.COUNT_READINGS, [(2, "s1", "b_cell", 1, NOON, NOON)])
+    counts |= {"s1": [1] * 5} | dict.fromkeys(["s2", "s4"], [10, 20, 30, 15, 25])
+    assert refresh() == []
+    assert len(list(tmp_path.glob("v*/frequencies.parquet"))) == 1
+
+    loading.load_study(spark, study, study)
+    del counts["s1"], counts["s3"]
+    assert refresh() == []

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from cellcohort import Store
-from cellcohort.model import POPULATIONS
+from cellcohort.model import POPULATIONS, SUBJECTS
 from cellcohort.operators import clustering
 from cellcohort.operators.covariance import measure_spread
 from cellcohort.operators.logistic import fit_logistic
 from cellcohort.plans import prediction, profiles
 from cellcohort.plans.cohorts_sql import IN_COHORT, STUDY
-from cellcohort.runtime import small_frame
-from tests.support import assert_same_rows, query, tuples
+from cellcohort.runtime import run_together, small_frame
+from tests.studies import simulated_study
+from tests.support import assert_same_rows, query, tuples, write_tables
 
 FIVE = list(POPULATIONS)
 
@@ -46,11 +49,11 @@ def area(scores: pd.Series, responses: pd.Series) -> float:
     return (1 + np.sign(gaps).mean()) / 2
 
 
-def lloyd_cost(points: np.ndarray, seed: int) -> float:
-    centres = np.random.default_rng(seed).choice(np.unique(points, axis=0), 4, replace=False)
+def lloyd_cost(points: np.ndarray, seed: int, k: int = 4) -> float:
+    centres = np.random.default_rng(seed).choice(np.unique(points, axis=0), k, replace=False)
     for _ in range(100):
         gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
-        centres = np.array([points[gaps.argmin(axis=1) == c].mean(axis=0) for c in range(4)])
+        centres = np.array([points[gaps.argmin(axis=1) == c].mean(axis=0) for c in range(k)])
     return gaps.min(axis=1).sum()
 
 
@@ -77,15 +80,30 @@ def test_clusters_are_settled_cheap_saved_and_repeatable(
 
 
 @pytest.mark.parametrize(("spots", "n_clusters"), [([7.1], 2), ([1.0, 2.0, 3.0, 50.0], 4)])
-def test_rare_points_that_the_starting_draw_missed_still_get_clusters(
-    spark, monkeypatch, spots, n_clusters
-):
-    monkeypatch.setattr(clustering, "STARTING_POINTS", 2)
+def test_rare_points_get_clusters_of_their_own(spark, spots, n_clusters):
     points = small_frame(spark, list(enumerate([0.1] * 300 + spots)), "id bigint, x double")
     assigned, _ = clustering.k_means(points, "id", ["x"], 4)
     assert {row.cluster for row in assigned.collect()} == set(range(n_clusters))
 
 
+def test_twenty_far_profiles_among_sixty_thousand_are_found_with_every_seed(spark, tmp_path):
+    points = np.random.default_rng(0).normal(20, 0.2, (60_020, 5))
+    points[:20] = [100, 0, 0, 0, 0]
+    pd.DataFrame(points, columns=FIVE).reset_index().to_parquet(tmp_path / "points.parquet")
+    # The far profiles need one cluster, and the others share the remaining three.
+    best = min(lloyd_cost(points[20:], seed, k=3) for seed in range(2))
+    compiled = spark.newSession()
+    compiled.conf.set("spark.sql.codegen.wholeStage", True)
+    compiled.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    rows = compiled.read.parquet(str(tmp_path / "points.parquet"))
+
+    def cost(seed: int) -> float:
+        assigned, _ = clustering.k_means(rows, "index", FIVE, 4, seed)
+        return assigned.selectExpr("sum(distance * distance)").first()[0]
+
+    assert max(run_together(compiled, [partial(cost, seed) for seed in range(10)])) <= 1.05 * best
+
+
 def test_components_match_a_singular_value_decomposition(spark, simulated, blood_counts):
     logs = np.log(blood_counts.to_numpy() + 0.5)
     ratios = logs - logs.mean(axis=1, keepdims=True)
@@ -178,6 +196,13 @@ def test_predictions_are_held_out_accurate_and_reusable(spark, simulated, subjec
     assert np.corrcoef(later.probability, found.probability[later.subject])[0, 1] > 0.95
 
 
+def test_scores_are_null_when_nobody_has_responded(spark, tmp_path):
+    tables = simulated_study()
+    tables[SUBJECTS] = [(*row[:-1], row[-1] and "no") for row in tables[SUBJECTS]]
+    scores = prediction.score_new_subjects(spark, write_tables(tmp_path, tables))
+    assert {row.probability for row in scores.collect()} == {None}
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -187,6 +212,7 @@ def test_predictions_are_held_out_accurate_and_reusable(spark, simulated, subjec
         prediction.similar_subjects,
         prediction.response_logistic_fit,
         prediction.predict_response,
+        prediction.score_new_subjects,
     ],
 )
 def test_an_empty_study_gives_no_rows(spark, empty, job):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from cellcohort import Cohort, MissingTableError, cli, model
-from cellcohort.plans import baseline, catalog, dashboard, report
+from cellcohort.plans import baseline, catalog, dashboard, loading, report
 from cellcohort.plans.baseline_sql import BASELINE_SAMPLES_SQL, BASELINE_SUMMARY_SQL
 from cellcohort.plans.frequencies_sql import COHORT_FREQUENCIES_SQL, SAMPLE_FREQUENCIES_SQL
 from cellcohort.sources.versions import VersionedFolder
@@ -96,6 +96,36 @@ def test_a_stopped_run_resumes_after_the_load_and_a_rerun_replaces_it(spark, tmp
     assert read_document(VersionedFolder(spark, out))[baseline.MEAN_KEY] is None
 
 
+def test_each_plan_gets_its_own_report_with_its_own_labels(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text(NINE_SAMPLES)
+    loading.load_study(spark, tmp_path / "sheet.csv", tmp_path)
+    settings = {"name": "lenient", "alpha": 0.4, "baseline_day": 7}
+    settings["subgroup"] = {"sex": "F", "response": "no"}
+    plans = [model.PRIMARY_PLAN, model.AnalysisPlan.from_dict(settings)]
+    findings = report.run_analysis_plans(spark, tmp_path, tmp_path / "out", plans=plans)
+    assert_same_rows(
+        findings.where("population IN ('b_cell', 'monocyte')"),
+        [
+            ("primary", "b_cell", 0.2 * 5 / 3, False, 3, 400 / 3),
+            ("primary", "monocyte", 1.0, False, 3, 820 / 3),
+            ("lenient", "b_cell", 0.2 * 5 / 3, True, 1, 140.0),
+            ("lenient", "monocyte", 1.0, False, 1, 210.0),
+        ],
+    )
+    outputs = VersionedFolder(spark, tmp_path / "out" / "lenient")
+    document = read_document(outputs)
+    assert baseline.MEAN_KEY not in document and document[baseline.OTHER_MEAN_KEY] == 140
+    assert document["subset_filter"][model.TIME] == 7
+    assert document["subgroup"] == settings["subgroup"]
+    assert ("metric", "avg_b_cell", "140.00") in tuples(dashboard.summary_panel(outputs))
+    tests = read_csv_parts(outputs.find("population_significance.csv"))
+    assert [test["significant_at_0_4_fdr"] for test in tests].count("true") == 3
+    (saved,) = Path(outputs.find("plan.json")).glob("part-*")
+    assert model.AnalysisPlan.from_dict(json.loads(saved.read_text())) == plans[1]
+    with pytest.raises(ValueError, match="can name folders"):
+        report.run_analysis_plans(spark, tmp_path, plans=[model.AnalysisPlan("../elsewhere")])
+
+
 def test_an_empty_cohort_still_gives_headlines_and_headers(spark, awkward, tmp_path):
     findings = report.analysis_report(spark, awkward, tmp_path, cohort=Cohort("o'clock {x}", None))
     assert tuples(findings) == [("None", "N/A")]
@@ -103,6 +133,7 @@ def test_an_empty_cohort_still_gives_headlines_and_headers(spark, awkward, tmp_p
     (part,) = Path(outputs.find("subjects_by_sex.csv")).glob("part-*")
     assert part.read_text() == "sex,n_subjects\n"
     assert read_document(outputs)["subset_filter"]["treatment"] is None
+    assert baseline.MEAN_KEY not in read_document(outputs)
     assert tuples(dashboard.summary_panel(outputs)) == [("metric", "avg_b_cell", "N/A")]
 
 
@@ -147,7 +178,9 @@ def test_choosing_populations_changes_no_value(spark, awkward):
     def points(*populations: str) -> list[tuple]:
         return tuples(dashboard.dashboard_box_points(spark, awkward, populations=populations))
 
-    assert_same_rows(points("nk_cell"), [r for r in points(*model.POPULATIONS) if "nk_cell" in r])
+    by_default = tuples(dashboard.dashboard_box_points(spark, awkward))
+    assert {row[3] for row in by_default} == set(model.POPULATIONS)
+    assert_same_rows(points("nk_cell"), [row for row in by_default if "nk_cell" in row])
     assert points() == []
 
 

@@ -6,13 +6,16 @@ import re
 from contextlib import redirect_stdout
 from io import StringIO
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from cellcohort import Store, model
+from cellcohort.operators import joins
 from cellcohort.operators.joins import join_skewed
+from cellcohort.operators.ordering import running_totals
 from cellcohort.operators.quantiles import distribution
-from cellcohort.plans import catalog, comparison, dashboard, longitudinal, updates
+from cellcohort.plans import catalog, cohorts, comparison, dashboard, loading, longitudinal, updates
 from cellcohort.plans.cohorts import cohort_samples
 from tests.support import NOON, deliver, write_tables
 
@@ -92,6 +95,52 @@ def test_cohort_filters_and_column_choices_reach_the_scans(spark, awkward, setti
     assert "EqualTo(sample_id,s001)" in final_plan(lookup)
 
 
+@pytest.mark.parametrize(("broadcast_limit", "wide_shuffles"), [(1000, 0), (0, 1)])
+def test_the_load_reads_the_sheet_once_and_shuffles_whole_rows_once_at_most(
+    spark, awkward, tmp_path, monkeypatch, many_tasks, broadcast_limit, wide_shuffles
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    steps, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        planned = writer._df._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(planned, "formatted")
+        steps.extend(plan.split("\n\n")[1:])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    loading.load_study(spark, awkward, tmp_path)
+    assert sum("sheet_rows.parquet" in step for step in steps) == 1
+    assert sum(") Exchange" in step and "monocyte" in step for step in steps) == wide_shuffles
+
+
+def test_a_small_cohort_narrows_the_counts_before_they_are_pivoted(spark, awkward, monkeypatch):
+    def is_narrowed() -> bool:
+        plan = final_plan(cohort_samples(Store(spark, awkward), model.DEFAULT_COHORT))
+        return bool(re.search(r"partial_sum.*\n.*BroadcastHashJoin.*LeftSemi", plan))
+
+    monkeypatch.setattr(cohorts, "SMALL_TABLE_BYTES", 0)
+    assert is_narrowed()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    assert not is_narrowed()
+
+
+def test_running_totals_shuffle_their_rows_only_to_reach_their_slice(spark, many_tasks):
+    rows = spark.range(0, 800, 1, 5).selectExpr("id % 2 AS g", "-id AS x", "1 AS n")
+    totals = running_totals(rows, ["g"], "x", ["n"])
+    plan = final_plan(totals)
+    assert plan.count("Exchange shufflepartitionid") == 1 and "rangepartitioning" not in plan
+    assert totals.where("n_below <> (799 + x) div 2 OR n_total <> 400").isEmpty()
+
+
+def test_loaded_files_are_sorted_by_their_ids(spark, awkward, tmp_path):
+    loading.load_study(spark, awkward, tmp_path)
+    for table in model.STUDY_TABLES:
+        for part in tmp_path.glob(f"v*/{table.name}.parquet/part-*"):
+            ids = pq.read_table(part)[table.key[0]].to_pylist()
+            assert ids == sorted(ids)
+
+
 def test_rank_tests_need_no_python_and_no_pairs(spark, awkward):
     plan = final_plan(comparison.significance_by_project(spark, awkward))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

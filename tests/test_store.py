@@ -35,11 +35,38 @@ def test_upserts_replace_add_and_remove_keys_and_are_compacted(spark, tmp_path,
     assert written == [".parquet", ".changes", ".changes", ".changes", ".parquet"]
 
 
-def test_a_table_without_a_key_only_grows(spark, tmp_path):
+def test_small_upserts_are_combined_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    store, expected = Store(spark, tmp_path), {f"k{n}": n + 1 for n in range(3000)}
+    store.commit(replace={PRICES: prices(spark, **expected)})
+    for step in range(10):
+        change = {f"k{step}": None, f"k{step % 3}": step or None, f"new{step}": 1}
+        store.commit(upsert={PRICES: prices(spark, **change)})
+        expected |= change
+    assert dict(tuples(store.read(PRICES))) == {k: price for k, price in expected.items() if price}
+    tiers = [path.suffix.removeprefix(".changes") for path in sorted(tmp_path.glob("v*/prices.*"))]
+    assert tiers == [".parquet", "", "", "1", "", "", "1", "", "", "2", ""]
+    assert len({Path(path).parent for path in store.read(PRICES).inputFiles()}) == 3
+
+
+@pytest.mark.parametrize("keys_in_filter", [0, 100])
+def test_rows_are_found_by_any_key(spark, tmp_path, monkeypatch, keys_in_filter):
+    monkeypatch.setattr(store_module, "MAX_KEYS_IN_FILTER", keys_in_filter)
+    odd = ["it's", "back\\", "\\%", "${java:version}", "two\nlines", ""]
+    store = Store(spark, tmp_path)
+    store.commit(replace={PRICES: prices(spark, **dict.fromkeys([*odd, "other", "gone"], 1))})
+    store.commit(upsert={PRICES: prices(spark, gone=None)})
+    wanted = small_frame(spark, [(key,) for key in [*odd, *odd, None, "gone"]], "item string")
+    assert sorted(tuples(store.find(PRICES, wanted))) == [(key, 1) for key in sorted(odd)]
+
+
+def test_a_table_without_a_key_only_grows_and_is_never_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 1)
     store = Store(spark, tmp_path)
     for price in (1, 1, 2):
         store.commit(upsert={SALES: prices(spark, a=price)})
     assert sorted(tuples(store.read(SALES))) == [("a", 1), ("a", 1), ("a", 2)]
+    assert len(store.read(SALES).inputFiles()) == 3
 
 
 def test_a_failed_commit_shows_none_of_its_tables_and_the_next_one_works(spark, tmp_path):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha512
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellcohort import Store, model
 from cellcohort.plans.loading import load_study
+from cellcohort.sources import store as store_module
 from cellcohort.streaming import readings, readings_sql, sheets, sheets_sql
 from cellcohort.streaming.feeds import Pace
 from tests.studies import awkward_study
@@ -94,6 +97,39 @@ def test_late_rows_displace_samples_subjects_and_projects(spark, tmp_path):
     assert {row.sample_id for row in rewritten.collect()} == {"s1", "s2"}
 
 
+def bytes_read(spark) -> int:
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")
+
+
+def test_one_late_row_neither_reads_nor_rewrites_the_tables(spark, tmp_path, monkeypatch):
+    """Also in the micro-batch that has to combine the change sets before it."""
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    # Pages are scaled down with the table, and read in a way that the file system counts.
+    session.conf.set("parquet.page.row.count.limit", 500)
+    session.conf.set("parquet.dictionary.page.size", 20_000)
+    session.conf.set("parquet.hadoop.vectored.io.enabled", False)
+
+    def row(row_id: int, sample: int, subject: int) -> tuple:
+        sample_id, subject_id = (sha512(b"%d" % n).hexdigest() for n in (sample, subject))
+        return sheet_row(row_id, sample=sample_id, subject=subject_id)
+
+    def run(rows: list[tuple]) -> tuple[int, int]:
+        data_dir, before = deliver(tmp_path / "in", model.SHEET_ROWS, rows), bytes_read(spark)
+        sheets.stream_load_study(session, data_dir, tmp_path / "out")
+        written = max((tmp_path / "out").glob("v*")).glob("kept_rows.*/part-*")
+        return bytes_read(spark) - before, sum(part.stat().st_size for part in written)
+
+    _, table_bytes = run([row(10 + n, n, n if n % 3 else 0) for n in range(100_000)])
+    for late in (row(1, sample=300, subject=1), row(2, sample=-1, subject=0)):
+        assert max(run([late])) < table_bytes / 5
+    combined = {path.stem for path in (tmp_path / "out").glob("v*/*.changes1")}
+    assert combined == {"subjects", "samples", "cell_counts", "kept_rows", "subject_first_rows"}
+    assert Store(spark, tmp_path / "out").read(model.SAMPLES).count() == 100_001
+
+
 def test_a_stream_refuses_to_load_over_samples_that_it_did_not_write(spark, tmp_path):
     data_dir = write_tables(tmp_path, {model.SHEET_ROWS: [sheet_row(1)]})
     with pytest.raises(ValueError, match="a folder of its own"):
