@@ -42,7 +42,9 @@ def locate(grams: np.ndarray, order: int, table_bits: int) -> tuple[np.ndarray,
 class Mixer:
     """Gated weights and the refining map, over a table of zero and one counts per slot."""
 
-    def __init__(self, counts: np.ndarray, order: int, parameters: np.ndarray | None = None):
+    def __init__(
+        self, counts: np.ndarray, order: int, parameters: np.ndarray | None = None
+    ) -> None:
         self._counts, self._order = counts, order
         self._table_bits = len(counts).bit_length() - 1
         n_gates = (len(EVIDENCE_LEVELS) + 1) ** GATING_CONTEXTS

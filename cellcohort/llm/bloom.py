@@ -25,7 +25,11 @@ class BlockedBloomFilter:
     """The values of the string column ``key``, in ``max_bytes`` at most."""
 
     def __init__(
-        self, rows: DataFrame, key: str, bits_per_key: int = BITS_PER_KEY, max_bytes: int = MAX_BYTES
+        self,
+        rows: DataFrame,
+        key: str,
+        bits_per_key: int = BITS_PER_KEY,
+        max_bytes: int = MAX_BYTES,
     ) -> None:
         n_bytes = min(rows.count() * bits_per_key / 8, max_bytes)
         self._n_blocks = max(1, math.floor(n_bytes / BLOCK_BYTES))

@@ -94,7 +94,9 @@ def greedy_search(
     return nodes
 
 
-def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray):
+def _products(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     """The inner products of ``left[rows]`` and ``right[others]``, in steps that fit the cache."""
     products = np.empty(len(rows), left.dtype)
     for start in range(0, len(rows), PAIRS_PER_STEP):

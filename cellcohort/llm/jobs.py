@@ -34,7 +34,9 @@ SITE_RULES = (
 )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and report its token count and a digest of each result."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
@@ -144,7 +146,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
 
 
-def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences, and report each piece's place and checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.cut_documents(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))

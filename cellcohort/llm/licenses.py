@@ -3,7 +3,7 @@
 Every word k-gram of a document is joined by hash to the k-grams of the templates. A hit votes for
 a diagonal: its position in the document less that in the template. A copy of a template puts all
 its votes on one diagonal and an inserted or dropped word shifts the rest to a neighbouring one, so
-neighbours are merged and their span is verified. All of it is Spark SQL, and only hits are shuffled.
+neighbours are merged and their span is verified. All is Spark SQL, and only hits are shuffled.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcohort.functions.quoting import identifier
 from cellcohort.llm.license_templates import TEMPLATES, Template
-from cellcohort.llm.tables import quoted
 from cellcohort.llm.text import ascii_lower, whole_text
 from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import fits_broadcast
@@ -38,12 +38,12 @@ def find_licenses(
     gram_words: int = GRAM_WORDS,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """A row per match: ``key``, ``label``, ``template``, ``first_word``, ``last_word``, ``similarity``.
+    """A row per match, with its ``key``, ``label``, ``template``, span and ``similarity``.
 
-    ``template`` is the place in ``templates``, and words count from 0. The similarity is the number
-    of words that match in order, as a share of the template or of the span, whichever is longer.
-    By default, templates of up to four words must therefore match exactly. A template shorter than
-    ``gram_words`` never matches.
+    ``template`` is the place in ``templates``. The span runs from ``first_word`` to ``last_word``,
+    counted from 0. The similarity is the number of words that match in order, as a share of the
+    template or of the span, whichever is longer. By default, templates of up to four words must
+    therefore match exactly. A template shorter than ``gram_words`` never matches.
 
     Null and empty texts and empty tables have no matches. Texts of any length are scanned whole,
     and overlapping matches are all reported. Rows equal in key and text are reported once, a null
@@ -67,11 +67,13 @@ def find_licenses(
     bands = diagonals.selectExpr("*", f"{is_far} AS is_far").selectExpr(
         "*", f"count_if(is_far) {in_order} AS band"
     )
-    merged = aggregate(bands, [*pairing, "band"], "sort_array(flatten(collect_list(votes))) AS votes")
+    merged = aggregate(
+        bands, [*pairing, "band"], "sort_array(flatten(collect_list(votes))) AS votes"
+    )
 
     spans = merged.selectExpr("*", f"inline(array({_verified_chain(gram_words)}))")
     return spans.selectExpr(
-        f"id AS {quoted(key)}",
+        f"id AS {identifier(key)}",
         "label",
         "template",
         "bigint(first) AS first_word",
@@ -89,7 +91,9 @@ def _grams(rows: DataFrame, gram_words: int) -> DataFrame:
     return rows.selectExpr("*", grams).drop("words").selectExpr("*", "xxhash64(gram) AS gram_hash")
 
 
-def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int):
+def _template_grams(
+    spark: SparkSession, templates: Sequence[Template], gram_words: int
+) -> DataFrame:
     listed = [(number, *template) for number, template in enumerate(templates)]
     rows = small_frame(spark, listed, "template int, label string, text string").selectExpr(
         "template", "label", f"{words_of('text')} AS words", "size(words) AS length"

@@ -69,7 +69,7 @@ class NeighbourIndex:
         least key and no other copy could be returned. Passes stop early once they change little.
         """
         if shard_size > MAX_SHARD_SIZE:
-            raise ValueError(f"Nodes have 16-bit numbers, so {MAX_SHARD_SIZE} is the largest shard.")
+            raise ValueError(f"Node numbers have 16 bits, which allows {MAX_SHARD_SIZE} a shard.")
         copies = _usable(rows, key, vector).selectExpr(
             "*", "row_number() OVER (PARTITION BY vector ORDER BY id) AS place"
         )
@@ -140,7 +140,8 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """The distinct pairs of ``id`` and ``vector`` that take part."""
     chosen = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
     is_finite = "forall(vector, x -> abs(x) < double('infinity'))"
-    return chosen.where(f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x <> 0)").distinct()
+    usable = chosen.where(f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x <> 0)")
+    return usable.distinct()
 
 
 def _by_shard(rows: DataFrame, n_shards: int) -> DataFrame:
@@ -165,7 +166,9 @@ def _neighbours_of_neighbours(graph: DataFrame, degree: int) -> DataFrame:
     of two links that an earlier pass has already tried is not offered again.
     """
     edges = graph.selectExpr(
-        "shard", "node AS source", "posexplode_outer(arrays_zip(neighbours, is_new)) AS (rank, edge)"
+        "shard",
+        "node AS source",
+        "posexplode_outer(arrays_zip(neighbours, is_new)) AS (rank, edge)",
     )
     both_ways = edges.selectExpr(
         "shard",

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcohort.functions.quoting import identifier
 from cellcohort.llm.bin_slack import fill_windows
-from cellcohort.llm.tables import quoted, stored
+from cellcohort.llm.tables import stored
 from cellcohort.llm.text import TOKEN_ID
 from cellcohort.llm.tokenizing import token_ids
 from cellcohort.operators.grouping import aggregate
@@ -49,7 +50,7 @@ def cut_documents(
         .selectExpr("id", "doc_tokens", f"posexplode({cuts}) AS (place, piece)")
     )
     return pieces.selectExpr(
-        f"id AS {quoted(key)}",
+        f"id AS {identifier(key)}",
         f"place * {capacity}L AS start",
         f"length(piece) DIV {ID_BYTES} AS length",
         "piece AS ids",
@@ -93,7 +94,7 @@ def assemble(
 
     The ids are padded to ``capacity`` with ``pad_id``, unless their number is a power of two.
     """
-    fields = f"offset, {quoted(key)}, start, length"
+    fields = f"offset, {identifier(key)}, start, length"
     sequences = aggregate(
         packed,
         ["sequence_id"],

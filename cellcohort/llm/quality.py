@@ -78,8 +78,8 @@ def assess(text: Column | str, rules: QualityRules = QualityRules()) -> Column:
     """A struct with each text's ``clean_text``, the verdict ``kept`` and the figures behind it.
 
     The figures describe the text before cleaning: ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``lost_share`` and, for each line rule, the
-    number of lines that it was the first to fail, such as ``n_navigation_lines``.
+    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``lost_share`` and, for each line rule,
+    the number of lines that it was the first to fail, such as ``n_navigation_lines``.
 
     A null text counts as empty: it has no words, loses nothing and fails the base checks. Texts of
     any length are read whole, and equal texts get equal results.

@@ -25,8 +25,3 @@ def stored(frame: DataFrame) -> DataFrame:
     file_system, location = files.resolve(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)
-
-
-def quoted(name: str) -> str:
-    """A column name as it must be written in SQL."""
-    return "`" + name.replace("`", "``") + "`"

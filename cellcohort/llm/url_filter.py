@@ -43,7 +43,7 @@ def site_entries(spark: SparkSession, rules: Sequence[SiteRule]) -> DataFrame:
 
 
 def page_entries(listed: DataFrame, url: str = "url", verdict: str = BLOCK) -> DataFrame:
-    """List entries that each cover one page, however its URL is spelt. Hostless URLs are skipped."""
+    """List entries that each cover one page, in any spelling. URLs without a host are skipped."""
     rows = listed.select(F.col(url).alias("url")).where(f"{host_of('url')} <> ''")
     entries = rows.selectExpr(f"{canonical('url')} AS rule", "true AS is_page")
     return entries.withColumn("verdict", F.lit(verdict))
@@ -121,7 +121,7 @@ def canonical(url: str) -> str:
 
 
 def _keys(labels: int | None, depth: int | None) -> str:
-    """SQL for a URL's keys: its page, and each parent domain with each folder that a rule can name."""
+    """SQL for a URL's keys: its page, and every domain and folder that a rule could name."""
     page = f"array('page ' || {canonical('url')})"
     if labels is None:
         return page

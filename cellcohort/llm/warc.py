@@ -100,7 +100,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     referred = records.where("record_type = 'revisit'").select("refers_to").distinct()
     originals = (
         responses.selectExpr(
-            "record_id AS refers_to", *content, "struct(record_id, target_uri, metadata) AS original"
+            "record_id AS refers_to",
+            *content,
+            "struct(record_id, target_uri, metadata) AS original",
         )
         .join(referred, "refers_to", "left_semi")
         .dropDuplicates(["refers_to"])
@@ -143,7 +145,8 @@ def _transaction_records(rows: DataFrame, folder: str, date: str) -> DataFrame:
 
     def record_id(row: str, part: str) -> Column:
         digits = F.md5(F.concat_ws(" ", F.lit(folder), F.lit(part), F.col(row)))
-        return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        groups = "(.{8})(.{4}).(...).(...)(.+)"
+        return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     def uri(url: str) -> Column:
         escaped = F.regexp_replace(url, r"[\x00-\x20\x7f]", "%20")

@@ -71,7 +71,9 @@ def _open_member(record: bytes) -> bytes:
     return member[:-1]
 
 
-def _read_archives(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _read_archives(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for batch in batches:
         for path, content in zip(*batch.columns, strict=True):

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcohort.llm.tables import quoted, stored
+from cellcohort.functions.quoting import identifier
+from cellcohort.llm.tables import stored
 from cellcohort.llm.text import running_total, split_words, whole_text
 from cellcohort.llm.workers import limit_batches, per_batch
 from cellcohort.operators.grouping import aggregate
@@ -54,7 +55,7 @@ def with_word_baseline(
         lambda texts: _look_up(texts, shared.value),
         "n_frequent bigint, log_counts double, rare array<string>",
     )
-    others = F.struct(*(quoted(name) for name in docs.columns if name != text), F.lit(0))
+    others = F.struct(*(identifier(name) for name in docs.columns if name != text), F.lit(0))
     rows = stored(
         docs.select(others.alias("row"), look_up(whole_text(text)).alias("words")).selectExpr(
             "monotonically_increasing_id() AS place", "row", "words.*", "size(words.rare) AS n_rare"
@@ -75,7 +76,7 @@ def with_word_baseline(
         f"+ {math.log10(n_ends + SMOOTHING)}D "
         f"- (n_frequent + n_rare + 1) * {math.log10(denominator)}D",
     }
-    kept = [f"row.{quoted(name)}" for name in docs.columns if name not in (text, *results)]
+    kept = [f"row.{identifier(name)}" for name in docs.columns if name not in (text, *results)]
     return rows.join(rare, "place", "left").selectExpr(
         *kept, *(f"{value} AS {name}" for name, value in results.items())
     )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from cellcohort.runtime import set_defaults
+
 T = TypeVar("T")
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -24,8 +26,7 @@ def limit_batches(spark: SparkSession) -> None:
 
     Working arrays are many times larger than their text, so Spark's default is too generous.
     """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    set_defaults(spark, {BATCH_SETTING: BATCH_BYTES})
 
 
 def per_batch(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:

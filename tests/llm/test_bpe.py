@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import struct
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -40,7 +41,7 @@ def test_the_tree_merges_as_a_scan_for_the_leftmost_lowest_rank_does(tokens, pai
     ranks = {pair: rank for rank, pair in enumerate(pairs)}
     products = [3 + rank % 3 for rank in range(len(pairs))]
     expected = list(tokens)
-    while ranked := [(ranks[p], i) for i, p in enumerate(zip(expected, expected[1:])) if p in ranks]:
+    while ranked := [(ranks[p], i) for i, p in enumerate(pairwise(expected)) if p in ranks]:
         rank, at = min(ranked)
         expected[at : at + 2] = [products[rank]]
     assert bpe.merge_pairs(tokens, ranks, products) == expected
@@ -61,7 +62,8 @@ def test_documents_and_a_giant_word_round_trip_as_in_the_library(spark, tmp_path
         assert decoded == (text or "")
         digests = (sha256(data).hexdigest() for data in (packed(ids), decoded.encode()))
         expected.append((doc_id, len(ids), *digests))
-    assert_same_rows(jobs.bpe_round_trip(spark, write_corpus(tmp_path, "documents", rows)), expected)
+    found = jobs.bpe_round_trip(spark, write_corpus(tmp_path, "documents", rows))
+    assert_same_rows(found, expected)
 
 
 def test_decoding_survives_null_unknown_ids_and_half_characters(spark, library):

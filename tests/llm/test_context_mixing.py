@@ -90,7 +90,7 @@ def test_learning_helps_and_foreign_text_costs_more(spark, model):
     assert min(backwards.bits_per_byte, foreign.bits_per_byte) > 3 * own.bits_per_byte
 
 
-def test_several_shards_give_the_same_good_model_in_any_partitioning(spark, monkeypatch, many_tasks):
+def test_shards_give_the_same_good_model_in_any_partitioning(spark, monkeypatch, many_tasks):
     monkeypatch.setattr(context_mixing, "GRAMS_PER_SHARD", 4000)
     one, other = (
         ContextMixingModel.fit(frame(spark, TRAINING).repartition(n), table_bits=18) for n in (1, 3)

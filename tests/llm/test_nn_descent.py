@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, shared_data, tuples
 def exact_neighbours(vectors: dict[int, list[float]], k: int = 20) -> list[tuple]:
     rows = []
     for query in (key for key in vectors if key % 20 == 0):
-        others = (key for key in vectors if key != query and len(vectors[key]) == len(vectors[query]))
+        others = {key for key in vectors if len(vectors[key]) == len(vectors[query])} - {query}
         ranked = sorted((-math.sumprod(vectors[query], vectors[key]), key) for key in others)
         rows += [(query, rank, key, -score) for rank, (score, key) in enumerate(ranked[:k], 1)]
     return rows

@@ -91,7 +91,8 @@ def test_sequences_hold_their_pieces_in_order_and_are_padded_off_powers_of_two(s
         for ids, offset in zip(parts, accumulate(map(len, parts), initial=0))
     ]
     schema = "doc_id long, start long, length long, ids binary, sequence_id long, offset long"
-    found = sorted(packing.assemble(small_frame(spark, rows[::-1], schema), 99, capacity=8).collect())
+    pieces = small_frame(spark, rows[::-1], schema)
+    found = sorted(packing.assemble(pieces, pad_id=99, capacity=8).collect())
     assert [np.frombuffer(row.ids, TOKEN_ID).tolist() for row in found] == [
         [1, 2, 3, 4, 5, 99, 99, 99],
         [6, 7, 8, 9],

@@ -62,18 +62,21 @@ def test_each_line_fails_the_rule_that_it_should(spark):
 def test_bad_lines_are_removed_and_documents_that_lose_too_much_go(spark, tmp_path):
     good = f"{prose(1)}\n\n\n{prose(2)}"
     menu = " | ".join(prose(3, 200).split())
-    texts = [good, f"Menu\n{good}\n{good.splitlines()[0]}\nPrivacy Policy.", f"{good}\n{menu}", None]
+    framed = f"Menu\n{good}\n{good.splitlines()[0]}\nPrivacy Policy."
+    texts = [good, framed, f"{good}\n{menu}", None]
     data_dir = write_corpus(tmp_path, "documents", [*enumerate(texts), (0, good)])
     docs = read_table(spark, data_dir, "documents")
     cleaned = quality.clean_documents(docs)
     assert cleaned.dtypes == docs.dtypes
-    assert_same_rows(cleaned.select("doc_id", "text", "kept"), [(n, good, "extra") for n in (0, 0, 1)])
+    expected = [(doc_id, good, "extra") for doc_id in (0, 0, 1)]
+    assert_same_rows(cleaned.select("doc_id", "text", "kept"), expected)
 
 
 def test_the_verdicts_agree_with_the_quality_labels(spark):
     labels = dict(shared_rows("labels", "doc_id", "quality"))
     rows = jobs.assess_quality(spark, shared_data("sf0.01")).where("NOT base_failed").collect()
-    assert {(labels[r.doc_id], r.kept) for r in rows if r.doc_id in labels} == {(0, False), (1, True)}
+    outcomes = {(labels[row.doc_id], row.kept) for row in rows if row.doc_id in labels}
+    assert outcomes == {(0, False), (1, True)}
 
 
 def test_an_empty_table_gives_no_rows(spark, empty_corpus):

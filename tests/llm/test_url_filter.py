@@ -89,5 +89,6 @@ def test_blocking_wins_ties_and_other_columns_pass_through(spark, tmp_path):
 
 def test_an_empty_table_gives_no_rows_and_an_empty_list_allows_all(spark, empty_corpus):
     assert jobs.filter_urls(spark, empty_corpus).collect() == []
-    judged = url_filter.judge_urls(urls(spark, ["x://a/"]), url_filter.page_entries(urls(spark, [])))
+    nothing = url_filter.page_entries(urls(spark, []))
+    judged = url_filter.judge_urls(urls(spark, ["x://a/"]), nothing)
     assert tuples(judged.select("verdict")) == [(ALLOW,)]

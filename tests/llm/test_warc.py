@@ -79,7 +79,7 @@ def test_records_are_assembled_across_files_whichever_way_they_link(spark, tmp_p
         record("warcinfo", "info", b""),
         record("request", "q1", b"POST /1 HTTP/1.1\r\n\r\nform"),
         record("metadata", "m1", b"via request", "WARC-Concurrent-To: <q1>"),
-        record("metadata", "m2", b"of both", "WARC-Concurrent-To: <r1>", "WARC-Concurrent-To: <r2>"),
+        record("metadata", "m2", b"both", "WARC-Concurrent-To: <r1>", "WARC-Concurrent-To: <r2>"),
         record("revisit", "r2", b"HTTP/1.1 304 Same\r\n\r\n", "WARC-Refers-To: <r1>"),
         record("request", "stray", b"GET / HTTP/1.1", "WARC-Concurrent-To: <absent>"),
     ]
@@ -91,13 +91,17 @@ def test_records_are_assembled_across_files_whichever_way_they_link(spark, tmp_p
     (tmp_path / "a.warc").write_bytes(b"".join(first))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     captures = warc.assemble_captures(warc_files.read_records(spark, str(tmp_path))).selectExpr(
-        "record_id", "request.record_id AS q", "metadata.content", "payload", "original.record_id AS o"
+        "record_id",
+        "request.record_id AS request",
+        "metadata.content",
+        "payload",
+        "original.record_id AS original",
     )
     assert_same_rows(
         captures,
         [
-            ("<r1>", "<q1>", ["via request", "of both"], body, None),
-            ("<r2>", "<q2>", ["of both"], body, "<r1>"),
+            ("<r1>", "<q1>", ["via request", "both"], body, None),
+            ("<r2>", "<q2>", ["both"], body, "<r1>"),
             ("<r3>", None, [], None, None),
         ],
     )
