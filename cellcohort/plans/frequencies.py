@@ -10,11 +10,10 @@ from cellcohort.operators.ordering import over
 from cellcohort.operators.reshape import unpivot_shares
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.runtime import checkpoint
-from cellcohort.sources.reports import csv_writer, read_saved_csv
+from cellcohort.sources.reports import csv_writer
 from cellcohort.sources.store import Store
 from cellcohort.sources.versions import VersionedFolder, Writer
 
-FREQUENCY_FILE = "sample_frequencies.csv"
 FREQUENCIES = Table(
     "frequencies",
     "sample string, total_count bigint, population string, count bigint, percentage double",
@@ -50,11 +49,15 @@ def cohort_frequency_rows(samples: DataFrame) -> DataFrame:
     )
 
 
-def sample_frequency_output(study: Store) -> dict[str, Writer]:
-    """The frequency table as CSV, sorted by sample and population. It takes one shuffle."""
+def sorted_frequencies(study: Store) -> DataFrame:
+    """The frequency table by sample and population. One shuffle serves the totals and the order."""
     ranges = study.read(CELL_COUNTS).repartitionByRange("sample_id")
-    table = frequency_table(ranges).sortWithinPartitions(*FREQUENCIES.key)
-    return {FREQUENCY_FILE: csv_writer(table)}
+    return frequency_table(ranges.sortWithinPartitions(*CELL_COUNTS.key))
+
+
+def sample_frequency_output(table: DataFrame) -> dict[str, Writer]:
+    """The sorted frequency table as CSV."""
+    return {"sample_frequencies.csv": csv_writer(table)}
 
 
 def cohort_frequency_output(rows: DataFrame) -> dict[str, Writer]:
@@ -69,9 +72,9 @@ def sample_frequencies(
 
     Percentages are rounded half up to four places and are null when the total is zero.
     """
-    outputs = VersionedFolder(spark, output_dir)
-    outputs.commit(sample_frequency_output(Store(spark, data_dir)))
-    return read_saved_csv(outputs, FREQUENCY_FILE, FREQUENCIES.schema)
+    table = checkpoint(sorted_frequencies(Store(spark, data_dir)))
+    VersionedFolder(spark, output_dir).commit(sample_frequency_output(table))
+    return table
 
 
 def cohort_frequencies(

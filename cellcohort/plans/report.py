@@ -48,6 +48,7 @@ from cellcohort.plans.frequencies import (
     cohort_frequency_output,
     cohort_frequency_rows,
     sample_frequency_output,
+    sorted_frequencies,
 )
 from cellcohort.plans.loading import load_sheet
 from cellcohort.runtime import checkpoint, run_together, small_frame, staged
@@ -71,7 +72,7 @@ def write_report(study: Store, outputs: VersionedFolder, plan: AnalysisPlan = PR
     """Publish all nine outputs together. The cohort is joined once and its shares sorted once."""
     with staged(cohort_samples(study, plan.cohort)) as samples:
         _, writers = _cohort_outputs(samples, plan)
-        outputs.commit(sample_frequency_output(study) | writers, tag="report")
+        outputs.commit(sample_frequency_output(sorted_frequencies(study)) | writers, tag="report")
 
 
 def _cohort_outputs(samples: DataFrame, plan: AnalysisPlan) -> tuple[DataFrame, dict[str, Writer]]:
