@@ -7,10 +7,13 @@ all, and the start with the lowest cost over all the points wins.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Row
 
 from cellcohort.functions.arithmetic import array_of, double_array, squared_distance
@@ -21,6 +24,10 @@ STARTS = 10
 MAX_PASSES = 100
 SETTLED_FRACTION = 0.01
 COST_TOLERANCE = 1e-9
+TALLY_SCHEMA = (
+    "start int, cluster int, n bigint, n_moved bigint, squared_gaps double,"
+    " total array<double>, low array<double>, high array<double>"
+)
 
 
 class _Run(NamedTuple):
@@ -31,7 +38,11 @@ class _Run(NamedTuple):
 
     @property
     def cost(self) -> float:
-        return sum(cluster.cost for cluster in self.clusters)
+        """The sum of squared distances to the clusters' means, from that to their centres."""
+        return sum(
+            max(c.squared_gaps - c.size * math.dist(c.mean, self.centres[c.cluster]) ** 2, 0)
+            for c in self.clusters
+        )
 
 
 def k_means(
@@ -85,13 +96,13 @@ def _settle(
     points: DataFrame, axes: Sequence[str], k: int, starts: Mapping[int, np.ndarray]
 ) -> list[_Run]:
     """Run Lloyd's iteration for all starts together. A start leaves the passes once it settles."""
-    moving, settled = _measure(points, axes, k, starts, starts) if starts else {}, {}
+    moving, settled = _measure(points, axes, starts, starts) if starts else {}, {}
     for _ in range(MAX_PASSES):
         if not moving:
             return [settled[start] for start in sorted(settled)]
         means = {start: _next_centres(run.clusters, k) for start, run in moving.items()}
         previous = {start: run.centres for start, run in moving.items()}
-        for start, refined in _measure(points, axes, k, means, previous).items():
+        for start, refined in _measure(points, axes, means, previous).items():
             run = moving.pop(start)
             moved = sum(c.n_moved for c in refined.clusters) / sum(c.size for c in run.clusters)
             is_comparable = len(run.centres) == len(run.clusters) == len(refined.centres)
@@ -105,30 +116,52 @@ def _settle(
 def _measure(
     points: DataFrame,
     axes: Sequence[str],
-    k: int,
     centres: Mapping[int, np.ndarray],
     previous: Mapping[int, np.ndarray],
 ) -> dict[int, _Run]:
     """Each start's non-empty clusters, with how many points its previous centres put elsewhere."""
-    assigned = _per_start(points, k, centres=centres, previous=previous).selectExpr(
-        "*",
-        f"{_nearest(axes, 'centres', k)} AS cluster",
-        f"{_nearest(axes, 'previous', k)} AS previous_cluster",
-    )
+    tally = partial(_tally, centres=centres, previous=previous)
+    coordinates = points.selectExpr(*(f"double({axis})" for axis in axes))
+    places = [str(place) for place in range(len(axes))]
     clusters = aggregate(
-        assigned,
+        coordinates.mapInPandas(tally, TALLY_SCHEMA),
         ["start", "cluster"],
-        "count(*) AS size",
-        array_of("avg({})", axes) + " AS mean",
-        array_of("min({})", axes) + " AS lows",
-        array_of("max({})", axes) + " AS highs",
-        f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in axes)}) AS cost",
-        "count_if(cluster <> previous_cluster) AS n_moved",
+        "sum(n) AS size",
+        array_of("sum(total[{}]) / sum(n)", places) + " AS mean",
+        array_of("min(low[{}])", places) + " AS lows",
+        array_of("max(high[{}])", places) + " AS highs",
+        "sum(squared_gaps) AS squared_gaps",
+        "sum(n_moved) AS n_moved",
     )
     rows = sorted(clusters.collect())
     return {s: _Run(centres[s], [row for row in rows if row.start == s]) for s in centres}
 
 
+def _tally(
+    batches: Iterator[pd.DataFrame],
+    centres: Mapping[int, np.ndarray],
+    previous: Mapping[int, np.ndarray],
+) -> Iterator[pd.DataFrame]:
+    """Reduce each batch of points to one row per start and cluster."""
+
+    def squared_gaps(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return sum((x - target[:, None]) ** 2 for x, target in zip(points, targets.T, strict=True))
+
+    for batch in batches:
+        points, rows = batch.to_numpy().T, []
+        for start in centres:
+            gaps = squared_gaps(points, centres[start])
+            nearest = gaps.argmin(axis=0)
+            has_moved = nearest != squared_gaps(points, previous[start]).argmin(axis=0)
+            for cluster in np.unique(nearest):
+                is_in = nearest == cluster
+                members = points.compress(is_in, axis=1)
+                extent = members.sum(axis=1), members.min(axis=1), members.max(axis=1)
+                sums = is_in.sum(), has_moved[is_in].sum(), gaps[cluster, is_in].sum()
+                rows.append((start, cluster, *sums, *extent))
+        yield pd.DataFrame(rows)
+
+
 def _next_centres(clusters: list[Row], k: int) -> np.ndarray:
     """The clusters' means. If there are too few, the widest cluster is split in two."""
     # The last digits depend on the order in which tasks were added up, so they are dropped.
