@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import json
+import re
+import struct
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from cellcohort.llm.text import TOKEN_ID, split_words, whole_text
+from cellcohort.llm.text import split_words, whole_text
 from cellcohort.llm.workers import PerWorker, WordCache, per_batch
 
-WORDS_PER_CALL = 256
+# Latin letters and perhaps one mark, as most words are.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
 def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Column:
@@ -24,19 +25,21 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> C
     return per_batch(lambda texts: tokenizer.get().encode(texts), "binary")(whole_text(text))
 
 
-class _CachedTokenizer:
+class _CachedTokenizer(WordCache):
     """A tokenizer that marks word ends and drops white space gives a word the same ids anywhere.
 
     Its texts are therefore assembled from cached words. Any other tokenizer sees whole texts.
     """
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+        self._model = self._tokenizer.model
+        marks_word_ends = bool(getattr(self._model, "end_of_word_suffix", None))
         self._is_wordwise = marks_word_ends and not self._encode_text(" \t\n\v\f\r")
-        self._cache = WordCache()
+        self._letters = self._spell_letters() if self._is_wordwise else {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of a batch of texts."""
@@ -44,24 +47,39 @@ class _CachedTokenizer:
             return pa.array([self._encode_text(text) for text in texts.to_pylist()], pa.binary())
         words, offsets = split_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        ids = list(map(self._cache.get, distinct))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            encoded = self._encode_words([distinct[place] for place in places])
-            for place, packed in zip(places, encoded, strict=True):
-                ids[place] = self._cache.remember(distinct[place], packed)
-        by_text = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.binary()).take(coded.indices))
-        return pc.binary_join(by_text, b"")
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(coded.indices)), b"")
+
+    def __missing__(self, word: str) -> bytes:
+        """Normalising and splitting cost the library most, and a plain word needs neither."""
+        plain = self._letters and PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self.remember(word, self._encode_text(word))
+        letters, mark = plain.groups()
+        if mark:
+            return self[letters] + self[mark]
+        tokens = self._model.tokenize(letters.translate(self._letters))
+        return self.remember(word, _packed([token.id for token in tokens]))
 
     def _encode_text(self, text: str) -> bytes:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, TOKEN_ID).tobytes()
-        starts = np.searchsorted(encoding.word_ids, range(len(words) + 1)) * TOKEN_ID.itemsize
-        bounds = starts.tolist()
-        return [packed[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _spell_letters(self) -> dict[int, str]:
+        """How the model sees each plain letter, provided that it sees plain words that way."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if not (normalizer and splitter) or any(PLAIN_WORD.fullmatch(t.content) for t in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        letters = "".join(filter(PLAIN_WORD.fullmatch, map(chr, range(256))))
+        spelt = {ord(letter): "".join(pieces(letter)) for letter in letters}
+        whole = "".join(spelt.values())
+        return spelt if all(pieces(letters + m) == [whole, *pieces(m)] for m in ".,") else {}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
