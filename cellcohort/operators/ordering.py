@@ -80,19 +80,17 @@ def running_totals(
 
     ``order`` is a number and not null. It may repeat within a group only with ``ties``, which also
     adds ``w_tied``, the sum over equal rows. Equal rows share a slice, so they should be few. The
-    rows are shuffled once, straight to their slice.
+    rows are shuffled once, straight to their slice, unless they already fit one partition.
     """
     rows = checkpoint(rows)
-    n_slices = max(1, rows.rdd.getNumPartitions())
-    sliced = _slice_by_value(rows, order, n_slices)
-    parts = aggregate(sliced, ["_slice", *by], *(f"sum({w}) AS {w}_here" for w in weights))
-    # Each slice gets an opening row with what earlier slices hold. Its null order sorts first.
-    openings = parts.selectExpr(
-        "_slice",
-        *by,
-        *(f"sum({w}_here) {over(by, ['_slice'])} - {w}_here AS {w}" for w in weights),
-        *(f"sum({w}_here) {over(by)} AS {w}_in_group" for w in weights),
-    )
+    n_slices = rows.rdd.getNumPartitions()
+    if n_slices > 1:
+        sliced = _with_openings(_slice_by_value(rows, order, n_slices), by, weights)
+        sliced = sliced.repartitionById(n_slices, "_slice")
+    else:
+        sums = (f"sum({w}) {over(['_slice', *by])} AS {w}_in_group" for w in weights)
+        sliced = rows.coalesce(1).selectExpr("*", "spark_partition_id() AS _slice")
+        sliced = sliced.selectExpr("*", *sums)
     so_far, through_peers, peers = (
         over(["_slice", *by], [order], frame) for frame in (SO_FAR, THROUGH_PEERS, PEERS)
     )
@@ -104,12 +102,19 @@ def running_totals(
         else:
             totals.append(f"sum({w}) {so_far} - {w} AS {w}_below")
         totals.append(f"max({w}_in_group) {so_far} AS {w}_total")
-    return (
-        sliced.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(n_slices, "_slice")
-        .selectExpr(*rows.columns, *totals)
-        .where(f"{order} IS NOT NULL")
+    return sliced.selectExpr(*rows.columns, *totals).where(f"{order} IS NOT NULL")
+
+
+def _with_openings(sliced: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Give each slice an opening row with what earlier slices hold. Its null order sorts first."""
+    parts = aggregate(sliced, ["_slice", *by], *(f"sum({w}) AS {w}_here" for w in weights))
+    openings = parts.selectExpr(
+        "_slice",
+        *by,
+        *(f"sum({w}_here) {over(by, ['_slice'])} - {w}_here AS {w}" for w in weights),
+        *(f"sum({w}_here) {over(by)} AS {w}_in_group" for w in weights),
     )
+    return sliced.unionByName(openings, allowMissingColumns=True)
 
 
 def _slice_by_value(rows: DataFrame, order: str, n_slices: int) -> DataFrame:
@@ -117,12 +122,9 @@ def _slice_by_value(rows: DataFrame, order: str, n_slices: int) -> DataFrame:
 
     Unlike a range partition it is known before the shuffle, so slices can be summed up beforehand.
     """
-    sliced = rows.selectExpr("*", "0 AS _slice")
-    if n_slices == 1:
-        return sliced
     shares = [cut / n_slices for cut in range(1, n_slices)]
     cuts = rows.approxQuantile(order, shares, SLICE_IMBALANCE / n_slices)
-    sliced = sliced.selectExpr("*", f"{double_array(cuts)} AS _cuts")
+    sliced = rows.selectExpr("*", "0 AS _slice", f"{double_array(cuts)} AS _cuts")
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         further = f"if({order} > get(_cuts, _slice + {step - 1}), _slice + {step}, _slice)"
         sliced = sliced.selectExpr("* EXCEPT (_slice)", f"{further} AS _slice")

@@ -33,8 +33,6 @@ from cellcohort.sources.store import Store
 
 HAS_SHARES = "total_count > 0"
 HAS_FULL_PROFILE = f"{HAS_SHARES} AND {HAS_ALL_POPULATIONS}"
-# Any part of a Parquet table of this size can be broadcast without counting it first.
-SMALL_TABLE_BYTES = 1 << 20
 
 
 def read_named(study: Store, table: Table) -> DataFrame:
@@ -78,7 +76,7 @@ def cohort_samples(study: Store, cohort: Cohort, day: int | None = None) -> Data
     members = samples.join(enrolled_subjects(study, cohort), "subject")
     ids, counts = members.selectExpr("sample AS sample_id"), study.read(CELL_COUNTS)
     is_selective = cohort.condition is not None or cohort.treatment is not None
-    if is_selective and (study.size(SAMPLES) <= SMALL_TABLE_BYTES or has_few_rows(ids)):
+    if is_selective and (study.is_small(SAMPLES) or has_few_rows(ids)):
         counts = counts.join(F.broadcast(ids), "sample_id", "left_semi")
     return members.join(pivot_counts(counts, study.populations()), "sample")
 

@@ -36,7 +36,7 @@ from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import fits_broadcast
 from cellcohort.operators.reshape import OTHER_COUNTS, normalise
 from cellcohort.plans.cohorts import cohort_samples
-from cellcohort.runtime import checkpoint, staged
+from cellcohort.runtime import checkpoint, reads_little, staged
 from cellcohort.sources.reports import csv_writer
 from cellcohort.sources.sheets import EXPORTED_SHEET, read_sheet
 from cellcohort.sources.store import Store
@@ -45,8 +45,6 @@ from cellcohort.sources.versions import VersionedFolder
 Tables = dict[Table, DataFrame]
 
 RULES = "array('not_null', 'integer', 'domain', 'non_negative')"
-# A number with a point, a leading zero or a needless sign does not read back as it was typed.
-UNUSUAL_SPELLING = r"\.|-0|(?<![0-9])0[0-9]"
 
 
 def checked(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
@@ -55,7 +53,9 @@ def checked(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame
     ``spelling`` keeps the delivered text of the converted fields, where converting loses it.
     """
     numbers = ", ".join(number_columns(fields))
-    is_plain = f"is_valid AND concat_ws(' ', {numbers}) NOT RLIKE r'{UNUSUAL_SPELLING}'"
+    # A number without a point, a sign or a leading zero reads back exactly as it was typed.
+    starts_plainly = " AND ".join(f"({n} >= '1' OR {n} = '0')" for n in number_columns(fields))
+    is_plain = f"is_valid AND {starts_plainly} AND NOT contains(concat({numbers}), '.')"
     spelling = f"struct(response, if({is_plain}, NULL, array({numbers})) AS numbers) AS spelling"
     return sheet.selectExpr("*", f"{all_valid(fields)} AS is_valid").selectExpr(
         "row_id", "is_valid", spelling, *typed_valid_fields(fields)
@@ -69,7 +69,9 @@ def triaged(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> Iterator[
     The sheet is read once and staged, sorted by sample. If few samples repeat, each reader looks
     them up in a broadcast. Otherwise the rows are joined to them in one shuffle and staged again.
     """
-    with staged(checked(sheet, fields).sortWithinPartitions("sample")) as rows:
+    typed = checked(sheet, fields).sortWithinPartitions("sample")
+    # Encoding a small sheet as Parquet costs more than its readers save by taking single columns.
+    with nullcontext(checkpoint(typed)) if reads_little(sheet) else staged(typed) as rows:
         samples = aggregate(
             rows.where("is_valid"), ["sample"], "min(row_id) AS first_row", "count(*) AS n"
         )
@@ -149,13 +151,11 @@ def load_study(
     sheet = read_sheet(spark, data_dir, sheet_fields(populations))
     load_sheet(sheet, store, populations=populations)
     subjects = store.read(SUBJECTS).join(store.read(PROJECTS), "project_id", "left_semi")
+    samples = store.read(SAMPLES).join(subjects, "subject_id")
     # Counts compress so well that the planner would take the longest table for the smallest.
-    return (
-        store.read(SAMPLES)
-        .join(subjects, "subject_id")
-        .join(store.read(CELL_COUNTS).hint("merge"), "sample_id")
-        .selectExpr(*CELL_COUNTS.columns, *SAMPLES.columns[1:], *SUBJECTS.columns[1:])
-    )
+    strategy = "broadcast" if store.is_small(SAMPLES, SUBJECTS) else "merge"
+    joined = store.read(CELL_COUNTS).join(samples.hint(strategy), "sample_id")
+    return joined.selectExpr(*CELL_COUNTS.columns, *SAMPLES.columns[1:], *SUBJECTS.columns[1:])
 
 
 def validate_before_reload(

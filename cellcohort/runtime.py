@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -20,6 +21,7 @@ from cellcohort.sources import files
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_INPUT_BYTES = 128 << 20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +31,10 @@ SESSION_SETTINGS = {
     # Rows are narrow, so by default a hot key would grow to some ten million before it is split.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job is many short queries, each of which would pay for these aids to interactive use.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 # Late rows always count, so streaming state never expires and belongs on disk.
 STATE_SETTINGS = {
@@ -101,14 +107,18 @@ def staged(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[Dat
         file_system.delete(location, True)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share costly per-row work among all cores when the input is a few small files.
+def reads_little(frame: DataFrame) -> bool:
+    """Whether ``frame`` comes from a few small files, fewer than there are cores."""
+    spark, paths = frame.sparkSession, frame.inputFiles()
+    sizes = (files.size(spark, unquote(path)) for path in paths)
+    are_few = 0 < len(paths) < spark.sparkContext.defaultParallelism
+    return are_few and sum(sizes) <= SMALL_INPUT_BYTES
 
-    An input that already gives every core a task is not shuffled.
-    """
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share costly per-row work among all cores when the input is too small to occupy them."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores, key) if is_small else scan
+    return scan.repartition(cores, key) if reads_little(scan) else scan
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -19,6 +19,7 @@ WHOLE_SUFFIX = ".parquet"
 TIER_SUFFIXES = (".changes", *(f".changes{tier}" for tier in range(1, 12)))
 MAX_CHANGE_SETS = 16
 MAX_KEYS_IN_FILTER = 256
+SMALL_TABLE_BYTES = 8 << 20
 
 
 class MissingTableError(FileNotFoundError):
@@ -86,10 +87,10 @@ class Store:
         within = rows.where(rows[column].between(least, greatest))
         return within.join(wanted, column, "left_semi").select(*table.columns)
 
-    def size(self, table: Table) -> int:
-        """The bytes of the files that make up ``table``."""
-        whole, change_sets = self._paths(table)
-        return sum(files.size(self.spark, path) for path in (whole, *change_sets))
+    def is_small(self, *tables: Table) -> bool:
+        """Whether the tables' files are so small that any part of them can be broadcast."""
+        paths = (path for whole, changes in map(self._paths, tables) for path in (whole, *changes))
+        return sum(files.size(self.spark, path) for path in paths) <= SMALL_TABLE_BYTES
 
     def version(self, table: Table) -> str:
         """A word that changes whenever ``table`` does. It reads no data."""

@@ -15,8 +15,10 @@ from cellcohort.operators import joins
 from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.ordering import running_totals
 from cellcohort.operators.quantiles import distribution
-from cellcohort.plans import catalog, cohorts, comparison, dashboard, loading, longitudinal, updates
+from cellcohort.plans import catalog, comparison, dashboard, loading, longitudinal, updates
 from cellcohort.plans.cohorts import cohort_samples
+from cellcohort.sources import store
+from tests.studies import awkward_study
 from tests.support import NOON, deliver, write_tables
 
 
@@ -97,8 +99,11 @@ def test_cohort_filters_and_column_choices_reach_the_scans(spark, awkward, setti
 
 @pytest.mark.parametrize(("broadcast_limit", "wide_shuffles"), [(1000, 0), (0, 1)])
 def test_the_load_reads_the_sheet_once_and_shuffles_whole_rows_once_at_most(
-    spark, awkward, tmp_path, monkeypatch, many_tasks, broadcast_limit, wide_shuffles
+    spark, tmp_path, monkeypatch, many_tasks, broadcast_limit, wide_shuffles
 ):
+    n_files = spark.sparkContext.defaultParallelism
+    for part in range(n_files):
+        deliver(tmp_path, model.SHEET_ROWS, awkward_study()[model.SHEET_ROWS][part::n_files])
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     steps, write = [], DataFrameWriter.parquet
 
@@ -109,7 +114,7 @@ def test_the_load_reads_the_sheet_once_and_shuffles_whole_rows_once_at_most(
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    loading.load_study(spark, awkward, tmp_path)
+    loading.load_study(spark, tmp_path)
     assert sum("sheet_rows.parquet" in step for step in steps) == 1
     assert sum(") Exchange" in step and "monocyte" in step for step in steps) == wide_shuffles
 
@@ -119,7 +124,7 @@ def test_a_small_cohort_narrows_the_counts_before_they_are_pivoted(spark, awkwar
         plan = final_plan(cohort_samples(Store(spark, awkward), model.DEFAULT_COHORT))
         return bool(re.search(r"partial_sum.*\n.*BroadcastHashJoin.*LeftSemi", plan))
 
-    monkeypatch.setattr(cohorts, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
     assert is_narrowed()
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     assert not is_narrowed()
