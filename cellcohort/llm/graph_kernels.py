@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 NODES_PER_STEP = 128
-PAIRS_PER_STEP = 2048
+PAIRS_PER_STEP = 1024
+NODES_PER_EXPANSION = 12
+NODE_MASK = (1 << 16) - 1
 
 
 def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -72,26 +74,31 @@ def greedy_search(
 ) -> np.ndarray:
     """The ``beam`` best nodes that each query finds, starting from the first nodes by number.
 
-    A query keeps expanding its best unexpanded node, until all in its beam have been expanded.
+    A query keeps expanding its few best unexpanded nodes, until all in its beam have been expanded.
     """
     size, beam = len(vectors), min(beam, len(vectors))
-    nodes = np.tile(np.arange(beam), (len(queries), 1))
-    scores = np.einsum("qd,nd->qn", queries, vectors[:beam])
-    is_open = np.ones_like(nodes, bool)
+    beams = _beam_entries(np.einsum("qd,nd->qn", queries, vectors[:beam]), np.arange(beam))
     is_seen = np.zeros((len(queries), size + 1), bool)
     is_seen[:, :beam] = is_seen[:, size] = True
-    while len(active := np.flatnonzero(is_open.any(axis=1))):
-        chosen = np.where(is_open[active], scores[active], -np.inf).argmax(axis=1)
-        is_open[active, chosen] = False
-        reached = links[nodes[active, chosen]]
-        is_new = ~is_seen[active[:, None], reached]
-        is_seen[active[:, None], reached] = True
-        found = np.full(reached.shape, -np.inf, np.float32)
-        found[is_new] = _products(queries, active[is_new.nonzero()[0]], vectors, reached[is_new])
-        kept = np.argpartition(-np.hstack([scores[active], found]), beam - 1, axis=1)[:, :beam]
-        for held, arrived in ((nodes, reached), (scores, found), (is_open, is_new)):
-            held[active] = np.take_along_axis(np.hstack([held[active], arrived]), kept, axis=1)
-    return nodes
+    while True:
+        beams = np.sort(beams, axis=1)[:, :beam].copy()
+        bits = beams.view(np.int64)
+        is_open = (bits & 1).astype(bool)
+        chosen = (is_open & (is_open.cumsum(axis=1) <= NODES_PER_EXPANSION)).nonzero()
+        if not len(chosen[0]):
+            return bits >> 1 & NODE_MASK
+        bits[chosen] -= 1
+        reached = (chosen[0][:, None] * (size + 1) + links[bits[chosen] >> 1 & NODE_MASK]).ravel()
+        fresh = np.sort(reached.compress(~is_seen.take(reached)))
+        is_seen.put(fresh, True)
+        rows, nodes = np.divmod(fresh.compress(np.diff(fresh, prepend=-1)), size + 1)
+        found = _beam_entries(_products(queries, rows, vectors, nodes), nodes)
+        beams = np.hstack([beams, _padded(rows, found, len(queries), np.inf)])
+
+
+def _beam_entries(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Doubles that sort best first. Their spare low bits hold the node and a 1 for unexpanded."""
+    return ((-scores).astype(np.float64).view(np.int64) | nodes << 1 | 1).view(np.float64)
 
 
 def _products(
