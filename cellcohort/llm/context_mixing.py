@@ -28,10 +28,11 @@ ORDER = 5
 MAX_ORDER = 6
 TABLE_BITS = 22
 TABLE_BLOCKS = 64
-CACHE_BITS = 22
+CACHE_BITS = 21
 GRAMS_PER_SHARD = 100_000
 GRAMS_PER_STEP = 1024
-BYTES_PER_STEP = 1 << 21
+BYTES_PER_COUNT = 1 << 21
+BYTES_PER_STEP = 1 << 17
 END = b"\n"
 
 
@@ -111,19 +112,19 @@ def _as_stream(texts: pa.Array, order: int) -> tuple[bytes, np.ndarray]:
     return (END * order).join([bytes(7), *bodies]), np.array([len(body) for body in bodies])
 
 
-def _grams(stream: bytes, lengths: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """The gram that ends at each byte of the texts, a bounded number at a time."""
+def _grams(stream: bytes, lengths: np.ndarray, order: int, most: int) -> Iterator[np.ndarray]:
+    """The gram that ends at each byte of the texts, ``most`` at a time."""
     windows = np.ndarray(len(stream) - 7, ">u8", stream, strides=1)
     is_text = np.ones(len(windows), bool)
     is_text[running_total(lengths + order)[:-1, None] + np.arange(order)] = False
-    for start in range(0, len(windows), BYTES_PER_STEP):
-        step = slice(start, start + BYTES_PER_STEP)
+    for start in range(0, len(windows), most):
+        step = slice(start, start + most)
         yield (windows[step] & np.uint64(256 ** (order + 1) - 1))[is_text[step]]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for grams in _grams(*_as_stream(batch[0], order), order):
+        for grams in _grams(*_as_stream(batch[0], order), order, BYTES_PER_COUNT):
             distinct, counts = np.unique(grams, return_counts=True)
             yield pa.record_batch({"gram": distinct.view(np.int64), "n": counts})
 
@@ -166,7 +167,8 @@ class _Scorer:
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The length and the cost of each text."""
         stream, lengths = _as_stream(texts, self._order)
-        costs = np.concatenate([self._costs(g) for g in _grams(stream, lengths, self._order)])
+        steps = _grams(stream, lengths, self._order, BYTES_PER_STEP)
+        costs = np.concatenate([self._costs(grams) for grams in steps])
         bits = np.array([part.sum(dtype=float) for part in np.split(costs, lengths.cumsum()[:-1])])
         return pa.StructArray.from_arrays(
             [lengths, bits, bits / lengths, -bits * math.log10(2)],

@@ -23,7 +23,7 @@ from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import join_skewed
 
 SMOOTHING = 0.5
-BROADCAST_WORDS = 1_000_000
+BROADCAST_WORDS = 500_000
 MAX_BROADCAST_WORD_BYTES = 32
 
 
