@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Observation, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cellcohort.llm import graph_kernels as kernels
@@ -29,8 +29,7 @@ DEGREE = 20
 BEAM = 160
 SHARD_SIZE = 8192
 MAX_SHARD_SIZE = 30_000
-MAX_PASSES = 6
-SETTLED_SHARE = 0.1
+PASSES = 4
 QUERIES_PER_BLOCK = 8192
 QUERIES_PER_STEP = 512
 GRAPH_SCHEMA = "shard int, node smallint, neighbours array<smallint>, is_new array<boolean>"
@@ -61,12 +60,12 @@ class NeighbourIndex:
         k: int = NEIGHBOURS,
         degree: int = DEGREE,
         shard_size: int = SHARD_SIZE,
-        max_passes: int = MAX_PASSES,
+        passes: int = PASSES,
     ) -> NeighbourIndex:
         """Index every row for searches of ``k`` neighbours.
 
         Copies of a vector are one node. It holds their ``k + 1`` least keys, as ties go to the
-        least key and no other copy could be returned. Passes stop early once they change little.
+        least key and no other copy could be returned. Only larger shards need more ``passes``.
         """
         if shard_size > MAX_SHARD_SIZE:
             raise ValueError(f"Node numbers have 16 bits, which allows {MAX_SHARD_SIZE} a shard.")
@@ -86,14 +85,10 @@ class NeighbourIndex:
         vectors = _by_shard(points.drop("ids"), n_shards).groupBy("shard")
         graph = stored(_random_graph(vectors, degree))
         with _joins_within_partitions(rows.sparkSession):
-            for _ in range(max_passes if n_points > degree + 1 else 0):
+            for _ in range(passes if n_points > degree + 1 else 0):
                 proposals = _neighbours_of_neighbours(_by_shard(graph, n_shards), degree)
                 paired = proposals.groupBy("shard").cogroup(vectors)
-                changes = Observation()
-                n_new = F.expr("nvl(sum(size(filter(is_new, new -> new))), 0) AS n_new")
-                graph = stored(paired.applyInArrow(_improve, GRAPH_SCHEMA).observe(changes, n_new))
-                if changes.get["n_new"] <= SETTLED_SHARE * degree * n_points:
-                    break
+                graph = stored(paired.applyInArrow(_improve, GRAPH_SCHEMA))
         return cls(points, graph, n_shards, k)
 
     def search(
