@@ -52,7 +52,8 @@ class BlockedBloomFilter:
             bits = pattern.to_numpy()[:, None] >> 6 * np.arange(BLOCK_WORDS) & 63
             return pa.array((blocks.value[block.to_numpy()] >> bits & 1).all(axis=1))
 
-        return per_batch(probe, "boolean")(*self._hashes(key))
+        # Otherwise Spark copies the test across a join, and probes the listed keys as well.
+        return per_batch(probe, "boolean").asNondeterministic()(*self._hashes(key))
 
     def _hashes(self, key: Column | str) -> tuple[Column, Column]:
         """A key's block, and six bits for each word that say which of its bits to use."""
