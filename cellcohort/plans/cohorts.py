@@ -69,14 +69,14 @@ def counted_samples(study: Store) -> DataFrame:
 def cohort_samples(study: Store, cohort: Cohort, day: int | None = None) -> DataFrame:
     """The cohort's samples that have a subject, a project and counts: the sheet's fields again.
 
-    If the cohort's ids can be broadcast, only its own counts are pivoted. Otherwise all are, which
-    shuffles a fifth of the rows that narrowing them by a join would.
+    A large table of counts is first narrowed to the cohort, if its ids can be broadcast. Otherwise
+    all counts are pivoted, which shuffles a fifth of the rows that narrowing by a join would.
     """
     samples = matching(read_named(study, SAMPLES), sample_type=cohort.sample_type, **{TIME: day})
     members = samples.join(enrolled_subjects(study, cohort), "subject")
     ids, counts = members.selectExpr("sample AS sample_id"), study.read(CELL_COUNTS)
     is_selective = cohort.condition is not None or cohort.treatment is not None
-    if is_selective and (study.is_small(SAMPLES) or has_few_rows(ids)):
+    if is_selective and not study.is_small(CELL_COUNTS) and has_few_rows(ids):
         counts = counts.join(F.broadcast(ids), "sample_id", "left_semi")
     return members.join(pivot_counts(counts, study.populations()), "sample")
 

@@ -27,7 +27,7 @@ from cellcohort.runtime import checkpoint, set_defaults, small_frame
 MAX_RECORD_BYTES = 4 << 20
 MIN_RANGES_SETTING = "spark.sql.files.minPartitionNum"
 READING = ["path", "start", "begins_open"]
-SURVEY_SCHEMA = (
+READING_SCHEMA = (
     "path string, start bigint, length bigint, begins_open boolean, ends_open boolean,"
     " n_records bigint, is_overlong boolean, loose array<struct<number: bigint, text: binary>>"
 )
@@ -52,14 +52,14 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     later field's opening quote makes reading ``rows`` fail.
     """
     lines = _read_lines(spark, path)
-    survey = checkpoint(lines.mapInArrow(_survey, SURVEY_SCHEMA))
-    chain = _chain(sorted(survey.drop("loose").collect()))
+    readings = checkpoint(lines.mapInArrow(_read_both_ways, READING_SCHEMA))
+    chain = _chain(sorted(readings.drop("loose").collect()))
     chosen = small_frame(
         spark,
         [(*key[:2], *beginning) for key, beginning in chain.items()],
         "path string, start bigint, begins_open boolean, in_file bigint, before_file bigint",
     )
-    pieces = survey.join(chosen, READING).selectExpr("*", "inline(loose)")
+    pieces = readings.join(chosen, READING).selectExpr("*", "inline(loose)")
     in_order = "sort_array(collect_list(struct(start, string(text) AS text))).text"
     mended = aggregate(
         pieces,
@@ -160,7 +160,7 @@ def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterat
     return groupby(runs(), lambda run: tuple(column[0].as_py() for column in run.columns[:3]))
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Two readings per range. Loose pieces are its ends, which may be partial or a header."""
     for (path, start, length), runs in _by_range(batches):
         readings = {begins_open: (_Joiner(begins_open), []) for begins_open in (False, True)}
@@ -173,12 +173,12 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 loose.append((joiner.n_records, b"\n".join(joiner.unfinished.to_pylist())))
             outcome = (joiner.is_open, joiner.n_records, joiner.is_overlong)
             cells = [[cell] for cell in (path, start, length, begins_open, *outcome)]
-            names = [field.split()[0] for field in SURVEY_SCHEMA.split(",", len(cells))]
+            names = [field.split()[0] for field in READING_SCHEMA.split(",", len(cells))]
             yield pa.record_batch([*cells, pa.array([loose], LOOSE_TYPE)], names)
 
 
 def _inner_records(batches: Iterator[pa.RecordBatch], chain: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The records that the survey did not keep as loose pieces."""
+    """The records that the first pass did not keep as loose pieces."""
     for key, runs in _by_range(batches):
         begins_open, in_file, before_file = chain.value[key]
         joiner = _Joiner(begins_open)
