@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.llm.suffix_automaton import PhraseCounter
+from cellcohort.llm.suffix_automaton import PhraseCounter, in_segments
 from cellcohort.llm.text import whole_text
 from cellcohort.llm.workers import PerWorker, limit_batches, per_batch
 
@@ -26,7 +26,7 @@ PASSAGE_CHARS = 256
 MIN_SCORE = 0.65
 
 # Texts are parsed in segments side by side, so that a long text costs no more per byte than a
-# short one. A phrase ends with its segment, in every language alike.
+# short one. Phrases run on across segments, so their size does not affect the result.
 SEGMENT_BYTES = 512
 PHRASE_LENGTH_BITS = 8
 LETTER = r"\p{L}"
@@ -151,7 +151,5 @@ class _Parsers:
 
     def _count_phrases(self, texts: list[bytes]) -> np.ndarray:
         """A row per text and a column per language."""
-        padded = [text + bytes(-len(text) % SEGMENT_BYTES) for text in texts]
-        starts = np.cumsum([0, *map(len, padded[:-1])]) // SEGMENT_BYTES
-        steps = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
-        return np.column_stack([np.add.reduceat(c.count(steps), starts) for c in self._counters])
+        steps, firsts = in_segments(texts, SEGMENT_BYTES)
+        return np.column_stack([counter.count(steps, firsts) for counter in self._counters])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 PADDING, UNSEEN = 0, 1
+RUN_UP_BYTES = 64
 
 
 class PhraseCounter:
@@ -31,14 +32,47 @@ class PhraseCounter:
                 table[state, symbol] = 2 * width * target
         self._table, self._start = table.ravel(), 2 * width * stuck
 
-    def count(self, steps: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes, all read in step."""
-        entries = np.full(steps.shape[1], self._start, np.int32)
+    def count(self, steps: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The number of phrases in each text, as laid out by ``in_segments``.
+
+        All segments are read in step, each from a state guessed from the bytes just before it.
+        Greedy parses soon fall into line wherever they begin, so few guesses are wrong, and those
+        segments are read again in order. The count is exactly that of one pass over the text.
+        """
+        fresh = np.full(steps.shape[1], self._start, np.int32)
+        continues = np.ones(len(fresh) + 1, bool)
+        continues[firsts] = continues[-1] = False
+        run_ups = self._read(steps[-RUN_UP_BYTES:], fresh)[1]
+        begins = np.where(continues[:-1], np.roll(run_ups, 1), fresh)
+        phrases, ends = self._read(steps, begins)
+        for at in np.flatnonzero(continues[:-1] & (begins != np.roll(ends, 1))).tolist():
+            while continues[at] and begins[at] != ends[at - 1]:
+                begins[at] = ends[at - 1]
+                phrases[at], ends[at] = self._read_one(steps[:, at], int(begins[at]))
+                at += 1
+        return np.add.reduceat(phrases, firsts)
+
+    def _read(self, steps: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases that begin in each column, and the entry at which it ends."""
         phrases = np.zeros_like(entries)
         for step in steps:
             entries = self._table.take((entries >> 1) + self._symbols.take(step))
             phrases += entries & 1
-        return phrases
+        return phrases, entries
+
+    def _read_one(self, segment: np.ndarray, entry: int) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for symbol in self._symbols.take(segment).tolist():
+            entry = table[(entry >> 1) + symbol]
+            phrases += entry & 1
+        return phrases, entry
+
+
+def in_segments(texts: list[bytes], segment_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix with a padded segment of a text in each column, and each text's first column."""
+    padded = [text + bytes(segment_bytes - len(text) % segment_bytes) for text in texts]
+    firsts = np.cumsum([0, *map(len, padded[:-1])]) // segment_bytes
+    return np.frombuffer(b"".join(padded), np.uint8).reshape(-1, segment_bytes).T.copy(), firsts
 
 
 def _transitions(symbols: list[int]) -> list[dict[int, int]]:
