@@ -3,7 +3,9 @@
 Equal fingerprints are combined first. The others are dealt to shards by blocks of their bits, so
 that any two within the radius share a shard (Manku et al., 2007), and each shard is a BK-tree that
 its own members search. A crowded shard is split into several trees, which are broadcast to the
-tasks that hold its other members. No link is lost, and only fingerprints are shuffled to find them.
+tasks that hold its other members. A shard that would need many trees, as a large group of near
+copies does, is first dealt again by the bits that vary within it. No link is lost, and only
+fingerprints are shuffled to find them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from cellcohort.operators.joins import broadcast_if_small, fits_broadcast, join_
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 TREE_SIZE = 256
+TREES_PER_SHARD = 16
 HASH_SEED = 42
 HASHES_PER_STEP = 1 << 15
 MAX_KEY_BLOCKS = 3
@@ -138,6 +141,19 @@ def shard_masks(n_fingerprints: int, max_distance: int, tree_size: int) -> list[
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def deal_to_shards(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tree_size: int = TREE_SIZE
+) -> DataFrame:
+    """Rows of ``shard`` and ``fingerprint`` in which any two near fingerprints share a shard.
+
+    ``parts`` is the number of trees that the shard needs.
+    """
+    masks = shard_masks(fingerprints.count(), max_distance, tree_size)
+    keys = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
+    members = fingerprints.selectExpr(f"explode(array({keys})) AS shard", "fingerprint")
+    return _thin_out(members, max_distance, tree_size)
+
+
 def _prints(text: str, shingle_words: int) -> Column:
     return fingerprint(text, shingle_words).alias("fingerprint")
 
@@ -155,15 +171,55 @@ def _label_groups(prints: DataFrame, max_distance: int) -> DataFrame:
     return join_skewed(prints, named, ["fingerprint"])
 
 
+def _thin_out(members: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
+    """Add ``parts``, after replacing dense shards by smaller ones for as long as that pays."""
+    sizes = aggregate(members, ["shard"], f"ceil(count(*) / {tree_size}) AS parts")
+    crowded = stored(sizes.where("parts > 1"))
+    dealt = join_skewed(members, crowded, ["shard"], "left").fillna({"parts": 1})
+    is_dense = f"parts > {TREES_PER_SHARD}"
+    if crowded.where(is_dense).isEmpty():
+        return dealt
+    finer = stored(_deal_again(stored(dealt.where(is_dense)), max_distance))
+    replaced = finer.selectExpr("parent AS shard").distinct()
+    return join_skewed(dealt, replaced, ["shard"], "left_anti").unionByName(
+        _thin_out(finer.drop("parent"), max_distance, tree_size)
+    )
+
+
+def _deal_again(members: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` of a ``parent`` shard in a new ``shard`` for each block of its bits.
+
+    There is one block more than near fingerprints have differing bits. The blocks take turns at
+    the bit that splits the parent most evenly, since most bits are alike in all near copies. A
+    parent is left out unless its new shards together hold at most half as many pairs as it does.
+    """
+    n_blocks = max_distance + 1
+    ones = ", ".join(f"sum(getbit(fingerprint, {bit}))" for bit in range(BITS))
+    biases = "transform(ones, (n, bit) -> struct(abs(2 * n - size) AS bias, bit AS bit))"
+    block = f"filter(sort_array({biases}).bit, (bit, turn) -> turn % {n_blocks} = block)"
+    mask = f"aggregate({block}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    tallies = aggregate(members, ["shard"], "count(*) AS size", f"array({ones}) AS ones")
+    masks = tallies.selectExpr(
+        "shard", "size", f"transform(sequence(0, {n_blocks - 1}), block -> {mask}) AS masks"
+    )
+    finer = join_skewed(members, stored(masks), ["shard"]).selectExpr(
+        "shard AS parent",
+        "size",
+        "fingerprint",
+        "explode(transform(masks, mask -> xxhash64(shard, mask, fingerprint & mask))) AS child",
+    )
+    shares = aggregate(finer, ["parent", "child"], "count(*) / max(size) AS share")
+    # Stored, so that a repeated task cannot round the sum otherwise and keep only part of a parent.
+    pairs = stored(aggregate(shares, ["parent"], "sum(share * share) AS share"))
+    return join_skewed(finer, pairs.where("share <= 0.5"), ["parent"], "left_semi").selectExpr(
+        "parent", "child AS shard", "fingerprint"
+    )
+
+
 def _shard_trees(fingerprints: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
     """A tree of about ``tree_size`` nodes at most for each ``part`` of each ``shard``."""
-    masks = shard_masks(fingerprints.count(), max_distance, tree_size)
-    keys = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
-    members = fingerprints.selectExpr(f"explode(array({keys})) AS shard", "fingerprint")
-    sizes = aggregate(members, ["shard"], f"ceil(count(*) / {tree_size}) AS parts")
-    dealt = join_skewed(members, sizes.where("parts > 1"), ["shard"], "left").fillna({"parts": 1})
     parts = aggregate(
-        dealt,
+        deal_to_shards(fingerprints, max_distance, tree_size),
         ["shard", "parts", "pmod(xxhash64(fingerprint), parts) AS part"],
         "sort_array(collect_list(fingerprint)) AS nodes",
     )

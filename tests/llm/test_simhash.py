@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import combinations
 from random import Random
 
@@ -81,6 +82,29 @@ def test_splitting_crowded_shards_loses_no_link(spark, monkeypatch, many_tasks,
     assert groups_of(values, links) == groups_of(values, near_pairs(values))
 
 
+def test_a_dense_shard_is_dealt_again_until_small_and_no_near_pair_is_parted(spark):
+    # All values agree in one block of bits and half of them in a second, so two shards are dense.
+    random = Random(2)
+    seeds = [random.getrandbits(63) & int(digit * 16, 16) for digit in "ec" for _ in range(400)]
+    flips = (sum(2 << 4 * place for place in random.sample(range(16), 3)) for _ in seeds)
+    values = sorted({*seeds, *(seed ^ flip for seed, flip in zip(seeds, flips, strict=True))})
+    fingerprints = small_frame(spark, [(value,) for value in values], "fingerprint bigint")
+    dealt = simhash.deal_to_shards(fingerprints, tree_size=2).collect()
+
+    assert max(row.parts for row in dealt) <= simhash.TREES_PER_SHARD
+    shards = defaultdict(set)
+    for row in dealt:
+        shards[row.fingerprint].add(row.shard)
+    pairs = near_pairs(values)
+    assert len(pairs) >= len(seeds) and all(shards[a] & shards[b] for a, b in pairs)
+
+
+def test_a_dense_shard_stays_whole_where_dealing_again_would_not_pay(spark):
+    values = [(1 << bit,) for bit in range(63)]
+    dealt = simhash.deal_to_shards(small_frame(spark, values, "fingerprint bigint"), tree_size=1)
+    assert tuples(dealt.selectExpr("count(*)", "max(parts)")) == [(4 * 63, 48)]
+
+
 @pytest.mark.parametrize(("size", "n_masks"), [(10**5, 4), (10**9, 10), (10**11, 20)])
 def test_some_mask_avoids_any_three_bits_at_every_corpus_size(size, n_masks):
     masks = simhash.shard_masks(size, 3, simhash.TREE_SIZE)
