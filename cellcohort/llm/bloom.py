@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellcohort.llm.text import running_total
 from cellcohort.llm.workers import per_batch
 
 BLOCK_WORDS = 8
@@ -49,12 +50,28 @@ class BlockedBloomFilter:
         blocks = self._blocks
 
         def probe(block: pa.Array, pattern: pa.Array) -> pa.Array:
-            bits = pattern.to_numpy()[:, None] >> 6 * np.arange(BLOCK_WORDS) & 63
-            return pa.array((blocks.value[block.to_numpy()] >> bits & 1).all(axis=1))
+            return pa.array(_are_set(blocks.value, block, pattern))
 
         # Otherwise Spark copies the test across a join, and probes the listed keys as well.
         return per_batch(probe, "boolean").asNondeterministic()(*self._hashes(key))
 
+    def might_contain_any(self, keys: Column | str) -> Column:
+        """Whether ``might_contain`` holds for some value of an array; false if it is null."""
+        blocks = self._blocks
+
+        def probe(hashes: pa.Array) -> pa.Array:
+            hits = running_total(_are_set(blocks.value, *hashes.flatten().flatten()))
+            offsets = running_total(hashes.value_lengths().fill_null(0).to_numpy())
+            return pa.array(np.diff(hits[offsets]) > 0)
+
+        hashes = F.transform(keys, lambda key: F.struct(*self._hashes(key)))
+        return per_batch(probe, "boolean")(hashes)
+
     def _hashes(self, key: Column | str) -> tuple[Column, Column]:
         """A key's block, and six bits for each word that say which of its bits to use."""
         return F.pmod(F.xxhash64(key), F.lit(self._n_blocks)), F.xxhash64(F.lit(1), key)
+
+
+def _are_set(blocks: np.ndarray, block: pa.Array, pattern: pa.Array) -> np.ndarray:
+    bits = pattern.to_numpy()[:, None] >> 6 * np.arange(BLOCK_WORDS) & 63
+    return (blocks[block.to_numpy()] >> bits & 1).all(axis=1)

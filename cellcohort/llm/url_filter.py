@@ -2,7 +2,8 @@
 
 Each URL is turned into the few canonical keys under which the list could name it. A blocked Bloom
 filter of the list discards nearly all keys where they are made, and only the possible hits go on
-to an exact hash join, which removes the false positives.
+to an exact hash join, which removes the false positives. A row without a possible hit is never
+shuffled, however wide it is.
 """
 
 from __future__ import annotations
@@ -77,7 +78,10 @@ def judge_urls(
     rows = pages.select(F.struct("*").alias("row"), F.col(url).alias("url")).selectExpr(
         "*", f"{host_of('url')} AS host", f"{path_of('url')} AS path"
     )
-    keys = rows.where("host <> ''").selectExpr("url", f"explode({_keys(labels, depth)}) AS key")
+    # The generator keeps the nested lambdas out of the probe's argument, where Spark fails on them.
+    own_keys = f"explode(array(if(host = '', array(), {_keys(labels, depth)}))) AS keys"
+    rows = rows.selectExpr("*", own_keys)
+    keys = rows.selectExpr("url", "explode(keys) AS key")
     exact = F.broadcast(listed) if fits_broadcast(n_entries) else listed.hint("shuffle_hash")
     decisions = aggregate(
         keys.where(sieve.might_contain("key")).join(exact, "key"),
@@ -93,7 +97,9 @@ def judge_urls(
         "verdict": F.coalesce("site.verdict", "page.verdict", F.lit(default)),
     }
     kept = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in results]
-    judged = join_skewed(rows, decisions, ["url"], "left")
+    is_suspect = sieve.might_contain_any("keys")
+    suspects = join_skewed(rows.where(is_suspect), decisions, ["url"], "left")
+    judged = suspects.unionByName(rows.where(~is_suspect), allowMissingColumns=True)
     return judged.select(*kept, *(value.alias(name) for name, value in results.items()))
 
 

@@ -65,6 +65,22 @@ def test_the_filter_passes_every_key_and_few_strangers(spark):
     assert listed == 10_000 and 0 < strangers < 300
 
 
+def test_an_array_passes_if_one_of_its_values_does(spark):
+    sieve = BlockedBloomFilter(urls(spark, ["a", "b"]), "url")
+    cases = [(["x", "b"], True), (None, False), ([], False), (["x", "y"], False), (["a"], True)]
+    rows = small_frame(spark, cases, "keys array<string>, expected boolean")
+    found = tuples(rows.select(sieve.might_contain_any("keys"), "expected"))
+    assert found == [(expected, expected) for _, expected in cases]
+
+
+def test_rows_without_a_possible_hit_stay_in_the_task_that_read_them(spark, many_tasks):
+    pages = spark.range(0, 300, 1, 1).selectExpr("id", "'http://x.example/' || id AS url")
+    judged = url_filter.judge_urls(pages, url_filter.page_entries(pages.where("id = 7")))
+    found = tuples(judged.selectExpr("verdict", "spark_partition_id()"))
+    tasks = [task for verdict, task in found if verdict == ALLOW]
+    assert (len(found), len(tasks), len(set(tasks))) == (300, 299, 1)
+
+
 def test_the_join_removes_the_false_positives_of_a_full_filter(spark, monkeypatch, many_tasks):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     pages = spark.range(3000).selectExpr("id", "'http://x.example/' || id AS url")
