@@ -36,7 +36,7 @@ from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import fits_broadcast
 from cellcohort.operators.reshape import OTHER_COUNTS, normalise
 from cellcohort.plans.cohorts import cohort_samples
-from cellcohort.runtime import checkpoint, reads_little, staged
+from cellcohort.runtime import checkpoint, reads_little, spread, staged
 from cellcohort.sources.reports import csv_writer
 from cellcohort.sources.sheets import EXPORTED_SHEET, read_sheet
 from cellcohort.sources.store import Store
@@ -45,6 +45,7 @@ from cellcohort.sources.versions import VersionedFolder
 Tables = dict[Table, DataFrame]
 
 RULES = "array('not_null', 'integer', 'domain', 'non_negative')"
+IS_ACCEPTED = "is_valid AND nvl(row_id = {}, true) AS is_accepted"
 
 
 def checked(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
@@ -68,10 +69,14 @@ def triaged(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> Iterator[
 
     The sheet is read once and staged, sorted by sample. If few samples repeat, each reader looks
     them up in a broadcast. Otherwise the rows are joined to them in one shuffle and staged again.
+    A sheet in a few small files must be shuffled anyway to occupy all cores, and is decided there.
     """
-    typed = checked(sheet, fields).sortWithinPartitions("sample")
-    # Encoding a small sheet as Parquet costs more than its readers save by taking single columns.
-    with nullcontext(checkpoint(typed)) if reads_little(sheet) else staged(typed) as rows:
+    if reads_little(sheet):
+        first_row = "min(if(is_valid, row_id, NULL)) OVER (PARTITION BY sample)"
+        rows = checked(spread(sheet, "sample"), fields)
+        yield checkpoint(rows.selectExpr("*", IS_ACCEPTED.format(first_row)))
+        return
+    with staged(checked(sheet, fields).sortWithinPartitions("sample")) as rows:
         samples = aggregate(
             rows.where("is_valid"), ["sample"], "min(row_id) AS first_row", "count(*) AS n"
         )
@@ -79,9 +84,7 @@ def triaged(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> Iterator[
         repeated = checkpoint(samples.where("n > 1").selectExpr("sample AS sample", "first_row"))
         are_few = fits_broadcast(repeated.count())
         decided = rows.join(F.broadcast(repeated) if are_few else repeated, "sample", "left")
-        decided = decided.selectExpr(
-            "* EXCEPT (first_row)", "is_valid AND nvl(row_id = first_row, true) AS is_accepted"
-        )
+        decided = decided.selectExpr("* EXCEPT (first_row)", IS_ACCEPTED.format("first_row"))
         with nullcontext(decided) if are_few else staged(decided) as readable:
             yield readable
 

@@ -16,10 +16,11 @@ from cellcohort.operators.joins import join_skewed
 from cellcohort.operators.ordering import running_totals
 from cellcohort.operators.quantiles import distribution
 from cellcohort.plans import catalog, comparison, dashboard, loading, longitudinal, updates
+from cellcohort.plans.loading_sql import LOADED_STUDY_SQL
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.sources import store
 from tests.studies import awkward_study
-from tests.support import NOON, deliver, write_tables
+from tests.support import NOON, assert_matches_sql, deliver, write_tables
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -114,7 +115,8 @@ def test_the_load_reads_the_sheet_once_and_shuffles_whole_rows_once_at_most(
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    loading.load_study(spark, tmp_path)
+    loaded = loading.load_study(spark, tmp_path)
+    assert_matches_sql(loaded, LOADED_STUDY_SQL, tmp_path)
     assert sum("sheet_rows.parquet" in step for step in steps) == 1
     assert sum(") Exchange" in step and "monocyte" in step for step in steps) == wide_shuffles
 
