@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from cellcohort import MissingTableError, Store, model
+from cellcohort import MissingTableError, Store, model, runtime
 from cellcohort.operators import joins
 from cellcohort.plans import loading, loading_sql, store_checks, updates, uploads
 from cellcohort.plans.frequencies import FREQUENCIES, sample_frequencies
@@ -31,10 +31,11 @@ def snapshot(spark, folder, tables=model.STUDY_TABLES) -> list[list[tuple]]:
     return [sorted(tuples(Store(spark, folder).read(table)), key=repr) for table in tables]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
+@pytest.mark.parametrize(("small_bytes", "broadcast_limit"), [(0, 0), (0, 100), (1 << 20, 100)])
 def test_load_keeps_first_valid_rows_and_gives_the_rest_a_reason(
-    spark, tmp_path, monkeypatch, broadcast_limit
+    spark, tmp_path, monkeypatch, small_bytes, broadcast_limit
 ):
+    monkeypatch.setattr(runtime, "SMALL_INPUT_BYTES", small_bytes)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     rows = [
         sheet_row(5, sample="s2", age="51", project="p2"),
