@@ -3,7 +3,8 @@
 Every word k-gram of a document is joined by hash to the k-grams of the templates. A hit votes for
 a diagonal: its position in the document less that in the template. A copy of a template puts all
 its votes on one diagonal and an inserted or dropped word shifts the rest to a neighbouring one, so
-neighbours are merged and their span is verified. All is Spark SQL, and only hits are shuffled.
+each peak is merged with its neighbours and their span is verified. All is Spark SQL, only hits are
+shuffled, and the size of a group of votes is bounded by its template, however long the document.
 """
 
 from __future__ import annotations
@@ -46,9 +47,11 @@ def find_licenses(
     therefore match exactly. A template shorter than ``gram_words`` never matches.
 
     Null and empty texts and empty tables have no matches. Texts of any length are scanned whole,
-    and overlapping matches are all reported. Rows equal in key and text are reported once, a null
-    key is a key like any other, and other columns are ignored.
+    and matches may overlap. Rows equal in key and text are reported once, a null key is a key like
+    any other, and other columns are ignored.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1.")
     rows = docs.select(F.col(key).alias("id"), whole_text(text).alias("text"))
     rows = rows.selectExpr("id", "xxhash64(text) AS text_hash", f"{words_of('text')} AS words")
     known = _template_grams(docs.sparkSession, templates, gram_words)
@@ -61,16 +64,7 @@ def find_licenses(
         "collect_set(struct(position, place, gram = expected AS is_equal)) AS votes",
     ).where(f"size(votes) >= least(2, length - {gram_words} + 1)")
 
-    # Diagonals are neighbours if the words between them leave the similarity within reach.
-    in_order = f"OVER (PARTITION BY {', '.join(pairing)} ORDER BY diagonal)"
-    is_far = f"diagonal - lag(diagonal) {in_order} > length * (1 - {min_similarity})"
-    bands = diagonals.selectExpr("*", f"{is_far} AS is_far").selectExpr(
-        "*", f"count_if(is_far) {in_order} AS band"
-    )
-    merged = aggregate(
-        bands, [*pairing, "band"], "sort_array(flatten(collect_list(votes))) AS votes"
-    )
-
+    merged = _merge_around_peaks(diagonals, pairing, min_similarity)
     spans = merged.selectExpr("*", f"inline(array({_verified_chain(gram_words)}))")
     return spans.selectExpr(
         f"id AS {identifier(key)}",
@@ -104,6 +98,30 @@ def _template_grams(
     return F.broadcast(grams) if fits_broadcast(most_words) else grams
 
 
+def _merge_around_peaks(
+    diagonals: DataFrame, pairing: Sequence[str], min_similarity: float
+) -> DataFrame:
+    """Each diagonal that outvotes its neighbours, with those of their ``votes`` that fit its own.
+
+    Neighbours are no further away than the words that a match could have added. Their votes fit
+    if they lie on the same side of each of the peak's in both the document and the template.
+    """
+    # A window's range is constant, so distances are scaled. The half keeps them off its very edge.
+    reach = f"floor(length * (1 - {min_similarity}) / {min_similarity}) + 0.5D"
+    nearby = (
+        f"OVER (PARTITION BY {', '.join(pairing)} ORDER BY diagonal / ({reach}) "
+        "RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
+    )
+    peaks = diagonals.selectExpr(
+        "*",
+        f"max_by(diagonal, struct(size(votes), -diagonal)) {nearby} AS peak",
+        f"collect_list(votes) {nearby} AS nearby",
+    ).where("diagonal = peak")
+    fits = "forall(votes, own -> sign(vote.position - own.position) = sign(vote.place - own.place))"
+    merged = f"sort_array(filter(flatten(nearby), vote -> {fits})) AS votes"
+    return peaks.selectExpr(*pairing, merged)
+
+
 def _verified_chain(gram_words: int) -> str:
     """SQL that follows the votes whose words really are equal and in order in both texts."""
     return f"""aggregate(

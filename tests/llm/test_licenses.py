@@ -69,6 +69,25 @@ def test_edits_shift_votes_to_neighbouring_diagonals_and_lower_the_similarity(sp
     )
 
 
+def test_fragments_of_a_notice_do_not_hide_a_copy_beside_them(spark):
+    words = [f"w{n}" for n in range(32)]
+    variants = [
+        words[2:5] + words,
+        words[:3] * 2000 + words,
+        words + words[-3:] * 20 + words[:3] * 20 + words,
+        [*words[:16], *["added"] * 8, *words[16:]],
+    ]
+    docs = small_frame(spark, list(enumerate(map(" ".join, variants))), "doc_id long, text string")
+    found = find_licenses(docs, templates=[Template("x", " ".join(words))])
+    assert_same_rows(
+        found.drop("label", "template"),
+        [
+            *((0, 3, 34, 1.0), (1, 6000, 6031, 1.0), (2, 0, 31, 1.0), (2, 152, 183, 1.0)),
+            (3, 0, 39, 0.8),
+        ],
+    )
+
+
 @pytest.mark.parametrize("gram_words", [2, 3])
 def test_notices_are_recognised_when_rewrapped_as_comments(spark, gram_words):
     rows = [(label, text.upper().replace(" ", "\n * ", 5)) for label, text in NOTICES]
