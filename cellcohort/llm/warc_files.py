@@ -8,6 +8,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -27,6 +29,7 @@ RECORD_SCHEMA = (
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_LEVEL = 3
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
+VERSION_MARK = b"WARC/1."
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
@@ -54,13 +57,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """A row for each record of the plain or gzipped archives at ``path``.
 
     An HTTP message is split into ``http_head`` and ``payload``; any other block is all payload. A
-    task holds an archive compressed and streams its records. A truncated or malformed archive is
-    an error that names the file, so that no record is lost unnoticed.
+    truncated or malformed archive is an error that names the file, so that no record is lost
+    unnoticed. Archives named ``*.gz`` may have any size, and others up to 2 GB.
     """
     limit_batches(spark)
     schema = StructType.fromDDL(RECORD_SCHEMA)
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    return archives.mapInArrow(partial(_read_archives, schema=to_arrow_schema(schema)), schema)
+    parse = partial(_read_archives, schema=to_arrow_schema(schema))
+    return read_pieces(spark, path).mapInArrow(parse, schema)
+
+
+def read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each archive's ``path`` and ``content``, as consecutive rows of one task.
+
+    Spark inflates a ``*.gz`` file as a stream and cuts it at every version mark, so a task holds a
+    few records at a time. Any other file is one row: Spark would split it between tasks, and only
+    reading from the start tells a record from a payload that quotes one.
+    """
+    streamed = spark.read.text(path, lineSep=VERSION_MARK.decode(), pathGlobFilter="*.gz")
+    whole = spark.read.load(path, "binaryFile").where("NOT endswith(_metadata.file_name, '.gz')")
+    pieces = streamed.selectExpr("_metadata.file_path AS path", "binary(value) AS content")
+    return pieces.union(whole.select("path", "content"))
 
 
 def _open_member(record: bytes) -> bytes:
@@ -74,22 +90,39 @@ def _open_member(record: bytes) -> bytes:
 def _read_archives(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values(), strict=True))
     rows, held = [], 0
-    for batch in batches:
-        for path, content in zip(*batch.columns, strict=True):
-            for row in _records(path.as_py(), content.as_py()):
-                rows.append(row)
-                held += len(row[-1]) + len(row[-2] or "") + len(row[0] or "")
-                if held >= BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*rows, strict=True)), schema)
-                    rows, held = [], 0
+    for path, archive in groupby(pieces, itemgetter(0)):
+        for row in _records(path, map(itemgetter(1), archive)):
+            rows.append(row)
+            held += len(row[-1]) + len(row[-2] or "") + len(row[0] or "")
+            if held >= BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema)
+                rows, held = [], 0
     if rows:
         yield pa.record_batch(list(zip(*rows, strict=True)), schema)
 
 
-def _records(path: str, content: bytes) -> Iterator[tuple]:
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
+class _Rejoined(io.RawIOBase):
+    """An archive's pieces as one stream, with the version marks between them put back."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._current, self._pieces = io.BytesIO(next(pieces)), pieces
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)):
+            if (piece := next(self._pieces, None)) is None:
+                break
+            self._current = io.BytesIO(VERSION_MARK + piece)
+        return size
+
+
+def _records(path: str, pieces: Iterator[bytes]) -> Iterator[tuple]:
+    stream = io.BufferedReader(_Rejoined(pieces))
+    if stream.peek().startswith(GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     try:
         for line in stream:

@@ -9,6 +9,7 @@ from base64 import b32encode
 from hashlib import sha1
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from cellcohort.llm import jobs, warc, warc_files
@@ -114,5 +115,23 @@ def test_a_truncated_archive_is_named_rather_than_half_read(spark, tmp_path, wra
         warc_files.read_records(spark, str(tmp_path)).collect()
 
 
+def test_a_gzipped_archive_reaches_python_a_record_at_a_time(spark, tmp_path):
+    bodies = [b"WARC/1.WARC/1." + bytes([n]) * 9000 + b"WARC/1." for n in range(256)]
+    records = [record("metadata", f"m{n}", body) for n, body in enumerate(bodies)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:200])))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(records[200:])))
+    pieces = warc_files.read_pieces(spark, str(tmp_path))
+    assert pieces.selectExpr("max(length(content))").first()[0] < len(records[0])
+    found = warc_files.read_records(spark, str(tmp_path)).collect()
+    assert sorted(row.payload for row in found) == bodies
+
+
+def test_a_streamed_archive_that_breaks_off_is_named(spark, tmp_path):
+    member = gzip.compress(record("response", "r", bytes(range(200))))
+    (tmp_path / "cut.warc.gz").write_bytes(member + member[:-20])
+    with pytest.raises(Py4JJavaError, match="cut.warc.gz"):
+        warc_files.read_records(spark, str(tmp_path)).collect()
+
+
 def test_an_empty_table_gives_no_rows(spark, empty_corpus):
     assert jobs.warc_round_trip(spark, empty_corpus).collect() == []
