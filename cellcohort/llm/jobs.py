@@ -115,7 +115,7 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "sort_array(collect_set(label)) AS labels",
         "max(similarity) AS score",
     )
-    sizes = docs.selectExpr("document", f"bigint(size({licenses.words_of('text')})) AS n_words")
+    sizes = docs.selectExpr("document", f"{licenses.count_words('text')} AS n_words")
     return join_skewed(sizes, found, ["document"], "left").selectExpr(
         "document.doc_id",
         "n_words",

@@ -21,7 +21,7 @@ from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import fits_broadcast
 from cellcohort.runtime import small_frame
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
 GRAM_WORDS = 2
 MIN_SIMILARITY = 0.8
 
@@ -31,6 +31,11 @@ def words_of(text: str) -> str:
     return f"regexp_extract_all({ascii_lower(text)}, r'{WORD}', 0)"
 
 
+def count_words(text: str) -> str:
+    """SQL for the number of ``words_of`` a text. Lower-casing is slow and would not change it."""
+    return f"bigint(regexp_count({text}, r'{WORD}'))"
+
+
 def find_licenses(
     docs: DataFrame,
     key: str = "doc_id",
