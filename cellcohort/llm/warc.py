@@ -78,9 +78,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     (base-32 SHA-1, computed from the bytes that were read). A revisit gets the payload of the
     response that it refers to, which is described in ``original``.
 
-    A record belongs to a capture if either names the other as concurrent, or both name the same
-    third. A missing request or original is null, and missing metadata is an empty array. Of
-    several requests the one with the least id is shown. Records of no capture are left out.
+    A record belongs to a capture if either names the other as concurrent, or both name a third
+    that no other capture does. A missing request or original is null, and missing metadata is an
+    empty array. Of several requests the one with the least id is shown. Records of no capture are
+    left out.
     """
     records = stored(records.where("record_type IN ('request', 'response', 'revisit', 'metadata')"))
     is_capture = F.col("record_type").isin("response", "revisit")
@@ -126,11 +127,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 def _attachments(captures: DataFrame, others: DataFrame) -> DataFrame:
     """The ``request`` and ``metadata`` of each capture. No response body enters this join."""
-    links = "explode(array_union(array(record_id), concurrent_to)) AS link"
     members = others.selectExpr(
-        links, "record_type", "struct(record_id, http_head, payload) AS member"
-    )
-    joined = join_skewed(members, captures.selectExpr("record_id", links).distinct(), ["link"])
+        "explode(array_union(array(record_id), concurrent_to)) AS link",
+        "record_type",
+        "struct(record_id, http_head, payload) AS member",
+    ).selectExpr("*", "link = member.record_id AS is_member_id")
+    joined = join_skewed(members, _links(captures), ["link", "is_member_id"])
     metadata = "struct(member.record_id, make_valid_utf8(string(member.payload)) AS content)"
     return aggregate(
         joined,
@@ -140,6 +142,19 @@ def _attachments(captures: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
+def _links(captures: DataFrame) -> DataFrame:
+    """Each ``link`` that a record may have as its id, or else name, to belong to a capture.
+
+    An id that several captures name says nothing about which of them a third record belongs to,
+    and joining on it would pair them all.
+    """
+    own = captures.selectExpr("record_id", "record_id AS link", "false AS is_member_id")
+    named = captures.selectExpr("record_id", "explode(concurrent_to) AS link", "true")
+    namers = aggregate(named, ["link"], "min(record_id) AS least", "max(record_id) AS greatest")
+    unshared = namers.where("least = greatest").selectExpr("least", "link", "false")
+    return own.union(named).union(unshared).distinct()
+
+
 def _transaction_records(rows: DataFrame, folder: str, date: str) -> DataFrame:
     """The three records of each page, next to each other."""
 

@@ -108,6 +108,18 @@ def test_records_are_assembled_across_files_whichever_way_they_link(spark, tmp_p
     )
 
 
+def test_an_id_that_every_record_names_does_not_pair_them_all(spark, tmp_path):
+    shared, records = "WARC-Concurrent-To: <crawl>", [record("metadata", "crawl", b"crawl")]
+    for n in range(50):
+        own = f"WARC-Concurrent-To: <r{n}>"
+        records.append(record("response", f"r{n}", b"HTTP/1.1 200 OK\r\n\r\n", shared))
+        records.append(record("metadata", f"m{n}", b"%d" % n, shared, own))
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    captures = warc.assemble_captures(warc_files.read_records(spark, str(tmp_path)))
+    expected = [(f"<r{n}>", ["crawl", str(n)]) for n in range(50)]
+    assert_same_rows(captures.select("record_id", "metadata.content"), expected)
+
+
 @pytest.mark.parametrize("wrap", [bytes, gzip.compress])
 def test_a_truncated_archive_is_named_rather_than_half_read(spark, tmp_path, wrap):
     (tmp_path / "cut.warc").write_bytes(wrap(record("response", "r", bytes(range(200))))[:-20])
