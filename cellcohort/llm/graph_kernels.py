@@ -96,6 +96,11 @@ def greedy_search(
         beams = np.hstack([beams, _padded(rows, found, len(queries), np.inf)])
 
 
+def exhaustive_search(vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+    """The ``beam`` nodes with the largest product for each query. Ties go to the first node."""
+    return np.argsort(-np.einsum("qd,nd->qn", queries, vectors), axis=1, kind="stable")[:, :beam]
+
+
 def _beam_entries(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Doubles that sort best first. Their spare low bits hold the node and a 1 for unexpanded."""
     return ((-scores).astype(np.float64).view(np.int64) | nodes << 1 | 1).view(np.float64)

@@ -9,7 +9,7 @@ and recall does not fall as the table grows. A query searches every shard's grap
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -35,6 +35,9 @@ QUERIES_PER_STEP = 512
 GRAPH_SCHEMA = "shard int, node smallint, neighbours array<smallint>, is_new array<boolean>"
 COPARTITION_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
+# Takes a matrix of queries and gives a row of a shard's node numbers for each.
+NodeFinder = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class NeighbourIndex:
@@ -104,7 +107,24 @@ class NeighbourIndex:
         The score is the inner product in double precision, and ties go to the least key. A wider
         ``beam`` finds more of the true neighbours. ``skip_own`` leaves out the query's own key.
         """
-        asked = stored(_usable(queries, key, vector))
+        return self._nearest(stored(_usable(queries, key, vector)), max(beam, self.k + 1), skip_own)
+
+    def recall(
+        self, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", beam: int = BEAM
+    ) -> float:
+        """The share of the true neighbours of ``queries`` that ``search`` finds; 1 if none exist.
+
+        The truth comes from multiplying blocks of queries with every shard. Use it to choose
+        ``beam`` for a new kind of vector.
+        """
+        asked, pair = stored(_usable(queries, key, vector)), ["query_id", "neighbour_id"]
+        found = self._nearest(asked, max(beam, self.k + 1), skip_own=True)
+        truth = self._nearest(asked, beam=None, skip_own=True).select(pair)
+        matched = truth.join(found, pair, "left")
+        n_found, n_true = matched.selectExpr("count(rank)", "count(*)").first()
+        return n_found / n_true if n_true else 1.0
+
+    def _nearest(self, asked: DataFrame, beam: int | None, skip_own: bool) -> DataFrame:
         n_blocks = max(1, math.ceil(asked.count() / QUERIES_PER_BLOCK))
         first_shard = f"size(vector) * {self.n_shards}"
         blocks = asked.selectExpr(
@@ -119,7 +139,7 @@ class NeighbourIndex:
             side.repartition(self.n_shards * n_blocks, "shard", "block").groupBy("shard", "block")
             for side in (blocks, shards)
         ]
-        search_shard = partial(_search_shard, self.k, max(beam, self.k + 1), skip_own)
+        search_shard = partial(_search_shard, self.k, beam, skip_own)
         found = by_task[0].cogroup(by_task[1]).applyInArrow(
             search_shard, "query_id bigint, neighbour_id bigint, score double"
         )
@@ -219,18 +239,19 @@ def _graph_rows(shard: int, neighbours: np.ndarray, is_new: np.ndarray) -> pa.Ta
     )
 
 
-def _search_shard(k: int, beam: int, skip_own: bool, asked: pa.Table, shard: pa.Table) -> pa.Table:
-    """The ``k`` best keys that each query of a block finds in one shard."""
+def _search_shard(
+    k: int, beam: int | None, skip_own: bool, asked: pa.Table, shard: pa.Table
+) -> pa.Table:
+    """The ``k`` best keys that each query of a block finds in one shard; exact without a beam."""
     if not len(asked) or not len(shard):
         return pa.table({})
     shard = shard.sort_by("node").combine_chunks()
     vectors, queries = kernels.as_matrix(shard["vector"]), kernels.as_matrix(asked["vector"])
-    links = kernels.adjacency(kernels.as_pairs(shard, "neighbours")[1].reshape(len(shard), -1))
-    steering = kernels.for_ranking(vectors)
+    find = _graph_walk(shard, vectors, beam) if beam else _full_scan(shard, vectors, k + 1)
     best = []
     for start in range(0, len(queries), QUERIES_PER_STEP):
         step = slice(start, start + QUERIES_PER_STEP)
-        nodes = kernels.greedy_search(steering, links, kernels.for_ranking(queries[step], 1), beam)
+        nodes = find(queries[step])
         scores = [(vectors[row] * query).sum(axis=1) for row, query in zip(nodes, queries[step])]
         ids = shard["ids"].take(nodes.ravel()).combine_chunks()
         copies = ids.value_lengths().to_numpy()
@@ -246,3 +267,18 @@ def _search_shard(k: int, beam: int, skip_own: bool, asked: pa.Table, shard: pa.
         found = found.sort_values(["score", "neighbour_id"], ascending=[False, True])
         best.append(found.drop_duplicates(["query_id", "neighbour_id"]).groupby("query_id").head(k))
     return pa.Table.from_pandas(pd.concat(best), preserve_index=False)
+
+
+def _graph_walk(shard: pa.Table, vectors: np.ndarray, beam: int) -> NodeFinder:
+    links = kernels.adjacency(kernels.as_pairs(shard, "neighbours")[1].reshape(len(shard), -1))
+    steering = kernels.for_ranking(vectors)
+    return lambda asked: kernels.greedy_search(steering, links, kernels.for_ranking(asked, 1), beam)
+
+
+def _full_scan(shard: pa.Table, vectors: np.ndarray, n_keys: int) -> NodeFinder:
+    """Find enough of the best nodes to hold ``n_keys`` keys, even if some have several vectors."""
+    keys = shard["ids"].to_pylist()
+    least_keys = np.array(list(map(min, keys)))
+    by_key, n_nodes = np.argsort(least_keys), n_keys + len(keys) - len(np.unique(least_keys))
+    ordered = vectors[by_key]
+    return lambda asked: by_key[kernels.exhaustive_search(ordered, asked, n_nodes)]

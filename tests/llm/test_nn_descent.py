@@ -50,6 +50,18 @@ def test_recall_over_shards_with_clusters_unequal_norms_and_a_hot_vector(
     assert_recall(tuples(index.search(rows.where("vec_id % 20 = 0"), beam=48)), vectors, 0.95)
 
 
+def test_the_measured_recall_is_that_against_brute_force(spark, tmp_path):
+    matrix = np.random.default_rng(2).integers(-2, 3, (600, 24)).astype(float)
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = read_table(spark, write_corpus(tmp_path, "embeddings", vectors.items()), "embeddings")
+    poor_index = NeighbourIndex.build(rows, shard_size=300, degree=2, passes=0)
+    queries = rows.where("vec_id % 20 = 0")
+    found = {row[::2] for row in tuples(poor_index.search(queries, beam=1))}
+    truth = {row[::2] for row in exact_neighbours(vectors)}
+    assert poor_index.recall(queries, beam=1) == len(found & truth) / len(truth) < 0.9
+    assert poor_index.recall(queries.where("false")) == 1
+
+
 def test_descent_turns_random_neighbours_into_the_true_ones(spark, tmp_path):
     matrix = np.random.default_rng(1).normal(size=(400, 6))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
