@@ -1,15 +1,17 @@
-"""Predict the bits of a byte by logistic mixing of hashed contexts (Mahoney, 2005).
+"""Predict the bits of a byte by logistic mixing of contexts (Mahoney, 2005).
 
 A gram is a byte in its lowest eight bits, with the bytes before it in the higher ones. Each context
-length, together with the bits of the byte seen so far, selects a slot that counts zeros and ones.
-The slots' log-odds are summed with weights that a gate selects, and an adaptive map refines that
-sum. Every function works on an array of grams.
+length, together with the bits of the byte seen so far, has its own count of zeros and ones. Their
+log-odds are summed with weights that a gate selects, and an adaptive map refines that sum. Every
+function works on an array of grams.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+from cellcohort.llm.text import running_total
+
 BYTE_BITS = np.arange(7, -1, -1, dtype=np.uint64)
 # An odd multiplier near 2^64 divided by the golden ratio, for multiplicative hashing.
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
@@ -20,6 +22,7 @@ GATING_CONTEXTS = 3
 MAX_LOGIT = 12
 LEARNING_RATE = 0.06
 GRAMS_PER_UPDATE = 256
+GRAMS_PER_STEP = 1024
 
 
 def hash_to_bits(values: np.ndarray, n_bits: int) -> np.ndarray:
@@ -27,26 +30,39 @@ def hash_to_bits(values: np.ndarray, n_bits: int) -> np.ndarray:
     return ((values * SCATTER) >> np.uint64(64 - n_bits)).astype(np.intp)
 
 
-def locate(grams: np.ndarray, order: int, table_bits: int) -> tuple[np.ndarray, ...]:
-    """For the eight bits of each gram: each context's slot, the bits so far, and the bit itself."""
-    prefixes = ((grams & 255) | 256)[:, None] >> BYTE_BITS
-    seen, bits = prefixes >> 1, prefixes & 1
-    slots = []
-    for length in range(order + 1):
-        marker = 1 << 8 * length
-        context = ((grams >> 8) & (marker - 1) | marker) * SCATTER
-        slots.append(hash_to_bits((context ^ context >> 29)[:, None] + seen, table_bits).ravel())
-    return np.array(slots), seen.ravel().astype(np.intp), bits.ravel().astype(np.intp)
+class Counts:
+    """How often each byte followed each context.
+
+    A key is a byte, led by the bytes of its context and then by a 1 that marks their number. No two
+    contexts share a key, and bytes that begin with the same bits lie together in key order.
+    """
+
+    def __init__(self, keys: np.ndarray, occurrences: np.ndarray) -> None:
+        by_key = np.argsort(keys)
+        self._keys, self._before = keys[by_key], running_total(occurrences[by_key])
+
+    def locate(self, grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """A table of the zeros and ones at eight bits, and each gram's slot per context length."""
+        markers = 256 ** np.arange(1, order + 2, dtype=np.uint64)[:, None]
+        keys, slots = np.unique(grams & (markers - 1) | markers, return_inverse=True)
+        table = np.empty((len(keys), 8, 2), np.float32)
+        low, high = self._below(keys >> 8 << 8), self._below((keys | 255) + 1)
+        for place, bit in enumerate(BYTE_BITS):
+            middle = self._below((keys >> bit | 1) << bit)
+            table[:, place, 0], table[:, place, 1] = middle - low, high - middle
+            is_one = keys >> bit & 1
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return table, slots.reshape(order + 1, -1)
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self._before[np.searchsorted(self._keys, keys)]
 
 
 class Mixer:
-    """Gated weights and the refining map, over a table of zero and one counts per slot."""
+    """Gated weights and the refining map, over the counts of at least the contexts it meets."""
 
-    def __init__(
-        self, counts: np.ndarray, order: int, parameters: np.ndarray | None = None
-    ) -> None:
+    def __init__(self, counts: Counts, order: int, parameters: np.ndarray | None = None) -> None:
         self._counts, self._order = counts, order
-        self._table_bits = len(counts).bit_length() - 1
         n_gates = (len(EVIDENCE_LEVELS) + 1) ** GATING_CONTEXTS
         n_weights, n_knots = n_gates * (order + 1), 256 * (2 * MAX_LOGIT + 2)
         if parameters is None:
@@ -58,26 +74,34 @@ class Mixer:
 
     def cost(self, grams: np.ndarray) -> np.ndarray:
         """The bits needed for the last byte of each gram."""
-        inputs, gates, seen, bits = self._evidence(grams, leave_out=False)
-        refined = self._refine(self._mix(inputs, gates), seen)[0]
-        nats = np.log1p(np.exp(np.where(bits, -refined, refined)))
-        return nats.reshape(-1, 8).sum(axis=1) / np.log(2)
+        table, slots = self._counts.locate(grams, self._order)
+        costs = np.empty(len(grams))
+        for start in range(0, len(grams), GRAMS_PER_STEP):
+            step = slice(start, start + GRAMS_PER_STEP)
+            counts = table.take(slots[:, step], axis=0)
+            inputs, gates, seen, bits = self._evidence(grams[step], counts, leave_out=False)
+            refined = self._refine(self._mix(inputs, gates), seen)[0]
+            nats = np.log1p(np.exp(np.where(bits, -refined, refined)))
+            costs[step] = nats.reshape(-1, 8).sum(axis=1) / np.log(2)
+        return costs
 
     def learn(self, grams: np.ndarray, occurrences: np.ndarray) -> None:
         """Go through counted grams in shuffled order, predicting and then updating at each step.
 
         A frequent gram is spread over several steps, with its whole weight in total.
         """
+        table, slots = self._counts.locate(grams, self._order)
         share = occurrences / occurrences.mean()
         visits = np.ceil(share).astype(np.int64)
         stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(grams)), visits))
         for start in range(0, len(stream), GRAMS_PER_UPDATE):
             step = stream[start : start + GRAMS_PER_UPDATE]
-            self._update(grams[step], np.repeat(share[step] / visits[step], 8))
+            counts = table.take(slots[:, step], axis=0)
+            self._update(grams[step], counts, np.repeat(share[step] / visits[step], 8))
 
-    def _update(self, grams: np.ndarray, importance: np.ndarray) -> None:
+    def _update(self, grams: np.ndarray, counts: np.ndarray, importance: np.ndarray) -> None:
         """One Adagrad step on the coding cost, for the weights and the map by their own errors."""
-        inputs, gates, seen, bits = self._evidence(grams, leave_out=True)
+        inputs, gates, seen, bits = self._evidence(grams, counts, leave_out=True)
         mixed = self._mix(inputs, gates)
         refined, knots, upper_share = self._refine(mixed, seen)
         mixing_error, refining_error = (importance * (bits - _squash(x)) for x in (mixed, refined))
@@ -92,25 +116,22 @@ class Mixer:
         self._squared_gradients += gradient**2
         self.parameters += LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
 
-    def _evidence(self, grams: np.ndarray, leave_out: bool) -> tuple[np.ndarray, ...]:
-        """Each context's log-odds, and the gate.
+    def _evidence(
+        self, grams: np.ndarray, counts: np.ndarray, leave_out: bool
+    ) -> tuple[np.ndarray, ...]:
+        """For each bit: every context's log-odds, the gate, the bits so far, and the bit itself.
 
         Learning leaves the bit itself out of the counts; otherwise a context seen once would seem
-        infallible. A context cannot be commoner than a shorter one, so any excess betrays a hash
-        collision and lowers the trust in that slot.
+        infallible.
         """
-        slots, seen, bits = locate(grams, self._order, self._table_bits)
-        zeros, ones = np.moveaxis(self._counts.take(slots, axis=0), 2, 0)
+        prefixes = (((grams & 255) | 256)[:, None] >> BYTE_BITS).ravel().astype(np.intp)
+        seen, bits = prefixes >> 1, prefixes & 1
+        zeros, ones = np.moveaxis(counts.reshape(len(counts), -1, 2), 2, 0)
         if leave_out:
             zeros, ones = zeros - (bits == 0), ones - (bits == 1)
-        totals = zeros + ones
-        support = totals.copy()
-        for length in range(1, len(support)):
-            np.minimum(support[length], support[length - 1], out=support[length])
-        trust = support / np.maximum(totals, 1)
-        inputs = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)) * trust
+        inputs = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
         gates = np.zeros(len(bits), np.uint8)
-        for evidence in support[-GATING_CONTEXTS:]:
+        for evidence in (zeros + ones)[-GATING_CONTEXTS:]:
             gates *= len(EVIDENCE_LEVELS) + 1
             for level in EVIDENCE_LEVELS:
                 gates += evidence >= level

@@ -1,36 +1,39 @@
 """Score texts by the bits that a context-mixing language model needs for them.
 
 A prediction depends only on the last few bytes, so Spark first counts every byte n-gram of the
-corpus and all later work is done once per distinct n-gram. The counts fill the hashed bit
-predictors. Mixers then learn online on random shards of the n-grams, and their parameters are
-averaged (McDonald et al., 2010). Scoring freezes the model, so a score depends on nothing but the
-text and the training corpus.
+corpus and all later work is done once per distinct n-gram. The model is a Spark table with the
+exact counts of every context, so it grows with the corpus. Random shards of n-grams are joined to
+the contexts they need. Mixers learn online on these shards, and their parameters are averaged
+(McDonald et al., 2010). Scoring freezes the model, so a score depends on nothing but the text and
+the training corpus. The costs of frequent n-grams are broadcast, and all others are joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcohort.llm.bit_mixer import Mixer, hash_to_bits, locate
+from cellcohort.functions.quoting import identifier
+from cellcohort.llm.bit_mixer import Counts, Mixer, hash_to_bits
+from cellcohort.llm.tables import stored
 from cellcohort.llm.text import running_total, whole_text
 from cellcohort.llm.workers import PerWorker, limit_batches, per_batch
 from cellcohort.operators.grouping import aggregate
+from cellcohort.operators.joins import join_skewed
 from cellcohort.runtime import staged
 
 ORDER = 5
 MAX_ORDER = 6
-TABLE_BITS = 22
-TABLE_BLOCKS = 64
+BROADCAST_GRAMS = 2_000_000
 CACHE_BITS = 21
 GRAMS_PER_SHARD = 100_000
-GRAMS_PER_STEP = 1024
 BYTES_PER_COUNT = 1 << 21
 BYTES_PER_STEP = 1 << 17
 END = b"\n"
@@ -42,22 +45,21 @@ class ContextMixingModel:
     A null or empty text is the end mark alone. Texts of any length are read whole, repeated rows
     count as often as they occur, and no column but the text is read. A model fitted on an empty
     table needs eight bits for every byte.
+
+    ``counts`` has a row per ``context``, with each ``byte`` and its number ``n`` in ``followers``.
     """
 
     def __init__(
-        self, spark: SparkSession, counts: np.ndarray, order: int, parameters: np.ndarray | None
+        self, spark: SparkSession, counts: DataFrame, order: int, parameters: np.ndarray | None
     ) -> None:
         self.counts, self.order, self.parameters = counts, order, parameters
-        self._scorer = PerWorker(spark, _Scorer, counts, order, parameters)
+        frequent = self._costs(_frequent_grams(counts, order)).toArrow().sort_by("gram")
+        grams, costs = frequent["gram"].to_numpy().view(np.uint64), frequent["cost"].to_numpy()
+        self._scorer = PerWorker(spark, _Scorer, grams, costs, order)
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, text: str = "text", order: int = ORDER, table_bits: int = TABLE_BITS
-    ) -> ContextMixingModel:
-        """Learn from all of ``docs``, with contexts of 0 to ``order`` bytes.
-
-        The model is ``2 ** table_bits`` slots of eight bytes, whatever the size of the corpus.
-        """
+    def fit(cls, docs: DataFrame, text: str = "text", order: int = ORDER) -> ContextMixingModel:
+        """Learn from all of ``docs``, with contexts of 0 to ``order`` bytes."""
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
         spark = docs.sparkSession
@@ -66,44 +68,111 @@ class ContextMixingModel:
             partial(_count_grams, order=order), "gram bigint, n bigint"
         )
         with staged(aggregate(partial_counts, ["gram"], "sum(n) AS n")) as grams:
-            counts = _bit_counts(grams, order, table_bits)
+            counts = stored(_context_counts(grams, order))
             return cls(spark, counts, order, _learn_mixer(grams, counts, order))
 
-    def score(self, text: Column | str) -> Column:
-        """A struct of ``n_bytes``, ``bits``, ``bits_per_byte`` and ``log10_probability``."""
+    def score(self, docs: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
+        """Add each row's score as the last column, ``name``.
+
+        It is a struct of ``n_bytes``, ``bits``, ``bits_per_byte`` and ``log10_probability``. The
+        other columns are stored and shuffled once. If the text is not needed afterwards, it is
+        cheaper to drop it between ``start_score`` and ``finish_score``.
+        """
+        return self.finish_score(docs.withColumn(name, self.start_score(text)), name)
+
+    def start_score(self, text: Column | str) -> Column:
+        """A struct of ``n_bytes``, the ``bits`` of the frequent grams, and the ``rare`` grams."""
         scorer = self._scorer
-        returns = "n_bytes bigint, bits double, bits_per_byte double, log10_probability double"
+        returns = "n_bytes bigint, bits double, rare array<bigint>"
         score_texts = per_batch(lambda texts: scorer.get().score(texts), returns)
         return score_texts(whole_text(text).cast("binary"))
 
+    def finish_score(self, docs: DataFrame, name: str) -> DataFrame:
+        """Turn the ``start_score`` in column ``name`` into a ``score`` by adding the rest."""
+        others = [identifier(column) for column in docs.columns if column != name]
+        rows = docs.select(F.struct(*others, F.lit(0)).alias("row"), f"{identifier(name)}.*")
+        rows = stored(rows.withColumn("place", F.monotonically_increasing_id()))
+        rare = rows.selectExpr("place", "explode(rare) AS gram")
+        costs = self._costs(stored(rare.select("gram").distinct()))
+        sums = aggregate(join_skewed(rare, costs, ["gram"]), ["place"], "sum(cost) AS rare_bits")
+        bits = "(bits + nvl(rare_bits, 0))"
+        return rows.join(sums, "place", "left").selectExpr(
+            *(f"row.{column}" for column in others),
+            f"struct(n_bytes, {bits} AS bits, {bits} / n_bytes AS bits_per_byte, "
+            f"-{bits} * log10(2) AS log10_probability) AS {identifier(name)}",
+        )
 
-def _bit_counts(grams: DataFrame, order: int, table_bits: int) -> np.ndarray:
-    """The zeros and ones in every slot. Tasks fill a table each, and blocks of it are summed."""
-    schema = "block int, counts binary"
-    filled = grams.mapInArrow(partial(_fill_table, order=order, table_bits=table_bits), schema)
-    table = np.zeros((TABLE_BLOCKS, (2 << table_bits) // TABLE_BLOCKS), np.float32)
-    for block, counts in filled.repartition("block").mapInArrow(_add_blocks, schema).collect():
-        table[block] = np.frombuffer(counts, np.float32)
-    return table.reshape(-1, 2)
-
-
-def _learn_mixer(grams: DataFrame, counts: np.ndarray, order: int) -> np.ndarray | None:
-    def learn(shard: pa.Table) -> pa.Table:
+    def _costs(self, grams: DataFrame) -> DataFrame:
+        """The ``cost`` in bits of each distinct ``gram``, whether or not training has met it."""
+        order, parameters = self.order, self.parameters
+
+        def cost(shard: pa.Table, counts: Counts) -> pa.Table:
+            costs = Mixer(counts, order, parameters).cost(shard["gram"].to_numpy().view(np.uint64))
+            return pa.table({"gram": shard["gram"], "cost": costs.astype(np.float32)})
+
+        return _per_shard(grams, self.counts, order, cost, "gram bigint, cost float")
+
+
+def _each_context(order: int) -> str:
+    """SQL for a row per ``context`` of a gram: its bytes, led by a 1 that marks their number."""
+    markers = (256**length for length in range(order + 1))
+    contexts = ", ".join(f"(shiftright(gram, 8) & {mark - 1}L) | {mark}L" for mark in markers)
+    return f"explode(array({contexts})) AS context"
+
+
+def _context_counts(grams: DataFrame, order: int) -> DataFrame:
+    pairs = grams.selectExpr(_each_context(order), "gram & 255 AS byte", "n")
+    summed = aggregate(pairs, ["context", "byte"], "sum(n) AS n")
+    return aggregate(summed, ["context"], "collect_list(struct(byte, n)) AS followers")
+
+
+def _frequent_grams(counts: DataFrame, order: int) -> DataFrame:
+    """The commonest grams of the training texts, no more than can be broadcast."""
+    grams = counts.where(f"context >= {256**order}L").selectExpr("context", "inline(followers)")
+    octaves = aggregate(grams, ["floor(log2(n)) AS octave"], "count(*)").collect()
+    fitting = [o for o, _ in octaves if sum(n for p, n in octaves if p >= o) <= BROADCAST_GRAMS]
+    frequent = grams.where(f"floor(log2(n)) >= {min(fitting, default=64)}")
+    return frequent.selectExpr(f"shiftleft(context - {256**order}L, 8) | byte AS gram")
+
+
+def _per_shard(
+    grams: DataFrame,
+    counts: DataFrame,
+    order: int,
+    function: Callable[[pa.Table, Counts], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to each random shard of distinct grams and the counts of its contexts."""
+
+    def apply(shard: pa.Table, contexts: pa.Table) -> pa.Table:
+        owners = contexts["context"].take(pc.list_parent_indices(contexts["bytes"]))
+        keys = owners.to_numpy() << 8 | pc.list_flatten(contexts["bytes"]).to_numpy()
+        occurrences = pc.list_flatten(contexts["n"]).to_numpy()
+        return function(shard, Counts(keys.view(np.uint64), occurrences))
+
+    n_shards = max(1, math.ceil(grams.count() / GRAMS_PER_SHARD))
+    shard = f"pmod(hash(gram), {n_shards}) AS shard"
+    wanted = grams.selectExpr(shard, _each_context(order)).distinct()
+    known = counts.selectExpr(
+        "context", "CAST(followers.byte AS array<smallint>) AS bytes", "followers.n AS n"
+    )
+    shards, contexts = (
+        rows.repartitionById(n_shards, "shard").groupBy("shard")
+        for rows in (grams.selectExpr("*", shard), wanted.join(known, "context"))
+    )
+    return shards.cogroup(contexts).applyInArrow(apply, schema)
+
+
+def _learn_mixer(grams: DataFrame, counts: DataFrame, order: int) -> np.ndarray | None:
+    def learn(shard: pa.Table, own_counts: Counts) -> pa.Table:
         shard = shard.sort_by("gram")
-        mixer = Mixer(shared_counts.value, order)
+        mixer = Mixer(own_counts, order)
         mixer.learn(shard["gram"].to_numpy().view(np.uint64), shard["n"].to_numpy())
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
-    n_shards = math.ceil(grams.count() / GRAMS_PER_SHARD)
-    if not n_shards:
-        return None
-    shared_counts = grams.sparkSession.sparkContext.broadcast(counts)
-    shards = grams.withColumn("shard", F.pmod(F.hash("gram"), F.lit(n_shards)))
-    shards = shards.repartitionById(n_shards, "shard").groupBy("shard")
-    learnt = shards.applyInArrow(learn, "place bigint, value float")
+    learnt = _per_shard(grams, counts, order, learn, "place bigint, value float")
     means = aggregate(learnt, ["place"], "avg(value) AS value").toArrow().sort_by("place")
-    shared_counts.destroy()
-    return means["value"].to_numpy()
+    return means["value"].to_numpy() if len(means) else None
 
 
 def _as_stream(texts: pa.Array, order: int) -> tuple[bytes, np.ndarray]:
@@ -129,61 +198,42 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
             yield pa.record_batch({"gram": distinct.view(np.int64), "n": counts})
 
 
-def _fill_table(
-    batches: Iterator[pa.RecordBatch], order: int, table_bits: int
-) -> Iterator[pa.RecordBatch]:
-    table = np.zeros(2 << table_bits, np.int64)
-    for batch in batches:
-        slots, _, bits = locate(batch["gram"].to_numpy().view(np.uint64), order, table_bits)
-        occurrences = np.repeat(batch["n"].to_numpy(), 8)
-        for context in slots:
-            np.add.at(table, 2 * context + bits, occurrences)
-    for block, counts in enumerate(table.reshape(TABLE_BLOCKS, -1)):
-        if counts.any():
-            yield _block_row(block, counts)
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(*batch.to_pydict().values(), strict=True):
-            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
-    for block, counts in sums.items():
-        yield _block_row(block, counts.astype(np.float32))
-
-
-def _block_row(block: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": np.array([block], np.int32), "counts": [counts.tobytes()]})
-
-
 class _Scorer:
-    """A frozen mixer behind a cache of fixed size, which holds the costs of recent grams."""
+    """The costs of the sorted frequent grams, behind a cache that saves searching for them."""
 
-    def __init__(self, counts: np.ndarray, order: int, parameters: np.ndarray | None) -> None:
-        self._mixer, self._order = Mixer(counts, order, parameters), order
+    def __init__(self, grams: np.ndarray, costs: np.ndarray, order: int) -> None:
+        self._frequent, self._frequent_costs, self._order = grams, costs, order
         self._cache = np.zeros(1 << CACHE_BITS, [("gram", np.uint64), ("cost", np.float32)])
         self._cache["gram"] = np.iinfo(np.uint64).max
 
     def score(self, texts: pa.Array) -> pa.StructArray:
-        """The length and the cost of each text."""
+        """The length of each text, the cost of its frequent grams, and its other grams."""
         stream, lengths = _as_stream(texts, self._order)
-        steps = _grams(stream, lengths, self._order, BYTES_PER_STEP)
-        costs = np.concatenate([self._costs(grams) for grams in steps])
+        steps, rare = [], []
+        for grams in _grams(stream, lengths, self._order, BYTES_PER_STEP):
+            steps.append(self._costs(grams))
+            rare.append(grams[np.isnan(steps[-1])].view(np.int64))
+        costs = np.concatenate(steps)
+        rare_places = np.flatnonzero(np.isnan(costs))
+        costs[rare_places] = 0
         bits = np.array([part.sum(dtype=float) for part in np.split(costs, lengths.cumsum()[:-1])])
+        offsets = np.searchsorted(rare_places, running_total(lengths))
         return pa.StructArray.from_arrays(
-            [lengths, bits, bits / lengths, -bits * math.log10(2)],
-            ["n_bytes", "bits", "bits_per_byte", "log10_probability"],
+            [lengths, bits, pa.ListArray.from_arrays(offsets, np.concatenate(rare))],
+            ["n_bytes", "bits", "rare"],
         )
 
     def _costs(self, grams: np.ndarray) -> np.ndarray:
+        """The cost of each gram, or NaN if it is not among the frequent ones."""
         cached = self._cache.take(hash_to_bits(grams, CACHE_BITS))
         missed = np.flatnonzero(cached["gram"] != grams)
         distinct, which = np.unique(grams[missed], return_inverse=True)
         fresh = np.empty(len(distinct), self._cache.dtype)
-        fresh["gram"] = distinct
-        for start in range(0, len(fresh), GRAMS_PER_STEP):
-            step = slice(start, start + GRAMS_PER_STEP)
-            fresh["cost"][step] = self._mixer.cost(distinct[step])
+        fresh["gram"], fresh["cost"] = distinct, np.nan
+        if len(self._frequent):
+            places = np.searchsorted(self._frequent[:-1], distinct)
+            is_frequent = self._frequent[places] == distinct
+            fresh["cost"][is_frequent] = self._frequent_costs[places[is_frequent]]
         self._cache[hash_to_bits(distinct, CACHE_BITS)] = fresh
         costs = cached["cost"].copy()
         costs[missed] = fresh["cost"][which]

@@ -92,8 +92,9 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", _in_fold(1, of=5).alias("held_out"), "text")
     training = docs.where("NOT held_out")
-    scored = docs.withColumn("model", ContextMixingModel.fit(training).score("text"))
-    return with_word_baseline(scored, training).selectExpr(
+    model = ContextMixingModel.fit(training)
+    started = with_word_baseline(docs.withColumn("model", model.start_score("text")), training)
+    return model.finish_score(started, "model").selectExpr(
         "* EXCEPT (model)", "model.log10_probability AS score", "model.bits_per_byte"
     )
 

@@ -3,12 +3,13 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
 
 from cellcohort.llm import context_mixing, jobs
-from cellcohort.llm.bit_mixer import Mixer, locate
+from cellcohort.llm.bit_mixer import Counts, Mixer
 from cellcohort.llm.context_mixing import ContextMixingModel
 from cellcohort.llm.tables import read_table
 from cellcohort.llm.word_counts import with_word_baseline
@@ -43,38 +44,93 @@ def plain_grams(text: str | None, order: int) -> np.ndarray:
     return np.array([int.from_bytes(window) for window in windows], np.uint64)
 
 
+def plain_counts(texts: list[str], order: int) -> Counter:
+    grams = [gram for text in texts for gram in plain_grams(text, order).tolist()]
+    return Counter(256**size + gram % 256**size for gram in grams for size in range(1, order + 2))
+
+
+def model_counts(model) -> dict[int, int]:
+    rows = model.counts.selectExpr("context", "inline(followers)")
+    return dict(tuples(rows.selectExpr("context * 256 + byte", "n")))
+
+
+def as_counts(counts: dict[int, int]) -> Counts:
+    return Counts(np.array(list(counts), np.uint64), np.array(list(counts.values())))
+
+
 def frame(spark, texts):
     return small_frame(spark, [(text,) for text in texts], "text string")
 
 
 def scores(spark, model, texts) -> list:
-    return [row[0] for row in frame(spark, texts).select(model.score("text")).collect()]
+    docs = small_frame(spark, list(enumerate(texts)), "place bigint, text string")
+    return [row.score for row in sorted(model.score(docs).collect())]
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> ContextMixingModel:
-    return ContextMixingModel.fit(frame(spark, TRAINING), table_bits=18)
-
+    return ContextMixingModel.fit(frame(spark, TRAINING))
 
-def test_the_table_counts_every_bit_of_every_text(model):
-    grams = np.concatenate([plain_grams(text, model.order) for text in TRAINING])
-    slots, _, bits = locate(grams, model.order, 18)
-    expected = np.bincount((2 * slots + bits).ravel(), minlength=2 << 18)
-    assert np.array_equal(model.counts.ravel(), expected)
 
-
-def test_the_predictions_for_the_next_byte_sum_to_one(model):
-    mixer = Mixer(model.counts, model.order, model.parameters)
+@pytest.fixture(scope="module")
+def counts(model) -> Counts:
+    return as_counts(model_counts(model))
+
+
+def test_the_table_counts_every_bit_of_every_text(model, counts):
+    def bit_contexts(key: int) -> list[int]:
+        return [key >> shift for shift in range(8, 0, -1)]
+
+    followers, expected = plain_counts(TRAINING, model.order), Counter()
+    assert model_counts(model) == followers
+    for key, n in followers.items():
+        expected.update({key >> shift: n for shift in range(8)})
+    texts = [*TRAINING, prose(1, 300, "bb")]
+    grams = np.unique(np.concatenate([plain_grams(text, model.order) for text in texts]))
+    table, slots = counts.locate(grams, model.order)
+    for size, own_slots in enumerate(slots, 1):
+        keys = (256**size + gram % 256**size for gram in grams.tolist())
+        assert table[own_slots].tolist() == [
+            [[expected[2 * seen], expected[2 * seen + 1]] for seen in bit_contexts(key)]
+            for key in keys
+        ]
+
+
+def test_contexts_that_a_varied_corpus_lacks_get_no_counts_from_others(spark):
+    # Random letters, made up for the test, with over a million distinct bit contexts.
+    noise = "".join(Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=80_000))
+    varied = ContextMixingModel.fit(frame(spark, [noise]))
+    # The last byte follows digits, which training never met, so only the empty context knows it.
+    texts = [f"{number:05}{end}" for number in range(0, 100_000, 997) for end in ("", "0")]
+    bits = np.array([found.bits for found in scores(spark, varied, texts)])
+    assert np.ptp(bits[1::2] - bits[::2]) < 1e-4
+
+
+@pytest.mark.parametrize(("order", "broadcast_grams"), [(0, 5), (5, 0), (6, 300)])
+def test_grams_beyond_the_broadcast_are_joined(
+    spark, monkeypatch, many_tasks, order, broadcast_grams
+):
+    monkeypatch.setattr(context_mixing, "BROADCAST_GRAMS", broadcast_grams)
+    monkeypatch.setattr(context_mixing, "GRAMS_PER_SHARD", 2000)
+    fitted = ContextMixingModel.fit(frame(spark, TRAINING[:3]), order=order)
+    mixer = Mixer(as_counts(plain_counts(TRAINING[:3], order)), order, fitted.parameters)
+    texts = [None, TRAINING[0], TRAINING[0], prose(77, 300), prose(1, 50, "cc"), "\0" * 50]
+    expected = [mixer.cost(plain_grams(text, order)).sum() for text in texts]
+    assert [found.bits for found in scores(spark, fitted, texts)] == pytest.approx(expected)
+
+
+def test_the_predictions_for_the_next_byte_sum_to_one(model, counts):
+    mixer = Mixer(counts, model.order, model.parameters)
     for context in (b"kalom", b"\n" * 5, b"zzzzz"):
         grams = int.from_bytes(context) * 256 + np.arange(256, dtype=np.uint64)
         assert np.exp2(-mixer.cost(grams)).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_a_score_is_the_sum_over_the_bytes_of_the_whole_text(spark, model, monkeypatch):
+def test_a_score_is_the_sum_over_the_bytes_of_the_whole_text(spark, model, counts, monkeypatch):
     monkeypatch.setattr(context_mixing, "CACHE_BITS", 6)
     monkeypatch.setattr(context_mixing, "BYTES_PER_STEP", 100)
     texts = [None, "A  b\n", prose(77, 300), "", "\0é", prose(77, 300)]
-    mixer = Mixer(model.counts, model.order, model.parameters)
+    mixer = Mixer(counts, model.order, model.parameters)
     with_tiny_cache = ContextMixingModel(spark, model.counts, model.order, model.parameters)
     for text, found in zip(texts, scores(spark, with_tiny_cache, texts), strict=True):
         costs = mixer.cost(plain_grams(text, model.order))
@@ -82,19 +138,17 @@ def test_a_score_is_the_sum_over_the_bytes_of_the_whole_text(spark, model, monke
         assert tuple(found) == pytest.approx(expected, rel=1e-5)
 
 
-def test_learning_helps_and_foreign_text_costs_more(spark, model):
+def test_learning_helps_and_foreign_text_costs_more(spark, model, counts):
     unseen = prose(500, 2000)
     own, backwards, foreign = scores(spark, model, [unseen, unseen[::-1], prose(1, 300, "bb")])
-    unlearnt = Mixer(model.counts, model.order).cost(plain_grams(unseen, model.order)).mean()
+    unlearnt = Mixer(counts, model.order).cost(plain_grams(unseen, model.order)).mean()
     assert own.bits_per_byte < min(1.7, 0.98 * unlearnt)
     assert min(backwards.bits_per_byte, foreign.bits_per_byte) > 3 * own.bits_per_byte
 
 
 def test_shards_give_the_same_good_model_in_any_partitioning(spark, monkeypatch, many_tasks):
     monkeypatch.setattr(context_mixing, "GRAMS_PER_SHARD", 4000)
-    one, other = (
-        ContextMixingModel.fit(frame(spark, TRAINING).repartition(n), table_bits=18) for n in (1, 3)
-    )
+    one, other = (ContextMixingModel.fit(frame(spark, TRAINING).repartition(n)) for n in (1, 3))
     assert one.parameters == pytest.approx(other.parameters, abs=1e-9)
     assert scores(spark, one, [prose(500, 2000)])[0].bits_per_byte < 1.7
 
@@ -124,7 +178,7 @@ def test_words_beyond_the_broadcast_are_joined(spark, odd_corpus, broadcast_word
 
 def test_a_model_of_nothing_needs_eight_bits_a_byte(spark, empty_corpus):
     nothing = frame(spark, [])
-    (found,) = scores(spark, ContextMixingModel.fit(nothing, table_bits=10), ["any text"])
+    (found,) = scores(spark, ContextMixingModel.fit(nothing), ["any text"])
     assert found.bits_per_byte == pytest.approx(8)
     assert_same_rows(with_word_baseline(frame(spark, ["a b"]), nothing), [(3, 0, 0, 0.0)])
     assert jobs.score_documents(spark, empty_corpus).collect() == []
