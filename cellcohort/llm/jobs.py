@@ -150,12 +150,16 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Pack all documents into sequences, and report each piece's place and checksum."""
+    """Pack all documents into sequences, and report each piece's place and checksum there."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.cut_documents(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    return packing.pack(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    ids = f"substr(ids, piece.offset * {packing.ID_BYTES} + 1, piece.length * {packing.ID_BYTES})"
+    report = (
+        f"struct(piece.doc_id, piece.start, piece.length, crc32({ids}) AS ids_crc32, "
+        "piece.doc_tokens, sequence_id, piece.offset)"
     )
+    sequences = packing.pack_sequences(pieces)
+    return sequences.selectExpr(f"inline(transform(pieces, piece -> {report}))")
 
 
 def _in_fold(fold: int, of: int) -> Column:

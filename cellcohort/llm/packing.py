@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cellcohort.functions.quoting import identifier
 from cellcohort.llm.bin_slack import fill_windows
@@ -22,6 +23,7 @@ from cellcohort.operators.grouping import aggregate
 
 CAPACITY = 4096
 END_ID = 2
+PAD_ID = 0
 POOL_PIECES = 4096
 ID_BYTES = TOKEN_ID.itemsize
 
@@ -66,25 +68,50 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PI
     columns pass through, except that earlier placements are replaced. An empty table stays empty,
     and a length that is null or out of range is an error.
     """
+    rows, n_pools = _deal_to_pools(pieces, pool_pieces)
+    schema = rows.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
+    placed = rows.groupBy("pool").applyInArrow(lambda pool: _place(pool, capacity, n_pools), schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
-    def place(pool: pa.Table) -> pa.Table:
-        lengths = pool["length"].to_pylist()
-        if not all(0 < (length or 0) <= capacity for length in lengths):
-            raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
-        order = np.argsort(pool["draw"].to_numpy())
-        windows, offsets = np.array(fill_windows([lengths[item] for item in order], capacity))
-        sequence_ids = windows * n_pools + pool["pool"][0].as_py()
-        columns = {"row": pool["row"].take(order), "sequence_id": sequence_ids, "offset": offsets}
-        return pa.table(columns)
 
-    # The draws are stored before they are used, so a repeated task deals its rows the same way.
-    draw = "xxhash64(monotonically_increasing_id()) AS draw"
-    rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row", "length", draw)
-    rows = stored(rows)
-    n_pools = max(1, math.ceil(rows.count() / pool_pieces))
-    schema = rows.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
-    pools = rows.selectExpr("*", f"pmod(draw, {n_pools}) AS pool").groupBy("pool")
-    return pools.applyInArrow(place, schema).select("row.*", "sequence_id", "offset")
+def pack_sequences(
+    pieces: DataFrame,
+    pad_id: int = PAD_ID,
+    capacity: int = CAPACITY,
+    pool_pieces: int = POOL_PIECES,
+) -> DataFrame:
+    """The sequences of ``pack`` followed by ``assemble``, with one shuffle of the ids and not two.
+
+    A sequence lies within one pool, so it is built where it is planned. Each of its ``pieces`` has
+    its ``offset`` and all its columns but ``ids``.
+    """
+
+    def build(pool: pa.Table) -> pa.Table:
+        placed = _place(pool, capacity, n_pools)
+        placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        parts = pa.Table.from_struct_array(placed["row"]).add_column(0, "offset", placed["offset"])
+        firsts = np.flatnonzero(placed["offset"].to_numpy() == 0)
+        bounds = np.append(firsts, len(parts))
+        lengths = np.add.reduceat(parts["length"].to_numpy(), firsts, dtype=np.int64)
+        ids = [
+            b"".join(parts["ids"][first:end].to_pylist())
+            + pad * (0 if length.bit_count() == 1 else capacity - length)
+            for first, end, length in zip(firsts, bounds[1:], lengths.tolist(), strict=True)
+        ]
+        fields = list(pieces_type.value_type)
+        columns = [parts[field.name].combine_chunks() for field in fields]
+        described = pa.StructArray.from_arrays(columns, fields=fields)
+        within = pa.ListArray.from_arrays(bounds, described, pieces_type)
+        return pa.table([placed["sequence_id"].take(firsts), lengths, ids, within], schema.names)
+
+    pad = np.array([pad_id], TOKEN_ID).tobytes()
+    rows, n_pools = _deal_to_pools(pieces, pool_pieces)
+    piece = rows.selectExpr("0L AS offset", "row.*").drop("ids").selectExpr("struct(*) AS piece")
+    schema = piece.selectExpr(
+        "0L AS sequence_id", "0L AS length", "X'' AS ids", "array(piece) AS pieces"
+    ).schema
+    pieces_type = to_arrow_type(schema["pieces"].dataType)
+    return rows.groupBy("pool").applyInArrow(build, schema)
 
 
 def assemble(
@@ -106,3 +133,24 @@ def assemble(
     padding = f"unhex(repeat('{pad}', if(bit_count(length) = 1, 0, {capacity} - length)))"
     ids = f"aggregate(parts, X'', (joined, part) -> joined || part) || {padding} AS ids"
     return sequences.selectExpr("sequence_id", "length", ids, "pieces")
+
+
+def _deal_to_pools(pieces: DataFrame, pool_pieces: int) -> tuple[DataFrame, int]:
+    """Each piece as a ``row`` with its ``length``, ``draw`` and ``pool``, and how many pools."""
+    # The draws are stored before they are used, so a repeated task deals its rows the same way.
+    draw = "xxhash64(monotonically_increasing_id()) AS draw"
+    rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row", "length", draw)
+    rows = stored(rows)
+    n_pools = max(1, math.ceil(rows.count() / pool_pieces))
+    return rows.selectExpr("*", f"pmod(draw, {n_pools}) AS pool"), n_pools
+
+
+def _place(pool: pa.Table, capacity: int, n_pools: int) -> pa.Table:
+    lengths = pool["length"].to_pylist()
+    if not all(0 < (length or 0) <= capacity for length in lengths):
+        raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
+    order = np.argsort(pool["draw"].to_numpy())
+    windows, offsets = np.array(fill_windows([lengths[item] for item in order], capacity))
+    sequence_ids = windows * n_pools + pool["pool"][0].as_py()
+    columns = {"row": pool["row"].take(order), "sequence_id": sequence_ids, "offset": offsets}
+    return pa.table(columns)

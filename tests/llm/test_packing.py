@@ -9,10 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellcohort.llm import jobs, packing
 from cellcohort.llm.bin_slack import closest_multiset, fill_windows
+from cellcohort.llm.tables import stored
 from cellcohort.llm.text import TOKEN_ID, tokenizer_file
 from cellcohort.llm.tokenizing import token_ids
 from cellcohort.runtime import small_frame
@@ -100,5 +102,26 @@ def test_sequences_hold_their_pieces_in_order_and_are_padded_off_powers_of_two(s
     assert [[piece.doc_id for piece in row.pieces] for row in found] == [[1, 4], [6, 7]]
 
 
+def test_sequences_built_in_their_pools_equal_those_assembled_afterwards(spark):
+    lengths = [5, 3, 7, 7, 6, 8, 7, 4, 6, 7]
+    rows = [(n, 0, k, np.arange(n, n + k, dtype=TOKEN_ID).tobytes()) for n, k in enumerate(lengths)]
+    pieces = small_frame(spark, rows, "doc_id long, start long, length long, ids binary")
+    found = sorted(packing.pack_sequences(pieces, 99, capacity=8, pool_pieces=5).collect())
+    packed = packing.pack(pieces, capacity=8, pool_pieces=5)
+    assert found == sorted(packing.assemble(packed, 99, capacity=8).collect())
+
+
+def test_the_job_takes_its_checksums_from_the_ids_that_were_packed(spark, tmp_path, monkeypatch):
+    def store_zeros(rows):
+        zeros = F.expr("unhex(repeat('00', length(row.ids)))")
+        return stored(rows.withColumn("row", F.col("row").withField("ids", zeros)))
+
+    monkeypatch.setattr(packing, "stored", store_zeros)
+    found = jobs.pack_documents(spark, write_corpus(tmp_path, "documents", [(1, prose(1))]))
+    (piece,) = found.collect()
+    assert piece.ids_crc32 == zlib.crc32(np.zeros(piece.length, TOKEN_ID))
+    assert found.columns == "doc_id start length ids_crc32 doc_tokens sequence_id offset".split()
+
+
 def test_an_empty_table_gives_no_rows(spark, empty_corpus):
     assert jobs.pack_documents(spark, empty_corpus).collect() == []
