@@ -24,6 +24,7 @@ from cellcohort.runtime import small_frame
 WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
 GRAM_WORDS = 2
 MIN_SIMILARITY = 0.8
+MAX_NAME_WORDS = 4
 
 
 def words_of(text: str) -> str:
@@ -48,8 +49,9 @@ def find_licenses(
 
     ``template`` is the place in ``templates``. The span runs from ``first_word`` to ``last_word``,
     counted from 0. The similarity is the number of words that match in order, as a share of the
-    template or of the span, whichever is longer. By default, templates of up to four words must
-    therefore match exactly. A template shorter than ``gram_words`` never matches.
+    template or of the span, whichever is longer. Every run of ``gram_words`` words counts. A
+    template of up to four words is a name and allows no added word, since "CC BY-NC 4.0" is not
+    "CC BY 4.0"; by default it must match exactly. One shorter than ``gram_words`` never matches.
 
     Null and empty texts and empty tables have no matches. Texts of any length are scanned whole,
     and matches may overlap. Rows equal in key and text are reported once, a null key is a key like
@@ -67,17 +69,17 @@ def find_licenses(
         hits,
         [*pairing, "position - place AS diagonal"],
         "collect_set(struct(position, place, gram = expected AS is_equal)) AS votes",
-    ).where(f"size(votes) >= least(2, length - {gram_words} + 1)")
+    )
 
-    merged = _merge_around_peaks(diagonals, pairing, min_similarity)
+    merged = _merge_around_peaks(diagonals, pairing, gram_words, min_similarity)
     spans = merged.selectExpr("*", f"inline(array({_verified_chain(gram_words)}))")
     return spans.selectExpr(
         f"id AS {identifier(key)}",
         "label",
         "template",
         "bigint(first) AS first_word",
-        f"bigint(position + {gram_words - 1}) AS last_word",
-        f"matched / greatest(length, position + {gram_words} - first) AS similarity",
+        "bigint(last) AS last_word",
+        "similarity",
     ).where(f"similarity >= {min_similarity}")
 
 
@@ -104,41 +106,52 @@ def _template_grams(
 
 
 def _merge_around_peaks(
-    diagonals: DataFrame, pairing: Sequence[str], min_similarity: float
+    diagonals: DataFrame, pairing: Sequence[str], gram_words: int, min_similarity: float
 ) -> DataFrame:
     """Each diagonal that outvotes its neighbours, with those of their ``votes`` that fit its own.
 
     Neighbours are no further away than the words that a match could have added. Their votes fit
     if they lie on the same side of each of the peak's in both the document and the template.
+    A peak goes only if all the votes near it cover too few words for ``min_similarity``.
     """
     # A window's range is constant, so distances are scaled. The half keeps them off its very edge.
-    reach = f"floor(length * (1 - {min_similarity}) / {min_similarity}) + 0.5D"
+    added = f"floor(length * (1 - {min_similarity}) / {min_similarity})"
+    reach = f"if(length > {MAX_NAME_WORDS}, {added}, 0) + 0.5D"
     nearby = (
         f"OVER (PARTITION BY {', '.join(pairing)} ORDER BY diagonal / ({reach}) "
         "RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
     )
+    at_best = f"size(flatten(nearby)) * {gram_words} / length"
     peaks = diagonals.selectExpr(
         "*",
         f"max_by(diagonal, struct(size(votes), -diagonal)) {nearby} AS peak",
         f"collect_list(votes) {nearby} AS nearby",
-    ).where("diagonal = peak")
+    ).where(f"diagonal = peak AND {at_best} >= {min_similarity}")
     fits = "forall(votes, own -> sign(vote.position - own.position) = sign(vote.place - own.place))"
     merged = f"sort_array(filter(flatten(nearby), vote -> {fits})) AS votes"
     return peaks.selectExpr(*pairing, merged)
 
 
 def _verified_chain(gram_words: int) -> str:
-    """SQL that follows the votes whose words really are equal and in order in both texts."""
-    return f"""aggregate(
-        filter(votes, vote -> vote.is_equal),
-        struct(int(NULL) AS first, {-gram_words} AS position, {-gram_words} AS place, 0 AS matched),
-        (chain, vote) -> if(
-            vote.position > chain.position AND vote.place > chain.place,
-            struct(
-                nvl(chain.first, vote.position) AS first,
-                vote.position AS position,
-                vote.place AS place,
-                chain.matched
-                    + least({gram_words}, vote.position - chain.position, vote.place - chain.place)
-                    AS matched),
-            chain))"""
+    """SQL for the most similar chain of votes whose words really are equal and in order.
+
+    From the start of each run, the best chain to every later vote is kept. Taking each vote as it
+    comes would let a stray one block a longer run, or stretch the span by more than it adds.
+    """
+    starts = """filter(votes, vote -> vote.is_equal AND NOT exists(votes, other ->
+        other.is_equal AND other.position = vote.position - 1 AND other.place = vote.place - 1))"""
+    matched = f"""array_max(transform(
+        filter(chains, chain -> chain.position < vote.position AND chain.place < vote.place),
+        chain -> chain.matched
+            + least({gram_words}, vote.position - chain.position, vote.place - chain.place)))"""
+    return f"""array_max(transform({starts}, head -> aggregate(
+        filter(votes, vote ->
+            vote.is_equal AND vote.position > head.position AND vote.place > head.place),
+        array(struct(head.position AS position, head.place AS place, {gram_words} AS matched)),
+        (chains, vote) -> chains
+            || array(struct(vote.position AS position, vote.place AS place, {matched} AS matched)),
+        chains -> array_max(transform(chains, chain -> struct(
+            chain.matched / greatest(length, chain.position + {gram_words} - head.position)
+                AS similarity,
+            head.position AS first,
+            chain.position + {gram_words - 1} AS last))))))"""

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from cellcohort.llm import jobs
-from cellcohort.llm.license_templates import NOTICES, Template
+from cellcohort.llm.license_templates import NOTICES, TEMPLATES, Template
 from cellcohort.llm.licenses import find_licenses
 from cellcohort.runtime import small_frame
 from tests.llm.corpus import odd_documents, prose, shared_rows, write_corpus
@@ -69,6 +69,35 @@ def test_edits_shift_votes_to_neighbouring_diagonals_and_lower_the_similarity(sp
     )
 
 
+def test_two_words_beside_an_edit_count(spark):
+    texts = [
+        "This is free and unencumbered software released into public domain",
+        "This is truly free and unencumbered software released into the public domain",
+        "one two four five",
+        "CC BY-NC 4.0",
+    ]
+    docs = small_frame(spark, list(enumerate(texts)), "doc_id long, text string")
+    found = find_licenses(docs, templates=[*TEMPLATES, Template("x", "one two three four five")])
+    assert_same_rows(
+        found.drop("template"),
+        [
+            *((0, "unlicense", 0, 9, 10 / 11), (1, "unlicense", 0, 11, 11 / 12)),
+            *((2, "x", 0, 3, 0.8), (3, "cc-by-nc", 0, 2, 1.0)),
+        ],
+    )
+
+
+def test_a_stray_vote_neither_blocks_a_run_nor_stretches_the_span(spark):
+    words = [f"w{n}" for n in range(30)]
+    variants = [
+        [*words[:20], "w25", "w26", *words[20:]],
+        [*words[:24], *["far"] * 7, "w24", "w25"],
+    ]
+    docs = small_frame(spark, list(enumerate(map(" ".join, variants))), "doc_id long, text string")
+    found = find_licenses(docs, templates=[Template("x", " ".join(words))])
+    assert_same_rows(found.drop("label", "template"), [(0, 0, 31, 30 / 32), (1, 0, 23, 0.8)])
+
+
 def test_fragments_of_a_notice_do_not_hide_a_copy_beside_them(spark):
     words = [f"w{n}" for n in range(32)]
     variants = [
