@@ -71,3 +71,9 @@ def normalise(
         SAMPLES: rows.selectExpr(*scope, *SAMPLES.columns),
         CELL_COUNTS: rows.selectExpr(*scope, "sample_id", counts),
     }
+
+
+def sorted_counts(rows: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+    """The cell counts of ``normalise``, each partition in key order. It sorts a row per sample."""
+    samples = rows.withColumnsRenamed(STORED_NAMES).sortWithinPartitions("sample_id")
+    return normalise(samples, populations=populations)[CELL_COUNTS]

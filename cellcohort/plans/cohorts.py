@@ -29,6 +29,7 @@ from cellcohort.model import (
 from cellcohort.operators.grouping import first_per_key
 from cellcohort.operators.joins import has_few_rows
 from cellcohort.operators.reshape import SHEET_NAMES, pivot_counts, unpivot_shares
+from cellcohort.operators.sieve import sieve
 from cellcohort.sources.store import Store
 
 HAS_SHARES = "total_count > 0"
@@ -69,15 +70,20 @@ def counted_samples(study: Store) -> DataFrame:
 def cohort_samples(study: Store, cohort: Cohort, day: int | None = None) -> DataFrame:
     """The cohort's samples that have a subject, a project and counts: the sheet's fields again.
 
-    A large table of counts is first narrowed to the cohort, if its ids can be broadcast. Otherwise
-    all counts are pivoted, which shuffles a fifth of the rows that narrowing by a join would.
+    A large study is narrowed to the cohort before it is shuffled: by the cohort's ids if they can
+    be broadcast, and otherwise by a sieve.
     """
     samples = matching(read_named(study, SAMPLES), sample_type=cohort.sample_type, **{TIME: day})
-    members = samples.join(enrolled_subjects(study, cohort), "subject")
-    ids, counts = members.selectExpr("sample AS sample_id"), study.read(CELL_COUNTS)
+    subjects, counts = enrolled_subjects(study, cohort), study.read(CELL_COUNTS)
     is_selective = cohort.condition is not None or cohort.treatment is not None
-    if is_selective and not study.is_small(CELL_COUNTS) and has_few_rows(ids):
-        counts = counts.join(F.broadcast(ids), "sample_id", "left_semi")
+    if is_selective and not study.is_small(CELL_COUNTS):
+        samples = sieve(samples, subjects.select("subject")).candidates
+        ids = samples.selectExpr("sample AS sample_id")
+        if has_few_rows(ids):
+            counts = counts.join(F.broadcast(ids), "sample_id", "left_semi")
+        else:
+            counts = sieve(counts, ids).candidates
+    members = samples.join(subjects, "subject")
     return members.join(pivot_counts(counts, study.populations()), "sample")
 
 

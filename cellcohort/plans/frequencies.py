@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cellcohort.functions.arithmetic import rounded_share, share
-from cellcohort.model import CELL_COUNTS, DEFAULT_COHORT, IS_ASSESSED, TIME, Cohort, Table
+from cellcohort.functions.arithmetic import array_of, rounded_share, share
+from cellcohort.functions.quoting import literal
+from cellcohort.model import (
+    CELL_COUNTS,
+    DEFAULT_COHORT,
+    IS_ASSESSED,
+    POPULATIONS,
+    TIME,
+    Cohort,
+    Table,
+)
 from cellcohort.operators.ordering import over
-from cellcohort.operators.reshape import unpivot_shares
+from cellcohort.operators.reshape import OTHER_COUNTS, unpivot_shares
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.runtime import checkpoint
 from cellcohort.sources.reports import csv_writer
@@ -19,6 +31,17 @@ FREQUENCIES = Table(
     "sample string, total_count bigint, population string, count bigint, percentage double",
     ("sample", "population"),
 )
+COHORT_COLUMNS = (
+    "project",
+    "subject",
+    "sample",
+    TIME,
+    "population",
+    "count",
+    "total_count",
+    "percentage",
+    "response",
+)
 
 
 def frequency_rows(counts: DataFrame) -> DataFrame:
@@ -36,17 +59,34 @@ def frequency_table(cell_counts: DataFrame, *, rounded: bool = True) -> DataFram
 
 def cohort_frequency_rows(samples: DataFrame) -> DataFrame:
     """The shares of the samples whose response is known. A zero total gives null shares."""
-    return unpivot_shares(samples.where(IS_ASSESSED)).selectExpr(
-        "project",
-        "subject",
-        "sample",
-        TIME,
-        "population",
-        "count",
-        "total_count",
-        "percentage",
-        "response",
+    return unpivot_shares(samples.where(IS_ASSESSED)).selectExpr(*COHORT_COLUMNS)
+
+
+def sorted_cohort_frequencies(samples: DataFrame, populations: Sequence[str]) -> DataFrame:
+    """``cohort_frequency_rows`` by population, response and sample.
+
+    Every population lists the samples in the same order, so all of them read one shuffle that
+    holds a row per sample. The counts travel as one array, or each would get a shuffle of its own.
+    """
+    others = [name for name in populations if name not in POPULATIONS]
+    counts = {name: name for name in POPULATIONS}
+    counts |= {name: f"{OTHER_COUNTS}[{place}].count" for place, name in enumerate(others)}
+    names, order = sorted(counts), ["response", "sample"]
+    packed = samples.where(IS_ASSESSED).selectExpr(
+        *(column for column in COHORT_COLUMNS if column in samples.columns),
+        f"{array_of('{}', map(counts.get, names))} AS counts",
+    )
+    ordered = packed.repartitionByRange(*order).sortWithinPartitions(*order)
+    sections = (
+        ordered.selectExpr(
+            "*",
+            f"{literal(name)} AS population",
+            f"explode(if(counts[{place}] IS NULL, NULL, array(counts[{place}]))) AS count",
+        )
+        for place, name in enumerate(names)
     )
+    rows = reduce(DataFrame.union, sections).selectExpr("*", f"{share('count')} AS percentage")
+    return rows.selectExpr(*COHORT_COLUMNS)
 
 
 def sorted_frequencies(study: Store) -> DataFrame:
@@ -55,14 +95,17 @@ def sorted_frequencies(study: Store) -> DataFrame:
     return frequency_table(ranges.sortWithinPartitions(*CELL_COUNTS.key))
 
 
-def sample_frequency_output(table: DataFrame) -> dict[str, Writer]:
+def sample_frequency_output(table: DataFrame, *, gzipped: bool = False) -> dict[str, Writer]:
     """The sorted frequency table as CSV."""
-    return {"sample_frequencies.csv": csv_writer(table)}
+    return {"sample_frequencies.csv": csv_writer(table, gzipped=gzipped)}
 
 
-def cohort_frequency_output(rows: DataFrame) -> dict[str, Writer]:
+def cohort_frequency_output(
+    samples: DataFrame, populations: Sequence[str], *, gzipped: bool = False
+) -> dict[str, Writer]:
     """The cohort's shares as CSV, sorted by population, response and sample."""
-    return {"cohort_frequencies.csv": csv_writer(rows.orderBy("population", "response", "sample"))}
+    rows = sorted_cohort_frequencies(samples, populations)
+    return {"cohort_frequencies.csv": csv_writer(rows, gzipped=gzipped)}
 
 
 def sample_frequencies(
@@ -85,6 +128,7 @@ def cohort_frequencies(
     cohort: Cohort = DEFAULT_COHORT,
 ) -> DataFrame:
     """Give the unrounded shares of a cohort's assessed subjects, and save them as sorted CSV."""
-    rows = cohort_frequency_rows(checkpoint(cohort_samples(Store(spark, data_dir), cohort)))
-    VersionedFolder(spark, output_dir).commit(cohort_frequency_output(rows))
-    return rows
+    study = Store(spark, data_dir)
+    samples = checkpoint(cohort_samples(study, cohort))
+    VersionedFolder(spark, output_dir).commit(cohort_frequency_output(samples, study.populations()))
+    return cohort_frequency_rows(samples)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ from cellcohort.model import (
 )
 from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import fits_broadcast
-from cellcohort.operators.reshape import OTHER_COUNTS, normalise
+from cellcohort.operators.reshape import OTHER_COUNTS, normalise, sorted_counts
+from cellcohort.operators.sieve import sieve
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.runtime import checkpoint, reads_little, spread, staged
 from cellcohort.sources.reports import csv_writer
@@ -67,8 +68,8 @@ def checked(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame
 def triaged(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> Iterator[DataFrame]:
     """The checked sheet with ``is_accepted``, true on each sample's first valid row.
 
-    The sheet is read once and staged, sorted by sample. If few samples repeat, each reader looks
-    them up in a broadcast. Otherwise the rows are joined to them in one shuffle and staged again.
+    The sheet is read once and staged. If few samples repeat, each reader looks them up in a
+    broadcast. Otherwise only the rows that may be theirs are shuffled, decided and staged again.
     A sheet in a few small files must be shuffled anyway to occupy all cores, and is decided there.
     """
     if reads_little(sheet):
@@ -76,17 +77,24 @@ def triaged(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> Iterator[
         rows = checked(spread(sheet, "sample"), fields)
         yield checkpoint(rows.selectExpr("*", IS_ACCEPTED.format(first_row)))
         return
-    with staged(checked(sheet, fields).sortWithinPartitions("sample")) as rows:
+    with staged(checked(sheet, fields)) as rows:
         samples = aggregate(
             rows.where("is_valid"), ["sample"], "min(row_id) AS first_row", "count(*) AS n"
         )
         # The alias makes the id a new column, which Spark can tell from the sheet's in the join.
         repeated = checkpoint(samples.where("n > 1").selectExpr("sample AS sample", "first_row"))
-        are_few = fits_broadcast(repeated.count())
-        decided = rows.join(F.broadcast(repeated) if are_few else repeated, "sample", "left")
-        decided = decided.selectExpr("* EXCEPT (first_row)", IS_ACCEPTED.format("first_row"))
-        with nullcontext(decided) if are_few else staged(decided) as readable:
-            yield readable
+        if fits_broadcast(repeated.count()):
+            yield _decided(rows, F.broadcast(repeated))
+            return
+        contested, single = sieve(rows, repeated.select("sample"))
+        with staged(_decided(contested, repeated)) as decided:
+            yield single.selectExpr("*", "is_valid AS is_accepted").unionByName(decided)
+
+
+def _decided(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``is_accepted``, given the ``first_row`` of each sample that has several valid ones."""
+    joined = rows.join(repeated, "sample", "left")
+    return joined.selectExpr("* EXCEPT (first_row)", IS_ACCEPTED.format("first_row"))
 
 
 def accepted(rows: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
@@ -107,11 +115,16 @@ def rejected(rows: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame
 
 
 def sheet_tables(rows: DataFrame, populations: Sequence[str]) -> tuple[Tables, Tables]:
-    """The four tables of a study that triaged rows give, and apart from them the quarantine."""
+    """The four tables of a study that triaged rows give, and apart from them the quarantine.
+
+    The cell counts are already sorted for the store.
+    """
     fields = sheet_fields(populations)
     texts = ", ".join(f"{identifier(field)} string" for field in fields)
     quarantine = Table(QUARANTINED_ROWS.name, f"row_id bigint, reason string, {texts}")
-    tables = normalise(accepted(rows, fields), populations=populations)
+    kept = accepted(rows, fields)
+    tables = normalise(kept, populations=populations)
+    tables[CELL_COUNTS] = sorted_counts(kept, populations)
     return tables, {quarantine: rejected(rows, fields)}
 
 
@@ -133,7 +146,7 @@ def load_sheet(
     with triaged(sheet, sheet_fields(populations)) as rows:
         tables, quarantine = sheet_tables(rows, populations)
         outputs = tables | quarantine | store.panel_change(populations)
-        store.commit(replace=outputs, tag=tag, presorted=[SAMPLES, CELL_COUNTS])
+        store.commit(replace=outputs, tag=tag, presorted=[CELL_COUNTS])
 
 
 def load_study(

@@ -15,9 +15,10 @@ CSV_OPTIONS = {
 }
 
 
-def csv_writer(rows: DataFrame) -> Writer:
+def csv_writer(rows: DataFrame, *, gzipped: bool = False) -> Writer:
     """Write ``rows`` as CSV parts with headers. Parts in name order keep the frame's order."""
-    return rows.write.options(header=True, **CSV_OPTIONS).csv
+    packing = {"compression": "gzip"} if gzipped else {}
+    return rows.write.options(header=True, **CSV_OPTIONS, **packing).csv
 
 
 def json_writer(document: DataFrame) -> Writer:
