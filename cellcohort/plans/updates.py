@@ -26,6 +26,7 @@ from cellcohort.model import (
 )
 from cellcohort.operators.grouping import aggregate, first_per_key
 from cellcohort.operators.joins import join_skewed, look_up
+from cellcohort.operators.sieve import sieve
 from cellcohort.plans.cohorts import read_named, sample_counts
 from cellcohort.plans.frequencies import FREQUENCIES, frequency_table
 from cellcohort.plans.loading import sheet_tables, triaged
@@ -78,9 +79,20 @@ def merge_sheet(sheet: DataFrame, store: Store) -> None:
         tables, quarantine = sheet_tables(rows, populations)
         for table in (PROJECTS, SUBJECTS):
             tables[table] = tables[table].join(store.read(table), list(table.key), "left_anti")
-        stored = store.read(SAMPLES).selectExpr("sample_id", "'replaced' AS action")
-        merged = tables[SAMPLES].join(stored, "sample_id", "left").fillna({"action": "inserted"})
-        store.commit(upsert=tables, replace=quarantine | {MERGED_SAMPLES: merged}, tag="merge")
+        records = quarantine | {MERGED_SAMPLES: _actions(tables[SAMPLES], store)}
+        store.commit(upsert=tables, replace=records, tag="merge", presorted=[CELL_COUNTS])
+
+
+def _actions(samples: DataFrame, store: Store) -> DataFrame:
+    """Add whether each sample is 'inserted' or 'replaced'. Clearly new ones are not shuffled."""
+    stored = store.read(SAMPLES).selectExpr("sample_id", "'replaced' AS action")
+    if store.is_small(SAMPLES):
+        merged = samples.join(stored, "sample_id", "left")
+    else:
+        familiar, new = sieve(samples, stored.select("sample_id"))
+        looked_up = familiar.join(stored, "sample_id", "left")
+        merged = looked_up.unionByName(new, allowMissingColumns=True)
+    return merged.fillna({"action": "inserted"})
 
 
 def merge_sheet_into_store(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellcohort.functions.quoting import literal
 from cellcohort.model import PANEL, POPULATIONS, Table
+from cellcohort.operators.sieve import sieve
 from cellcohort.runtime import small_frame
 from cellcohort.sources import files
 from cellcohort.sources.versions import VersionedFolder, Writer, version_number
@@ -60,10 +61,17 @@ class Store:
         return next(self.folder.tags(*_file_names(table)), None)
 
     def read(self, table: Table) -> DataFrame:
-        """The current rows of ``table``."""
+        """The current rows of ``table``.
+
+        Changes that outweigh the whole copy mostly add keys, and those are not shuffled to meet it.
+        """
         whole, change_sets = self._paths(table)
         rows = self.spark.read.schema(table.schema).parquet(whole)
-        return _apply(table, rows, self._changes(table, change_sets)) if change_sets else rows
+        if not change_sets:
+            return rows
+        n_bytes = sum(files.size(self.spark, path) for path in change_sets) if table.key else 0
+        mostly_new = n_bytes > max(SMALL_TABLE_BYTES, files.size(self.spark, whole))
+        return _apply(table, rows, self._changes(table, change_sets), mostly_new=mostly_new)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The current rows of ``table``, or none if it has not been written yet."""
@@ -117,13 +125,16 @@ class Store:
         """Replace some tables and upsert into others, all or nothing.
 
         An upserted frame holds each key once. Its rows may set ``is_removed`` to delete their key.
-        Replaced tables that are named in ``presorted`` are written in the order they have.
+        Tables that are named in ``presorted`` are written in the order they have.
         """
         writers = {
             table.name + WHOLE_SUFFIX: _writer(table, rows, is_sorted=table in presorted)
             for table, rows in (replace or {}).items()
         }
-        writers.update(self._upsert(table, rows) for table, rows in (upsert or {}).items())
+        writers.update(
+            self._upsert(table, rows, is_sorted=table in presorted)
+            for table, rows in (upsert or {}).items()
+        )
         self.folder.commit(writers, tag)
 
     def seed(self, source: Store, tables: Iterable[Table]) -> None:
@@ -153,11 +164,12 @@ class Store:
         latest = F.max_by(F.struct(*changes.drop(*table.key).columns), "_metadata.file_path")
         return changes.groupBy(*table.key).agg(latest.alias("row")).select(*table.key, "row.*")
 
-    def _upsert(self, table: Table, rows: DataFrame) -> tuple[str, Writer]:
+    def _upsert(self, table: Table, rows: DataFrame, *, is_sorted: bool) -> tuple[str, Writer]:
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
         changes = rows.selectExpr(*table.columns, removed)
         if not self.has(table):
-            return table.name + WHOLE_SUFFIX, _writer(table, changes.where(f"NOT {REMOVED}"))
+            added = changes.where(f"NOT {REMOVED}")
+            return table.name + WHOLE_SUFFIX, _writer(table, added, is_sorted=is_sorted)
 
         whole, change_sets = self._paths(table)
         tier, tiers = 0, list(map(_tier, change_sets))
@@ -170,7 +182,8 @@ class Store:
                 return table.name + WHOLE_SUFFIX, _writer(table, current)
             older = self._changes(table, absorbed).join(changes, list(table.key), "left_anti")
             changes = changes.unionByName(older)
-        return table.name + TIER_SUFFIXES[tier], _writer(table, changes, REMOVED)
+        writer = _writer(table, changes, REMOVED, is_sorted=is_sorted and not absorbed)
+        return table.name + TIER_SUFFIXES[tier], writer
 
 
 def _file_names(table: Table) -> list[str]:
@@ -189,6 +202,9 @@ def _writer(table: Table, rows: DataFrame, *more: str, is_sorted: bool = False)
     return rows.write.options(**filters, **{"parquet.bloom.filter.adaptive.enabled": True}).parquet
 
 
-def _apply(table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
-    untouched = rows.join(changes, list(table.key), "left_anti") if table.key else rows
+def _apply(
+    table: Table, rows: DataFrame, changes: DataFrame, *, mostly_new: bool = False
+) -> DataFrame:
+    overriding = sieve(changes, rows.select(table.key[0])).candidates if mostly_new else changes
+    untouched = rows.join(overriding, list(table.key), "left_anti") if table.key else rows
     return changes.where(f"NOT {REMOVED}").select(*table.columns).unionByName(untouched)

@@ -14,9 +14,11 @@ from cellcohort.plans import (
     frequencies,
     loading,
     report,
+    updates,
 )
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.plans.loading_sql import LOADED_STUDY_SQL
+from cellcohort.plans.updates_sql import MERGED_STUDY_SQL
 from cellcohort.sources import store
 from tests.support import (
     assert_matches_sql,
@@ -136,3 +138,12 @@ def test_a_large_study_gets_the_same_long_tables_gzipped(spark, awkward, tmp_pat
     monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
     report.analysis_report(spark, awkward, tmp_path)
     assert all(plain) and [lines(name, "part-*.csv.gz", gzip.decompress) for name in names] == plain
+
+
+def test_a_merge_does_not_shuffle_the_counts_of_new_samples(spark, delivery, tmp_path, as_if_large):
+    merged = updates.merge_sheet_into_store(spark, delivery, tmp_path)
+    assert 0 < rows_with("population", shuffles(merged)) <= 3 * 5 * N_STORED
+    assert_matches_sql(merged, MERGED_STUDY_SQL, delivery)
+    parts = tmp_path.glob("v*/cell_counts.changes/part-*")
+    written = [tuples(spark.read.parquet(str(part))) for part in parts]
+    assert written and all(rows == sorted(rows) for rows in written)
