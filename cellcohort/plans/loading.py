@@ -37,7 +37,7 @@ from cellcohort.operators.joins import fits_broadcast
 from cellcohort.operators.reshape import OTHER_COUNTS, normalise, sorted_counts
 from cellcohort.operators.sieve import sieve
 from cellcohort.plans.cohorts import cohort_samples
-from cellcohort.runtime import checkpoint, reads_little, spread, staged
+from cellcohort.runtime import checkpoint, in_portions, reads_little, spread, staged
 from cellcohort.sources.reports import csv_writer
 from cellcohort.sources.sheets import EXPORTED_SHEET, read_sheet
 from cellcohort.sources.store import Store
@@ -47,6 +47,7 @@ Tables = dict[Table, DataFrame]
 
 RULES = "array('not_null', 'integer', 'domain', 'non_negative')"
 IS_ACCEPTED = "is_valid AND nvl(row_id = {}, true) AS is_accepted"
+COUNTS_PER_TASK = 5_000_000
 
 
 def checked(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> DataFrame:
@@ -169,8 +170,10 @@ def load_study(
     subjects = store.read(SUBJECTS).join(store.read(PROJECTS), "project_id", "left_semi")
     samples = store.read(SAMPLES).join(subjects, "subject_id")
     # Counts compress so well that the planner would take the longest table for the smallest.
-    strategy = "broadcast" if store.is_small(SAMPLES, SUBJECTS) else "merge"
-    joined = store.read(CELL_COUNTS).join(samples.hint(strategy), "sample_id")
+    counts, strategy = store.read(CELL_COUNTS), "broadcast"
+    if not store.is_small(SAMPLES, SUBJECTS):
+        counts, strategy = in_portions(counts, ["sample_id"], COUNTS_PER_TASK), "merge"
+    joined = counts.join(samples.hint(strategy), "sample_id")
     return joined.selectExpr(*CELL_COUNTS.columns, *SAMPLES.columns[1:], *SUBJECTS.columns[1:])
 
 

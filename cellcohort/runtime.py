@@ -121,6 +121,17 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if reads_little(scan) else scan
 
 
+def in_portions(scan: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Shuffle a long table by ``keys`` into as many tasks as its length needs. It is counted now.
+
+    Spark sizes tasks by compressed bytes and makes no more than the session's shuffle partitions,
+    so the rows that each of them sorts would otherwise grow with the table.
+    """
+    n_tasks = -(-scan.count() // rows_per_task)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(max(n_tasks, cores), *keys) if n_tasks > 1 else scan
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that one's last tasks overlap another's first."""
     inherit = inheritable_thread_target(spark)

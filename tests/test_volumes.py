@@ -147,3 +147,12 @@ def test_a_merge_does_not_shuffle_the_counts_of_new_samples(spark, delivery, tmp
     parts = tmp_path.glob("v*/cell_counts.changes/part-*")
     written = [tuples(spark.read.parquet(str(part))) for part in parts]
     assert written and all(rows == sorted(rows) for rows in written)
+
+
+def test_the_loaded_tables_are_joined_in_tasks_of_bounded_size(
+    spark, delivery, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(loading, "COUNTS_PER_TASK", 150)
+    loaded = loading.load_study(spark, delivery)
+    loads = loaded.selectExpr("spark_partition_id() AS task").toPandas()["task"].value_counts()
+    assert loads.sum() == 5 * N_SAMPLES and loads.max() <= 2 * 150
