@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellcohort.functions.fields import all_present, number_or_null, text_or_null
 from cellcohort.model import SHEET_FIELDS, SUBJECT_ATTRIBUTES
 from cellcohort.operators.components import connected_components
 from cellcohort.operators.grouping import aggregate
-from cellcohort.operators.joins import broadcast_if_small, join_skewed
+from cellcohort.operators.joins import fits_broadcast, join_skewed
+from cellcohort.operators.sieve import sieve
 from cellcohort.plans.loading import field_violations
 from cellcohort.runtime import checkpoint
 from cellcohort.sources.sheets import read_sheet
 
+REPEAT_COLUMNS = ("sample", "n_rows", "first_row_id", "last_row_id")
+
 
 def sheet_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every missing, malformed, out-of-domain or negative field, with its delivered value."""
     return field_violations(read_sheet(spark, data_dir))
 
 
-def _repeated_samples(sheet: DataFrame) -> DataFrame:
-    """The samples with several rows. They are usually few, so the rest need never be shuffled."""
+def _repeated_rows(sheet: DataFrame) -> DataFrame:
+    """The rows of samples that have several, with ``REPEAT_COLUMNS``. Others stay unshuffled."""
     samples = aggregate(
         sheet,
         ["sample"],
@@ -28,7 +32,10 @@ def _repeated_samples(sheet: DataFrame) -> DataFrame:
         "min(row_id) AS first_row_id",
         "max(row_id) AS last_row_id",
     )
-    return broadcast_if_small(checkpoint(samples.where("n_rows > 1")))
+    repeated = checkpoint(samples.where("n_rows > 1"))
+    if fits_broadcast(repeated.count()):
+        return join_skewed(sheet, F.broadcast(repeated), ["sample"])
+    return join_skewed(sieve(sheet, repeated.select("sample")).candidates, repeated, ["sample"])
 
 
 def repeated_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +45,11 @@ def repeated_sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     it was filed under several people.
     """
     sheet = read_sheet(spark, data_dir).where(all_present("sample"))
-    repeated = _repeated_samples(sheet)
     contents = (f"{text_or_null(field)} AS {field}" for field in SHEET_FIELDS if field != "sample")
-    versions = join_skewed(sheet, repeated, ["sample"]).selectExpr(*repeated.columns, *contents)
+    versions = _repeated_rows(sheet).selectExpr(*REPEAT_COLUMNS, *contents)
     return aggregate(
         versions.distinct(),
-        repeated.columns,
+        REPEAT_COLUMNS,
         "count(*) AS n_versions",
         "count(DISTINCT subject) AS n_subjects",
     ).selectExpr("sample", "n_rows", "n_versions", "n_subjects", "first_row_id", "last_row_id")
@@ -88,8 +94,7 @@ def linked_subject_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     to that sample's smallest subject only, which connects them without forming pairs.
     """
     sheet = read_sheet(spark, data_dir).where(all_present("subject", "sample"))
-    repeats = join_skewed(sheet, _repeated_samples(sheet), ["sample"], "left_semi")
-    filings = checkpoint(repeats.selectExpr("sample", "subject").distinct())
+    filings = checkpoint(_repeated_rows(sheet).selectExpr("sample", "subject").distinct())
     anchors = aggregate(filings, ["sample"], "min(subject) AS anchor")
     links = join_skewed(filings, anchors, ["sample"])
     members = connected_components(links, "subject", "anchor").toDF("subject", "group_id")

@@ -14,10 +14,12 @@ from cellcohort.plans import (
     frequencies,
     loading,
     report,
+    sheet_checks,
     updates,
 )
 from cellcohort.plans.cohorts import cohort_samples
 from cellcohort.plans.loading_sql import LOADED_STUDY_SQL
+from cellcohort.plans.sheet_checks_sql import LINKED_SUBJECTS_SQL, REPEATED_SAMPLES_SQL
 from cellcohort.plans.updates_sql import MERGED_STUDY_SQL
 from cellcohort.sources import store
 from tests.support import (
@@ -156,3 +158,11 @@ def test_the_loaded_tables_are_joined_in_tasks_of_bounded_size(
     loaded = loading.load_study(spark, delivery)
     loads = loaded.selectExpr("spark_partition_id() AS task").toPandas()["task"].value_counts()
     assert loads.sum() == 5 * N_SAMPLES and loads.max() <= 2 * 150
+
+
+def test_finding_repeats_shuffles_only_their_contents(spark, delivery, awkward, as_if_large):
+    repeats = sheet_checks.repeated_sample_keys(spark, delivery)
+    assert 0 < rows_with("monocyte", shuffles(repeats)) <= 5 * N_REPEATED
+    assert_matches_sql(repeats, REPEATED_SAMPLES_SQL, delivery)
+    linked = sheet_checks.linked_subject_ids(spark, awkward)
+    assert_matches_sql(linked, LINKED_SUBJECTS_SQL, awkward)
