@@ -10,7 +10,7 @@ from cellcohort.model import CELL_COUNTS, COUNT_READINGS, SAMPLES, Table
 from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import look_up
 from cellcohort.operators.ordering import number_rows, over
-from cellcohort.runtime import staged
+from cellcohort.runtime import in_portions, staged
 from cellcohort.sources.store import Store
 
 KEY = list(CELL_COUNTS.key)
@@ -21,6 +21,7 @@ COUNT_HISTORY = Table(
     (*KEY, "version"),
 )
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+COUNTS_PER_TASK = 1_000_000
 
 
 def count_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,15 +32,17 @@ def count_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ``valid_to`` for the current one. ``counts_as_of`` reads the table.
     """
     study, store = Store(spark, data_dir), Store(spark, output_dir)
-    stored = study.read(CELL_COUNTS)
-    with staged(_changes(study)) as changes:
+    stored = in_portions(study.read(CELL_COUNTS), KEY, COUNTS_PER_TASK)
+    with staged(_changes(study, stored)) as changes:
         revised = changes.select(*KEY).distinct()
-        openings = stored.join(revised, KEY, "left_semi")
+        # Spark would run a semi or anti join before the shuffle into portions, not within them.
+        marked = stored.join(revised.selectExpr("*", "true AS is_revised"), KEY, "left")
+        openings = marked.where("is_revised").drop("is_revised")
         periods = changes.unionByName(openings, allowMissingColumns=True)
         numbered = number_rows(periods, KEY, ["valid_from"])
         ends = numbered.selectExpr(*KEY, "position - 1 AS position", "valid_from AS valid_to")
         closed = numbered.join(ends, [*KEY, "position"], "left")
-        unrevised = stored.join(revised, KEY, "left_anti")
+        unrevised = marked.where("is_revised IS NULL").drop("is_revised")
         history = closed.unionByName(unrevised, allowMissingColumns=True)
         store.commit({COUNT_HISTORY: history.selectExpr("*", "int(nvl(position, 1)) AS version")})
     return store.read(COUNT_HISTORY)
@@ -56,7 +59,7 @@ def counts_as_of(spark: SparkSession, data_dir: str, *, moment: str) -> DataFram
     return in_force.select(*CELL_COUNTS.columns)
 
 
-def _changes(study: Store) -> DataFrame:
+def _changes(study: Store, stored: DataFrame) -> DataFrame:
     """The readings that changed a count when they arrived.
 
     A count's readings are taken an hour at a time, each hour knowing the best of those before it,
@@ -73,7 +76,7 @@ def _changes(study: Store) -> DataFrame:
     )
     so_far = f"max(best) {over([*KEY, 'hour'], ['valid_from'], EARLIER)}"
     return (
-        arrivals.join(look_up(hours, study.read(CELL_COUNTS), KEY), [*KEY, "hour"])
+        arrivals.join(look_up(hours, stored, KEY), [*KEY, "hour"])
         .selectExpr("*", f"greatest(carried, {so_far}) AS before")
         .where("nvl(best > before, true) AND best.count IS DISTINCT FROM nvl(before.count, count)")
         .selectExpr(*KEY, "best.count", "best.reading_id", "valid_from")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -12,6 +13,7 @@ from cellcohort import Store, model, runtime
 from cellcohort.operators import joins, sieve
 from cellcohort.plans import (
     frequencies,
+    history,
     loading,
     report,
     sheet_checks,
@@ -23,6 +25,7 @@ from cellcohort.plans.sheet_checks_sql import LINKED_SUBJECTS_SQL, REPEATED_SAMP
 from cellcohort.plans.updates_sql import MERGED_STUDY_SQL
 from cellcohort.sources import store
 from tests.support import (
+    NOON,
     assert_matches_sql,
     assert_same_rows,
     count_rows,
@@ -166,3 +169,18 @@ def test_finding_repeats_shuffles_only_their_contents(spark, delivery, awkward,
     assert_matches_sql(repeats, REPEATED_SAMPLES_SQL, delivery)
     linked = sheet_checks.linked_subject_ids(spark, awkward)
     assert_matches_sql(linked, LINKED_SUBJECTS_SQL, awkward)
+
+
+def test_the_history_is_sorted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(history, "COUNTS_PER_TASK", 100)
+    tables = {
+        model.SAMPLES: [("s1", "u", "PBMC", 0)],
+        model.CELL_COUNTS: [(f"s{i}", "b_cell", i) for i in range(2000)],
+        model.COUNT_READINGS: [(1, "s1", "b_cell", 5, NOON, NOON)],
+    }
+    periods = history.count_history(spark, write_tables(tmp_path, tables), tmp_path / "out")
+    expected = [(f"s{i}", 1, i) for i in range(2000)] + [("s1", 2, 5)]
+    assert_same_rows(periods.select("sample_id", "version", "count"), expected)
+    parts = tmp_path.glob("out/v*/count_history.parquet/part-*")
+    assert max(pq.read_metadata(part).num_rows for part in parts) <= 2 * 100
