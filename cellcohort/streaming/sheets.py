@@ -18,7 +18,8 @@ from cellcohort.model import (
     Table,
 )
 from cellcohort.operators.grouping import aggregate, first_per_key
-from cellcohort.operators.reshape import STORED_NAMES, normalise
+from cellcohort.operators.reshape import STORED_NAMES, normalise, sorted_counts
+from cellcohort.operators.sieve import sieve
 from cellcohort.plans.cohorts import matching
 from cellcohort.plans.loading import accepted, checked, rejected
 from cellcohort.runtime import checkpoint, staged
@@ -68,16 +69,17 @@ def stream_load_study(
         )
 
     def apply(batch: DataFrame, tag: str) -> None:
-        firsts = first_per_key(accepted(batch), ["sample"], "row_id")
         with (
-            staged(firsts.withColumnsRenamed(STORED_NAMES), spark) as candidates,
+            staged(accepted(batch).withColumnsRenamed(STORED_NAMES), spark) as candidates,
             staged(_winners(candidates, store)) as winners,
         ):
             subjects = checkpoint(_subject_changes(winners, store))
             projects = checkpoint(_project_changes(winners, store))
             changes = normalise(winners) | {KEPT_ROWS: winners, QUARANTINED_ROWS: rejected(batch)}
             changes |= {SUBJECTS: subjects, FIRST_ROWS: subjects}
-            store.commit(upsert=changes | {PROJECTS: projects, PROJECT_SIZES: projects}, tag=tag)
+            changes |= {PROJECTS: projects, PROJECT_SIZES: projects}
+            changes[CELL_COUNTS] = sorted_counts(winners)
+            store.commit(upsert=changes, tag=tag, presorted=[CELL_COUNTS])
 
     deliveries = checked(read_feed(spark, data_dir, SHEET_ROWS, pace))
     run_feed(deliveries.selectExpr("*", "is_valid AS is_accepted"), "load", store, apply, pace)
@@ -92,12 +94,20 @@ def stream_load_study(
     return store.read_or_empty(SUBJECTS).join(per_subject, "subject_id")
 
 
+def _first_per_sample(rows: DataFrame) -> DataFrame:
+    """Each sample's first row. Whole rows are shuffled only if their sample may have several."""
+    sizes = aggregate(rows, ["sample_id"], "count(*) AS n")
+    contested, single = sieve(rows, checkpoint(sizes.where("n > 1").select("sample_id")))
+    return single.unionByName(first_per_key(contested, ["sample_id"], "row_id"))
+
+
 def _winners(candidates: DataFrame, store: Store) -> DataFrame:
     """The rows that bring a new sample or precede its stored row, with the ids they displace."""
     rivals = store.find(KEPT_ROWS, candidates.select("sample_id")).selectExpr(
         "sample_id", *(f"{c} AS old_{c}" for c in ("row_id", "subject_id", "project_id"))
     )
-    return candidates.join(rivals, "sample_id", "left").where("nvl(row_id < old_row_id, true)")
+    firsts = _first_per_sample(candidates)
+    return firsts.join(rivals, "sample_id", "left").where("nvl(row_id < old_row_id, true)")
 
 
 def _subject_changes(winners: DataFrame, store: Store) -> DataFrame:

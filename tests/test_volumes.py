@@ -24,6 +24,8 @@ from cellcohort.plans.loading_sql import LOADED_STUDY_SQL
 from cellcohort.plans.sheet_checks_sql import LINKED_SUBJECTS_SQL, REPEATED_SAMPLES_SQL
 from cellcohort.plans.updates_sql import MERGED_STUDY_SQL
 from cellcohort.sources import store
+from cellcohort.streaming.sheets import stream_load_study
+from cellcohort.streaming.sheets_sql import LOADED_SUBJECTS_SQL
 from tests.support import (
     NOON,
     assert_matches_sql,
@@ -184,3 +186,10 @@ def test_the_history_is_sorted_in_tasks_of_bounded_size(spark, tmp_path, monkeyp
     assert_same_rows(periods.select("sample_id", "version", "count"), expected)
     parts = tmp_path.glob("out/v*/count_history.parquet/part-*")
     assert max(pq.read_metadata(part).num_rows for part in parts) <= 2 * 100
+
+
+def test_the_stream_shuffles_whole_rows_only_of_repeated_samples(
+    spark, delivery, as_if_large, shuffled_for_writes
+):
+    assert_matches_sql(stream_load_study(spark, delivery), LOADED_SUBJECTS_SQL, delivery)
+    assert 0 < rows_with("monocyte", shuffled_for_writes) <= 2 * N_REPEATED
