@@ -34,10 +34,11 @@ from cellcohort.model import (
 )
 from cellcohort.operators.grouping import aggregate
 from cellcohort.operators.joins import fits_broadcast
+from cellcohort.operators.parcels import join_long
 from cellcohort.operators.reshape import OTHER_COUNTS, normalise, sorted_counts
 from cellcohort.operators.sieve import sieve
 from cellcohort.plans.cohorts import cohort_samples
-from cellcohort.runtime import checkpoint, in_portions, reads_little, spread, staged
+from cellcohort.runtime import checkpoint, reads_little, spread, staged, staged_in_portions
 from cellcohort.sources.reports import csv_writer
 from cellcohort.sources.sheets import EXPORTED_SHEET, read_sheet
 from cellcohort.sources.store import Store
@@ -47,6 +48,7 @@ Tables = dict[Table, DataFrame]
 
 RULES = "array('not_null', 'integer', 'domain', 'non_negative')"
 IS_ACCEPTED = "is_valid AND nvl(row_id = {}, true) AS is_accepted"
+SAMPLES_PER_TASK = 1_000_000
 COUNTS_PER_TASK = 5_000_000
 
 
@@ -78,7 +80,7 @@ def triaged(sheet: DataFrame, fields: Sequence[str] = SHEET_FIELDS) -> Iterator[
         rows = checked(spread(sheet, "sample"), fields)
         yield checkpoint(rows.selectExpr("*", IS_ACCEPTED.format(first_row)))
         return
-    with staged(checked(sheet, fields)) as rows:
+    with staged_in_portions(checked(sheet, fields), SAMPLES_PER_TASK) as rows:
         samples = aggregate(
             rows.where("is_valid"), ["sample"], "min(row_id) AS first_row", "count(*) AS n"
         )
@@ -168,12 +170,14 @@ def load_study(
     sheet = read_sheet(spark, data_dir, sheet_fields(populations))
     load_sheet(sheet, store, populations=populations)
     subjects = store.read(SUBJECTS).join(store.read(PROJECTS), "project_id", "left_semi")
-    samples = store.read(SAMPLES).join(subjects, "subject_id")
-    # Counts compress so well that the planner would take the longest table for the smallest.
-    counts, strategy = store.read(CELL_COUNTS), "broadcast"
-    if not store.is_small(SAMPLES, SUBJECTS):
-        counts, strategy = in_portions(counts, ["sample_id"], COUNTS_PER_TASK), "merge"
-    joined = counts.join(samples.hint(strategy), "sample_id")
+    samples, counts = store.read(SAMPLES), store.read(CELL_COUNTS)
+    if store.is_small(SAMPLES, SUBJECTS):
+        # Counts compress so well that the planner would take the longest table for the smallest.
+        joined = counts.join(F.broadcast(samples.join(subjects, "subject_id")), "sample_id")
+    else:
+        described = join_long(samples, subjects, "subject_id", SAMPLES_PER_TASK)
+        per_task = min(COUNTS_PER_TASK, len(populations) * SAMPLES_PER_TASK)
+        joined = join_long(counts, described, "sample_id", per_task)
     return joined.selectExpr(*CELL_COUNTS.columns, *SAMPLES.columns[1:], *SUBJECTS.columns[1:])
 
 

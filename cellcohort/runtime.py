@@ -22,6 +22,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_BYTES = 128 << 20
+TIGHT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -90,7 +91,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(
+    frame: DataFrame, reader: SparkSession | None = None, **write_options: str | int
+) -> Iterator[DataFrame]:
     """Hold ``frame`` as Parquet in the shared folder for the length of a ``with`` block.
 
     Unlike a checkpoint, Parquet lets each consumer read only its own columns and tells the planner
@@ -100,13 +103,35 @@ def staged(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[Dat
     spark = reader or frame.sparkSession
     folder = fresh_folder(spark, "staged")
     try:
-        frame.write.parquet(folder)
+        frame.write.options(**write_options).parquet(folder)
         yield spark.read.schema(frame.schema).parquet(folder)
     finally:
         file_system, location = files.resolve(spark, folder)
         file_system.delete(location, True)
 
 
+@contextmanager
+def staged_in_portions(frame: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
+    """``staged`` for a long table: tightly compressed, and read back in tasks of bounded length.
+
+    Spark fills a task by compressed bytes, with more rows than it can sort without spilling. The
+    files are therefore read one to a task, by a session that otherwise has the frame's settings.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            reader.conf.set(name, value)
+    full_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    reader.conf.set("spark.sql.files.openCostInBytes", full_task)
+    set_defaults(reader, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB"})
+    with staged(frame, reader, maxRecordsPerFile=rows_per_task, **TIGHT_PARQUET) as rows:
+        n_tasks = max(len(rows.inputFiles()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        reader.conf.set("spark.sql.shuffle.partitions", n_tasks)
+        yield rows
+
+
 def reads_little(frame: DataFrame) -> bool:
     """Whether ``frame`` comes from a few small files, fewer than there are cores."""
     spark, paths = frame.sparkSession, frame.inputFiles()

@@ -67,8 +67,8 @@ def as_if_large(monkeypatch, many_tasks):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
 
 
-def shuffles(frame: DataFrame) -> list[tuple[str, int]]:
-    """Run ``frame`` and give the schema and the number of rows of each of its shuffles."""
+def shuffles(frame: DataFrame, unit: str = "Records") -> list[tuple[str, int]]:
+    """Run ``frame`` and give the schema and the "Records" or "Bytes" of each of its shuffles."""
 
     def below(node) -> list[tuple[str, int]]:
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -78,8 +78,8 @@ def shuffles(frame: DataFrame) -> list[tuple[str, int]]:
         children = node.children()
         found = [each for i in range(children.size()) for each in below(children.apply(i))]
         if node.nodeName() == "Exchange":
-            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
-            found.append((node.schema().catalogString(), n_rows))
+            amount = node.metrics().apply(f"shuffle{unit}Written").value()
+            found.append((node.schema().catalogString(), amount))
         return found
 
     frame.collect()
@@ -98,6 +98,10 @@ def shuffled_for_writes(monkeypatch) -> list[tuple[str, int]]:
     return found
 
 
+def bytes_shuffled(frame: DataFrame) -> int:
+    return sum(n_bytes for _, n_bytes in shuffles(frame, "Bytes"))
+
+
 def rows_with(column: str, shuffled: list[tuple[str, int]]) -> int:
     return sum(n_rows for schema, n_rows in shuffled if f"{column}:" in schema)
 
@@ -165,6 +169,28 @@ def test_the_loaded_tables_are_joined_in_tasks_of_bounded_size(
     assert loads.sum() == 5 * N_SAMPLES and loads.max() <= 2 * 150
 
 
+def test_joining_the_loaded_tables_shuffles_under_half_the_bytes_of_their_rows(
+    spark, tmp_path, as_if_large
+):
+    rows = [sheet_row(i, sample=f"s{i}", subject=f"u{i // 3}") for i in range(30_000)]
+    sheet = write_tables(tmp_path, {model.SHEET_ROWS: rows})
+    loaded = loading.load_study(spark, sheet, tmp_path / "out")
+    _, subjects, samples, counts = map(Store(spark, tmp_path / "out").read, model.STUDY_TABLES)
+    plain = counts.join(samples.join(subjects, "subject_id"), "sample_id")
+    assert 0 < bytes_shuffled(loaded) < bytes_shuffled(plain) / 2
+
+
+def test_a_load_sorts_its_tables_in_tasks_of_bounded_size(
+    spark, delivery, tmp_path, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(loading, "SAMPLES_PER_TASK", 30)
+    before = spark.conf.getAll
+    assert_matches_sql(loading.load_study(spark, delivery, tmp_path), LOADED_STUDY_SQL, delivery)
+    parts = tmp_path.glob("v*/samples.parquet/part-*")
+    assert max(pq.read_metadata(part).num_rows for part in parts) <= 30
+    assert spark.conf.getAll == before
+
+
 def test_finding_repeats_shuffles_only_their_contents(spark, delivery, awkward, as_if_large):
     repeats = sheet_checks.repeated_sample_keys(spark, delivery)
     assert 0 < rows_with("monocyte", shuffles(repeats)) <= 5 * N_REPEATED
